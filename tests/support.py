@@ -2,12 +2,15 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -65,3 +68,21 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(_same_value(*pair, tolerance) for pair in zip(got, wanted)), f"{got} instead of {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
+
+
+def by_key(rows: DataFrame, *columns: str) -> dict:
+    """The last of the columns, keyed by the others."""
+    collected = rows.select(*columns).collect()
+    found = {row[0] if len(row) == 2 else row[:-1]: row[-1] for row in collected}
+    assert len(found) == len(collected), "keys repeat"
+    return found
+
+
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable, *parameters: str) -> Iterator[dict[tuple, Future]]:
+    """Start ``run`` for the parameters of each selected test in the module. Tiny Spark jobs mostly wait, so overlap."""
+    selected = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    cases = [item.callspec.params for item in selected if item.callspec.params.keys() == set(parameters)]
+    with ThreadPoolExecutor(6) as pool:
+        yield {key: pool.submit(run, *key) for key in dict.fromkeys(tuple(map(case.get, parameters)) for case in cases)}
+        pool.shutdown(cancel_futures=True)

@@ -85,3 +85,15 @@ def approx_graph_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct("name IS NOT NULL", "name") + " AS name_estimate",
     )
     return stack({entity: read_table(spark, data_dir, entity).selectExpr(*sizes) for entity in ENTITIES})
+
+
+JOBS = (
+    undirected_edges,
+    node_degrees,
+    transition_weights,
+    edge_conflicts,
+    strongest_neighbours,
+    graph_components,
+    missing_references,
+    approx_graph_sizes,
+)

@@ -153,3 +153,20 @@ def refresh_postings(spark: SparkSession, data_dir: str, output_dir: str | None
     with store.new_parts("text_index") as parts:
         index.apply(changes, parts.write)
     return changes
+
+
+JOBS = (
+    build_track_index,
+    index_with_fresh_ranks,
+    upsert_track_index,
+    index_changes,
+    track_versions,
+    id_dictionary,
+    encode_track_rows,
+    rank_coverage,
+    top_tracks_per_artist,
+    approx_score_percentiles,
+    index_postings,
+    term_statistics,
+    refresh_postings,
+)

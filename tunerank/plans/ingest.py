@@ -72,3 +72,6 @@ def rank_files_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     with Store(spark, output_dir).new_version("rank_files") as folder:
         write_rank_pairs(usable_saved_ranks(read_table(spark, data_dir, "saved_ranks")), folder)
     return scan_rank_pairs(spark, folder)
+
+
+JOBS = (load_export_files, validate_edge_rows, rank_files_round_trip)

@@ -140,3 +140,18 @@ def artist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count_if(rank_score = 0) AS point_first_count"),
     )
     return exposure.selectExpr("*", "point_first_count - text_first_count AS first_gain")
+
+
+JOBS = (
+    build_judgement_list,
+    graded_judgement_list,
+    judge_saved_hits,
+    judgements_load_or_compute,
+    flatten_hit_sources,
+    cluster_hit_points,
+    segment_means,
+    grade_relevance,
+    judgement_changes,
+    stale_judgements,
+    artist_exposure,
+)

@@ -28,3 +28,6 @@ def playlist_pagerank(spark: SparkSession, data_dir: str, teleport: float = TELE
     """Rank tracks straight from playlists, at a cost that grows with the entries rather than with their pairs."""
     network = playlist_network(track_members(read_table(spark, data_dir, "playlist_entries")))
     return rank_walks(network, [Walk(teleport=teleport)]).select("id", "page_rank")
+
+
+JOBS = (playlist_track_edges, playlist_artist_album_edges, playlist_pagerank)

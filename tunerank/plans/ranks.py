@@ -155,3 +155,17 @@ def refresh_track_ranks(spark: SparkSession, data_dir: str, output_dir: str | No
     moves = materialize(rank_walks(merged, [Walk("new_rank", start="old_rank")]).select("id", "old_rank", "new_rank"))
     store.write("ranks_tracks", moves.selectExpr("id", "new_rank AS page_rank"))
     return moves
+
+
+JOBS = (
+    rank_all_entities,
+    ranks_load_or_compute,
+    approx_track_ranks,
+    top_ranked_entities,
+    pagerank_step,
+    dominant_eigenvalue,
+    pagerank_convergence,
+    pagerank_teleport_sweep,
+    artist_related_tracks,
+    refresh_track_ranks,
+)

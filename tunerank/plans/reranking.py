@@ -68,3 +68,13 @@ def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
     graded = with_text_order(with_grades(feature_rows(spark, data_dir)), "text_pos")
     reranked = saved_model(spark, data_dir).rerank(graded)
     return ranking_quality(reranked, {"text": "text_pos", "point": "rank_score", "model": "new_pos"})
+
+
+JOBS = (
+    predict_with_saved_model,
+    saved_model_error,
+    error_by_tree_count,
+    rerank_saved_hits,
+    search_and_rerank,
+    compare_rankers,
+)

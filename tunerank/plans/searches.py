@@ -94,3 +94,17 @@ def track_findability(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.isnotnull("hit_pos"), "found").when(F.size(tokens("word")) == 0, "no_tokens").otherwise("crowded_out")
     )
     return placed.select(F.col("_id").alias("id"), status.alias("status"), "hit_pos", "rank_score")
+
+
+JOBS = (
+    search_top_hits,
+    hit_field_scores,
+    search_match_totals,
+    artist_filtered_search,
+    field_value_search,
+    top_search_words,
+    query_vocabulary,
+    approx_name_search,
+    approx_match_counts,
+    track_findability,
+)

@@ -135,3 +135,18 @@ def train_graded_ranker(spark: SparkSession, data_dir: str, output_dir: str | No
     predicted = model.transform(rows.where("is_test"))
     new_pos = position(["word"], [predicted["predicted_grade"].desc(), "hit_pos"])
     return predicted.select("word", "_id", "grade", "predicted_grade", new_pos.alias("new_pos"))
+
+
+JOBS = (
+    log_feature_set,
+    training_split,
+    sample_queries,
+    head_tail_sample,
+    tuning_sample,
+    tune_model_parameters,
+    approx_parameter_search,
+    train_ranking_model,
+    export_model_trees,
+    model_feature_importance,
+    train_graded_ranker,
+)

@@ -118,3 +118,6 @@ def stream_new_names(spark: SparkSession, data_dir: str, output_dir: str | None
 
     work_off(read_feed(spark, data_dir, "track_updates").select("id", "name", *UPDATE_ORDER), store, "new_names", spot)
     return names.read().selectExpr("word", "first.update_id AS first_update_id", "track_count")
+
+
+JOBS = (stream_export_files, stream_track_upserts, stream_term_statistics, stream_new_names)

@@ -48,3 +48,6 @@ def stream_playlist_edges(spark: SparkSession, data_dir: str, output_dir: str |
 
     work_off(arrivals, store, "playlist_edges", pair_up)
     return counts.read()
+
+
+JOBS = (stream_edge_weights, stream_playlist_edges)

@@ -88,3 +88,6 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
 
     work_off(answers, store, "model_refresh", challenge)
     return decisions.read()
+
+
+JOBS = (stream_judgements, stream_model_refresh)

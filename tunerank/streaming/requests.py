@@ -65,3 +65,6 @@ def stream_daily_search_counts(spark: SparkSession, data_dir: str, output_dir: s
     requests = _distinct_requests(spark, data_dir).selectExpr("date(requested_at) AS request_day", "word")
     work_off(requests, store, "daily_search_counts", count)
     return days.read()
+
+
+JOBS = (stream_search_requests, stream_daily_search_counts)
