@@ -43,6 +43,9 @@ class _Maker(Random):
         ends = self.choice([*keys, None]), self.choice([*keys, *keys[:1] * 8, "nowhere", "new0", None])
         return {"id": ends[0], "id_2": ends[1], "pl_count": self.choice(WEIGHTS)}
 
+    def rank(self) -> float | None:
+        return self.choice([0.0, None, nan, -0.5, *[self.random()] * 9])
+
     def time(self) -> datetime:
         return START + timedelta(hours=self.randrange(0, 72, 9))
 
@@ -135,7 +138,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         for number in range(110)
     ]
     ranks = [
-        {"entity": entity, "id": make.choice(keys), "rank_value": make.choice([0.0, None, nan, -0.5, *[make.random()] * 9])}
+        {"entity": entity, "id": make.choice(keys), "rank_value": make.rank()}
         for entity, keys in (("tracks", [*TRACKS, "retired"]), ("artists", ARTISTS), ("albums", ALBUMS))
         for _ in range(len(keys) + 4)
     ]

@@ -32,7 +32,8 @@ def test_from_json_files_to_a_tuned_model_on_the_command_line(spark, tmp_path, c
     for entity, rows in EDGE_LISTS.items():
         (tmp_path / f"{entity}.json").write_text(json.dumps([dict(zip(TRACK_EDGE.names, row)) for row in rows]))
     grid = {"n_estimators": [12], "learning_rate": [0.05], "max_depth": [1, 2], "min_child_weight": [1]}
-    cli.main(["search_ranking_end_to_end", str(tmp_path), str(tmp_path / "out"), f"grid={json.dumps(grid)}"])
+    options = "parameters=null", f"grid={json.dumps(grid)}"
+    cli.main(["search_ranking_end_to_end", str(tmp_path), str(tmp_path / "out"), *options])
     rows = spark.read.parquet(capsys.readouterr().out.strip()).toPandas().sort_values(["query", "rank_score"])
 
     points = {"t1": 15106.923502, "t2": 250.912705, "t3": 34.659390, "t4": 0.007307}

@@ -14,7 +14,10 @@ def folders(small_dir, odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    with run_ahead(request, lambda name, tables: JOBS[name](spark, folders[tables]).toArrow(), "name", "tables") as runs:
+    def run(name: str, tables: str):
+        return JOBS[name](spark, folders[tables]).toArrow()
+
+    with run_ahead(request, run, "name", "tables") as runs:
         yield runs
 
 

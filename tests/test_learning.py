@@ -76,7 +76,8 @@ def test_export_uses_stored_parameters_and_ignores_test_labels(spark, tmp_path):
     ]
     split = sql_rows(TRAINING_SPLIT, write_tables(tmp_path / "plain", saved_hits=hits)).to_pylist()
     held_out = {row["word"] for row in split if row["is_test"]}
-    write_tables(tmp_path / "spoiled", saved_hits=[hit | {"_score": 99.0} if hit["word"] in held_out else hit for hit in hits])
+    spoiled = [hit | {"_score": 99.0} if hit["word"] in held_out else hit for hit in hits]
+    write_tables(tmp_path / "spoiled", saved_hits=spoiled)
     store = Store(spark, tmp_path / "out")
     registry.save_parameters(store, Parameters(n_estimators=8, learning_rate=0.2, colsample_bytree=1.0))
     exports = [training.export_model_trees(spark, tmp_path / name, store.root) for name in ("plain", "spoiled")]
@@ -123,14 +124,20 @@ def test_each_setting_acts_as_worked_by_hand(change, outputs):
     assert residual - left_over[0] == approx(outputs)
 
 
-def test_later_passes_see_what_earlier_ones_learned(spark):
+def test_every_leaf_is_the_mean_residual_that_earlier_passes_left(spark):
     rows = spark.range(1000).selectExpr(*(f"pmod(hash(id, '{name}'), 10) AS {name}" for name in "abc"))
-    rows = rows.selectExpr("*", "IF(a > 2 AND c > 6, 5D, 0D) + b AS y").union(
-        small_table(spark, [(1, 1, 1, float("nan")), (None, 1, 1, 1e9)], "a long, b long, c long, y double")
-    )
+    rows = rows.selectExpr("*", "IF(a > 2 AND c > 6, 5D, 0D) + b AS y")
+    unusable = small_table(spark, [(1, 1, 1, float("nan")), (None, 1, 1, 1e9)], "a long, b long, c long, y double")
     parameters = replace(ONE_PLAIN_TREE, colsample_bytree=0.7, max_depth=5, n_estimators=9)
-    model = train_model(rows, parameters, features=["a", "b", "c"], label="y")
-    assert model.predict(rows.where("y < 99")).selectExpr("max(abs(y - prediction))").first()[0] < 0.05
+    model = train_model(rows.union(unusable), parameters, features=["a", "b", "c"], label="y")
+
+    local = rows.toPandas()
+    residual = local.y
+    for _, nodes in model.nodes.groupby("tree"):
+        output = np.array(walk_trees(nodes.to_dict("records"), local.to_dict("records")))
+        assert residual.groupby(output).transform("mean").to_numpy() == approx(output, abs=1e-9)
+        residual = residual - output
+    assert residual.var() < 0.01 * local.y.var()
 
 
 def test_training_without_rows_gives_a_constant_model(spark, empty_dir, tmp_path):
@@ -167,7 +174,7 @@ def test_the_whole_grid_is_tuned_once_and_a_random_search_comes_close(spark, med
     (best,) = scores[scores.is_best].to_dict("records")
     sample = sql_rows(TUNING_SAMPLE, medium_dir).to_pandas()
     assert best["cv_mse"] == scores.cv_mse.min() <= 1.1 * decile_error(sample, sample)
-    assert registry.load_parameters(Store(spark, tmp_path / "grid")) == Parameters(**{name: best[name] for name in GRID})
+    assert Store(spark, tmp_path / "grid").read_object("parameters") == {name: best[name] for name in GRID}
     assert training.tune_model_parameters(spark, "/no/such/folder", tmp_path / "grid").count() == 2592
 
     (near,) = training.approx_parameter_search(spark, medium_dir).toPandas().merge(scores, on=list(GRID)).itertuples()
@@ -181,6 +188,7 @@ def test_the_graded_ranker_generalises_to_unseen_queries(spark, medium_dir, tmp_
     unseen = rows.word.isin(found.word)
     assert found.word.nunique() == -(-rows.word.nunique() // 5)
     assert len(found) == len(found.merge(rows)) == unseen.sum()
-    assert ((found.grade - found.predicted_grade) ** 2).mean() <= 1.1 * decile_error(rows[~unseen], rows[unseen], "grade")
+    error = ((found.grade - found.predicted_grade) ** 2).mean()
+    assert error <= 1.1 * decile_error(rows[~unseen], rows[unseen], "grade")
     assert found.sort_values("new_pos").groupby("word").predicted_grade.is_monotonic_decreasing.all()
     assert len(PipelineModel.load(Store(spark, tmp_path).path("graded_model")).stages) == 2

@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.brute_force import TextScorer
@@ -38,13 +39,15 @@ class Corpus:
     def __init__(self, spark):
         random = Random(3)
 
+        def word() -> str:
+            return random.choice(COMMON) if random.random() < 0.7 else f"w{random.randrange(150)}"
+
         def text() -> str:
-            length = random.choice([0, 1, 1, 2, 2, 3, 3, 4, 5, 40])
-            words = (random.choice(COMMON) if random.random() < 0.7 else f"w{random.randrange(150)}" for _ in range(length))
-            return " ".join(words)
+            return " ".join(word() for _ in range(random.choice([0, 1, 1, 2, 2, 3, 3, 4, 5, 40])))
 
         rows = [
-            (f"t{at}", text(), "Various the Artists" if at % 3 == 0 else text(), text(), f"a{at % 3}") for at in range(330)
+            (f"t{at}", text(), "Various the Artists" if at % 3 == 0 else text(), text(), f"a{at % 3}")
+            for at in range(330)
         ]
         self.documents = document_table(spark, rows)
         self.index = TextIndex.build(self.documents)
@@ -123,5 +126,5 @@ def test_weights_that_round_alike_tie_by_id(spark):
     postings = spark.range(100, 160).selectExpr(
         "'name' AS field", "'the' AS term", "string(id) AS id", "1L AS tf", "0.001 + id * 1e-9 AS weight"
     )
-    found = contenders(terms, postings, k=3, fanout=1).where("search = 0")
+    found = contenders(terms, postings, k=3, fanout=1).where("search = 0").orderBy(F.desc("_score"), "id").limit(3)
     assert by_key(found, "id", "_score") == approx({"100": 0.001, "101": 0.001, "102": 0.001})

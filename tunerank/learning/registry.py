@@ -1,13 +1,15 @@
 """Where parameters, feature set and model live in a store."""
 
+import json
 from collections.abc import Callable
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tunerank.learning.features import FeatureSet
 from tunerank.learning.model import RankingModel
 from tunerank.learning.parameters import Parameters
+from tunerank.sources import files
 from tunerank.sources.store import Store
 
 MODEL_NAME = "track_ranker"
@@ -20,6 +22,11 @@ def save_parameters(store: Store, parameters: Parameters) -> None:
     store.write_object("parameters", asdict(parameters))
 
 
+def read_parameters(spark: SparkSession, source: Parameters | str) -> Parameters:
+    """The parameters themselves, or those in the file that ``source`` names, which holds one JSON object."""
+    return source if isinstance(source, Parameters) else Parameters(**json.loads(files.read_text(spark, source)))
+
+
 def load_parameters(store: Store, otherwise: Callable[[], Parameters] = Parameters) -> Parameters:
     """The stored parameters. Only if there are none is ``otherwise`` called, and its result stored."""
     if not store.has("parameters"):

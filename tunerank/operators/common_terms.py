@@ -7,7 +7,8 @@ the path with a query are alike for that query, so a few stand-ins can answer fo
 ranking, one summary row for a count. Pairs that share more meet again in the groups one term longer, which
 are far smaller. So the rows that a query or text causes depend on its own length, not on the tables' size.
 
-Queries have ``search`` and ``wanted``, texts have ``id`` and ``held``; both are maps with sorted terms as keys.
+A member of a group has ``values``, one for each term of the path, and ``rest``, the ``(term, value)`` pairs
+of its terms that sort after the path. In a pair, the text's two are called ``text_values`` and ``text_rest``.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,27 +22,37 @@ from tunerank.operators.lineage import materialize, materialize_measured
 from tunerank.operators.relational import top_k, union_all
 from tunerank.operators.tiles import TiledJoin, key_sizes
 
-_SHARED = "array_intersect(map_keys(wanted), map_keys(held))"
+_SHARES_MORE = "size(rest) > 0 AND size(text_rest) > 0 AND arrays_overlap(rest.term, text_rest.term)"
+_SCORE_BEYOND_PATH = f"""
+    IF({_SHARES_MORE},
+       aggregate(map_values(map_zip_with(map_from_entries(rest), map_from_entries(text_rest),
+                                         (term, repeats, posting) -> repeats * posting.weight)),
+                 0D, (total, part) -> total + coalesce(part, 0D)),
+       0D)
+"""
 
 
-def _term_maps(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.expr(f"map_from_entries(sort_array(collect_list((term, {value})))) AS {name}"))
+def _members(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Gather each key's terms into one stored row, which is a member of the group with the empty path."""
+    gathered = rows.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct(term, {value} AS value))) AS rest"))
+    return materialize(gathered).selectExpr("*", "slice(rest, 1, 0).term AS path", "slice(rest, 1, 0).value AS values")
 
 
-def _extended(members: DataFrame, terms: str) -> DataFrame:
-    """Copy each member into the groups that add one of its ``later`` terms, those after its path."""
-    if "path" not in members.columns:
-        members = members.selectExpr("*", "CAST(array() AS array<string>) AS path", f"size({terms}) AS later")
-    own = [column for column in members.columns if column not in ("path", "later", "crowded")]
-    options = f"posexplode(slice(map_keys({terms}), size({terms}) - later + 1, later)) AS (skipped, term)"
-    moved = "concat(path, array(term)) AS path", "later - skipped - 1 AS later"
-    return members.selectExpr("*", options).selectExpr(*own, *moved)
+def _extended(members: DataFrame) -> DataFrame:
+    """Copy each member into every group that adds one term of its rest to the path."""
+    own = [column for column in members.columns if column not in ("path", "values", "rest", "crowded")]
+    return members.selectExpr("*", "posexplode(rest) AS (skipped, next)").selectExpr(
+        *own,
+        "concat(path, array(next.term)) AS path",
+        "concat(values, array(next.value)) AS values",
+        "slice(rest, skipped + 2, size(rest)) AS rest",
+    )
 
 
 def _mark_crowded(members: DataFrame, sizes: DataFrame, condition: str) -> tuple[DataFrame, bool]:
     """The members of groups with both sides, flagged as ``crowded``, and whether any of those can go deeper."""
     marked = members.join(sizes, "path").selectExpr(*members.columns, f"{condition} AS crowded")
-    stored, found = materialize_measured(marked, deeper="count_if(crowded AND later > 0)")
+    stored, found = materialize_measured(marked, deeper="count_if(crowded AND size(rest) > 0)")
     return stored, found["deeper"] > 0
 
 
@@ -52,22 +63,23 @@ def _meetings(
     fanout: float,
     max_depth: int | None = None,
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Yield each path length with its query and text pairs; ``is_stand_in`` tells how a text got there.
+    """Yield each path length with its query and text pairs. Stand-ins have no ``text_rest``.
 
     A member counts as crowded when meeting the whole other side would cost more than going deeper might.
+    That keeps a long text from being split into all subsets of its terms.
     """
-    queries, texts = materialize(queries), materialize(texts)
     for depth in count(1):
-        queries, texts = _extended(queries, "wanted"), _extended(texts, "held")
+        queries, texts = _extended(queries), _extended(texts)
         sizes = materialize(key_sizes(queries, texts, ["path"]))
-        cost_of_going_deeper = f"{fanout} * pow(1 + later, {0 if depth == max_depth else depth + 1})"
+        cost_of_going_deeper = f"{fanout}" if depth == max_depth else f"{fanout} + pow(size(rest), {depth + 1})"
         queries, queries_go_on = _mark_crowded(queries, sizes, f"right_rows > {cost_of_going_deeper}")
         texts, texts_go_on = _mark_crowded(texts, sizes, f"left_rows > {cost_of_going_deeper}")
 
-        audiences = F.expr("explode(IF(crowded, array(false), array(false, true)))")
-        direct = texts.drop("later").withColumn("crowded", audiences).withColumn("is_stand_in", F.lit(False))
-        standing = stand_ins(texts.where("crowded")).selectExpr("*", "true AS crowded", "true AS is_stand_in")
-        partners = direct.unionByName(materialize(standing), allowMissingColumns=True)
+        # Only where a crowded query meets a crowded text is the pair left to the stand-ins and deeper groups.
+        direct = texts.withColumn("crowded", F.expr("explode(IF(crowded, array(false), array(false, true)))"))
+        standing = materialize(stand_ins(texts.where("crowded").drop("rest", "crowded")))
+        partners = direct.unionByName(standing.selectExpr("*", "true AS crowded"), allowMissingColumns=True)
+        partners = partners.withColumnsRenamed({"values": "text_values", "rest": "text_rest"})
         yield depth, TiledJoin(queries, partners, ["path", "crowded"]).rows()
 
         if depth == max_depth or not (queries_go_on and texts_go_on):
@@ -81,32 +93,31 @@ def _champions(texts: DataFrame, k: int) -> DataFrame:
     Texts of one field with the same term frequencies differ only in length, and every query prefers the
     shorter. A text is out once ``k`` of its length have smaller ids, or ``k`` beat it by more than rounding hides.
     """
-    strength = f"aggregate(path, 0D, (total, term) -> total + held[term].weight) * {SCORE_STEPS_PER_UNIT}D"
-    rated = texts.selectExpr("*", "transform(path, term -> held[term].tf) AS tfs", f"{strength} AS strength")
-    rivals = ["path", "field", "tfs"]
+    strength = f"aggregate(values.weight, 0D, (total, weight) -> total + weight) * {SCORE_STEPS_PER_UNIT}D AS strength"
+    rated = texts.selectExpr("*", "IF(size(path) > 1, values.tf, NULL) AS frequencies", strength)
+    rivals = ["path", "field", "frequencies"]
     few_per_length = top_k(rated, [*rivals, "strength"], ["id"], k)
     clearly_better = Window.partitionBy(*rivals).orderBy(F.desc("strength")).rangeBetween(Window.unboundedPreceding, -2)
     unbeaten = few_per_length.withColumn("beaten_by", F.count("*").over(clearly_better)).where(f"beaten_by < {k}")
-    return unbeaten.select("path", "field", "id", "held")
+    return unbeaten.select(texts.columns)
 
 
 def contenders(terms: DataFrame, postings: DataFrame, k: int, fanout: float, max_depth: int | None = None) -> DataFrame:
     """``(search, id, _score)`` for a few matches per search, among which its best ``k`` have their true score.
 
+    A pair is scored on the path and the shared terms after it. That is never too much, and it is the whole
+    score in the one group whose path skips none of the shared terms.
+
     With ``max_depth``, crowded groups of that many terms are not refined. A document that shares still more
-    common terms with a query may then be missed, or be scored on a field that is not its best.
+    common terms with a query may then be missed, or be scored too low.
     """
-    queries = _term_maps(terms, ["search"], "repeats", "wanted")
-    texts = _term_maps(postings, ["field", "id"], "struct(tf, weight)", "held")
-    score = F.expr(f"aggregate({_SHARED}, 0D, (total, term) -> total + wanted[term] * held[term].weight)")
+    queries = _members(terms, ["search"], "repeats")
+    texts = _members(postings, ["field", "id"], "struct(tf, weight)")
     levels = []
     for depth, pairs in _meetings(queries, texts, lambda crowd: _champions(crowd, k), fanout, max_depth):
-        # A pair counts once, in the deepest group that it reaches along its shared terms in order.
-        meets_again = "false" if depth == max_depth else "is_stand_in"
-        counted = pairs.where(f"slice({_SHARED}, 1, {depth} + int({meets_again})) = path")
-        levels.append(counted.select("search", "field", "id", rounded_score(score).alias("_score")))
-    best_per_field = top_k(union_all(levels), ["search", "field"], [F.desc("_score"), "id"], k)
-    return best_per_field.groupBy("search", "id").agg(F.max("_score").alias("_score"))
+        parts = [*(f"values[{place}] * text_values[{place}].weight" for place in range(depth)), _SCORE_BEYOND_PATH]
+        levels.append(pairs.selectExpr("search", "id", f"{' + '.join(parts)} AS score"))
+    return union_all(levels).groupBy("search", "id").agg(rounded_score(F.max("score")).alias("_score"))
 
 
 def match_counts(terms: DataFrame, postings: DataFrame, fanout: float) -> DataFrame:
@@ -115,16 +126,14 @@ def match_counts(terms: DataFrame, postings: DataFrame, fanout: float) -> DataFr
     A document is counted in the group of its last shared term. A crowded group counts all its documents,
     and the groups below it take off those that share a later term, so the sign alternates with depth.
     """
-    queries = _term_maps(terms, ["search"], "repeats", "wanted")
-    texts = _term_maps(postings.select("id", "term").distinct(), ["id"], "1", "held").selectExpr("*", "1L AS documents")
+    queries = _members(terms, ["search"], "true")
+    texts = _members(postings.select("id", "term").distinct(), ["id"], "true").selectExpr("*", "1L AS documents")
 
     def summaries(crowd: DataFrame) -> DataFrame:
         return crowd.groupBy("path").agg(F.sum("documents").alias("documents"))
 
     levels = [
-        pairs.where(f"is_stand_in OR array_max({_SHARED}) = array_max(path)").selectExpr(
-            "search", f"{(-1) ** (depth - 1)} * documents AS documents"
-        )
-        for depth, pairs in _meetings(queries, texts, summaries, fanout)
+        pairs.where(f"({_SHARES_MORE}) IS NOT TRUE").selectExpr("search", f"{(-1) ** (depth - 1)} * documents AS share")
+        for depth, pairs in _meetings(queries, texts.drop("id"), summaries, fanout)
     ]
-    return union_all(levels).groupBy("search").agg(F.sum("documents").alias("match_count"))
+    return union_all(levels).groupBy("search").agg(F.sum("share").alias("match_count"))

@@ -21,7 +21,7 @@ def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
         if not size["links"]:
             break
         merges.append(materialize(_leaders(links, seed=len(merges))))
-        links = _relabel(_relabel(links, "src", merges[-1]).distinct(), "dst", merges[-1]).distinct()
+        links = _relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1]).distinct()
 
     labelled = nodes
     if merges:

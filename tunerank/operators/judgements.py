@@ -15,6 +15,10 @@ from tunerank.schemas import CODES, DOCUMENT_FIELDS, KEY_COLUMNS
 JUDGEMENT_COLUMNS = ("word", "_id", "query", "_score", "hit_pos", "point", "rank_score")
 
 
+def attach_point(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    return hits.join(documents.selectExpr("id AS _id", "point"), "_id")
+
+
 def attach_source(hits: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each hit's whole document as the struct ``_source``."""
     sources = documents.select(F.col("id").alias("_id"), F.struct(*DOCUMENT_FIELDS).alias("_source"))
@@ -38,9 +42,9 @@ def newest_hits(saved: DataFrame) -> DataFrame:
     return latest(usable, ["word", "_id"], ["seq"])
 
 
-def best_hits(hits: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
-    """Each word's ``k`` best hits by text score, with their ``hit_pos``."""
-    return top_k(hits.drop("seq"), ["word"], [F.desc("_score"), "_id"], k, "hit_pos")
+def best_hits(saved: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
+    """Each word's ``k`` best saved hits by text score, with ``hit_pos`` and the ``point`` of their ``_source``."""
+    return top_k(saved.drop("seq"), ["word"], [F.desc("_score"), "_id"], k, "hit_pos").select("*", "_source.point")
 
 
 def number_queries(hits: DataFrame) -> DataFrame:
@@ -50,8 +54,7 @@ def number_queries(hits: DataFrame) -> DataFrame:
 
 
 def drop_zero_point(hits: DataFrame) -> DataFrame:
-    """Lift ``point`` out of ``_source`` and drop the hits where it is 0."""
-    return hits.selectExpr("*", "_source.point").where("point <> 0")
+    return hits.where("point <> 0")
 
 
 def rank_by_point(hits: DataFrame, by: str = "word") -> DataFrame:
@@ -65,11 +68,11 @@ def with_text_order(judgements: DataFrame, name: str) -> DataFrame:
 
 
 def judge(hits: DataFrame) -> DataFrame:
-    """Judgements from each word's best hits, which have ``hit_pos`` and ``_source``."""
+    """Judgements from each word's best hits, which have ``hit_pos`` and ``point``."""
     return rank_by_point(drop_zero_point(hits))
 
 
 def build_judgements(words: DataFrame, index: TrackIndex, k: int = HITS_PER_QUERY) -> DataFrame:
-    """Search distinct words and judge their hits. Returns the judgement columns and ``_source``."""
-    hits = number_queries(SearchBatch(words, index.text).top_k_hits(k))
-    return judge(attach_source(hits, index.documents)).select(*JUDGEMENT_COLUMNS, "_source")
+    """Search distinct words and judge their hits. The wide ``_source`` comes last, so no shuffle carries it."""
+    hits = attach_point(SearchBatch(words, index.text).top_k_hits(k), index.documents)
+    return attach_source(judge(number_queries(hits)).select(*JUDGEMENT_COLUMNS), index.documents)

@@ -7,8 +7,12 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tunerank.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -21,9 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def _scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder that lasts as long as the application."""
+    parent = shared_folder(spark)
+    if parent not in _scratch_folders:
+        _scratch_folders[parent] = files.make_temporary_folder(spark, parent)
+    return f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -32,8 +39,8 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     Besides cutting lineage, this gives the optimizer the true size of the rows. It also lets adaptive
     execution split a hot key in a join against them, which it cannot do against a live aggregate.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    path = _scratch_path(rows.sparkSession)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

@@ -58,9 +58,9 @@ def playlist_network(members: DataFrame, smoothing: float = SMOOTHING) -> Networ
     relays = numbered.where("entity = 'playlists'").selectExpr("id AS playlist", "node AS relay", "length")
 
     places = materialize(members.join(nodes, "id").join(relays, "playlist").select("node", "relay", "length"))
-    sums = materialize(places.groupBy("node").agg(F.expr("sum(length - 1) AS weight_sum"), F.expr("count(*) AS lists")))
-    divisor = f"({smoothing}D + weight_sum)"
-    gather = places.join(sums, "node").selectExpr("node", "relay AS dst", f"1 / {divisor} AS probability")
+    sums = places.groupBy("node").agg(F.expr("sum(length - 1) AS weight_sum"), F.count("*").alias("playlists"))
+    nodes = with_retention(nodes, sums, smoothing)
+    gather = places.join(nodes, "node").selectExpr("node", "relay AS dst", "1 / divisor AS probability")
     scatter = places.selectExpr("relay AS node", "node AS dst", "1D AS probability")
-    refund = sums.selectExpr("node", "node AS dst", f"-lists / {divisor} AS probability")
-    return Network(with_retention(nodes, sums, smoothing), scatter.union(refund), gather)
+    refund = nodes.where("playlists > 0").selectExpr("node", "node AS dst", "-playlists / divisor AS probability")
+    return Network(nodes, scatter.union(refund), gather)

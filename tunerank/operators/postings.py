@@ -33,11 +33,18 @@ def document_terms(documents: DataFrame, *columns: str) -> DataFrame:
     return documents.select(*columns, F.explode(F.array_distinct(tokens(F.concat_ws(" ", *TEXT_FIELDS)))).alias("term"))
 
 
+def count_terms(rows: DataFrame, name: str) -> DataFrame:
+    """Replace each row's ``tokens`` with one row per distinct ``term`` and its count, without a shuffle."""
+    own = [column for column in rows.columns if column != "tokens"]
+    runs = rows.withColumn("tokens", F.sort_array("tokens")).selectExpr("*", "posexplode(tokens) AS (place, term)")
+    length = f"IF(term <=> get(tokens, place - 1), place + 2 - array_position(tokens, term), 1L) AS {name}"
+    return runs.where("NOT term <=> get(tokens, place + 1)").selectExpr(*own, "term", length)
+
+
 def build_postings(documents: DataFrame) -> DataFrame:
     """``(field, term, id, tf, dl)``: how often a document's field holds a term, and the field's length."""
-    occurrences = field_tokens(documents).selectExpr("field", "id", "bigint(size(tokens)) AS dl", "tokens")
-    occurrences = occurrences.selectExpr("field", "id", "dl", "explode(tokens) AS term")
-    return occurrences.groupBy(*POSTING_KEY, "dl").agg(F.count("*").alias("tf")).select(*POSTING_KEY, "tf", "dl")
+    texts = field_tokens(documents).selectExpr("*", "bigint(size(tokens)) AS dl")
+    return count_terms(texts, "tf").select(*POSTING_KEY, "tf", "dl")
 
 
 def term_counts(postings: DataFrame, sign: int = 1) -> DataFrame:

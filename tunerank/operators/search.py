@@ -7,7 +7,7 @@ from tunerank.functions.scores import rounded_score
 from tunerank.functions.text import tokens
 from tunerank.operators.common_terms import contenders, match_counts
 from tunerank.operators.lineage import materialize
-from tunerank.operators.postings import TextIndex, document_terms
+from tunerank.operators.postings import TextIndex, count_terms, document_terms
 from tunerank.operators.relational import top_k
 from tunerank.operators.tiles import TiledJoin
 from tunerank.schemas import TEXT_FIELDS
@@ -19,7 +19,7 @@ K1 = 1.2
 B = 0.75
 
 # A join that yields at most this many rows per input row is cheaper than any way around it.
-FANOUT = 24
+FANOUT = 16
 
 FIELD_SCORES = dict(zip(TEXT_FIELDS, ("name_score", "artist_score", "album_score")))
 
@@ -37,8 +37,7 @@ def _analyzed(queries: DataFrame, scope: str = "string(NULL)") -> tuple[DataFram
     described = queries.withColumns({"tokens": F.sort_array(tokens("word")), "scope": F.expr(scope)})
     digest = "unhex(left(sha2(to_json(struct(tokens, scope)), 256), 32)) AS search"
     keyed = materialize(described.selectExpr("*", digest))
-    occurrences = keyed.select("search", "scope", "tokens").distinct().withColumn("term", F.explode("tokens"))
-    terms = occurrences.groupBy("search", "scope", "term").agg(F.count("*").alias("repeats"))
+    terms = count_terms(keyed.select("search", "scope", "tokens").distinct(), "repeats")
     return keyed.drop("tokens", "scope"), materialize(terms)
 
 

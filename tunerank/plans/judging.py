@@ -50,7 +50,8 @@ def build_judgement_list(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def graded_judgement_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search every known name and store graded judgements with their features, ready for training."""
-    graded = with_grades(training_matrix(_fresh_judgements(spark, data_dir).drop("rank_score").where(is_finite("point"))))
+    judgements = _fresh_judgements(spark, data_dir).drop("rank_score").where(is_finite("point"))
+    graded = with_grades(training_matrix(judgements))
     columns = "word", "_id", "query", "grade", "_score", "point", *CODES
     return Store(spark, output_dir).write("graded_judgements", graded.select(*columns))
 

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunerank.functions.text import tokens
-from tunerank.operators.judgements import rank_by_point
+from tunerank.operators.judgements import attach_point, judge
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import dense_ids, first_rows
-from tunerank.operators.search import FIELD_SCORES, SearchBatch, distinct_names, estimate_match_counts, field_value_score
+from tunerank.operators.search import (
+    FIELD_SCORES,
+    SearchBatch,
+    distinct_names,
+    estimate_match_counts,
+    field_value_score,
+)
 from tunerank.plans.indexing import catalogue, scored_catalogue
 from tunerank.schemas import ENTITIES
 from tunerank.sources.tables import read_edge_lists, read_table
@@ -87,7 +93,7 @@ def track_findability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether a search for its own name finds each track, and where text order and point order put it."""
     documents = scored_catalogue(spark, data_dir)
     hits = SearchBatch(distinct_names(documents), TextIndex.build(documents)).top_k_hits()
-    judged = rank_by_point(hits.join(documents.selectExpr("id AS _id", "point"), "_id").where("point <> 0"))
+    judged = judge(attach_point(hits, documents))
     own = documents.selectExpr("id AS _id", "name AS word")
     placed = own.join(hits, ["word", "_id"], "left").join(judged.drop("hit_pos"), ["word", "_id"], "left")
     status = (

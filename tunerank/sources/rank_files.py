@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunerank.operators.relational import dense_ids
+from tunerank.sources import files
 
 PAIRS_PER_FILE = 100_000
 
@@ -26,12 +27,14 @@ def scan_rank_pairs(spark: SparkSession, path: str, entity: str | None = None) -
 
     Given ``entity``, the path is instead one file of that entity's pairs, or a folder of them in name order.
     """
-    named_by_folder = F.regexp_extract("_metadata.file_path", "/entity=([^/]*)/part=[^/]*/[^/]*$", 1)
-    pairs = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        (named_by_folder if entity is None else F.lit(entity)).alias("entity"),
-        F.expr("_metadata.file_path AS file"),
-        F.expr("posexplode(from_json(value, 'array<array<string>>', map('mode', 'FAILFAST'))) AS (place, pair)"),
-    )
-    pairs = pairs.selectExpr("entity", "file", "place", "double(pair[0]) AS rank_value", "pair[1] AS id")
+    if entity is None and any(name.startswith("entity=") for name in files.child_names(spark, path)):
+        texts = spark.read.schema("value string, entity string").text(path, wholetext=True)
+    else:
+        texts = spark.read.text(path, wholetext=True).withColumn("entity", F.lit(entity or ""))
+    pairs = texts.selectExpr(
+        "coalesce(entity, '') AS entity",
+        "_metadata.file_path AS file",
+        "posexplode(from_json(value, 'array<array<string>>', map('mode', 'FAILFAST'))) AS (place, pair)",
+    ).selectExpr("entity", "file", "place", "double(pair[0]) AS rank_value", "pair[1] AS id")
     numbered = dense_ids(pairs, ["file", "place"], "file_pos", within="entity")
     return numbered.select("entity", "file_pos", "rank_value", "id")

@@ -6,6 +6,7 @@ job may replace the very table it reads, and nothing is ever deleted. One job wr
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -13,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tunerank.operators.lineage import scratch_path
+from tunerank.operators.lineage import shared_folder
 from tunerank.sources import files
 
 MARKER = "_FINISHED"
@@ -25,7 +26,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_path(spark, "output")
+        self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
     def has(self, name: str) -> bool:
         return self._current(name) is not None

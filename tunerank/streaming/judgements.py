@@ -11,9 +11,9 @@ from tunerank.learning.model import RankingModel
 from tunerank.operators.judgements import best_hits, judge, narrow_source, newest_hits
 from tunerank.operators.lineage import materialize_measured
 from tunerank.operators.sampling import stable_split
-from tunerank.plans.reranking import saved_model
 from tunerank.schemas import CODES, FEATURES, LABEL
 from tunerank.sources.store import Store
+from tunerank.sources.tables import read_table
 from tunerank.streaming.batch_table import BatchTable
 from tunerank.streaming.feeds import read_feed, work_off
 
@@ -58,7 +58,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     decisions = BatchTable(store, "model_decisions", columns)
 
     def version(number: int) -> RankingModel:
-        return RankingModel.from_table(store.read(f"model_versions/{number}")) if number else saved_model(spark, data_dir)
+        nodes = store.read(f"model_versions/{number}") if number else read_table(spark, data_dir, "saved_model")
+        return RankingModel.from_table(nodes)
 
     def challenge(arrived: DataFrame, batch_id: int) -> None:
         hits.add(batch_id, newest_hits(arrived))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunerank.operators.documents import track_attributes
-from tunerank.operators.judgements import rank_by_point
+from tunerank.operators.judgements import attach_point, rank_by_point
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import document_terms
 from tunerank.operators.search import SearchBatch, matching_words
@@ -24,13 +24,12 @@ def stream_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """Answer a stream of search requests from the stored index, ten hits each, ordered by point."""
     store = Store(spark, output_dir)
     index = stored_index(store, data_dir)
-    points = index.documents.selectExpr("id AS _id", "point")
     columns = "request_id bigint, _id string, _score double, hit_pos bigint, rank_score bigint"
     answers = BatchTable(store, "answers", columns)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         hits = SearchBatch(requests, index.text, owners=index.documents).top_k_hits()
-        answers.add(batch_id, rank_by_point(hits.join(points, "_id"), by="request_id"))
+        answers.add(batch_id, rank_by_point(attach_point(hits, index.documents), by="request_id"))
 
     work_off(_distinct_requests(spark, data_dir).select("request_id", "word", "artist"), store, "answers", answer)
     return answers.read()
