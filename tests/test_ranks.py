@@ -10,11 +10,11 @@ from pytest import approx
 
 from tests.brute_force import exact_ranks, leading_eigenpair, read_rows, step_matrix, weight_matrix
 from tests.support import by_key, run_ahead, sql_rows
-from tunerank.operators import pagerank as pagerank_module
+from tunerank.operators import walks
 from tunerank.operators.components import connected_components
 from tunerank.operators.graph import graph_vertices, pair_weights, project_edges
 from tunerank.operators.network import PinnedLinks
-from tunerank.operators.pagerank import Walk, pagerank
+from tunerank.operators.pagerank import pagerank
 from tunerank.operators.relational import small_table
 from tunerank.plans import indexing, indexing_sql, ingest_sql, playlists, ranks
 from tunerank.schemas import ENTITIES, ENTITY_KEYS
@@ -210,7 +210,7 @@ def test_a_hub_is_spread_over_partitions(spark):
 
 
 def test_sharding_a_hub_changes_no_rank(spark, monkeypatch):
-    monkeypatch.setattr(pagerank_module, "PinnedLinks", partial(PinnedLinks, tasks=8))
+    monkeypatch.setattr(walks, "PinnedLinks", partial(PinnedLinks, tasks=8))
     graphs = {"star": [("hub", "hub", 1.0), *((f"n{at}", "hub", 1.0 + at % 3) for at in range(60))]}
     found = by_key(pagerank(edge_rows(spark, graphs), teleport=0.5), "entity", "id", "page_rank")
     assert found == approx(expected_ranks(graphs, teleport=0.5), **CLOSE)
@@ -225,7 +225,7 @@ def test_running_out_of_steps_warns(spark):
 @pytest.mark.parametrize("teleport", [0, -0.1, 1.5])
 def test_teleport_must_be_a_probability(teleport):
     with pytest.raises(ValueError, match="teleport"):
-        Walk(teleport=teleport)
+        walks.Walk(teleport=teleport)
 
 
 def test_a_long_chain_is_one_component(spark):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tunerank.functions.sql import constants
 from tunerank.operators.lineage import materialize
 
 Order = Sequence[Column | str]
@@ -33,7 +34,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), tables)
+    """The rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
 def stack(tables: Mapping[str, DataFrame], label: str = "entity") -> DataFrame:
@@ -88,8 +90,8 @@ def dense_ids(rows: DataFrame, order: Order, name: str, within: str | None = Non
             label_start.setdefault(run[within], preceding)
         preceding += run.size
 
-    shifts = ", ".join(f"{range_shift[index]}L" for index in range(max(range_shift, default=0) + 1))
-    number = F.expr(f"_serial + array({shifts})[_range]")
+    shifts = constants((range_shift[index] for index in range(max(range_shift, default=0) + 1)), "bigint")
+    number = F.expr(f"_serial + {shifts}[_range]")
     for label, start in label_start.items():
         number -= F.when(F.col(within) == label, start).otherwise(0)
     return ranged.withColumn(name, number).drop("_range", "_serial")

@@ -135,25 +135,24 @@ class SearchBatch:
         return self._queries.join(materialize(results), "search").drop("search").withColumnRenamed("id", "_id")
 
 
-def _word_terms(words: DataFrame) -> DataFrame:
-    return words.select("word", F.explode(F.array_distinct(tokens("word"))).alias("term"))
-
-
 def field_value_score(words: DataFrame, documents: DataFrame, field: str, k: int = HITS_PER_QUERY) -> DataFrame:
-    """Each distinct word's best ``k`` matches when a numeric field of the document replaces the text score.
+    """Each word's best ``k`` matches when a numeric field of the document replaces the text score.
 
     The order is the same for all words, so a word's best matches are among the best ``k`` of its terms.
     """
     order = [F.desc("_score"), "_id"]
     postings = document_terms(documents.selectExpr("*", "id AS _id", f"double({field}) AS _score"), "_id", "_score")
     leaders = materialize(top_k(postings, ["term"], order, k))
-    candidates = _word_terms(words).join(leaders, "term").select("word", "_id", "_score").distinct()
-    return top_k(candidates, ["word"], order, k, "hit_pos")
+    keyed, terms = _analyzed(words)
+    candidates = terms.join(leaders, "term").select("search", "_id", "_score").distinct()
+    return keyed.join(materialize(top_k(candidates, ["search"], order, k, "hit_pos")), "search").drop("search")
 
 
-def matching_words(words: DataFrame, terms: DataFrame) -> DataFrame:
-    """The distinct words that hold at least one ``term`` of a stored table."""
-    return _word_terms(words).join(terms, "term", "left_semi").select("word").distinct()
+def matching_words(words: DataFrame, indexed: DataFrame) -> DataFrame:
+    """The words that hold at least one ``term`` of a stored table."""
+    keyed, terms = _analyzed(words)
+    matching = terms.join(indexed, "term", "left_semi").select("search").distinct()
+    return keyed.join(materialize(matching), "search").drop("search")
 
 
 def estimate_match_counts(words: DataFrame, documents: DataFrame) -> DataFrame:

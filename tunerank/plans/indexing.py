@@ -41,11 +41,11 @@ def write_index(store: Store, data_dir: str, ranks: DataFrame) -> TrackIndex:
         return TrackIndex.build(read_table(store.spark, data_dir, "tracks"), ranks, parts.write)
 
 
-def stored_index(store: Store, data_dir: str) -> TrackIndex:
-    """The store's index, which is first built with the saved ranks if there is none."""
+def stored_index(store: Store, data_dir: str, ranks: DataFrame | None = None) -> TrackIndex:
+    """The store's index. If there is none it is built first, with the given or else the saved ranks."""
     if store.has("index"):
         return TrackIndex.load(store.parts("index").read)
-    return write_index(store, data_dir, saved_ranks(store.spark, data_dir))
+    return write_index(store, data_dir, saved_ranks(store.spark, data_dir) if ranks is None else ranks)
 
 
 def _write_text_index(store: Store, data_dir: str) -> TextIndex:
@@ -71,10 +71,10 @@ def index_with_fresh_ranks(spark: SparkSession, data_dir: str, output_dir: str |
 
 def upsert_track_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the update feed into the stored index, built first if need be, and tell what happened to each track."""
-    store, delivery = Store(spark, output_dir), _delivery(spark, data_dir)
-    old = stored_index(store, data_dir)
+    store, delivery, ranks = Store(spark, output_dir), _delivery(spark, data_dir), saved_ranks(spark, data_dir)
+    old = stored_index(store, data_dir, ranks)
     with store.new_parts("index") as parts:
-        new = old.upsert(delivery, saved_ranks(spark, data_dir), parts.write)
+        new = old.upsert(delivery, ranks, parts.write)
     existing = old.documents.selectExpr("id", "'replaced' AS action")
     actions = delivery.select("id").join(existing, "id", "left").fillna({"action": "inserted"})
     return new.documents.join(actions, "id", "left").fillna({"action": "kept"})

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunerank.operators.documents import track_attributes
 from tunerank.operators.lineage import materialize
-from tunerank.operators.pagerank import TELEPORT, Walk, rank_walks
+from tunerank.operators.pagerank import rank_walks
 from tunerank.operators.playlists import artist_album_members, playlist_edges, playlist_network, track_members
 from tunerank.operators.relational import stack
+from tunerank.operators.walks import TELEPORT, Walk
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_table
 

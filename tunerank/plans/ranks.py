@@ -9,18 +9,10 @@ from tunerank.operators import graph
 from tunerank.operators.documents import best_saved_ranks, track_attributes
 from tunerank.operators.lineage import materialize
 from tunerank.operators.network import Network
-from tunerank.operators.pagerank import (
-    TELEPORT,
-    Walk,
-    advance_ranks,
-    leading_eigenvalues,
-    pagerank,
-    rank_order,
-    rank_variants,
-    rank_walks,
-    trace_steps,
-)
+from tunerank.operators.pagerank import leading_eigenvalues, pagerank, rank_order, rank_variants, rank_walks
+from tunerank.operators.plain_steps import advance_ranks, trace_steps
 from tunerank.operators.relational import first_rows, stack
+from tunerank.operators.walks import TELEPORT, Walk
 from tunerank.plans.graphs import vertices_and_links
 from tunerank.schemas import ENTITIES
 from tunerank.sources.store import Store

@@ -9,7 +9,7 @@ from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import add_up_terms, build_postings, term_counts
 from tunerank.operators.relational import latest
 from tunerank.operators.search import distinct_names
-from tunerank.operators.track_index import documents_and_dictionary
+from tunerank.plans.indexing import stored_index
 from tunerank.plans.ingest import export_tables, parse_exports
 from tunerank.plans.ranks import saved_ranks
 from tunerank.schemas import ATTRIBUTES, DOCUMENT, DOCUMENT_FIELDS, TABLES, TEXT_FIELDS
@@ -59,14 +59,14 @@ def stream_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_track_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the stored documents and their key codes current from the update feed."""
+    """Keep the stored index's documents and key codes current from the update feed."""
     store, ranks = Store(spark, output_dir), saved_ranks(spark, data_dir)
     documents = _track_table(store, "live_documents", DOCUMENT_FIELDS)
     dictionary = BatchTable(store, "live_dictionary", "key_column string, code bigint, key_value string")
     if not documents.is_seeded():
-        first_documents, first_codes = documents_and_dictionary(read_table(spark, data_dir, "tracks"), ranks)
-        dictionary.seed(first_codes)
-        documents.seed(_before_any_update(first_documents))
+        index = stored_index(store, data_dir, ranks)
+        dictionary.seed(index.dictionary)
+        documents.seed(_before_any_update(index.documents))
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         newest = materialize(latest_updates(updates))
