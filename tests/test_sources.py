@@ -36,6 +36,8 @@ TRICKY_BODIES = [
     '[{"id": "a"}, "", {"id": "b"}]',
     '[[{"id": "a"}]]',
     '[{"id": "line\nbreak"}]',
+    '[{"id": "unclosed\n, "name": "x"}]',
+    '[{"id": ["a"., "b"]}]',
     '"[]"',
 ]
 

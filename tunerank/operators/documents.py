@@ -55,21 +55,34 @@ def key_dictionary(rows: DataFrame) -> DataFrame:
     return _numbered(_distinct_keys(rows))
 
 
+def _match_keys(keys: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    others = others.selectExpr("key_column AS other_column", "key_value AS other_value")
+    return keys.join(others, F.expr("key_column = other_column AND key_value <=> other_value"), how)
+
+
+def known_codes(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of the dictionary that a delivery of rows uses."""
+    return _match_keys(dictionary, _distinct_keys(rows), "left_semi")
+
+
 def new_codes(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
     """Dictionary rows for the keys that have no code yet. They continue the numbering, so no code changes."""
-    known = dictionary.selectExpr("key_column AS known_column", "key_value AS known_value")
-    is_known = F.expr("key_column = known_column AND key_value <=> known_value")
-    unknown = materialize(_distinct_keys(rows).join(known, is_known, "left_anti"))
-    taken = dictionary.groupBy("key_column").agg(F.count("*").alias("taken"))
-    shifted = _numbered(unknown).join(F.broadcast(taken), "key_column", "left")
+    unknown = _match_keys(_distinct_keys(rows), known_codes(dictionary, rows), "left_anti")
+    one_row_per_column = dictionary.groupBy("key_column").agg(F.count("*").alias("taken"))
+    shifted = _numbered(unknown).join(F.broadcast(one_row_per_column), "key_column", "left")
     return shifted.selectExpr("key_column", "code + coalesce(taken, 0) AS code", "key_value")
 
 
 def encode_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Add ``id_ind``, ``artists_ind`` and ``albums_ind``. A null key has a code like any other."""
-    for column in KEY_COLUMNS:
-        codes = dictionary.where(f"key_column = '{column}'").selectExpr("key_value", f"code AS {column}_ind")
-        rows = rows.join(codes, F.expr(f"{column} <=> key_value"), "left").drop("key_value")
+    """Add ``id_ind``, ``artists_ind`` and ``albums_ind``. A null artist or album has a code like any other.
+
+    If the dictionary has a ``page_rank`` column, the three ranks come along.
+    """
+    for entity, column in ENTITY_KEYS.items():
+        names = {"code": f"{column}_ind", "page_rank": f"page_rank_{entity}"}
+        entries = dictionary.where(f"key_column = '{column}'").withColumnsRenamed(names)
+        same_key = F.expr("id = key_value" if column == "id" else f"{column} <=> key_value")
+        rows = rows.join(entries, same_key, "left").drop("key_column", "key_value")
     return rows
 
 
@@ -97,9 +110,15 @@ def with_point(attributes: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def build_documents(attributes: DataFrame, dictionary: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Whole documents from one row of attributes per track. Further columns are kept at the end."""
+    """Whole documents from one row of attributes per track. Further columns are kept at the end.
+
+    Ranks are first joined to the narrow dictionary, so that the wide rows are shuffled once per key, not twice.
+    """
+    key_column = F.create_map(*(F.lit(name) for pair in ENTITY_KEYS.items() for name in pair))[F.col("entity")]
+    keyed_ranks = ranks.select(key_column.alias("key_column"), F.col("id").alias("key_value"), "page_rank")
+    ranked = materialize(dictionary.join(keyed_ranks, ["key_column", "key_value"], "left"))
     further = [column for column in attributes.columns if column not in DOCUMENT_FIELDS]
-    return with_point(encode_ids(attributes, dictionary), ranks).select(*DOCUMENT_FIELDS, *further)
+    return encode_ids(attributes, ranked).withColumn("point", point_score()).select(*DOCUMENT_FIELDS, *further)
 
 
 def upsert_documents(existing: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:

@@ -36,16 +36,28 @@ def project_edges(rows: DataFrame, src: str = "id", dst: str = "id_2", weight: s
     return usable.withColumnsRenamed({src: "src", dst: "dst", weight: "weight"})
 
 
-def with_rejection_reason(rows: DataFrame, vertices: DataFrame) -> DataFrame:
+def restrict_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Keep the edges whose target is a node. The source of an edge always is one."""
+    return edges.join(vertices.withColumnRenamed("id", "dst"), ["entity", "dst"], "left_semi")
+
+
+def unknown_neighbours(rows: DataFrame) -> DataFrame:
+    """The stored ``(entity, id_2)`` that are no nodes. Being far fewer than the nodes, they are cheaper to look up."""
+    ends = rows.selectExpr("entity", "stack(2, id, true, id_2, false) AS (id_2, is_node)").where("id_2 IS NOT NULL")
+    keys = ends.groupBy("entity", "id_2").agg(F.bool_or("is_node").alias("is_node"))
+    return materialize(keys.where("NOT is_node").drop("is_node"))
+
+
+def with_rejection_reason(rows: DataFrame, unknown: DataFrame) -> DataFrame:
     """Add ``reason``: why a row cannot become a link, or null if it can."""
-    known = vertices.selectExpr("entity", "id AS id_2", "true AS is_known")
     reason = (
         F.when(F.isnull("id"), "null_id")
         .when(F.isnull("id_2"), "null_neighbour")
         .when(~is_valid_weight("pl_count"), "bad_weight")
-        .when(F.isnull("is_known"), "unknown_neighbour")
+        .when(F.col("is_unknown"), "unknown_neighbour")
     )
-    return rows.join(known, ["entity", "id_2"], "left").select(*rows.columns, reason.alias("reason"))
+    flagged = rows.join(unknown.selectExpr("*", "true AS is_unknown"), ["entity", "id_2"], "left")
+    return flagged.select(*rows.columns, reason.alias("reason"))
 
 
 def pair_weights(edges: DataFrame, *statistics: Column) -> DataFrame:
@@ -66,13 +78,6 @@ def overwrite_pairs(pairs: DataFrame, updates: DataFrame) -> DataFrame:
     return pairs.join(winners, keys, "full").selectExpr(*keys, "coalesce(new_weight, weight) AS weight")
 
 
-def restrict_edges(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Keep the pairs whose two ends are nodes."""
-    for end in PAIR:
-        pairs = pairs.join(vertices.selectExpr("entity", f"id AS {end}"), ["entity", end], "left_semi")
-    return pairs
-
-
 def symmetrize_edges(pairs: DataFrame) -> DataFrame:
     """Replace ``id_low`` and ``id_high`` with a row per direction, ``src`` to ``dst``. A self-loop has one."""
     ends = F.expr("explode(IF(id_low = id_high, array(id_low), array(id_low, id_high))) AS src")
@@ -81,7 +86,7 @@ def symmetrize_edges(pairs: DataFrame) -> DataFrame:
 
 def undirected_links(rows: DataFrame, vertices: DataFrame) -> DataFrame:
     """The links ``(entity, src, dst, weight)`` that raw edge rows define among the nodes."""
-    pairs = restrict_edges(pair_weights(project_edges(rows)), vertices)
+    pairs = pair_weights(restrict_edges(project_edges(rows), vertices))
     return symmetrize_edges(pairs).select("entity", "src", "dst", "weight")
 
 

@@ -57,9 +57,9 @@ def drop_zero_point(hits: DataFrame) -> DataFrame:
     return hits.where("point <> 0")
 
 
-def rank_by_point(hits: DataFrame, by: str = "word") -> DataFrame:
+def rank_by_point(hits: DataFrame, by: Sequence[str] = ("word",)) -> DataFrame:
     """Add ``rank_score``, the 0-based position by descending point. The better text match wins a tie."""
-    return hits.withColumn("rank_score", position([by], [F.desc("point"), "hit_pos"]))
+    return hits.withColumn("rank_score", position(by, [F.desc("point"), "hit_pos"]))
 
 
 def with_text_order(judgements: DataFrame, name: str) -> DataFrame:

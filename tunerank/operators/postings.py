@@ -36,7 +36,9 @@ def document_terms(documents: DataFrame, *columns: str) -> DataFrame:
 def count_terms(rows: DataFrame, name: str) -> DataFrame:
     """Replace each row's ``tokens`` with one row per distinct ``term`` and its count, without a shuffle."""
     own = [column for column in rows.columns if column != "tokens"]
-    runs = rows.withColumn("tokens", F.sort_array("tokens")).selectExpr("*", "posexplode(tokens) AS (place, term)")
+    # An inner explode would make Spark add a test for empty arrays, which tokenises every text a second time.
+    each_token = "posexplode_outer(tokens) AS (place, term)"
+    runs = rows.withColumn("tokens", F.sort_array("tokens")).selectExpr("*", each_token)
     length = f"IF(term <=> get(tokens, place - 1), place + 2 - array_position(tokens, term), 1L) AS {name}"
     return runs.where("NOT term <=> get(tokens, place + 1)").selectExpr(*own, "term", length)
 

@@ -23,8 +23,8 @@ FANOUT = 16
 
 FIELD_SCORES = dict(zip(TEXT_FIELDS, ("name_score", "artist_score", "album_score")))
 
-# Sketches of 2^12 registers, for a standard error of 1.6%.
-SKETCH_BITS = 12
+# Sketches of 2^11 registers, for a standard error of 2.3%.
+SKETCH_BITS = 11
 
 
 def distinct_names(rows: DataFrame) -> DataFrame:
@@ -73,10 +73,12 @@ class SearchBatch:
         fanout: float = FANOUT,
     ):
         self._queries, terms = _analyzed(queries, "string(NULL)" if owners is None else "artist")
-        postings = index.weighted_postings(terms, k1, b)
+        postings = index.weighted_postings(terms.where("scope IS NULL"), k1, b)
         if owners is not None:
-            variants = F.explode(F.array_distinct(F.array("term", _scoped("term", "artists"))))
-            postings = postings.join(owners.select("id", "artists"), "id").withColumn("term", variants).drop("artists")
+            restricted = terms.where("scope IS NOT NULL")
+            wanted = owners.join(restricted.selectExpr("scope AS artists").distinct(), "artists", "left_semi")
+            owned = index.weighted_postings(restricted, k1, b).join(wanted.select("id", "artists"), "id")
+            postings = postings.unionByName(owned.withColumn("term", _scoped("term", "artists")).drop("artists"))
 
         self._terms = terms.select("search", _scoped("term", "scope").alias("term"), "repeats")
         self._postings = materialize(postings)
@@ -95,7 +97,7 @@ class SearchBatch:
         common words than that may be missed, and another match fills the place, with its true score.
         """
         if self.is_crowded and max_common_terms:
-            found = contenders(self._terms, self._postings, k, self._fanout, max_common_terms)
+            found = self._best(contenders(self._terms, self._postings, k, self._fanout, max_common_terms), k)
             return self._per_query(self._best(self._rescored(found), k))
         return self._per_query(self._exact_hits(k))
 

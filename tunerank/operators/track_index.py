@@ -10,6 +10,7 @@ from tunerank.operators.documents import (
     dedup_documents,
     indexed_versions,
     key_dictionary,
+    known_codes,
     new_codes,
     upsert_documents,
 )
@@ -46,6 +47,7 @@ class TrackIndex:
     def upsert(self, attributes: DataFrame, ranks: DataFrame, write: Writer = write_scratch) -> "TrackIndex":
         """The index after replacing or inserting tracks. Known keys keep their codes, so models stay valid."""
         dictionary = write("dictionary", self.dictionary.unionByName(new_codes(self.dictionary, attributes)))
-        changed = materialize(build_documents(attributes, dictionary, ranks).select(self.documents.columns))
+        codes = known_codes(dictionary, attributes)
+        changed = materialize(build_documents(attributes, codes, ranks).select(self.documents.columns))
         documents = write("documents", upsert_documents(self.documents, changed))
         return TrackIndex(documents, dictionary, self.text.apply(materialize(self.text.changes(changed)), write))

@@ -43,10 +43,9 @@ def edge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the node pairs whose rows disagree on the weight, and the weight that ranking keeps."""
     rows = read_edge_lists(spark, data_dir)
     spread = F.count("*").alias("row_count"), F.min("weight").alias("min_weight"), F.max("weight").alias("max_weight")
-    conflicts = graph.pair_weights(graph.project_edges(rows), *spread).where("min_weight < max_weight")
-    return graph.restrict_edges(conflicts, materialize(graph.graph_vertices(rows))).selectExpr(
-        "entity", *graph.PAIR, "row_count", "min_weight", "max_weight", "weight AS kept_weight"
-    )
+    edges = graph.restrict_edges(graph.project_edges(rows), materialize(graph.graph_vertices(rows)))
+    conflicts = graph.pair_weights(edges, *spread).where("min_weight < max_weight")
+    return conflicts.selectExpr("entity", *graph.PAIR, "row_count", "min_weight", "max_weight", "weight AS kept_weight")
 
 
 def strongest_neighbours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

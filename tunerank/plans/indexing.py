@@ -82,9 +82,9 @@ def upsert_track_index(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which documents the update feed really changes, in which attributes, and how their point moves."""
-    ranks = saved_ranks(spark, data_dir)
-    old = with_point(track_attributes(read_table(spark, data_dir, "tracks")), ranks)
-    return document_changes(old, with_point(latest_updates(read_table(spark, data_dir, "track_updates")), ranks))
+    delivery, ranks = _delivery(spark, data_dir), saved_ranks(spark, data_dir)
+    touched = track_attributes(read_table(spark, data_dir, "tracks")).join(delivery.select("id"), "id")
+    return document_changes(with_point(touched, ranks), with_point(delivery, ranks))
 
 
 def track_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Jobs that bring files in, check them, and write them out again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tunerank.operators.documents import usable_saved_ranks
-from tunerank.operators.graph import graph_vertices, with_rejection_reason
+from tunerank.operators.graph import unknown_neighbours, with_rejection_reason
 from tunerank.operators.lineage import materialize
 from tunerank.operators.relational import dense_ids, stack
 from tunerank.schemas import ENTITIES, TRACK_EDGE
@@ -58,11 +57,12 @@ def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None
 def validate_edge_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each edge list into the rows that can become links and a quarantine, and list the reasons."""
     store, rejected = Store(spark, output_dir), {}
-    for entity, table in {entity: read_table(spark, data_dir, entity) for entity in ENTITIES}.items():
-        rows = stack({entity: table})
-        checked = materialize(with_rejection_reason(rows, materialize(graph_vertices(rows))).drop("entity"))
+    tables = {entity: read_table(spark, data_dir, entity) for entity in ENTITIES}
+    unknown = unknown_neighbours(stack(tables))
+    for entity, table in tables.items():
+        checked = with_rejection_reason(stack({entity: table}), unknown).drop("entity")
         store.write(f"edges_{entity}", checked.where("reason IS NULL").drop("reason"))
-        quarantined = store.write(f"quarantine_{entity}", checked.where(F.isnotnull("reason")))
+        quarantined = store.write(f"quarantine_{entity}", checked.where("reason IS NOT NULL"))
         rejected[entity] = quarantined.select("seq", "reason")
     return stack(rejected)
 

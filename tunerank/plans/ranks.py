@@ -43,7 +43,8 @@ def rank_all_entities(
     """Rank tracks, artists and albums as three independent graphs, and store the ranks and the ignored rows."""
     store = Store(spark, output_dir)
     ranks = compute_ranks(store, data_dir, ENTITIES, teleport)
-    checked = graph.with_rejection_reason(read_edge_lists(spark, data_dir), ranks)
+    rows = read_edge_lists(spark, data_dir)
+    checked = graph.with_rejection_reason(rows, graph.unknown_neighbours(rows))
     store.write("ignored_rows", checked.where("reason IS NOT NULL").select("entity", "seq", "reason"))
     return ranks
 

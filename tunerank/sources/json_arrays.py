@@ -11,7 +11,11 @@ from tunerank.operators.relational import dense_ids, small_table
 
 GOOD, BAD = "ok", "bad_file"
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+# Spark's parser forgives damage inside the fields that it reads, and ignores what follows the first value. So a
+# body is checked by a parse that reads none of its fields, and that must reach an end mark put behind the body.
+_OUTLINE = """from_json(concat('[', body, ',[{"_end":"', md5(body), '"}]]'), 'array<array<struct<_end: string>>>',
+                        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
+_IS_WHOLE = "get(get(outline, 1), 0)._end = md5(body) AND forall(get(outline, 0), item -> item IS NOT NULL)"
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -38,15 +42,9 @@ def parse_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
     """
     own = [column for column in files.columns if column != "body"]
     item = ", ".join(f"{name}: variant" for name in schema.names)
-    # The parser stops after one value. Wrapping the body with an end mark shows whether anything trails it.
-    wrapped = """concat('[', body, ',[{"_end":"', md5(body), '"}]]')"""
-    parts = f"from_json({wrapped}, 'array<array<struct<{item}, _end: string>>>', {_STRICT_JSON}) AS parts"
-    is_good = """size(parts) = 2 AND get(get(parts, 1), 0)._end = md5(body)
-        AND forall(get(parts, 0), item -> item IS NOT NULL)"""
-    checked = files.selectExpr("*", parts).selectExpr(*own, f"IF({is_good}, parts[0], NULL) AS items")
-    items = checked.selectExpr(*own, "items IS NULL AS is_bad", "items").selectExpr(
-        *own, "is_bad", "posexplode_outer(items) AS (place, item)"
-    )
+    checked = files.selectExpr("*", f"{_OUTLINE} AS outline").selectExpr("*", f"({_IS_WHOLE}) IS NOT TRUE AS is_bad")
+    objects = f"from_json(IF(is_bad, NULL, body), 'array<struct<{item}>>')"
+    items = checked.selectExpr(*own, "is_bad", f"posexplode_outer({objects}) AS (place, item)")
     return items.where("is_bad OR place IS NOT NULL").selectExpr(
         *own,
         "bigint(coalesce(place, -1)) AS item_pos",

@@ -28,11 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, json_path = table_path(data_dir, name), table_path(data_dir, name, "json")
     if name in ENTITIES and not files.exists(spark, path) and files.exists(spark, json_path):
         return scan_json_array(spark, json_path, edge_fields(name))
-    table = spark.read.parquet(path)
-    missing = [column for column in TABLES[name].names if column not in table.columns]
+    table, schema = spark.read.parquet(path), TABLES[name]
+    missing = [column for column in schema.names if column not in table.columns]
     if missing:
         raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
-    return table.to(TABLES[name])
+    # Converting rebuilds nested columns, after which the scan can no longer skip their unused fields.
+    return table if table.schema.simpleString() == schema.simpleString() else table.to(schema)
 
 
 def read_edge_lists(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> DataFrame:

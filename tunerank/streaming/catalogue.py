@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunerank.operators.documents import UPDATE_ORDER, build_documents, latest_updates, new_codes, track_attributes
+from tunerank.operators.documents import (
+    UPDATE_ORDER,
+    build_documents,
+    known_codes,
+    latest_updates,
+    new_codes,
+    track_attributes,
+)
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import add_up_terms, build_postings, term_counts
 from tunerank.operators.relational import latest
@@ -71,7 +78,7 @@ def stream_track_upserts(spark: SparkSession, data_dir: str, output_dir: str | N
     def upsert(updates: DataFrame, batch_id: int) -> None:
         newest = materialize(latest_updates(updates))
         dictionary.add(batch_id, new_codes(dictionary.read(before=batch_id), newest))
-        documents.add(batch_id, build_documents(newest, dictionary.read(), ranks))
+        documents.add(batch_id, build_documents(newest, known_codes(dictionary.read(), newest), ranks))
 
     work_off(read_feed(spark, data_dir, "track_updates"), store, "track_upserts", upsert)
     return documents.read().select("id", *ATTRIBUTES, "point", "update_id")

@@ -28,8 +28,11 @@ def stream_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
     answers = BatchTable(store, "answers", columns)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        hits = SearchBatch(requests, index.text, owners=index.documents).top_k_hits()
-        answers.add(batch_id, rank_by_point(attach_point(hits, index.documents), by="request_id"))
+        queries = requests.select("word", "artist").distinct()
+        hits = SearchBatch(queries, index.text, owners=index.documents).top_k_hits()
+        lists = materialize(rank_by_point(attach_point(hits, index.documents), by=queries.columns))
+        is_answer = (requests["word"] == lists["word"]) & requests["artist"].eqNullSafe(lists["artist"])
+        answers.add(batch_id, requests.join(lists, is_answer))
 
     work_off(_distinct_requests(spark, data_dir).select("request_id", "word", "artist"), store, "answers", answer)
     return answers.read()
