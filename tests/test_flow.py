@@ -12,6 +12,7 @@ from tunerank import cli
 from tunerank.plans import flow
 from tunerank.schemas import FEATURES, TRACK_EDGE
 from tunerank.sources.store import Store
+from tunerank.sources.tables import read_table
 
 # name, artists, name_artist, albums, name_album and the three popularities.
 ATTRIBUTES = {
@@ -28,9 +29,14 @@ EDGE_LISTS = {
 }
 
 
+def write_json_inputs(folder, **further) -> None:
+    edge_lists = {entity: [dict(zip(TRACK_EDGE.names, row)) for row in rows] for entity, rows in EDGE_LISTS.items()}
+    for name, content in {**edge_lists, **further}.items():
+        (folder / f"{name}.json").write_text(json.dumps(content))
+
+
 def test_from_json_files_to_a_tuned_model_on_the_command_line(spark, tmp_path, capsys):
-    for entity, rows in EDGE_LISTS.items():
-        (tmp_path / f"{entity}.json").write_text(json.dumps([dict(zip(TRACK_EDGE.names, row)) for row in rows]))
+    write_json_inputs(tmp_path)
     grid = {"n_estimators": [12], "learning_rate": [0.05], "max_depth": [1, 2], "min_child_weight": [1]}
     options = "parameters=null", f"grid={json.dumps(grid)}"
     cli.main(["search_ranking_end_to_end", str(tmp_path), str(tmp_path / "out"), *options])
@@ -60,6 +66,22 @@ def test_from_json_files_to_a_tuned_model_on_the_command_line(spark, tmp_path, c
     assert [feature["name"] for feature in store.read_object("feature_set")["featureset"]["features"]] == [*FEATURES]
 
 
+def test_rank_judgement_and_parameter_files_of_earlier_runs_are_reused(spark, tmp_path):
+    judgements = [
+        {"word": "Sky", "_id": f"t{at}", "query": 0, "_score": 1.0 + at, "rank_score": at, "_source": {"point": 9 - at}}
+        for at in range(5)
+    ]
+    pairs = {f"page_rank_{entity}": [[0.5, rows[0][0]], [0.25, rows[0][0]]] for entity, rows in EDGE_LISTS.items()}
+    write_json_inputs(tmp_path, judgements=judgements, settings={"n_estimators": 2}, **pairs)
+
+    rows = flow.search_ranking_end_to_end(spark, tmp_path, tmp_path / "out", parameters=f"{tmp_path}/settings.json")
+    store = Store(spark, tmp_path / "out")
+    assert by_key(rows, "_id", "point") == {f"t{at}": 9 - at for at in range(5)}
+    assert by_key(store.parts("index").read("documents"), "id", "point")["t1"] == 50 * 80 * 60 * 0.5**3
+    assert len(store.read_object("model_trees")) == 2
+    assert [read_table(spark, tmp_path, name).count() for name in ("saved_ranks", "saved_hits")] == [6, 5]
+
+
 def test_a_stopped_flow_resumes_with_what_it_had_finished(spark, odd_dir, tmp_path):
     report = flow.search_ranking_restart(spark, odd_dir, tmp_path).cache()
     stages = ["ranks_tracks", "ranks_artists", "ranks_albums", "index", "judgements"]

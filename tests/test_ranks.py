@@ -18,6 +18,7 @@ from tunerank.operators.pagerank import pagerank
 from tunerank.operators.relational import small_table
 from tunerank.plans import indexing, indexing_sql, ingest_sql, playlists, ranks
 from tunerank.schemas import ENTITIES, ENTITY_KEYS
+from tunerank.sources.rank_files import scan_rank_pairs
 from tunerank.sources.store import Store
 
 CLOSE = {"rel": 2e-7, "abs": 0}
@@ -173,9 +174,10 @@ def test_fresh_ranks_reach_the_documents(result, true_ranks):
 
 
 def test_all_entities_are_ranked_and_stored(spark, odd_dir, true_ranks, tmp_path):
-    found = by_key(ranks.rank_all_entities(spark, odd_dir, tmp_path), "entity", "id", "page_rank")
+    found = by_key(ranks.rank_all_entities(spark, odd_dir, tmp_path, rank_files=True), "entity", "id", "page_rank")
     assert found == approx(true_ranks, **CLOSE)
     store = Store(spark, tmp_path)
+    assert by_key(scan_rank_pairs(spark, store.path("rank_files")), "entity", "id", "rank_value") == found
     assert store.read("ranks_albums").count() == sum(entity == "albums" for entity, _ in true_ranks)
     assert store.read("ignored_rows").count() == sql_rows(ingest_sql.VALIDATE_EDGE_ROWS, odd_dir).num_rows
 

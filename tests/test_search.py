@@ -8,7 +8,7 @@ from pytest import approx
 
 from tests.brute_force import TextScorer
 from tests.support import assert_same_rows, by_key
-from tunerank.operators.common_terms import contenders
+from tunerank.operators import common_terms
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import small_table
@@ -96,6 +96,12 @@ def test_match_totals_are_exact(corpus, join):
     assert by_key(getattr(corpus, join).totals(), "word", "match_count", "max_score") == expected
 
 
+def test_texts_too_long_to_refine_still_count_in_full(corpus, monkeypatch):
+    monkeypatch.setattr(common_terms, "MAX_TERMS", 2)
+    assert hit_lists(corpus.refined.top_k_hits()) == corpus.best
+    assert_same_rows(corpus.refined.totals(), corpus.plain.totals())
+
+
 def test_explanations_do_not_depend_on_the_join(corpus):
     assert_same_rows(corpus.refined.explained_hits(), corpus.plain.explained_hits())
 
@@ -126,5 +132,6 @@ def test_weights_that_round_alike_tie_by_id(spark):
     postings = spark.range(100, 160).selectExpr(
         "'name' AS field", "'the' AS term", "string(id) AS id", "1L AS tf", "0.001 + id * 1e-9 AS weight"
     )
-    found = contenders(terms, postings, k=3, fanout=1).where("search = 0").orderBy(F.desc("_score"), "id").limit(3)
+    contenders = common_terms.contenders(terms, postings, k=3, fanout=1)
+    found = contenders.where("search = 0").orderBy(F.desc("_score"), "id").limit(3)
     assert by_key(found, "id", "_score") == approx({"100": 0.001, "101": 0.001, "102": 0.001})

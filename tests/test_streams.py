@@ -15,8 +15,10 @@ from tunerank.cli import JOBS
 from tunerank.learning import registry
 from tunerank.learning.parameters import Parameters
 from tunerank.operators.relational import small_table
+from tunerank.plans.ingest import export_tables, parse_exports
 from tunerank.sources import files
 from tunerank.sources.store import Store
+from tunerank.sources.tables import read_table
 from tunerank.streaming.batch_table import BatchTable
 from tunerank.streaming.judgements import stream_judgements, stream_model_refresh
 
@@ -67,9 +69,12 @@ def doomed():
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tmp_path_factory, doomed):
-    root = tmp_path_factory.mktemp("streams")
+def root(tmp_path_factory):
+    return tmp_path_factory.mktemp("streams")
 
+
+@pytest.fixture(scope="module")
+def results(request, spark, root, doomed):
     def run(name: str):
         table, last_output = STREAMS[name]
         feed, rows = Feed(root / name, table), odd_tables()[table]
@@ -91,6 +96,15 @@ def test_three_batches_and_a_failure_give_the_batch_answer(results, odd_dir, nam
     assert_same_rows(results[name,].result(), sql_rows(STATEMENTS[name], odd_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_export_files"])
+def test_exported_rows_and_bad_files_are_stored_once(spark, results, root, odd_dir, name):
+    results[name,].result()
+    exports = read_table(spark, odd_dir, "export_files")
+    for table, expected in export_tables(exports, parse_exports(exports)).items():
+        stored = BatchTable(Store(spark, root / name / "out"), f"export_{table}", expected.schema)
+        assert_same_rows(stored.read(), expected)
+
+
 def test_hits_leave_and_return_to_a_judgement_list(spark, tmp_path):
     def hit(seq: int, word: str, track: str, score: float, point: float = 1.0) -> dict:
         return {"seq": seq, "word": word, "_id": track, "_score": score, "_source": {"point": point}}

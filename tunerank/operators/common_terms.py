@@ -22,6 +22,9 @@ from tunerank.operators.lineage import materialize, materialize_measured
 from tunerank.operators.relational import top_k, union_all
 from tunerank.operators.tiles import TiledJoin, key_sizes
 
+# Members carry their rest into each of their groups, which is quadratic in their length. Longer ones are not refined.
+MAX_TERMS = 500
+
 _SHARES_MORE = "size(rest) > 0 AND size(text_rest) > 0 AND arrays_overlap(rest.term, text_rest.term)"
 _SCORE_BEYOND_PATH = f"""
     IF({_SHARES_MORE},
@@ -32,10 +35,34 @@ _SCORE_BEYOND_PATH = f"""
 """
 
 
-def _members(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Gather each key's terms into one stored row, which is a member of the group with the empty path."""
+def _members(rows: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, DataFrame | None]:
+    """Gather each key's terms into a member of the empty path. Returns the usual ones, and any that are too long."""
     gathered = rows.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct(term, {value} AS value))) AS rest"))
-    return materialize(gathered).selectExpr("*", "slice(rest, 1, 0).term AS path", "slice(rest, 1, 0).value AS values")
+    stored, found = materialize_measured(gathered, too_long=f"count_if(size(rest) > {MAX_TERMS})")
+    members = stored.selectExpr("*", "slice(rest, 1, 0).term AS path", "slice(rest, 1, 0).value AS values")
+    is_usual = F.size("rest") <= MAX_TERMS
+    return members.where(is_usual), members.where(~is_usual) if found["too_long"] else None
+
+
+def _sides(
+    terms: DataFrame, postings: DataFrame, text_key: list[str], text_value: str
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The queries and texts to refine, and plain joins for the pairs in which one of the two is too long.
+
+    Those joins have a row per shared term, with the query's ``repeats`` and the text's ``posting``.
+    """
+    queries, long_queries = _members(terms, ["search"], "repeats")
+    texts, long_texts = _members(postings, text_key, text_value)
+    plain = [
+        TiledJoin(
+            some_queries.selectExpr("search", "inline(rest) AS (term, repeats)"),
+            some_texts.selectExpr(*text_key, "inline(rest) AS (term, posting)"),
+            ["term"],
+        ).rows()
+        for some_queries, some_texts in ((long_queries, texts), (queries, long_texts), (long_queries, long_texts))
+        if some_queries is not None and some_texts is not None
+    ]
+    return queries, texts, plain
 
 
 def _extended(members: DataFrame) -> DataFrame:
@@ -111,9 +138,9 @@ def contenders(terms: DataFrame, postings: DataFrame, k: int, fanout: float, max
     With ``max_depth``, crowded groups of that many terms are not refined. A document that shares still more
     common terms with a query may then be missed, or be scored too low.
     """
-    queries = _members(terms, ["search"], "repeats")
-    texts = _members(postings, ["field", "id"], "struct(tf, weight)")
-    levels = []
+    queries, texts, plain = _sides(terms, postings, ["field", "id"], "struct(tf, weight)")
+    plain_score = F.expr("sum(repeats * posting.weight) AS score")
+    levels = [shared.groupBy("search", "field", "id").agg(plain_score).drop("field") for shared in plain]
     for depth, pairs in _meetings(queries, texts, lambda crowd: _champions(crowd, k), fanout, max_depth):
         parts = [*(f"values[{place}] * text_values[{place}].weight" for place in range(depth)), _SCORE_BEYOND_PATH]
         levels.append(pairs.selectExpr("search", "id", f"{' + '.join(parts)} AS score"))
@@ -126,14 +153,13 @@ def match_counts(terms: DataFrame, postings: DataFrame, fanout: float) -> DataFr
     A document is counted in the group of its last shared term. A crowded group counts all its documents,
     and the groups below it take off those that share a later term, so the sign alternates with depth.
     """
-    queries = _members(terms, ["search"], "true")
-    texts = _members(postings.select("id", "term").distinct(), ["id"], "true").selectExpr("*", "1L AS documents")
+    queries, texts, plain = _sides(terms, postings.select("id", "term").distinct(), ["id"], "true")
 
     def summaries(crowd: DataFrame) -> DataFrame:
-        return crowd.groupBy("path").agg(F.sum("documents").alias("documents"))
+        return crowd.groupBy("path").agg(F.count("*").alias("documents"))
 
-    levels = [
-        pairs.where(f"({_SHARES_MORE}) IS NOT TRUE").selectExpr("search", f"{(-1) ** (depth - 1)} * documents AS share")
-        for depth, pairs in _meetings(queries, texts.drop("id"), summaries, fanout)
-    ]
+    levels = [shared.select("search", "id").distinct().selectExpr("search", "1L AS share") for shared in plain]
+    for depth, pairs in _meetings(queries, texts, summaries, fanout):
+        share = f"{(-1) ** (depth - 1)} * coalesce(documents, 1) AS share"
+        levels.append(pairs.where(f"({_SHARES_MORE}) IS NOT TRUE").selectExpr("search", share))
     return union_all(levels).groupBy("search").agg(F.sum("share").alias("match_count"))

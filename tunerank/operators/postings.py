@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tunerank.functions.scores import inverse_document_frequency, term_weight
 from tunerank.functions.text import tokens
 from tunerank.operators.lineage import materialize
+from tunerank.operators.relational import union_all
 from tunerank.schemas import TEXT_FIELDS
 
 POSTING_KEY = ["field", "term", "id"]
@@ -22,12 +23,6 @@ def write_scratch(_name: str, table: DataFrame) -> DataFrame:
     return materialize(table)
 
 
-def field_tokens(documents: DataFrame) -> DataFrame:
-    """``(id, field, tokens)`` for each text field of each document."""
-    texts = documents.unpivot("id", list(TEXT_FIELDS), "field", "text")
-    return texts.select("id", "field", tokens("text").alias("tokens"))
-
-
 def document_terms(documents: DataFrame, *columns: str) -> DataFrame:
     """The given columns of a document once for each distinct ``term`` that it holds in any text field."""
     return documents.select(*columns, F.explode(F.array_distinct(tokens(F.concat_ws(" ", *TEXT_FIELDS)))).alias("term"))
@@ -45,8 +40,9 @@ def count_terms(rows: DataFrame, name: str) -> DataFrame:
 
 def build_postings(documents: DataFrame) -> DataFrame:
     """``(field, term, id, tf, dl)``: how often a document's field holds a term, and the field's length."""
-    texts = field_tokens(documents).selectExpr("*", "bigint(size(tokens)) AS dl")
-    return count_terms(texts, "tf").select(*POSTING_KEY, "tf", "dl")
+    texts = documents.unpivot("id", list(TEXT_FIELDS), "field", "text")
+    split = texts.select("id", "field", tokens("text").alias("tokens")).selectExpr("*", "bigint(size(tokens)) AS dl")
+    return count_terms(split, "tf").select(*POSTING_KEY, "tf", "dl")
 
 
 def term_counts(postings: DataFrame, sign: int = 1) -> DataFrame:
@@ -60,9 +56,14 @@ def add_up_terms(counts: DataFrame) -> DataFrame:
     return sums.where("df <> 0 OR total_tf <> 0")
 
 
+def _field_counts(postings: DataFrame, sign: int = 1) -> DataFrame:
+    """Likewise for a field's ``n_docs`` and ``total_dl``. The shares ``tf / dl`` of one text add up to 1."""
+    return postings.selectExpr("field", f"{sign} * tf / dl AS n_docs", f"{sign} * tf AS total_dl")
+
+
 def _add_up_fields(counts: DataFrame) -> DataFrame:
-    sums = counts.groupBy("field").agg(F.sum("n_docs").alias("n_docs"), F.sum("total_dl").alias("total_dl"))
-    return sums.where("n_docs > 0")
+    sums = F.expr("bigint(rint(sum(n_docs))) AS n_docs"), F.sum("total_dl").alias("total_dl")
+    return counts.groupBy("field").agg(*sums).where("n_docs > 0")
 
 
 @dataclass(frozen=True)
@@ -75,11 +76,9 @@ class TextIndex:
 
     @classmethod
     def build(cls, documents: DataFrame, write: Writer = write_scratch) -> "TextIndex":
-        """Index a stored table of documents."""
         postings = write("postings", build_postings(documents))
-        lengths = field_tokens(documents).selectExpr("field", "size(tokens) AS total_dl")
-        fields = _add_up_fields(lengths.selectExpr("*", "int(total_dl > 0) AS n_docs"))
-        return cls(postings, write("terms", add_up_terms(term_counts(postings))), write("fields", fields))
+        terms, fields = add_up_terms(term_counts(postings)), _add_up_fields(_field_counts(postings))
+        return cls(postings, write("terms", terms), write("fields", fields))
 
     @classmethod
     def load(cls, read: Callable[[str], DataFrame]) -> "TextIndex":
@@ -113,11 +112,8 @@ class TextIndex:
             changes.where(f"{side}_tf IS NOT NULL").selectExpr(*POSTING_KEY, f"{side}_tf AS tf", f"{side}_dl AS dl")
             for side in ("old", "new")
         )
-        terms, fields = self.terms, self.fields
-        for postings, sign in ((gone, -1), (come, 1)):
-            texts = postings.select("field", "id", "dl").distinct()
-            terms = terms.unionByName(term_counts(postings, sign))
-            fields = fields.unionByName(texts.selectExpr("field", f"{sign} AS n_docs", f"{sign} * dl AS total_dl"))
+        terms = union_all([self.terms, term_counts(gone, -1), term_counts(come)])
+        fields = union_all([self.fields, _field_counts(gone, -1), _field_counts(come)])
         return TextIndex(
             write("postings", self.postings.join(gone, POSTING_KEY, "left_anti").unionByName(come)),
             write("terms", add_up_terms(terms)),

@@ -76,7 +76,7 @@ class SearchBatch:
         postings = index.weighted_postings(terms.where("scope IS NULL"), k1, b)
         if owners is not None:
             restricted = terms.where("scope IS NOT NULL")
-            wanted = owners.join(restricted.selectExpr("scope AS artists").distinct(), "artists", "left_semi")
+            wanted = owners.join(materialize(restricted.selectExpr("scope AS artists").distinct()), "artists")
             owned = index.weighted_postings(restricted, k1, b).join(wanted.select("id", "artists"), "id")
             postings = postings.unionByName(owned.withColumn("term", _scoped("term", "artists")).drop("artists"))
 

@@ -15,6 +15,7 @@ from tunerank.operators.relational import first_rows, stack
 from tunerank.operators.walks import TELEPORT, Walk
 from tunerank.plans.graphs import vertices_and_links
 from tunerank.schemas import ENTITIES
+from tunerank.sources.rank_files import write_rank_pairs
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_edge_lists, read_table
 
@@ -38,11 +39,21 @@ def _track_network(spark: SparkSession, data_dir: str) -> Network:
 
 
 def rank_all_entities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, teleport: float = TELEPORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    teleport: float = TELEPORT,
+    rank_files: bool = False,
 ) -> DataFrame:
-    """Rank tracks, artists and albums as three independent graphs, and store the ranks and the ignored rows."""
+    """Rank tracks, artists and albums as three independent graphs, and store the ranks and the ignored rows.
+
+    With ``rank_files`` the ranks are also exported as JSON files of ``[value, id]`` pairs.
+    """
     store = Store(spark, output_dir)
     ranks = compute_ranks(store, data_dir, ENTITIES, teleport)
+    if rank_files:
+        with store.new_version("rank_files") as folder:
+            write_rank_pairs(ranks.withColumnRenamed("page_rank", "rank_value"), folder)
     rows = read_edge_lists(spark, data_dir)
     checked = graph.with_rejection_reason(rows, graph.unknown_neighbours(rows))
     store.write("ignored_rows", checked.where("reason IS NOT NULL").select("entity", "seq", "reason"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunerank.functions.text import tokens
+from tunerank.operators.documents import track_attributes
 from tunerank.operators.judgements import attach_point, judge
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import dense_ids, first_rows
@@ -20,7 +21,7 @@ from tunerank.sources.tables import read_edge_lists, read_table
 
 
 def text_index(spark: SparkSession, data_dir: str) -> TextIndex:
-    return TextIndex.build(catalogue(spark, data_dir))
+    return TextIndex.build(track_attributes(read_table(spark, data_dir, "tracks")))
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def approx_name_search(spark: SparkSession, data_dir: str, max_common_terms: int
 
 def approx_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many tracks every known name matches, to size the judgement run and spot names too common."""
-    documents = catalogue(spark, data_dir)
+    documents = track_attributes(read_table(spark, data_dir, "tracks"))
     return estimate_match_counts(distinct_names(read_edge_lists(spark, data_dir)), documents)
 
 

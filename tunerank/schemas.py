@@ -41,6 +41,9 @@ TRACK_EDGE = _struct(**_EDGE, **_ATTRIBUTES)
 DOCUMENT = _struct(
     id=_TEXT, **_ATTRIBUTES, **dict.fromkeys(CODES, _LONG), **dict.fromkeys(RANKS, _DOUBLE), point=_DOUBLE
 )
+JUDGEMENT = _struct(
+    word=_TEXT, _id=_TEXT, query=_LONG, _score=_DOUBLE, hit_pos=_LONG, point=_DOUBLE, rank_score=_LONG, _source=DOCUMENT
+)
 MODEL_NODE = _struct(
     tree=_LONG,
     node=_LONG,

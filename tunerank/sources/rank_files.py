@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunerank.operators.lineage import materialize
 from tunerank.operators.relational import dense_ids
 from tunerank.sources import files
 
@@ -11,7 +12,9 @@ PAIRS_PER_FILE = 100_000
 
 def write_rank_pairs(ranks: DataFrame, folder: str, pairs_per_file: int = PAIRS_PER_FILE) -> None:
     """Write ``(entity, rank_value, id)`` into a new folder, as consecutive files under ``entity=<name>``."""
-    ordered = dense_ids(ranks, [F.desc("rank_value"), F.desc("id")], "place", within="entity")
+    # Telling the copies of a pair apart lets the sort spread them, however many there are.
+    ranks = materialize(ranks.withColumn("copy", F.monotonically_increasing_id()))
+    ordered = dense_ids(ranks, [F.desc("rank_value"), F.desc("id"), "copy"], "place", within="entity")
     pairs = ordered.selectExpr(
         "entity",
         f"format_string('%09d', place div {pairs_per_file}) AS part",

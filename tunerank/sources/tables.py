@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunerank.operators.relational import stack
-from tunerank.schemas import ENTITIES, TABLES
+from tunerank.operators.lineage import materialize
+from tunerank.operators.relational import stack, union_all
+from tunerank.schemas import ENTITIES, JUDGEMENT, TABLES
 from tunerank.sources import files
 from tunerank.sources.json_arrays import scan_json_array
+from tunerank.sources.rank_files import scan_rank_pairs
 
 
 def table_path(data_dir: str, name: str, extension: str = "parquet") -> str:
@@ -20,14 +23,38 @@ def edge_fields(entity: str) -> StructType:
     return StructType([field for field in TABLES[entity] if field.name != "seq"])
 
 
+def read_rank_file(spark: SparkSession, data_dir: str, entity: str) -> DataFrame | None:
+    """The ``[value, id]`` pairs of ``page_rank_<entity>.json``, if the folder has that file."""
+    path = table_path(data_dir, f"page_rank_{entity}", "json")
+    return scan_rank_pairs(spark, path, entity) if files.exists(spark, path) else None
+
+
+def read_judgement_file(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The judgements in ``judgements.json``, one JSON array with nested documents, if the folder has that file."""
+    path = table_path(data_dir, "judgements", "json")
+    return spark.read.json(path, JUDGEMENT, multiLine=True, mode="FAILFAST") if files.exists(spark, path) else None
+
+
+def _read_json_form(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    if name == "saved_ranks":
+        found = [pairs for entity in ENTITIES if (pairs := read_rank_file(spark, data_dir, entity)) is not None]
+        return union_all(found) if found else None
+    if name == "saved_hits" and (judgements := read_judgement_file(spark, data_dir)) is not None:
+        return materialize(judgements.withColumn("seq", F.monotonically_increasing_id()))
+    if name in ENTITIES and files.exists(spark, path := table_path(data_dir, name, "json")):
+        return scan_json_array(spark, path, edge_fields(name))
+    return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, with its declared columns; refuse it if one is missing.
 
-    An edge list may instead be ``<name>.json``: one JSON array of objects, or a folder of such files.
+    In its place, an edge list may be ``<name>.json``, a JSON array of objects or a folder of such files.
+    Likewise rank files may stand for ``saved_ranks``, and a judgement file for ``saved_hits``.
     """
-    path, json_path = table_path(data_dir, name), table_path(data_dir, name, "json")
-    if name in ENTITIES and not files.exists(spark, path) and files.exists(spark, json_path):
-        return scan_json_array(spark, json_path, edge_fields(name))
+    path = table_path(data_dir, name)
+    if not files.exists(spark, path) and (parsed := _read_json_form(spark, data_dir, name)) is not None:
+        return parsed.select(TABLES[name].names)
     table, schema = spark.read.parquet(path), TABLES[name]
     missing = [column for column in schema.names if column not in table.columns]
     if missing:

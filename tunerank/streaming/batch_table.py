@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tunerank.operators.lineage import materialize
 from tunerank.operators.relational import small_table
 from tunerank.sources import files
 from tunerank.sources.store import Store
@@ -16,8 +17,8 @@ class BatchTable:
     """Each batch stores only its own rows, under its id, so a replay adds nothing and no batch rewrites the table.
 
     ``merge`` reduces any union of such rows to the table's rows, for example to the newest per key or to
-    sums. It is applied on reading, and now and then to store a snapshot that spares readers the older batches.
-    Without it the table is append-only.
+    sums; by default rows are just appended. It is applied on reading, and now and then to store a snapshot,
+    after which no reader needs the older folders. A table that the stream never reads can do without snapshots.
     """
 
     def __init__(
@@ -25,8 +26,8 @@ class BatchTable:
         store: Store,
         name: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        batches_per_snapshot: int | None = BATCHES_PER_SNAPSHOT,
     ):
         self._parts = Store(store.spark, f"{store.root}/{name}")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
@@ -43,7 +44,7 @@ class BatchTable:
         """Store a batch's rows and return them. On a replay the rows of the first attempt stand."""
         stored = self._parts.load_or_compute(f"batch-{batch_id}", lambda: rows.to(self._schema))
         following = batch_id + 1
-        if self._merge and following % self._batches_per_snapshot == 0:
+        if self._batches_per_snapshot and following % self._batches_per_snapshot == 0:
             self._parts.load_or_compute(f"before-{following}", lambda: self.read(before=following))
         return stored
 
@@ -67,5 +68,5 @@ class BatchTable:
             return small_table(spark, [], self._schema)
         rows = spark.read.schema(self._schema).parquet(*paths)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return (self._merge(rows) if self._merge else rows).select(self._schema.names)
+            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi")
+        return self._merge(rows).select(self._schema.names)

@@ -55,7 +55,7 @@ def stream_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
     def ingest(exports: DataFrame, batch_id: int) -> None:
         parsed = parse_exports(exports)
         for name, table in export_tables(exports, parsed).items():
-            BatchTable(store, f"export_{name}", table.schema).add(batch_id, table)
+            BatchTable(store, f"export_{name}", table.schema, batches_per_snapshot=None).add(batch_id, table)
         per_file = parsed.where("id IS NOT NULL").groupBy("entity", "id", "file_id").agg(
             F.count("*").alias("row_count"), F.max(F.struct("file_id", "item_pos", "name")).alias("newest")
         )

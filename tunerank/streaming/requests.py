@@ -25,7 +25,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
     store = Store(spark, output_dir)
     index = stored_index(store, data_dir)
     columns = "request_id bigint, _id string, _score double, hit_pos bigint, rank_score bigint"
-    answers = BatchTable(store, "answers", columns)
+    answers = BatchTable(store, "answers", columns, batches_per_snapshot=None)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         queries = requests.select("word", "artist").distinct()
