@@ -1,9 +1,44 @@
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import data_folder, write_tables
 from tunerank.session import build_session
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def overlapping_tests(request, tmp_path_factory):
+    """Run a module's tests that are marked ``overlap`` side by side, because tiny Spark jobs mostly wait.
+
+    They may use parameters, ``tmp_path`` and fixtures of module or session scope.
+    """
+
+    def argument(item: pytest.Function, name: str):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    calls = {
+        item: [argument(item, name) for name in inspect.signature(item.function).parameters]
+        for item in request.session.items
+        if item.module is request.module and item.get_closest_marker("overlap")
+    }
+    with ThreadPoolExecutor(6) as pool:
+        for item, arguments in calls.items():
+            item.stash[_OUTCOME] = pool.submit(item.function, *arguments)
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run, instead of calling it again."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,6 +1,7 @@
 """The estimating jobs stay within their stated error."""
 
 import numpy as np
+import pytest
 from pytest import approx
 
 from tests.support import assert_same_rows, by_key, sql_rows
@@ -12,6 +13,7 @@ from tunerank.plans.searches_sql import searched
 NAME_SEARCH = f"WITH {edge_rows}, {searched('SELECT name FROM edge_rows')}"
 
 
+@pytest.mark.overlap
 def test_graph_sizes(spark, medium_dir, odd_dir):
     statement = f"""
         WITH {edge_rows}
@@ -26,6 +28,7 @@ def test_graph_sizes(spark, medium_dir, odd_dir):
             assert {name: row[name] for name in exact} == approx(exact, rel=0.05, abs=2)
 
 
+@pytest.mark.overlap
 def test_match_counts(spark, medium_dir, odd_dir):
     statement = f"{NAME_SEARCH} SELECT word, count(_id) AS n FROM words LEFT JOIN matches USING (word) GROUP BY word"
     for folder in (medium_dir, odd_dir):
@@ -35,11 +38,13 @@ def test_match_counts(spark, medium_dir, odd_dir):
         assert all((found[word] == 0) == (count == 0) for word, count in exact.items())
 
 
+@pytest.mark.overlap
 def test_name_search_is_exact_while_no_word_is_too_common(spark, odd_dir):
     exact = sql_rows(f"{NAME_SEARCH} SELECT word, _id, _score, hit_pos FROM hits", odd_dir)
     assert_same_rows(searches.approx_name_search(spark, odd_dir), exact)
 
 
+@pytest.mark.overlap
 def test_score_percentiles(spark, medium_dir, odd_dir):
     for folder in (medium_dir, odd_dir):
         documents = sql_rows(BUILD_TRACK_INDEX, folder).to_pandas()

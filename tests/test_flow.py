@@ -35,12 +35,14 @@ def write_json_inputs(folder, **further) -> None:
         (folder / f"{name}.json").write_text(json.dumps(content))
 
 
-def test_from_json_files_to_a_tuned_model_on_the_command_line(spark, tmp_path, capsys):
+@pytest.mark.overlap
+def test_from_json_files_to_a_tuned_model_on_the_command_line(spark, tmp_path):
     write_json_inputs(tmp_path)
     grid = {"n_estimators": [12], "learning_rate": [0.05], "max_depth": [1, 2], "min_child_weight": [1]}
     options = "parameters=null", f"grid={json.dumps(grid)}"
     cli.main(["search_ranking_end_to_end", str(tmp_path), str(tmp_path / "out"), *options])
-    rows = spark.read.parquet(capsys.readouterr().out.strip()).toPandas().sort_values(["query", "rank_score"])
+    store = Store(spark, tmp_path / "out")
+    rows = store.read("results/search_ranking_end_to_end").toPandas().sort_values(["query", "rank_score"])
 
     points = {"t1": 15106.923502, "t2": 250.912705, "t3": 34.659390, "t4": 0.007307}
     assert dict(zip(rows["_id"], rows.point)) == approx(points, rel=1e-6, abs=1e-6)
@@ -61,11 +63,11 @@ def test_from_json_files_to_a_tuned_model_on_the_command_line(spark, tmp_path, c
     assert errors[~rows.is_test].mean() < rows["_score"][~rows.is_test].var(ddof=0)
     assert (rows.groupby("_id").prediction.nunique() == 1).all()
 
-    store = Store(spark, tmp_path / "out")
     assert store.read_object("parameters")["n_estimators"] == len(store.read_object("model_trees")) == 12
     assert [feature["name"] for feature in store.read_object("feature_set")["featureset"]["features"]] == [*FEATURES]
 
 
+@pytest.mark.overlap
 def test_rank_judgement_and_parameter_files_of_earlier_runs_are_reused(spark, tmp_path):
     judgements = [
         {"word": "Sky", "_id": f"t{at}", "query": 0, "_score": 1.0 + at, "rank_score": at, "_source": {"point": 9 - at}}
@@ -82,6 +84,7 @@ def test_rank_judgement_and_parameter_files_of_earlier_runs_are_reused(spark, tm
     assert [read_table(spark, tmp_path, name).count() for name in ("saved_ranks", "saved_hits")] == [6, 5]
 
 
+@pytest.mark.overlap
 def test_a_stopped_flow_resumes_with_what_it_had_finished(spark, odd_dir, tmp_path):
     report = flow.search_ranking_restart(spark, odd_dir, tmp_path).cache()
     stages = ["ranks_tracks", "ranks_artists", "ranks_albums", "index", "judgements"]

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, run_ahead, sql_rows
+from tests.support import assert_same_rows, sql_rows
 from tunerank.cli import JOBS
 
 
@@ -12,18 +12,10 @@ def folders(small_dir, odd_dir, empty_dir):
     return {"small": small_dir, "odd": odd_dir, "empty": empty_dir}
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    def run(name: str, tables: str):
-        return JOBS[name](spark, folders[tables]).toArrow()
-
-    with run_ahead(request, run, "name", "tables") as runs:
-        yield runs
-
-
+@pytest.mark.overlap
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("tables", ["small", "odd", "empty"])
-def test_job_matches_its_sql(results, folders, name, tables):
+def test_job_matches_its_sql(spark, folders, name, tables):
     expected = sql_rows(STATEMENTS[name], folders[tables])
     assert expected.num_rows or tables == "empty"
-    assert_same_rows(results[name, tables].result(), expected)
+    assert_same_rows(JOBS[name](spark, folders[tables]), expected)

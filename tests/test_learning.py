@@ -69,6 +69,7 @@ def test_the_saved_trees_give_the_same_predictions(trained):
     assert walk_trees(nodes.to_dict("records"), some.to_dict("records")) == approx(list(some.prediction), abs=1e-9)
 
 
+@pytest.mark.overlap
 def test_export_uses_stored_parameters_and_ignores_test_labels(spark, tmp_path):
     hits = [
         {"seq": at, "word": f"w{at}", "_id": "t", "_score": float(at % 7), "_source": {"point": 1.0 + at % 7}}
@@ -124,6 +125,7 @@ def test_each_setting_acts_as_worked_by_hand(change, outputs):
     assert residual - left_over[0] == approx(outputs)
 
 
+@pytest.mark.overlap
 def test_every_leaf_is_the_mean_residual_that_earlier_passes_left(spark):
     rows = spark.range(1000).selectExpr(*(f"pmod(hash(id, '{name}'), 10) AS {name}" for name in "abc"))
     rows = rows.selectExpr("*", "IF(a > 2 AND c > 6, 5D, 0D) + b AS y")
@@ -140,6 +142,7 @@ def test_every_leaf_is_the_mean_residual_that_earlier_passes_left(spark):
     assert residual.var() < 0.01 * local.y.var()
 
 
+@pytest.mark.overlap
 def test_training_without_rows_gives_a_constant_model(spark, empty_dir, tmp_path):
     registry.save_parameters(Store(spark, tmp_path), Parameters(n_estimators=3))
     nodes = training.export_model_trees(spark, empty_dir, tmp_path)
@@ -157,6 +160,7 @@ def test_a_damaged_model_is_refused(damage, message):
         RankingModel(pd.DataFrame([first | damage, *others]))
 
 
+@pytest.mark.overlap
 def test_cross_validation_agrees_with_training_on_each_fold(spark):
     sample = spark.range(300).selectExpr("int(id % 3) AS fold", "id % 7 AS a", "id % 5 AS b", "id % 7 + sin(id) AS y")
     setting = replace(ONE_PLAIN_TREE, max_depth=3, n_estimators=6, learning_rate=0.4, reg_lambda=0.5)
@@ -168,6 +172,7 @@ def test_cross_validation_agrees_with_training_on_each_fold(spark):
     assert cross_validate(sample, rivals, features=["a", "b"], label="y")[setting] == approx(np.mean(errors))
 
 
+@pytest.mark.overlap
 def test_the_whole_grid_is_tuned_once_and_a_random_search_comes_close(spark, medium_dir, tmp_path):
     scores = training.tune_model_parameters(spark, medium_dir, tmp_path / "grid").toPandas()
     assert len(scores.drop_duplicates(list(GRID))) == len(grid_settings(GRID)) == 2592
@@ -182,6 +187,7 @@ def test_the_whole_grid_is_tuned_once_and_a_random_search_comes_close(spark, med
     assert near.cv_mse_x <= 1.02 * best["cv_mse"]
 
 
+@pytest.mark.overlap
 def test_the_graded_ranker_generalises_to_unseen_queries(spark, medium_dir, tmp_path):
     found = training.train_graded_ranker(spark, medium_dir, tmp_path).toPandas()
     rows = sql_rows(TRAINING_SPLIT, medium_dir).to_pandas().merge(sql_rows(GRADE_RELEVANCE, medium_dir).to_pandas())

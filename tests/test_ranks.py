@@ -9,7 +9,7 @@ import pytest
 from pytest import approx
 
 from tests.brute_force import exact_ranks, leading_eigenpair, read_rows, step_matrix, weight_matrix
-from tests.support import by_key, run_ahead, sql_rows
+from tests.support import by_key, sql_rows
 from tunerank.operators import walks
 from tunerank.operators.components import connected_components
 from tunerank.operators.graph import graph_vertices, pair_weights, project_edges
@@ -52,18 +52,7 @@ def true_ranks(odd_dir):
     }
 
 
-@pytest.fixture(scope="module")
-def runs(request, spark, odd_dir):
-    with run_ahead(request, lambda job: job(spark, odd_dir), "job") as started:
-        yield started
-
-
-@pytest.fixture
-def result(runs, job):
-    """What the test's ``job`` returns for the odd tables."""
-    return runs[job,].result()
-
-
+@pytest.mark.overlap
 def test_awkward_graphs_settle_on_their_eigenvector(spark):
     graphs = {
         "single": [("a", "a", 2.0)],
@@ -78,8 +67,9 @@ def test_awkward_graphs_settle_on_their_eigenvector(spark):
     assert found == approx(expected_ranks(graphs), rel=1e-6, abs=0)
 
 
-@pytest.mark.parametrize("job", [ranks.top_ranked_entities])
-def test_top_entities(result, odd_dir, true_ranks):
+@pytest.mark.overlap
+def test_top_entities(spark, odd_dir, true_ranks):
+    result = ranks.top_ranked_entities(spark, odd_dir)
     for entity in ENTITIES:
         rows = result.where(f"entity = '{entity}'").orderBy("rank_pos").collect()
         best = sorted((rank for (owner, _), rank in true_ranks.items() if owner == entity), reverse=True)[:10]
@@ -90,15 +80,17 @@ def test_top_entities(result, odd_dir, true_ranks):
             assert row.name == max((name for name in names if name is not None), default=None)
 
 
-@pytest.mark.parametrize("job", [ranks.dominant_eigenvalue])
-def test_dominant_eigenvalue(result, odd_dir):
+@pytest.mark.overlap
+def test_dominant_eigenvalue(spark, odd_dir):
+    result = ranks.dominant_eigenvalue(spark, odd_dir)
     matrices = {entity: step_matrix(weight_matrix(read_rows(odd_dir, entity))[1]) for entity in ENTITIES}
     expected = {(entity, len(matrix)): leading_eigenpair(matrix)[0] for entity, matrix in matrices.items()}
     assert by_key(result, "entity", "node_count", "eigenvalue") == approx(expected, rel=1e-9)
 
 
-@pytest.mark.parametrize("job", [ranks.pagerank_convergence])
-def test_convergence_trace(result, odd_dir):
+@pytest.mark.overlap
+def test_convergence_trace(spark, odd_dir):
+    result = ranks.pagerank_convergence(spark, odd_dir)
     masses, changes = {}, {}
     for entity in ENTITIES:
         matrix = step_matrix(weight_matrix(read_rows(odd_dir, entity))[1])
@@ -113,8 +105,9 @@ def test_convergence_trace(result, odd_dir):
     assert by_key(result, "entity", "step", "l1_change") == approx(changes, abs=1e-14)
 
 
-@pytest.mark.parametrize("job", [ranks.pagerank_teleport_sweep])
-def test_teleport_sweep(result, odd_dir):
+@pytest.mark.overlap
+def test_teleport_sweep(spark, odd_dir):
+    result = ranks.pagerank_teleport_sweep(spark, odd_dir)
     expected = {
         (percent, key): rank
         for percent in (10, 15, 30)
@@ -123,16 +116,18 @@ def test_teleport_sweep(result, odd_dir):
     assert by_key(result, "teleport_percent", "id", "page_rank") == approx(expected, **CLOSE)
 
 
-@pytest.mark.parametrize("job", [ranks.approx_track_ranks])
-def test_quick_ranks_are_close(result, odd_dir):
+@pytest.mark.overlap
+def test_quick_ranks_are_close(spark, odd_dir):
+    result = ranks.approx_track_ranks(spark, odd_dir)
     found, expected = by_key(result, "id", "page_rank"), exact_ranks(read_rows(odd_dir, "tracks"))
     assert found == approx(expected, rel=0.05)
     assert sum(abs(found[key] - expected[key]) for key in expected) <= 0.01
     assert sum(found.values()) == approx(1, abs=1e-9)
 
 
-@pytest.mark.parametrize("job", [ranks.artist_related_tracks])
-def test_related_tracks(result, odd_dir):
+@pytest.mark.overlap
+def test_related_tracks(spark, odd_dir):
+    result = ranks.artist_related_tracks(spark, odd_dir)
     owners = {row["id"]: row["artists"] for row in sql_rows(indexing_sql.BUILD_TRACK_INDEX, odd_dir).to_pylist()}
     requests = {(row["request_id"], row["artist"]) for row in read_rows(odd_dir, "search_requests")}
     demand = Counter(artist for _, artist in requests if artist is not None and artist in owners.values())
@@ -151,8 +146,9 @@ def test_related_tracks(result, odd_dir):
     assert by_key(result, "artist", "track_pos", "id", "score") == approx(expected, **CLOSE)
 
 
-@pytest.mark.parametrize("job", [playlists.playlist_pagerank])
-def test_playlist_ranks_equal_those_of_the_pair_graph(result, odd_dir):
+@pytest.mark.overlap
+def test_playlist_ranks_equal_those_of_the_pair_graph(spark, odd_dir):
+    result = playlists.playlist_pagerank(spark, odd_dir)
     entries = {(row["playlist_id"], row["track_id"]) for row in read_rows(odd_dir, "playlist_entries")}
     nodes = sorted({track for _, track in entries if track is not None})
     weights = np.zeros((len(nodes), len(nodes)))
@@ -163,8 +159,9 @@ def test_playlist_ranks_equal_those_of_the_pair_graph(result, odd_dir):
     assert by_key(result, "id", "page_rank") == approx(expected, **CLOSE)
 
 
-@pytest.mark.parametrize("job", [indexing.index_with_fresh_ranks])
-def test_fresh_ranks_reach_the_documents(result, true_ranks):
+@pytest.mark.overlap
+def test_fresh_ranks_reach_the_documents(spark, odd_dir, true_ranks):
+    result = indexing.index_with_fresh_ranks(spark, odd_dir)
     documents = result.collect()
     assert len(documents) == sum(entity == "tracks" for entity, _ in true_ranks)
     for document in documents:
@@ -173,6 +170,7 @@ def test_fresh_ranks_reach_the_documents(result, true_ranks):
             assert document[f"page_rank_{entity}"] == (None if rank is None else approx(rank, **CLOSE))
 
 
+@pytest.mark.overlap
 def test_all_entities_are_ranked_and_stored(spark, odd_dir, true_ranks, tmp_path):
     found = by_key(ranks.rank_all_entities(spark, odd_dir, tmp_path, rank_files=True), "entity", "id", "page_rank")
     assert found == approx(true_ranks, **CLOSE)
@@ -182,6 +180,7 @@ def test_all_entities_are_ranked_and_stored(spark, odd_dir, true_ranks, tmp_path
     assert store.read("ignored_rows").count() == sql_rows(ingest_sql.VALIDATE_EDGE_ROWS, odd_dir).num_rows
 
 
+@pytest.mark.overlap
 def test_saved_ranks_are_reused_and_computed_ones_kept(spark, odd_dir, empty_dir, true_ranks, tmp_path):
     expected = {(entity, key, "computed"): rank for (entity, key), rank in true_ranks.items() if entity == "tracks"}
     usable = [row for row in read_rows(odd_dir, "saved_ranks") if None not in row.values()]
@@ -194,6 +193,7 @@ def test_saved_ranks_are_reused_and_computed_ones_kept(spark, odd_dir, empty_dir
     assert second == {(entity, key, "saved"): rank for (entity, key, _), rank in first.items()}
 
 
+@pytest.mark.overlap
 def test_refresh_equals_ranking_from_scratch_and_may_be_repeated(spark, odd_dir, tmp_path):
     rows, updates = read_rows(odd_dir, "tracks"), read_rows(odd_dir, "track_updates")
     old, new = exact_ranks(rows), exact_ranks(rows, updates)
@@ -205,6 +205,7 @@ def test_refresh_equals_ranking_from_scratch_and_may_be_repeated(spark, odd_dir,
     assert by_key(again, "id", "new_rank") == approx(new, **CLOSE)
 
 
+@pytest.mark.overlap
 def test_a_hub_is_spread_over_partitions(spark):
     links = spark.range(9000).selectExpr("IF(id < 4500, 0, id) AS node", "id AS dst")
     sizes = PinnedLinks(links, tasks=8).rows.selectExpr("spark_partition_id() AS part").groupBy("part").count()
@@ -230,6 +231,7 @@ def test_teleport_must_be_a_probability(teleport):
         walks.Walk(teleport=teleport)
 
 
+@pytest.mark.overlap
 def test_a_long_chain_is_one_component(spark):
     rows = edge_rows(spark, {"chain": chain(300), "cut": [*chain(3), ("n002", "n001", 0.0)]})
     components = connected_components(graph_vertices(rows), pair_weights(project_edges(rows)))

@@ -66,6 +66,7 @@ def corpus(spark):
     return Corpus(spark)
 
 
+@pytest.mark.overlap
 def test_scores_worked_by_hand(spark):
     rows = [
         ("t1", "Blue Sky", "Night Owls", "Blue"),
@@ -85,11 +86,13 @@ def test_scores_worked_by_hand(spark):
     }
 
 
+@pytest.mark.overlap
 @pytest.mark.parametrize("join", ["plain", "refined"])
 def test_top_hits_are_exact(corpus, join):
     assert hit_lists(getattr(corpus, join).top_k_hits()) == corpus.best
 
 
+@pytest.mark.overlap
 @pytest.mark.parametrize("join", ["plain", "refined"])
 def test_match_totals_are_exact(corpus, join):
     expected = {(word, len(matches)): matches[0][1] if matches else None for word, matches in corpus.matches.items()}
@@ -102,10 +105,12 @@ def test_texts_too_long_to_refine_still_count_in_full(corpus, monkeypatch):
     assert_same_rows(corpus.refined.totals(), corpus.plain.totals())
 
 
+@pytest.mark.overlap
 def test_explanations_do_not_depend_on_the_join(corpus):
     assert_same_rows(corpus.refined.explained_hits(), corpus.plain.explained_hits())
 
 
+@pytest.mark.overlap
 def test_artist_filter_applies_before_the_cut(spark, corpus):
     queries = [(word, artist) for word in corpus.matches for artist in ("a0", None)]
     table = small_table(spark, queries, "word string, artist string")
@@ -118,6 +123,7 @@ def test_artist_filter_applies_before_the_cut(spark, corpus):
     assert hit_lists(batch.top_k_hits(), "word", "artist") == {key: hits for key, hits in expected.items() if hits}
 
 
+@pytest.mark.overlap
 def test_approximate_hits_are_real_and_mostly_the_best(corpus):
     found = hit_lists(corpus.refined.top_k_hits(max_common_terms=3))
     assert {word: len(hits) for word, hits in found.items()} == {word: len(hits) for word, hits in corpus.best.items()}
@@ -126,6 +132,7 @@ def test_approximate_hits_are_real_and_mostly_the_best(corpus):
     assert sum(good) / len(good) >= 0.95
 
 
+@pytest.mark.overlap
 def test_weights_that_round_alike_tie_by_id(spark):
     """A word in nearly every document weighs so little that the longer texts, here with smaller ids, tie."""
     terms = spark.range(30).selectExpr("id AS search", "'the' AS term", "1L AS repeats")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import read_rows
 from tests.odd_tables import odd_tables
 from tests.statements import STATEMENTS
-from tests.support import arrow_table, assert_same_rows, by_key, run_ahead, sql_rows
+from tests.support import arrow_table, assert_same_rows, by_key, sql_rows
 from tunerank.cli import JOBS
 from tunerank.learning import registry
 from tunerank.learning.parameters import Parameters
@@ -68,43 +68,36 @@ def doomed():
         yield folders
 
 
-@pytest.fixture(scope="module")
-def root(tmp_path_factory):
-    return tmp_path_factory.mktemp("streams")
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, root, doomed):
-    def run(name: str):
-        table, last_output = STREAMS[name]
-        feed, rows = Feed(root / name, table), odd_tables()[table]
-        feed.deliver(rows[0::3])
+def run_with_a_failure(spark, name: str, folder: Path, doomed: list[str]):
+    """Deliver a stream's feed in three interleaved parts, and let the second batch fail at its last write."""
+    table, last_output = STREAMS[name]
+    feed, rows = Feed(folder, table), odd_tables()[table]
+    feed.deliver(rows[0::3])
+    JOBS[name](spark, feed.data_dir, feed.output_dir)
+    feed.deliver(rows[1::3])
+    doomed.append(f"{feed.output_dir}/{last_output}/")
+    with pytest.raises(StreamingQueryException, match="failure staged"):
         JOBS[name](spark, feed.data_dir, feed.output_dir)
-        feed.deliver(rows[1::3])
-        doomed.append(f"{feed.output_dir}/{last_output}/")
-        with pytest.raises(StreamingQueryException, match="failure staged"):
-            JOBS[name](spark, feed.data_dir, feed.output_dir)
-        feed.deliver(rows[2::3])
-        return JOBS[name](spark, feed.data_dir, feed.output_dir)
-
-    with run_ahead(request, run, "name") as runs:
-        yield runs
+    feed.deliver(rows[2::3])
+    return JOBS[name](spark, feed.data_dir, feed.output_dir)
 
 
+@pytest.mark.overlap
 @pytest.mark.parametrize("name", STREAMS)
-def test_three_batches_and_a_failure_give_the_batch_answer(results, odd_dir, name):
-    assert_same_rows(results[name,].result(), sql_rows(STATEMENTS[name], odd_dir))
+def test_three_batches_and_a_failure_give_the_batch_answer(spark, odd_dir, tmp_path, doomed, name):
+    assert_same_rows(run_with_a_failure(spark, name, tmp_path, doomed), sql_rows(STATEMENTS[name], odd_dir))
 
 
-@pytest.mark.parametrize("name", ["stream_export_files"])
-def test_exported_rows_and_bad_files_are_stored_once(spark, results, root, odd_dir, name):
-    results[name,].result()
+@pytest.mark.overlap
+def test_exported_rows_and_bad_files_are_stored_once(spark, odd_dir, tmp_path, doomed):
+    run_with_a_failure(spark, "stream_export_files", tmp_path, doomed)
     exports = read_table(spark, odd_dir, "export_files")
     for table, expected in export_tables(exports, parse_exports(exports)).items():
-        stored = BatchTable(Store(spark, root / name / "out"), f"export_{table}", expected.schema)
+        stored = BatchTable(Store(spark, tmp_path / "out"), f"export_{table}", expected.schema)
         assert_same_rows(stored.read(), expected)
 
 
+@pytest.mark.overlap
 def test_hits_leave_and_return_to_a_judgement_list(spark, tmp_path):
     def hit(seq: int, word: str, track: str, score: float, point: float = 1.0) -> dict:
         return {"seq": seq, "word": word, "_id": track, "_score": score, "_source": {"point": point}}
@@ -117,6 +110,7 @@ def test_hits_leave_and_return_to_a_judgement_list(spark, tmp_path):
     assert found == {("full", f"t{at}"): at - 1 for at in range(1, 11)}
 
 
+@pytest.mark.overlap
 def test_only_a_better_model_is_published(spark, medium_dir, tmp_path):
     feed, hits = Feed(tmp_path, "saved_hits"), read_rows(medium_dir, "saved_hits")
     store = Store(spark, feed.output_dir)
@@ -131,6 +125,7 @@ def test_only_a_better_model_is_published(spark, medium_dir, tmp_path):
     assert registry.load_model(store).nodes.tree.nunique() == len(store.read_object("model_trees")) == 20
 
 
+@pytest.mark.overlap
 def test_a_batch_table_ignores_replays_and_reads_through_snapshots(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
