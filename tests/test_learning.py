@@ -142,6 +142,16 @@ def test_every_leaf_is_the_mean_residual_that_earlier_passes_left(spark):
     assert residual.var() < 0.01 * local.y.var()
 
 
+@pytest.mark.overlap
+def test_the_model_does_not_depend_on_the_layout_of_the_rows(spark):
+    rows = spark.range(60_000).selectExpr("exp(9 * sin(id)) AS a", "hash(id) AS b", "sin(id) + cos(7 * id) AS y")
+    first, second = (
+        train_model(layout, Parameters(n_estimators=5), features=["a", "b"], label="y").nodes
+        for layout in (rows, rows.repartition(3, "b"))
+    )
+    pd.testing.assert_frame_equal(first, second, rtol=1e-9)
+
+
 @pytest.mark.overlap
 def test_training_without_rows_gives_a_constant_model(spark, empty_dir, tmp_path):
     registry.save_parameters(Store(spark, tmp_path), Parameters(n_estimators=3))

@@ -17,6 +17,9 @@ MIN_HITS_TO_CLUSTER = 5
 # Cuts whose errors differ by less than this fraction tie, and the earliest wins.
 TIE_TOLERANCE = 1e-9
 
+# Per word, ``points`` are the sorted values to cluster, ``steps`` the distinct ones, ``levels`` their number, and
+# ``starts`` the 1-based place in ``points`` at which each step begins, followed by the end.
+#
 # errors[a][b - a - 1] is the squared error of the run from starts[a] up to starts[b]. Points span many
 # orders of magnitude, so it is taken around the run's mean rather than from sums of squares.
 _RUN_ERRORS = """
@@ -25,6 +28,7 @@ _RUN_ERRORS = """
         run -> aggregate(run, 0D, (mean, x) -> mean + x / size(run),
                          mean -> aggregate(run, 0D, (error, x) -> error + (x - mean) * (x - mean)))))
 """
+# Every choice of three steps as the ``floors`` of the segments 2, 3 and 4, earliest first, with its total error.
 _CUTS = """
     flatten(flatten(transform(sequence(1, levels - 3), a -> transform(sequence(a + 1, levels - 2), b ->
         transform(sequence(b + 1, levels - 1), c -> struct(
