@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunerank.operators.graph import number_nodes, numbered_links
-from tunerank.operators.lineage import materialize, materialize_measured
+from tunerank.operators.lineage import materialize
 
 
 def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -16,10 +16,7 @@ def connected_components(vertices: DataFrame, pairs: DataFrame) -> DataFrame:
     nodes = number_nodes(vertices)
     links = numbered_links(pairs.where("weight > 0"), nodes).select("src", "dst")
     merges = []
-    while True:
-        links, size = materialize_measured(links.where("src <> dst"), links="count(*)")
-        if not size["links"]:
-            break
+    while not (links := materialize(links.where("src <> dst"))).isEmpty():
         merges.append(materialize(_leaders(links, seed=len(merges))))
         links = _relabel(_relabel(links, "src", merges[-1]), "dst", merges[-1]).distinct()
 

@@ -16,6 +16,7 @@ JUDGEMENT_COLUMNS = ("word", "_id", "query", "_score", "hit_pos", "point", "rank
 
 
 def attach_point(hits: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the ``point`` of each hit's document."""
     return hits.join(documents.selectExpr("id AS _id", "point"), "_id")
 
 
@@ -54,6 +55,7 @@ def number_queries(hits: DataFrame) -> DataFrame:
 
 
 def drop_zero_point(hits: DataFrame) -> DataFrame:
+    """Drop the hits without any prominence. This comes after the cut to the best hits, so none moves up."""
     return hits.where("point <> 0")
 
 

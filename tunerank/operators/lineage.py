@@ -3,9 +3,9 @@
 import tempfile
 import uuid
 from typing import Any
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tunerank.sources import files
 
@@ -16,12 +16,15 @@ _scratch_folders: dict[str, str] = {}
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``. Only a local session may leave that unset."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if configured:
+        if in_use is None or f"{urlsplit(configured).path.rstrip('/')}/" not in in_use:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tunerank-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tunerank-"))
     return context.getCheckpointDir()
 
 
@@ -45,7 +48,6 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize the rows and evaluate SQL aggregates over them in the same pass."""
-    observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *measures)), observation.get
+    """Materialize the rows, and return them with the values of some SQL aggregates over them."""
+    stored = materialize(rows)
+    return stored, dict(zip(aggregates, stored.selectExpr(*aggregates.values()).first()))

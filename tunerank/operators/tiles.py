@@ -27,7 +27,7 @@ class TiledJoin:
 
     def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str], side: int = TILE_SIDE):
         self._left, self._right, self._keys, self._side = left, right, list(keys), side
-        self.sizes, totals = materialize_measured(
+        self._sizes, totals = materialize_measured(
             key_sizes(left, right, keys),
             inputs="coalesce(sum(left_rows + right_rows), 0)",
             outputs="coalesce(sum(double(left_rows) * right_rows), 0)",
@@ -47,9 +47,8 @@ class TiledJoin:
 
     def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         """Put each row into one band of its own side, and copy it for every band of the other side."""
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-        band = F.pmod(F.xxhash64(*hashable), F.expr(f"ceil({own}_rows / {self._side})"))
+        band = F.pmod(F.xxhash64(*rows.columns), F.expr(f"ceil({own}_rows / {self._side})"))
         other_bands = F.expr(f"sequence(0L, ceil({other}_rows / {self._side}) - 1)")
-        return rows.join(self.sizes, self._keys).select(
+        return rows.join(self._sizes, self._keys).select(
             *rows.columns, band.alias(f"_{own}_tile"), F.explode(other_bands).alias(f"_{other}_tile")
         )

@@ -15,6 +15,7 @@ SKETCH_BITS = 14
 
 
 def vertices_and_links(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored nodes of the three graphs, and their links in both directions."""
     rows = read_edge_lists(spark, data_dir)
     vertices = materialize(graph.graph_vertices(rows))
     return vertices, graph.undirected_links(rows, vertices)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunerank.operators.documents import usable_saved_ranks
 from tunerank.operators.graph import unknown_neighbours, with_rejection_reason
 from tunerank.operators.lineage import materialize
-from tunerank.operators.relational import dense_ids, stack
+from tunerank.operators.relational import stack
 from tunerank.schemas import ENTITIES, TRACK_EDGE
 from tunerank.sources import files
 from tunerank.sources.json_arrays import BAD, GOOD, parse_json_arrays, read_whole_files
@@ -19,8 +19,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     present = [entity for entity in files.child_names(spark, folder) if entity in ENTITIES]
     if not present:
         raise FileNotFoundError(f"{folder} has none of the folders {', '.join(ENTITIES)}")
-    bodies = stack({entity: read_whole_files(spark, f"{folder}/{entity}") for entity in present})
-    return dense_ids(bodies, ["path"], "file_id").select("file_id", "entity", "body")
+    bodies = read_whole_files(spark, [f"{folder}/{entity}" for entity in present])
+    return bodies.selectExpr("file_id", "split_part(path, '/', -2) AS entity", "body")
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from tunerank.sources.tables import read_edge_lists, read_table
 
 
 def text_index(spark: SparkSession, data_dir: str) -> TextIndex:
+    """The postings and statistics of today's catalogue, for this run only."""
     return TextIndex.build(track_attributes(read_table(spark, data_dir, "tracks")))
 
 
@@ -30,6 +31,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct texts that listeners searched for, exactly as typed."""
     return _requests(spark, data_dir).select("word").distinct()
 
 

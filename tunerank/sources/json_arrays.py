@@ -17,12 +17,16 @@ _OUTLINE = """from_json(concat('[', body, ',[{"_end":"', md5(body), '"}]]'), 'ar
 _IS_WHOLE = "get(get(outline, 1), 0)._end = md5(body) AND forall(get(outline, 0), item -> item IS NOT NULL)"
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """``(path, body)`` of a file or of each file in a folder, including the empty ones that Spark skips."""
-    texts = spark.read.text(path, wholetext=True)
-    listed = small_table(spark, [(name,) for name in texts.inputFiles()], "path string")
-    bodies = texts.selectExpr("input_file_name() AS path", "value AS body")
-    return listed.join(bodies, "path", "left").fillna({"body": ""})
+def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(path, file_id, body)`` of the files at or in the paths, numbered in path order.
+
+    Spark lists empty files but reads no row from them, so they are added back from its listing.
+    """
+    contents = spark.read.format("binaryFile").load(paths)
+    listed = small_table(spark, enumerate(sorted(contents.inputFiles())), "file_id bigint, path string")
+    bodies = contents.selectExpr("input_file_name() AS path", "string(content) AS body")
+    empty = listed.join(bodies.select("path"), "path", "left_anti").selectExpr("*", "'' AS body")
+    return listed.join(bodies, "path").unionByName(empty)
 
 
 def _typed(field: StructField) -> str:
@@ -54,8 +58,8 @@ def parse_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
 
 def scan_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The objects of a file or a folder of files, numbered in order as ``seq``. An unreadable file is an error."""
-    items = materialize(parse_json_arrays(read_whole_files(spark, path), schema))
+    items = materialize(parse_json_arrays(read_whole_files(spark, [path]), schema))
     bad_file = items.where(f"status = '{BAD}'").select("path").first()
     if bad_file:
         raise ValueError(f"{unquote(bad_file.path)} is not a JSON array of objects")
-    return dense_ids(items, ["path", "item_pos"], "seq").select("seq", *schema.names)
+    return dense_ids(items.drop("path"), ["file_id", "item_pos"], "seq").select("seq", *schema.names)
