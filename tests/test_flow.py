@@ -108,6 +108,9 @@ def test_the_command_line_lists_jobs_and_refuses_unknown_options(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.JOBS)
+    with pytest.raises(SystemExit):
+        cli.main(["rank_all_entities", "--help"])
+    assert "teleport=0.15" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["node_degrees", "in", "out", "teleport=0.2"])
     assert "no option teleport" in capsys.readouterr().err

@@ -152,6 +152,18 @@ def test_the_model_does_not_depend_on_the_layout_of_the_rows(spark):
     pd.testing.assert_frame_equal(first, second, rtol=1e-9)
 
 
+@pytest.mark.overlap
+def test_odd_hits_train_with_parameters_from_a_file(spark, odd_dir, tmp_path):
+    (tmp_path / "settings.json").write_text('{"n_estimators": 40, "learning_rate": 0.05}')
+    found = training.train_ranking_model(spark, odd_dir, tmp_path / "out", f"{tmp_path}/settings.json").toPandas()
+    rows = sql_rows(TRAINING_SPLIT, odd_dir).to_pandas().merge(found, how="outer")
+    nodes = registry.load_model(Store(spark, tmp_path / "out")).nodes
+    assert nodes.tree.nunique() == 40
+    assert walk_trees(nodes.to_dict("records"), rows.to_dict("records")) == approx(list(rows.prediction))
+    train = rows[~rows.is_test]
+    assert ((train["_score"] - train.prediction) ** 2).mean() < train["_score"].var(ddof=0)
+
+
 @pytest.mark.overlap
 def test_training_without_rows_gives_a_constant_model(spark, empty_dir, tmp_path):
     registry.save_parameters(Store(spark, tmp_path), Parameters(n_estimators=3))

@@ -31,6 +31,12 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
+def _defaults(job: Callable[..., DataFrame]) -> dict[str, Any]:
+    """The job's arguments after the session and the data folder, with their defaults."""
+    _, _, *arguments = inspect.signature(job).parameters.values()
+    return {argument.name: argument.default for argument in arguments}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tunerank", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -40,7 +46,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("output_dir", help="where outputs are stored, and where a later run looks for them")
-        command.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help="arguments of the job")
+        known = ", ".join(f"{key}={value}" for key, value in _defaults(job).items() if key != "output_dir")
+        command.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help=known or "none")
         command.add_argument("--master", help="the Spark master, if not run through spark-submit")
     return parser
 
@@ -50,8 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     request = parser.parse_args(arguments)
     job, options = JOBS[request.job], dict(request.options)
-    _, _, *accepted = inspect.signature(job).parameters
-    unknown = sorted(options.keys() - set(accepted))
+    accepted = _defaults(job).keys()
+    unknown = sorted(options.keys() - accepted)
     if unknown:
         parser.error(f"{request.job} has no option {', '.join(unknown)}")
     if "output_dir" in accepted:

@@ -106,9 +106,16 @@ def _adopt_best(store: Store, scores: DataFrame) -> DataFrame:
     return best
 
 
-def train_ranking_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the boosted-tree model on the saved judgements, save it, and measure its held-out error."""
+def train_ranking_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parameters: Parameters | str = Parameters()
+) -> DataFrame:
+    """Train the boosted-tree model on the saved judgements, save it, and measure its held-out error.
+
+    It uses the parameters stored in ``output_dir``, such as those of a tuning run. If there are none it takes
+    ``parameters``, which may be the path of a JSON file.
+    """
     store, rows = Store(spark, output_dir), split_rows(spark, data_dir)
+    registry.load_parameters(store, otherwise=lambda: registry.read_parameters(spark, parameters))
     predictions = predict_and_report(store, fit_and_save(store, rows), rows)
     return predictions.select("word", "_id", LABEL, "is_test", "prediction", "test_mse")
 

@@ -59,7 +59,8 @@ class BatchTable:
         numbers = {"before": [], "batch": []}
         for name in files.child_names(spark, self._parts.root):
             kind, _, number = name.partition("-")
-            numbers[kind].append(int(number))
+            if kind in numbers and number.isdigit():
+                numbers[kind].append(int(number))
         snapshots = (at for at in sorted(numbers["before"], reverse=True) if at <= before)
         start = next((at for at in snapshots if self._parts.has(f"before-{at}")), 0)
         names = [f"before-{start}", *(f"batch-{at}" for at in numbers["batch"] if start <= at < before)]
