@@ -2,16 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tunerank.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_folders: dict[str, str] = {}
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,12 +34,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _scratch_path(spark: SparkSession) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. It lasts as long as the current ``scratch_scope``, or the application."""
     parent = shared_folder(spark)
     if parent not in _scratch_folders:
         _scratch_folders[parent] = files.make_temporary_folder(spark, parent)
-    return f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folders[parent]}/{uuid.uuid4().hex}"
+    if (made := _scoped_paths.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the intermediate tables that this thread makes within the block as soon as the block ends.
+
+    Whatever outlives the block must be stored, or passed through the yielded function, which materializes
+    it for the enclosing scope.
+    """
+    keep, made = partial(copy_context().run, materialize), []
+    token = _scoped_paths.set(made)
+    try:
+        yield keep
+    finally:
+        _scoped_paths.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
@@ -42,12 +69,19 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     Besides cutting lineage, this gives the optimizer the true size of the rows. It also lets adaptive
     execution split a hot key in a join against them, which it cannot do against a live aggregate.
     """
-    path = _scratch_path(rows.sparkSession)
+    path = scratch_path(rows.sparkSession)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize the rows, and return them with the values of some SQL aggregates over them."""
-    stored = materialize(rows)
-    return stored, dict(zip(aggregates, stored.selectExpr(*aggregates.values()).first()))
+    """Materialize the rows, and return them with the values of some SQL aggregates, taken while writing."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(F.expr(text).alias(name) for name, text in aggregates.items())))
+    return stored, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize the rows, and return them with their number."""
+    stored, measured = materialize_measured(rows, rows_written="count(*)")
+    return stored, measured["rows_written"]

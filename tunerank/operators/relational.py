@@ -18,6 +18,7 @@ Order = Sequence[Column | str]
 
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 4_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def task_count(spark: SparkSession, rows: float) -> int:
@@ -33,6 +34,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def broadcast_if_small(rows: DataFrame, size_in_bytes: float) -> DataFrame:
+    """Ask for a broadcast of rows whose measured size allows it; larger ones are left to a shuffle join."""
+    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
@@ -51,10 +57,19 @@ def position(by: Sequence[str], order: Order) -> Column:
 def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, name: str | None = None) -> DataFrame:
     """The first ``k`` rows of each group, with their 0-based position in the column ``name`` if given.
 
-    Spark applies the limit before the shuffle too, so a group of any size sends ``k`` rows per task.
+    A group of any size sends only ``k`` rows per task to the task that orders it. Spark sees to that itself up
+    to a configured ``k``; for a larger one, the group is first dealt into parts that are cut down separately.
     """
-    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    kept = numbered.where(f"_place <= {k}")
+
+    def leading(table: DataFrame, *keys: str) -> DataFrame:
+        numbered = table.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return numbered.where(f"_place <= {k}")
+
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(*rows.columns), spark.sparkContext.defaultParallelism)
+        rows = leading(rows.withColumn("_part", part), *by, "_part").drop("_part")
+    kept = leading(rows, *by)
     return (kept.withColumn(name, F.expr("bigint(_place - 1)")) if name else kept).drop("_place")
 
 
