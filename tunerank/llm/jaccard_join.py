@@ -29,6 +29,9 @@ EXPECTED_DEPTH = 4
 SHINGLES_PER_STEP = 1024
 MAX_BLOCK_SHINGLES = 1_000_000
 
+# What a row of a few numbers takes in a broadcast.
+ROW_BYTES = 64
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -159,46 +162,62 @@ def _split(sets: DataFrame, threshold: float) -> DataFrame:
     return branched.selectExpr("node", "tokens", f"xxhash64(bucket, branch, {token}) AS bucket")
 
 
-def _is_dense(settings: ChosenPaths, probes: int = 3) -> Column:
-    """An aggregate: whether a few random pairs of a bucket are all candidates, so that splitting it gains nothing."""
+def _is_dense(settings: ChosenPaths, probes: int = 8) -> Column:
+    """An aggregate: whether a quarter of some random pairs in a bucket are candidates, so splits gain little."""
     token = "substring({}_by(sketch, xxhash64(bucket, node, {})), at, 1)".format
     agreements = (
         f"size(filter(sequence(1, {TOKENS}), at -> {token('min', probe)} = {token('max', probe)}))"
         for probe in range(probes)
     )
-    return F.expr(f"least({', '.join(agreements)}) >= {settings.min_agreement}")
+    return sum((F.expr(equal) >= settings.min_agreement).cast("int") for equal in agreements) >= probes / 4
 
 
-def _final_buckets(nodes: DataFrame, runs: range, settings: ChosenPaths) -> tuple[list[DataFrame], int]:
-    """``(bucket, node, count)`` for the buckets in which some runs end, and the greatest depth among them."""
+def _final_buckets(
+    nodes: DataFrame, runs: range, covered_depth: int, settings: ChosenPaths
+) -> tuple[list[DataFrame], int, DataFrame | None]:
+    """``(bucket, node, count)`` for the buckets in which some runs end; the greatest depth among them; and the
+    nodes, if any, that had to go deeper than ``covered_depth``.
+    """
     roots = f"explode(transform(sequence({runs[0]}, {runs[-1]}), run -> xxhash64({settings.seed}, run))) AS bucket"
-    sets, finished = nodes.selectExpr("node", "tokens", roots), []
+    sets, finished, deep_nodes = nodes.selectExpr("node", "tokens", roots), [], None
+    is_large = f"count > {settings.bucket_rows}"
     for depth in count(SPLITS_PER_PASS, SPLITS_PER_PASS):
         for _ in range(SPLITS_PER_PASS):
             sets = _split(sets, settings.threshold)
         places = sets.select("bucket", "node")
-        sizes, largest = materialize_measured(places.groupBy("bucket").count().where("count > 1"), count="max(count)")
-        if (largest["count"] or 0) <= settings.bucket_rows:
-            return [*finished, places.join(sizes, "bucket")], depth
-
-        shared, is_large = materialize(places.join(sizes, "bucket")), F.col("count") > settings.bucket_rows
-        large = shared.where(is_large).join(nodes.select("node", "tokens", "sketch"), "node")
-        judged, sparse = materialize_measured(
-            large.groupBy("bucket").agg(_is_dense(settings).alias("is_dense")), count="count_if(NOT is_dense)"
+        sizes, found = materialize_measured(
+            places.groupBy("bucket").count().where("count > 1"),
+            buckets="count(*)",
+            large=f"sum(count * int({is_large}))",
         )
-        finished.append(shared.join(judged.where("NOT is_dense"), "bucket", "left_anti"))
-        if not sparse["count"]:
-            return finished, depth
-        unfinished = shared.where(is_large).join(judged.where("NOT is_dense"), "bucket", "left_semi")
-        sets = unfinished.join(nodes.select("node", "tokens"), "node")
+        shared = materialize(places.join(broadcast_if_small(sizes, found["buckets"] * ROW_BYTES), "bucket"))
+        if not found["large"]:
+            return [*finished, shared], depth, deep_nodes
+
+        large_bytes = found["large"] * ROW_BYTES
+        large = nodes.join(broadcast_if_small(shared.where(is_large), large_bytes), "node")
+        judged = large.groupBy("bucket").agg(_is_dense(settings).alias("is_dense"))
+        sparse, n_sparse = materialize_counted(judged.where("NOT is_dense").select("bucket"))
+        finished.append(shared.join(sparse, "bucket", "left_anti"))
+        if not n_sparse:
+            return finished, depth, deep_nodes
+
+        unfinished = broadcast_if_small(shared.join(sparse, "bucket", "left_semi"), large_bytes)
+        sets = nodes.join(unfinished, "node")
+        if depth == covered_depth:
+            deep_nodes = materialize(nodes.join(unfinished, "node", "left_semi"))
 
 
 def _compare_sketches(nodes: DataFrame, settings: ChosenPaths) -> DataFrame:
-    """Compare the sketches within the final buckets. Runs are added until they suffice for the depth reached."""
-    buckets, runs_done, deepest = [], 0, EXPECTED_DEPTH
-    while runs := range(runs_done, settings.runs_for(deepest)):
-        finished, depth = _final_buckets(nodes, runs, settings)
-        buckets, runs_done, deepest = buckets + finished, runs.stop, max(deepest, depth)
+    """Compare the sketches within the final buckets.
+
+    The deeper a pair has to go, the more runs it needs. So the sets that went deeper than the runs so far allow for
+    get further runs among themselves.
+    """
+    buckets, runs_done, depth, pending = [], 0, EXPECTED_DEPTH, nodes
+    while pending is not None and (runs := range(runs_done, settings.runs_for(depth))):
+        finished, depth, pending = _final_buckets(pending, runs, depth, settings)
+        buckets, runs_done = buckets + finished, runs.stop
 
     def is_candidate(left: Rows, right: Rows) -> np.ndarray:
         equal = stacked(left["sketch"], np.uint8)[:, None] == stacked(right["sketch"], np.uint8)
@@ -214,7 +233,7 @@ def _compare_shingles(texts: DataFrame, nodes: DataFrame, groups: DataFrame, set
     blocks = f"ceil(greatest(count(*) / {settings.bucket_rows}, sum(size) / {MAX_BLOCK_SHINGLES}))"
     sizes = materialize(grouped.groupBy("root").agg(F.expr(f"least(count(*), {blocks}) AS blocks")))
     wanted, n_wanted = materialize_counted(grouped.join(sizes, "root"))
-    wanted = broadcast_if_small(wanted, n_wanted * 100)
+    wanted = broadcast_if_small(wanted, n_wanted * ROW_BYTES)
 
     def is_similar(left: Rows, right: Rows) -> np.ndarray:
         sets = ([np.frombuffer(shingles, np.uint64) for shingles in side["shingles"]] for side in (left, right))
