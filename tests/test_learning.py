@@ -11,9 +11,9 @@ from pytest import approx
 from tests.brute_force import walk_trees
 from tests.odd_tables import odd_tables
 from tests.support import by_key, sql_rows, write_tables
-from tunerank.learning import registry
+from tunerank.learning import boosting, registry
 from tunerank.learning.boosting import train_model
-from tunerank.learning.histogram_trees import boost
+from tunerank.learning.histogram_trees import boost, draw_trees
 from tunerank.learning.model import RankingModel
 from tunerank.learning.parameters import GRID, Parameters, grid_settings
 from tunerank.learning.tuning import cross_validate
@@ -121,7 +121,8 @@ def test_export_uses_stored_parameters_and_ignores_test_labels(spark, tmp_path):
 def test_each_setting_acts_as_worked_by_hand(change, outputs):
     """Cutting off the last cell gains 12, cutting off the first gains 9."""
     residual, settings = np.array([-1.5, 0.0, 3.0]), pd.DataFrame([replace(ONE_PLAIN_TREE, **change)])
-    _, left_over = boost(np.array([[0, 1, 2]]), np.array([2, 1, 1]), residual, settings, 1, 1, np.random.default_rng())
+    cells = np.array([[0, 1, 2]]), np.arange(3), np.array([2, 1, 1])
+    _, left_over = boost(*cells, residual, settings, draw_trees(1, 1, 1, subsample=1, seed=0))
     assert residual - left_over[0] == approx(outputs)
 
 
@@ -183,9 +184,43 @@ def test_a_damaged_model_is_refused(damage, message):
 
 
 @pytest.mark.overlap
-def test_cross_validation_agrees_with_training_on_each_fold(spark):
-    sample = spark.range(300).selectExpr("int(id % 3) AS fold", "id % 7 AS a", "id % 5 AS b", "id % 7 + sin(id) AS y")
-    setting = replace(ONE_PLAIN_TREE, max_depth=3, n_estimators=6, learning_rate=0.4, reg_lambda=0.5)
+def test_features_of_a_narrow_range_are_learned(spark, tmp_path):
+    sources = ({"point": 100 + at * 1e-4, "id_ind": 1_000_000 + at} for at in range(2000))
+    hits = [
+        {"seq": at, "word": f"w{at}", "_id": "t", "_score": 1.0 if at < 1000 else 5.0, "_source": source}
+        for at, source in enumerate(sources)
+    ]
+    folder = write_tables(tmp_path, saved_hits=hits)
+    rows = sql_rows(TRAINING_SPLIT, folder).to_pandas().merge(training.train_ranking_model(spark, folder).toPandas())
+    train, test = rows[~rows.is_test], rows[rows.is_test]
+    assert ((train["_score"] - train.prediction) ** 2).mean() < train["_score"].var(ddof=0)
+    assert rows.test_mse[0] <= 1.25 * decile_error(train, test)
+
+
+@pytest.mark.overlap
+def test_a_tree_learns_only_from_the_rows_that_it_draws(spark):
+    rows = spark.range(2000).selectExpr("id % 2 AS a", "9 * (id % 2) + sin(id) AS y")
+    model = train_model(rows, replace(ONE_PLAIN_TREE, subsample=0.1), features=["a"], label="y", seed=5)
+    local = boosting.with_lots(rows, ["a"], "y", seed=5).toPandas()
+    drawn = local[draw_trees(1, 1, 1, subsample=0.1, seed=5)[0].lots[local.lot]]
+    assert 150 < len(drawn) < 250
+    assert list(model.nodes.node_value[1:]) == approx(list(drawn.groupby("a").y.mean()))
+
+
+def test_the_model_does_not_depend_on_how_trees_share_passes(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("sin(id) AS a", "cos(3 * id) AS b", "id % 4 AS c", "a * b + c AS y")
+    parameters = Parameters(n_estimators=6, learning_rate=0.3)
+    at_once = train_model(rows, parameters, features=["a", "b", "c"], label="y").nodes
+    monkeypatch.setattr(boosting, "CELLS_PER_PASS", 500)
+    one_by_one = train_model(rows, parameters, features=["a", "b", "c"], label="y").nodes
+    pd.testing.assert_frame_equal(at_once, one_by_one, rtol=1e-9)
+
+
+@pytest.mark.overlap
+@pytest.mark.parametrize("shares", [{}, {"subsample": 0.6, "colsample_bytree": 0.4}])
+def test_cross_validation_agrees_with_training_on_each_fold(spark, shares):
+    sample = spark.range(300).selectExpr("int(id % 3) AS fold", "id % 7 AS a", "cos(id) AS b", "id % 7 + sin(id) AS y")
+    setting = replace(ONE_PLAIN_TREE, max_depth=3, n_estimators=6, learning_rate=0.4, reg_lambda=0.5, **shares)
     errors = []
     for fold in range(3):
         model = train_model(sample.where(f"fold <> {fold}"), setting, features=["a", "b"], label="y")

@@ -34,6 +34,12 @@ def load_parameters(store: Store, otherwise: Callable[[], Parameters] = Paramete
     return Parameters(**store.read_object("parameters"))
 
 
+def choose_parameters(store: Store, given: Parameters | str | None) -> None:
+    """Store parameters that were given, themselves or as the path of a JSON file, in place of earlier ones."""
+    if given is not None:
+        save_parameters(store, read_parameters(store.spark, given))
+
+
 def save_feature_set(store: Store, feature_set: FeatureSet = FeatureSet()) -> None:
     store.write_object("feature_set", feature_set.describe())
 
