@@ -225,6 +225,12 @@ def test_running_out_of_steps_warns(spark):
     assert sum(by_key(unsettled, "id", "page_rank").values()) == approx(1)
 
 
+def test_unsettled_ranks_are_an_error_unless_a_limit_was_asked_for(spark, monkeypatch):
+    monkeypatch.setattr("tunerank.operators.pagerank.MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        pagerank(edge_rows(spark, {"chain": chain(9)}))
+
+
 @pytest.mark.parametrize("teleport", [0, -0.1, 1.5])
 def test_teleport_must_be_a_probability(teleport):
     with pytest.raises(ValueError, match="teleport"):

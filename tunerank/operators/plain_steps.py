@@ -56,6 +56,16 @@ def _as_shares(rows: DataFrame, column: str, name: str) -> DataFrame:
     return rows.join(F.broadcast(one_row_per_entity), "entity").withColumn(name, share).drop("total")
 
 
+def inflows(transitions: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The ``inflow`` of ``start_rank`` into each node. Stored transitions let adaptive execution split a hub."""
+    return (
+        materialize(transitions)
+        .join(ranks.withColumnRenamed("id", "src"), ["entity", "src"])
+        .groupBy("entity", F.col("dst").alias("id"))
+        .agg(F.expr("sum(probability * start_rank) AS inflow"))
+    )
+
+
 def advance_ranks(transitions: DataFrame, start: DataFrame, teleport: float = TELEPORT) -> DataFrame:
     """One step from ``start (entity, id, value)``, which lists every node with a non-negative value.
 
@@ -63,11 +73,7 @@ def advance_ranks(transitions: DataFrame, start: DataFrame, teleport: float = TE
     (``raw_rank``, ``next_rank``).
     """
     ranks = _as_shares(start, "value", "start_rank")
-    inflow = (
-        transitions.join(ranks.withColumnRenamed("id", "src"), ["entity", "src"])
-        .groupBy("entity", F.col("dst").alias("id"))
-        .agg(F.expr("sum(probability * start_rank) AS inflow"))
-    )
+    inflow = inflows(transitions, ranks)
     raw_rank = f"{1 - teleport}D * coalesce(inflow, 0D) + {teleport}D / node_count AS raw_rank"
     stepped = ranks.join(inflow, ["entity", "id"], "left").selectExpr("entity", "id", "start_rank", raw_rank)
     return _as_shares(stepped, "raw_rank", "next_rank").drop("node_count")

@@ -38,17 +38,17 @@ class TiledJoin:
 
     def rows(self) -> DataFrame:
         left, right, keys = self._left, self._right, self._keys
+        tasks = task_count(left.sparkSession, self.input_rows + self.output_rows)
         if self._needs_tiles:
-            left, right = self._tiled(left, "left", "right"), self._tiled(right, "right", "left")
+            left, right = self._tiled(left, "left", "right", tasks), self._tiled(right, "right", "left", tasks)
             keys = [*keys, "_left_tile", "_right_tile"]
-        tasks = task_count(left.sparkSession, self.input_rows + self.output_rows)
         left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
         return left.join(right.hint("merge"), keys).drop("_left_tile", "_right_tile")
 
-    def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row into one band of its own side, and copy it for every band of the other side."""
+    def _tiled(self, rows: DataFrame, own: str, other: str, tasks: int) -> DataFrame:
+        """Put each row into one band of its own side, spread the bands, and only then copy them for the other's."""
         band = F.pmod(F.xxhash64(*rows.columns), F.expr(f"ceil({own}_rows / {self._side})"))
         other_bands = F.expr(f"sequence(0L, ceil({other}_rows / {self._side}) - 1)")
-        return rows.join(self._sizes, self._keys).select(
-            *rows.columns, band.alias(f"_{own}_tile"), F.explode(other_bands).alias(f"_{other}_tile")
-        )
+        banded = rows.join(self._sizes, self._keys).withColumn(f"_{own}_tile", band)
+        spread = banded.repartition(tasks, *self._keys, f"_{own}_tile")
+        return spread.select(*rows.columns, f"_{own}_tile", F.explode(other_bands).alias(f"_{other}_tile"))
