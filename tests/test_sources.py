@@ -1,6 +1,8 @@
 """Reading tables and JSON files, and storing outputs."""
 
 import json
+import math
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,9 @@ from tests.brute_force import read_rows
 from tests.support import arrow_table, assert_same_rows, by_key
 from tunerank.operators.relational import small_table
 from tunerank.plans import ingest, judging
+from tunerank.session import derived_session
 from tunerank.sources.json_arrays import parse_json_arrays
+from tunerank.sources.json_dumps import scan_json_dump
 from tunerank.sources.rank_files import scan_rank_pairs, write_rank_pairs
 from tunerank.sources.store import Store
 from tunerank.sources.tables import edge_fields, read_table
@@ -95,6 +99,37 @@ def test_an_edge_list_may_be_a_json_array(spark, small_dir, tmp_path):
     assert_same_rows(read_table(spark, tmp_path, "albums"), expected, tolerance=0)
 
 
+@pytest.mark.overlap
+@pytest.mark.parametrize("layout", ["one line", "indented", "lines", "empty"])
+def test_a_dump_is_read_in_splits_and_in_order(spark, tmp_path, layout):
+    names = ['}"},{"', "{{", "\\", '\\"}', "}]", " é\n🎵 ", "", None] * (0 if layout == "empty" else 12)
+    weights = [math.nan, math.inf, -math.inf, 0.1 + 0.2, None]
+    rows = [{"id": str(at), "name": name, "pl_count": weights[at % 5]} for at, name in enumerate(names)]
+    objects = [{"nested": {"deeper": [{}, "}"]}} | row for row in rows]
+    text = json.dumps(objects, indent=2 if layout == "indented" else None, ensure_ascii=False)
+    (tmp_path / "dump").write_text("\r\n".join(map(json.dumps, objects)) if layout == "lines" else text, "utf-8")
+    session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "701"})
+    found = scan_json_dump(session, f"{tmp_path}/dump", edge_fields("albums"))
+    assert_same_rows(found, arrow_table("albums", (row | {"seq": at} for at, row in enumerate(rows))), tolerance=0)
+
+
+# Made-up dumps, each damaged on purpose.
+@pytest.mark.overlap
+@pytest.mark.parametrize("text", ['[{"id": "a"}, {"id": "b', "[{} {}]", "[{}, 1, {}]", "[{}]}", '{}\n{"id"', "{} {}"])
+def test_a_damaged_dump_is_refused(spark, tmp_path, text):
+    (tmp_path / "dump").write_text(text)
+    with pytest.raises(ValueError, match="not a JSON array of objects, nor JSON Lines"):
+        scan_json_dump(spark, f"{tmp_path}/dump", edge_fields("albums"))
+
+
+@pytest.mark.overlap
+def test_a_stored_judgement_list_reads_back_whole_as_an_input(spark, odd_dir, tmp_path):
+    stored = judging.judgements_load_or_compute(spark, odd_dir, tmp_path / "out")
+    shutil.copytree(Store(spark, tmp_path / "out").path("judgements"), tmp_path / "judgements.json")
+    read_back = read_table(spark, tmp_path, "saved_hits").select("word", "_id", "_score", "_source.*")
+    assert_same_rows(read_back, stored.select(read_back.columns), tolerance=0)
+
+
 def test_unusable_tables_are_refused(spark, tmp_path):
     (tmp_path / "albums.json").write_text('[{"id": "b1"}')
     with pytest.raises(ValueError, match="albums.json is not a JSON array"):

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunerank.operators.documents import usable_saved_ranks
 from tunerank.operators.graph import unknown_neighbours, with_rejection_reason
-from tunerank.operators.lineage import materialize
+from tunerank.operators.lineage import materialize, scratch_scope
 from tunerank.operators.relational import stack
 from tunerank.schemas import ENTITIES, TRACK_EDGE
 from tunerank.sources import files
 from tunerank.sources.json_arrays import BAD, GOOD, parse_json_arrays, read_whole_files
+from tunerank.sources.json_dumps import scan_json_dump
 from tunerank.sources.rank_files import scan_rank_pairs, write_rank_pairs
 from tunerank.sources.store import Store
-from tunerank.sources.tables import edge_fields, read_table, table_path
+from tunerank.sources.tables import edge_fields, read_entities, read_table, table_path
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +55,19 @@ def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return parsed
 
 
+def load_edge_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load each ``<entity>.json``, a JSON array of any size or JSON Lines, keeping every row and their order.
+
+    The tables are stored together as the output ``edge_lists``, which other jobs take as their data folder. If one
+    dump is cut off or malformed, nothing is stored.
+    """
+    paths = {entity: table_path(data_dir, entity, "json") for entity in ENTITIES}
+    with scratch_scope(spark), Store(spark, output_dir).new_version("edge_lists") as folder:
+        for entity, path in paths.items():
+            scan_json_dump(spark, path, edge_fields(entity)).write.parquet(table_path(folder, entity))
+    return stack(read_entities(spark, folder)).withColumnRenamed("seq", "item_pos")
+
+
 def validate_edge_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each edge list into the rows that can become links and a quarantine, and list the reasons."""
     store, rejected = Store(spark, output_dir), {}
@@ -74,4 +88,4 @@ def rank_files_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     return scan_rank_pairs(spark, folder)
 
 
-JOBS = (load_export_files, validate_edge_rows, rank_files_round_trip)
+JOBS = (load_export_files, load_edge_dumps, validate_edge_rows, rank_files_round_trip)

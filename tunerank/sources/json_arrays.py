@@ -1,12 +1,9 @@
-"""Files that hold one JSON array of objects."""
-
-from urllib.parse import unquote
+"""Many small files that each hold one JSON array of objects, and are taken or refused whole."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tunerank.operators.lineage import materialize
-from tunerank.operators.relational import dense_ids, small_table
+from tunerank.operators.relational import dense_ids
 
 GOOD, BAD = "ok", "bad_file"
 
@@ -23,12 +20,20 @@ def read_whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     Spark lists empty files but reads no row from them, so they are added back from its listing.
     """
     contents = spark.read.format("binaryFile").load(paths)
-    listed = small_table(spark, enumerate(sorted(contents.inputFiles())), "file_id bigint, path string")
+    listed = dense_ids(_input_files(contents), ["path"], "file_id")
     bodies = contents.selectExpr("input_file_name() AS path", "string(content) AS body")
     empty = listed.join(bodies.select("path"), "path", "left_anti").selectExpr("*", "'' AS body")
     return listed.join(bodies, "path").unionByName(empty)
 
 
+def _input_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file behind a scan. Spark has that listing already, and it stays in the JVM."""
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
+    paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def _typed(field: StructField) -> str:
     """SQL for a field of ``item`` if its JSON type is the declared one. A plain read would turn 7 into '7'."""
     value = f"item.{field.name}"
@@ -54,12 +59,3 @@ def parse_json_arrays(files: DataFrame, schema: StructType) -> DataFrame:
         f"IF(is_bad, '{BAD}', '{GOOD}') AS status",
         *map(_typed, schema),
     )
-
-
-def scan_json_array(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The objects of a file or a folder of files, numbered in order as ``seq``. An unreadable file is an error."""
-    items = materialize(parse_json_arrays(read_whole_files(spark, [path]), schema))
-    bad_file = items.where(f"status = '{BAD}'").select("path").first()
-    if bad_file:
-        raise ValueError(f"{unquote(bad_file.path)} is not a JSON array of objects")
-    return dense_ids(items.drop("path"), ["file_id", "item_pos"], "seq").select("seq", *schema.names)

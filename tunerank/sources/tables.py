@@ -1,16 +1,14 @@
 """The input tables of a data folder."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunerank.operators.lineage import materialize
 from tunerank.operators.relational import stack, union_all
 from tunerank.schemas import ENTITIES, JUDGEMENT, TABLES
 from tunerank.sources import files
-from tunerank.sources.json_arrays import scan_json_array
+from tunerank.sources.json_dumps import scan_json_dump
 from tunerank.sources.rank_files import scan_rank_pairs
 
 
@@ -29,27 +27,32 @@ def read_rank_file(spark: SparkSession, data_dir: str, entity: str) -> DataFrame
     return scan_rank_pairs(spark, path, entity) if files.exists(spark, path) else None
 
 
+def has_saved_ranks(spark: SparkSession, data_dir: str) -> bool:
+    rank_files = (table_path(data_dir, f"page_rank_{entity}", "json") for entity in ENTITIES)
+    return any(files.exists(spark, path) for path in (table_path(data_dir, "saved_ranks"), *rank_files))
+
+
 def read_judgement_file(spark: SparkSession, data_dir: str) -> DataFrame | None:
-    """The judgements in ``judgements.json``, one JSON array with nested documents, if the folder has that file."""
+    """The judgements in ``judgements.json``, an array or JSON Lines, numbered as ``seq``; None without that file."""
     path = table_path(data_dir, "judgements", "json")
-    return spark.read.json(path, JUDGEMENT, multiLine=True, mode="FAILFAST") if files.exists(spark, path) else None
+    return scan_json_dump(spark, path, JUDGEMENT) if files.exists(spark, path) else None
 
 
 def _read_json_form(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     if name == "saved_ranks":
         found = [pairs for entity in ENTITIES if (pairs := read_rank_file(spark, data_dir, entity)) is not None]
         return union_all(found) if found else None
-    if name == "saved_hits" and (judgements := read_judgement_file(spark, data_dir)) is not None:
-        return materialize(judgements.withColumn("seq", F.monotonically_increasing_id()))
+    if name == "saved_hits":
+        return read_judgement_file(spark, data_dir)
     if name in ENTITIES and files.exists(spark, path := table_path(data_dir, name, "json")):
-        return scan_json_array(spark, path, edge_fields(name))
+        return scan_json_dump(spark, path, edge_fields(name))
     return None
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, with its declared columns; refuse it if one is missing.
 
-    In its place, an edge list may be ``<name>.json``, a JSON array of objects or a folder of such files.
+    In its place, an edge list may be ``<name>.json``, a file or folder of JSON arrays or JSON Lines.
     Likewise rank files may stand for ``saved_ranks``, and a judgement file for ``saved_hits``.
     """
     path = table_path(data_dir, name)
@@ -63,7 +66,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table if table.schema.simpleString() == schema.simpleString() else table.to(schema)
 
 
-def read_edge_lists(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
+def read_entities(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> dict[str, DataFrame]:
+    """The edge list of each entity. JSON is parsed here, so pass these on instead of reading them again."""
+    return {entity: read_table(spark, data_dir, entity) for entity in entities}
+
+
+def stack_edge_lists(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The columns that all edge lists share, for several entities at once, with the name in ``entity``."""
-    shared = TABLES["artists"].names
-    return stack({entity: read_table(spark, data_dir, entity).select(shared) for entity in entities})
+    return stack({entity: table.select(TABLES["artists"].names) for entity, table in tables.items()})
+
+
+def read_edge_lists(spark: SparkSession, data_dir: str, entities: Sequence[str] = ENTITIES) -> DataFrame:
+    return stack_edge_lists(read_entities(spark, data_dir, entities))
