@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.brute_force import exact_ranks, read_rows
-from tests.support import by_key
+from tests.brute_force import exact_ranks, read_rows, walk_trees
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, by_key, sql_rows, write_tables
 from tunerank import cli
-from tunerank.plans import flow
-from tunerank.schemas import FEATURES, TRACK_EDGE
+from tunerank.learning import registry
+from tunerank.plans import flow, indexing_sql, judging_sql, ranks, searches_sql
+from tunerank.schemas import CODES, ENTITIES, FEATURES, TRACK_EDGE
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_table
 
@@ -39,7 +41,7 @@ def write_json_inputs(folder, **further) -> None:
 def test_from_json_files_to_a_tuned_model_on_the_command_line(spark, tmp_path):
     write_json_inputs(tmp_path)
     grid = {"n_estimators": [12], "learning_rate": [0.05], "max_depth": [1, 2], "min_child_weight": [1]}
-    options = "parameters=null", f"grid={json.dumps(grid)}"
+    options = "tune=true", f"grid={json.dumps(grid)}"
     cli.main(["search_ranking_end_to_end", str(tmp_path), str(tmp_path / "out"), *options])
     store = Store(spark, tmp_path / "out")
     rows = store.read("results/search_ranking_end_to_end").toPandas().sort_values(["query", "rank_score"])
@@ -103,6 +105,55 @@ def test_a_stopped_flow_resumes_with_what_it_had_finished(spark, odd_dir, tmp_pa
     assert outputs["ranks_albums", len(album_ranks)] == approx(max(album_ranks.values()))
 
 
+@pytest.mark.overlap
+def test_ranks_that_were_stored_with_repeats_multiply_no_row(spark, tmp_path):
+    tables = odd_tables()
+    keys = [(entity, row["id"]) for entity in ENTITIES for row in tables[entity] if row.get("id")]
+    tables["saved_ranks"] = [{"entity": entity, "id": key, "rank_value": 0.25} for entity, key in keys * 2]
+    folder, store = write_tables(tmp_path / "in", **tables), Store(spark, tmp_path / "out")
+    ranks.ranks_load_or_compute(spark, folder, store.root, adopt=ENTITIES)
+    *_, index, judgements = flow.data_stages(store, folder)
+    assert by_key(index.output, "id", "point") and by_key(judgements.output, "word", "_id", "point")
+    assert sum(by_key(ranks.refresh_track_ranks(spark, folder, store.root), "id", "new_rank").values()) == approx(1)
+
+
+@pytest.mark.overlap
+def test_searches_are_served_by_the_model_trained_on_the_stored_list(spark, small_dir, tmp_path):
+    rows, store = flow.judge_train_rerank(spark, small_dir, tmp_path), Store(spark, tmp_path)
+    hit = ["word", "_id", "_score", "hit_pos"]
+    assert_same_rows(rows.where("role = 'served'").select(hit), sql_rows(searches_sql.SEARCH_TOP_HITS, small_dir))
+    finite = f"SELECT {', '.join(hit)} FROM ({judging_sql.BUILD_JUDGEMENT_LIST}) WHERE isfinite(point)"
+    assert_same_rows(rows.where("role <> 'served'").select(hit), sql_rows(finite, small_dir))
+
+    rows, documents = rows.toPandas(), store.parts("index").read("documents").toArrow().to_pylist()
+    predictions = walk_trees(registry.load_model(store).nodes.to_dict("records"), documents)
+    expected = dict(zip((document["id"] for document in documents), predictions))
+    assert list(rows.prediction) == approx(list(rows["_id"].map(expected)))
+    errors = ((rows["_score"] - rows.prediction) ** 2).groupby(rows.role).mean()
+    assert np.allclose(rows.test_mse, errors["test"]) and errors["train"] < rows["_score"][rows.role == "train"].var()
+    assert (rows.new_pos.notna() == (rows.role == "served")).all()
+
+
+@pytest.mark.overlap
+def test_a_refreshed_store_equals_judging_the_merged_tracks_from_scratch(spark, odd_dir, tmp_path):
+    store, tables = Store(spark, tmp_path / "out"), odd_tables()
+    found = flow.search_ranking_refresh(spark, odd_dir, store.root)
+    merged = sql_rows(indexing_sql.UPSERT_TRACK_INDEX, odd_dir).to_pylist()
+    stored = ranks.stored_ranks(store).withColumnRenamed("page_rank", "rank_value").toArrow().to_pylist()
+    assert {row["id"] for row in stored if row["entity"] == "tracks"} == {row["id"] for row in merged}
+
+    names = [{"name": row.get("name")} for row in tables["tracks"] + tables["track_updates"]]
+    tracks = [row | {"seq": at} for at, row in enumerate(merged + names)]
+    folder = write_tables(tmp_path / "merged", **tables | {"tracks": tracks, "saved_ranks": stored})
+    expected = sql_rows(judging_sql.BUILD_JUDGEMENT_LIST, folder)
+    assert_same_rows(found.select(expected.schema.names), expected)
+    earlier = {(row["word"], row["_id"]) for row in sql_rows(judging_sql.BUILD_JUDGEMENT_LIST, odd_dir).to_pylist()}
+    codes = {row["id"]: [row[code] for code in CODES] for row in merged}
+    for row in found.collect():
+        assert [row[code] for code in CODES] == codes[row["_id"]]
+        assert row.is_new == ((row.word, row["_id"]) not in earlier)
+
+
 def test_the_command_line_lists_jobs_and_refuses_unknown_options(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

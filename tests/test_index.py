@@ -1,14 +1,17 @@
 """Keeping the stored index whole through rebuilds and deliveries."""
 
 import math
+from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, write_tables
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, by_key, sql_rows, write_tables
+from tunerank.cli import JOBS
 from tunerank.functions.scores import point_score
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import small_table
-from tunerank.plans import indexing
+from tunerank.plans import indexing, indexing_sql, searches, searches_sql
 from tunerank.sources.store import Store
 
 
@@ -53,3 +56,34 @@ def test_a_rebuild_leaves_no_stale_document(spark, tmp_path):
     index = indexing.stored_index(Store(spark, tmp_path / "out"), data_dir)
     assert by_key(index.documents, "id", "point") == {"new": 1.0}
     assert by_key(index.text.postings, "term", "id") == {"new": "new"}
+
+
+@pytest.mark.overlap
+@pytest.mark.parametrize(
+    ("first", "second"), [("upsert_track_index", "stream_track_upserts"), ("stream_track_upserts", "refresh_postings")]
+)
+def test_all_writers_share_the_index_that_searches_read(spark, tmp_path, first, second):
+    def update(day: int, track: str, name: str) -> dict:
+        return {"update_id": day, "changed_at": datetime(2024, 3, day), "id": track, "name": name}
+
+    store, tracks = Store(spark, tmp_path / "out"), [{"seq": 0, "id": "t", "name": "old"}]
+    deliveries = {
+        first: [update(5, "t", "renamed"), update(6, "z", "added")],
+        second: [update(1, "t", "outdated"), update(7, "a", "later")],
+    }
+    for job, updates in deliveries.items():
+        JOBS[job](spark, write_tables(tmp_path / job, tracks=tracks, track_updates=updates), store.root)
+
+    requests = [{"keywords": word} for word in ("old", "renamed", "added", "outdated", "later")]
+    hits = searches.search_top_hits(spark, write_tables(tmp_path / "log", search_requests=requests), store.root)
+    assert by_key(hits, "word", "_id") == {"renamed": "t", "added": "z", "later": "a"}
+    assert by_key(store.parts("index").read("documents"), "id", "id_ind") == {"t": 0, "z": 1, "a": 2}
+
+
+@pytest.mark.overlap
+def test_the_updated_index_answers_like_one_built_from_scratch(spark, odd_dir, tmp_path):
+    merged = sql_rows(indexing_sql.UPSERT_TRACK_INDEX, odd_dir).to_pylist()
+    folder = write_tables(tmp_path, **odd_tables() | {"tracks": merged})
+    statement = f"""SELECT hits.*, name, name_artist, name_album, point FROM ({searches_sql.SEARCH_TOP_HITS}) AS hits
+                    JOIN ({indexing_sql.BUILD_TRACK_INDEX}) ON _id = id"""
+    assert_same_rows(searches.search_stored_index(spark, odd_dir), sql_rows(statement, folder))

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.brute_force import TextScorer
-from tests.support import assert_same_rows, by_key
+from tests.support import assert_same_rows, by_key, write_tables
 from tunerank.operators import common_terms
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import small_table
 from tunerank.operators.search import SearchBatch
+from tunerank.operators.tiles import TiledJoin
+from tunerank.plans import searches
 
 COLUMNS = "id", "name", "name_artist", "name_album", "artists"
 COMMON = ["love", "love", "love", "night", "night", "the", "the", "sky", "blue", "live"]
@@ -123,15 +125,33 @@ def test_artist_filter_applies_before_the_cut(spark, corpus):
     assert hit_lists(batch.top_k_hits(), "word", "artist") == {key: hits for key, hits in expected.items() if hits}
 
 
-@pytest.mark.overlap
-def test_approximate_hits_are_real_and_mostly_the_best(corpus):
-    found = hit_lists(corpus.refined.top_k_hits(max_common_terms=3))
-    assert {word: len(hits) for word, hits in found.items()} == {word: len(hits) for word, hits in corpus.best.items()}
-    assert all(set(hits) <= set(corpus.matches[word]) for word, hits in found.items())
-    good = [score >= corpus.best[word][-1][1] for word, hits in found.items() for _, score in hits]
+def assert_nearly_the_best(hits, matches: dict) -> None:
+    found, best = hit_lists(hits), {word: own[:10] for word, own in matches.items() if own}
+    assert {word: len(own) for word, own in found.items()} == {word: len(own) for word, own in best.items()}
+    assert all(set(own) <= set(matches[word]) for word, own in found.items())
+    good = [score >= best[word][-1][1] for word, own in found.items() for _, score in own]
     assert sum(good) / len(good) >= 0.95
 
 
+@pytest.mark.overlap
+def test_name_search_keeps_its_bound_when_every_word_is_common(spark, tmp_path):
+    random = Random(1)
+    names = [" ".join(random.sample([f"w{at}" for at in range(18)], 4)) for _ in range(900)]
+    tracks = [{"seq": at, "id": f"t{at}", "name": name} for at, name in enumerate(names)]
+    scorer = TextScorer([dict.fromkeys(COLUMNS) | track for track in tracks])
+    hits = searches.approx_name_search(spark, write_tables(tmp_path, tracks=tracks))
+    assert_nearly_the_best(hits, {name: scorer.matches(name) for name in names})
+
+
+def test_approximate_hits_are_real_and_mostly_the_best_for_fewer_pairs(corpus, monkeypatch):
+    pairs, rows = [], TiledJoin.rows
+    monkeypatch.setattr(TiledJoin, "rows", lambda join: pairs.append(join.output_rows) or rows(join))
+    assert_nearly_the_best(corpus.refined.top_k_hits(error=0.05), corpus.matches)
+    approximate = sum(pairs)
+    corpus.refined.top_k_hits()
+    assert approximate < sum(pairs) - approximate
+
+
 @pytest.mark.overlap
 def test_weights_that_round_alike_tie_by_id(spark):
     """A word in nearly every document weighs so little that the longer texts, here with smaller ids, tie."""

@@ -20,12 +20,13 @@ from tunerank.sources import files
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_table
 from tunerank.streaming.batch_table import BatchTable
+from tunerank.streaming.feeds import read_feed, work_off
 from tunerank.streaming.judgements import stream_judgements, stream_model_refresh
 
 # Each stream with its feed and the last table that it writes in a batch.
 STREAMS = {
     "stream_export_files": ("export_files", "export_nodes"),
-    "stream_track_upserts": ("track_updates", "live_documents"),
+    "stream_track_upserts": ("track_updates", "arrived_updates"),
     "stream_term_statistics": ("track_updates", "live_terms"),
     "stream_new_names": ("track_updates", "new_names"),
     "stream_edge_weights": ("track_updates", "live_edge_weights"),
@@ -126,15 +127,34 @@ def test_only_a_better_model_is_published(spark, medium_dir, tmp_path):
 
 
 @pytest.mark.overlap
-def test_a_batch_table_ignores_replays_and_reads_through_snapshots(spark, tmp_path):
+def test_a_batch_table_ignores_replays_and_reads_through_merged_runs(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
     columns = "key string, n bigint"
-    table = BatchTable(Store(spark, tmp_path), "sums", columns, add_up, batches_per_snapshot=2)
+    table = BatchTable(Store(spark, tmp_path), "sums", columns, add_up, keys=["key"], parts_per_merge=2)
     for batch_id in (0, 1, 1, 2):
         table.add(batch_id, small_table(spark, [("a", 10**batch_id), (f"b{batch_id}", 1)], columns))
     assert by_key(table.read(), "key", "n") == {"a": 111, "b0": 1, "b1": 1, "b2": 1}
-    assert not any("batch-0" in name for name in table.read().inputFiles())
+    assert not any("batches-0-1" in name for name in table.read().inputFiles())
     only_a = small_table(spark, [("a",)], "key string")
     assert [by_key(table.read(before, only_a), "key", "n") for before in (0, 1, 2)] == [{}, {"a": 1}, {"a": 11}]
+
+
+@pytest.mark.overlap
+def test_a_lookup_reads_only_the_partitions_of_its_keys(spark, tmp_path):
+    table = BatchTable(Store(spark, tmp_path), "seen", "id bigint", keys=["id"])
+    table.seed(spark.range(20))
+    for file in tmp_path.rglob("part-*.parquet"):
+        if 7 not in pq.ParquetFile(file).read()["id"].to_pylist():
+            file.write_text("Damaged on purpose, so that reading this file fails.")
+    assert table.add_unseen(0, small_table(spark, [(7,)], "id bigint")).collect() == []
+
+
+@pytest.mark.overlap
+def test_a_batch_keeps_its_state_on_disk_and_leaves_no_scratch(spark, odd_dir, tmp_path):
+    scratch = []
+    requests = read_feed(spark, odd_dir, "search_requests").dropDuplicates(["request_id"])
+    work_off(requests, Store(spark, tmp_path), "requests", lambda rows, _: scratch.extend(rows.inputFiles()))
+    assert scratch and not any(files.exists(spark, path) for path in scratch)
+    assert "RocksDB" in (tmp_path / "checkpoints/requests/offsets/0").read_text()

@@ -25,6 +25,8 @@ from tunerank.operators.tiles import TiledJoin, key_sizes
 # Members carry their rest into each of their groups, which is quadratic in their length. Longer ones are not refined.
 MAX_TERMS = 500
 
+Refiner = Callable[[DataFrame], DataFrame | None]
+
 _SHARES_MORE = "size(rest) > 0 AND size(text_rest) > 0 AND arrays_overlap(rest.term, text_rest.term)"
 _SCORE_BEYOND_PATH = f"""
     IF({_SHARES_MORE},
@@ -88,17 +90,18 @@ def _meetings(
     texts: DataFrame,
     stand_ins: Callable[[DataFrame], DataFrame],
     fanout: float,
-    max_depth: int | None = None,
+    unsettled: Refiner = lambda queries: queries,
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield each path length with its query and text pairs. Stand-ins have no ``text_rest``.
 
     A member counts as crowded when meeting the whole other side would cost more than going deeper might.
-    That keeps a long text from being split into all subsets of its terms.
+    That keeps a long text from being split into all subsets of its terms. Of the crowded queries, those that
+    ``unsettled`` returns go deeper; if it returns None, none does.
     """
     for depth in count(1):
         queries, texts = _extended(queries), _extended(texts)
         sizes = materialize(key_sizes(queries, texts, ["path"]))
-        cost_of_going_deeper = f"{fanout}" if depth == max_depth else f"{fanout} + pow(size(rest), {depth + 1})"
+        cost_of_going_deeper = f"{fanout} + pow(size(rest), {depth + 1})"
         queries, queries_go_on = _mark_crowded(queries, sizes, f"right_rows > {cost_of_going_deeper}")
         texts, texts_go_on = _mark_crowded(texts, sizes, f"left_rows > {cost_of_going_deeper}")
 
@@ -109,9 +112,9 @@ def _meetings(
         partners = partners.withColumnsRenamed({"values": "text_values", "rest": "text_rest"})
         yield depth, TiledJoin(queries, partners, ["path", "crowded"]).rows()
 
-        if depth == max_depth or not (queries_go_on and texts_go_on):
+        if not (queries_go_on and texts_go_on) or (queries := unsettled(queries.where("crowded"))) is None:
             return
-        queries, texts = queries.where("crowded"), texts.where("crowded")
+        texts = texts.where("crowded")
 
 
 def _champions(texts: DataFrame, k: int) -> DataFrame:
@@ -129,22 +132,62 @@ def _champions(texts: DataFrame, k: int) -> DataFrame:
     return unbeaten.select(texts.columns)
 
 
-def contenders(terms: DataFrame, postings: DataFrame, k: int, fanout: float, max_depth: int | None = None) -> DataFrame:
+def contenders(
+    terms: DataFrame,
+    postings: DataFrame,
+    k: int,
+    fanout: float,
+    unsettled: Callable[[DataFrame, list[DataFrame]], DataFrame | None] = lambda queries, scores: queries,
+) -> DataFrame:
     """``(search, id, _score)`` for a few matches per search, among which its best ``k`` have their true score.
 
     A pair is scored on the path and the shared terms after it. That is never too much, and it is the whole
-    score in the one group whose path skips none of the shared terms.
-
-    With ``max_depth``, crowded groups of that many terms are not refined. A document that shares still more
-    common terms with a query may then be missed, or be scored too low.
+    score in the one group whose path skips none of the shared terms. ``unsettled`` may cut the work short, given
+    the scores so far; see ``EarlyStop``.
     """
     queries, texts, plain = _sides(terms, postings, ["field", "id"], "struct(tf, weight)")
     plain_score = F.expr("sum(repeats * posting.weight) AS score")
     levels = [shared.groupBy("search", "field", "id").agg(plain_score).drop("field") for shared in plain]
-    for depth, pairs in _meetings(queries, texts, lambda crowd: _champions(crowd, k), fanout, max_depth):
+    meetings = _meetings(queries, texts, lambda crowd: _champions(crowd, k), fanout, lambda on: unsettled(on, levels))
+    for depth, pairs in meetings:
         parts = [*(f"values[{place}] * text_values[{place}].weight" for place in range(depth)), _SCORE_BEYOND_PATH]
         levels.append(pairs.selectExpr("search", "id", f"{' + '.join(parts)} AS score"))
-    return union_all(levels).groupBy("search", "id").agg(rounded_score(F.max("score")).alias("_score"))
+    return _highest(levels)
+
+
+def _highest(scores: list[DataFrame]) -> DataFrame:
+    return union_all(scores).groupBy("search", "id").agg(rounded_score(F.max("score")).alias("_score"))
+
+
+class EarlyStop:
+    """Ends the refinement while at most the share ``error`` of all hits can score below their query's true last hit.
+
+    A query leaves a group once all its terms there, each at its highest weight, could not beat its ``k``-th hit.
+    That loses only ties. The search ends once the queries still in doubt hold no more than ``error`` of the hits.
+    ``queries`` has the ``search`` of every query, so that one asked in several spellings counts for each.
+    """
+
+    def __init__(self, queries: DataFrame, terms: DataFrame, postings: DataFrame, k: int, error: float):
+        self._k, self._error = k, error
+        highest = materialize(postings.groupBy("term").agg(F.max("weight").alias("weight")))
+        ceilings = F.expr("map_from_entries(collect_list(struct(term, repeats * weight))) AS ceilings")
+        spellings = queries.groupBy("search").agg(F.count("*").alias("spellings"))
+        searches = terms.join(highest, "term").groupBy("search").agg(ceilings)
+        self._searches = materialize(searches.join(spellings, "search"))
+
+    def __call__(self, queries: DataFrame, scores: list[DataFrame]) -> DataFrame | None:
+        """The members that are still in doubt. ``scores`` is cut down to each search's best, which are stored."""
+        best = materialize(top_k(_highest(scores), ["search"], [F.desc("_score"), "id"], self._k))
+        scores[:] = [best.withColumnRenamed("_score", "score")]
+        lists = best.groupBy("search").agg(F.count("*").alias("hits"), F.min("_score").alias("last"))
+        lists, total = materialize_measured(lists.join(self._searches, "search"), hits="sum(hits * spellings)")
+
+        ceiling = rounded_score(F.expr("aggregate(concat(path, rest.term), 0D, (sum, term) -> sum + ceilings[term])"))
+        is_in_doubt = (F.col("hits") < self._k) | (ceiling > F.col("last"))
+        doubtful = queries.where("size(rest) > 0").join(lists, "search").where(is_in_doubt)
+        doubtful = materialize(doubtful.select(*queries.columns, "spellings"))
+        (at_risk,) = doubtful.select("search", "spellings").distinct().agg(F.sum("spellings") * self._k).first()
+        return doubtful.drop("spellings") if at_risk and at_risk > self._error * total["hits"] else None
 
 
 def match_counts(terms: DataFrame, postings: DataFrame, fanout: float) -> DataFrame:

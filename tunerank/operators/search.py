@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunerank.functions.scores import rounded_score
 from tunerank.functions.text import tokens
-from tunerank.operators.common_terms import contenders, match_counts
+from tunerank.operators.common_terms import EarlyStop, contenders, match_counts
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import TextIndex, count_terms, document_terms
 from tunerank.operators.relational import top_k
@@ -90,14 +90,15 @@ class SearchBatch:
         """Every match as ``_id``, with the score of each field and ``_score``. Common words make this huge."""
         return self._per_query(_best_field_scores(self._join.rows()))
 
-    def top_k_hits(self, k: int = HITS_PER_QUERY, max_common_terms: int | None = None) -> DataFrame:
+    def top_k_hits(self, k: int = HITS_PER_QUERY, error: float = 0.0) -> DataFrame:
         """Each query's best ``k`` matches as ``_id``, ``_score`` and ``hit_pos``; the smaller id wins a tie.
 
-        The result is exact unless ``max_common_terms`` is set. Then a document that owes its place to more
-        common words than that may be missed, and another match fills the place, with its true score.
+        The result is exact unless an ``error`` is allowed. Then ties may fall otherwise, and up to that share of
+        all hits may be weaker matches in place of better ones. The number of hits and their scores stay true.
         """
-        if self.is_crowded and max_common_terms:
-            found = self._best(contenders(self._terms, self._postings, k, self._fanout, max_common_terms), k)
+        if self.is_crowded and error:
+            stop = EarlyStop(self._queries, self._terms, self._postings, k, error)
+            found = self._best(contenders(self._terms, self._postings, k, self._fanout, stop), k)
             return self._per_query(self._best(self._rescored(found), k))
         return self._per_query(self._exact_hits(k))
 

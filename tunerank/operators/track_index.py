@@ -1,11 +1,12 @@
 """The whole search index: documents, the dictionary behind their codes, and their postings."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunerank.operators.documents import (
+    UPDATE_ORDER,
     build_documents,
     dedup_documents,
     indexed_versions,
@@ -13,9 +14,12 @@ from tunerank.operators.documents import (
     known_codes,
     new_codes,
     upsert_documents,
+    with_point,
 )
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import TextIndex, Writer, write_scratch
+from tunerank.schemas import RANKS
+from tunerank.sources.store import Store
 
 
 def documents_and_dictionary(
@@ -29,11 +33,15 @@ def documents_and_dictionary(
 
 @dataclass(frozen=True)
 class TrackIndex:
-    """Stored tables that belong together. ``ranks`` is always a stored ``(entity, id, page_rank)`` table."""
+    """Stored tables that belong together. ``ranks`` is always a stored table with one ``page_rank`` per key.
+
+    ``updates`` has the ``changed_at`` and ``update_id`` of each track that an update has set, if any has.
+    """
 
     documents: DataFrame
     dictionary: DataFrame
     text: TextIndex
+    updates: DataFrame | None = None
 
     @classmethod
     def build(cls, tracks: DataFrame, ranks: DataFrame, write: Writer = write_scratch) -> "TrackIndex":
@@ -41,13 +49,31 @@ class TrackIndex:
         return cls(documents, write("dictionary", dictionary), TextIndex.build(documents, write))
 
     @classmethod
-    def load(cls, read: Callable[[str], DataFrame]) -> "TrackIndex":
-        return cls(read("documents"), read("dictionary"), TextIndex.load(read))
-
-    def upsert(self, attributes: DataFrame, ranks: DataFrame, write: Writer = write_scratch) -> "TrackIndex":
-        """The index after replacing or inserting tracks. Known keys keep their codes, so models stay valid."""
-        dictionary = write("dictionary", self.dictionary.unionByName(new_codes(self.dictionary, attributes)))
-        codes = known_codes(dictionary, attributes)
-        changed = materialize(build_documents(attributes, codes, ranks).select(self.documents.columns))
+    def load(cls, parts: Store) -> "TrackIndex":
+        updates = parts.read("updates") if parts.has("updates") else None
+        return cls(parts.read("documents"), parts.read("dictionary"), TextIndex.load(parts.read), updates)
+
+    def with_ranks(self, ranks: DataFrame) -> "TrackIndex":
+        """The index with every document's ranks and point taken anew."""
+        return replace(self, documents=with_point(self.documents.drop(*RANKS), ranks).select(self.documents.columns))
+
+    def not_outdated(self, delivery: DataFrame) -> DataFrame:
+        """Those of a stored table of updates, one per track, that are not older than one merged before."""
+        if self.updates is None:
+            return delivery
+        merged = self.updates.select("id", F.struct(*UPDATE_ORDER).alias("merged"))
+        is_current = F.isnull("merged") | (F.struct(*UPDATE_ORDER) >= F.col("merged"))
+        return materialize(delivery.join(merged, "id", "left").where(is_current).drop("merged"))
+
+    def upsert(self, delivery: DataFrame, ranks: DataFrame, write: Writer = write_scratch) -> "TrackIndex":
+        """The index after a stored table of updates, one per track. Keys keep their codes, so models stay valid."""
+        delivery = self.not_outdated(delivery)
+        dictionary = write("dictionary", self.dictionary.unionByName(new_codes(self.dictionary, delivery)))
+        codes = known_codes(dictionary, delivery)
+        changed = materialize(build_documents(delivery, codes, ranks).select(self.documents.columns))
         documents = write("documents", upsert_documents(self.documents, changed))
-        return TrackIndex(documents, dictionary, self.text.apply(materialize(self.text.changes(changed)), write))
+        text = self.text.apply(materialize(self.text.changes(changed)), write)
+        updates = delivery.select("id", *UPDATE_ORDER)
+        if self.updates is not None:
+            updates = upsert_documents(self.updates, updates)
+        return TrackIndex(documents, dictionary, text, write("updates", updates))

@@ -14,67 +14,92 @@ from tunerank.operators.documents import (
     track_attributes,
     with_point,
 )
-from tunerank.operators.lineage import materialize
-from tunerank.operators.postings import TextIndex, build_postings
-from tunerank.operators.relational import top_k
+from tunerank.operators.lineage import materialize, scratch_scope
+from tunerank.operators.relational import small_table, top_k
 from tunerank.operators.track_index import TrackIndex
-from tunerank.plans.ranks import compute_ranks, saved_ranks
-from tunerank.schemas import CODES, ENTITIES, KEY_COLUMNS, RANKS
+from tunerank.plans.ranks import compute_ranks, saved_ranks, stored_ranks
+from tunerank.schemas import ATTRIBUTES, CODES, ENTITIES, KEY_COLUMNS, RANKS
 from tunerank.sources.store import Store
-from tunerank.sources.tables import read_table
+from tunerank.sources.tables import has_saved_ranks, read_entities, read_table, stack_edge_lists
 
 
-def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's indexed attributes, stored for repeated use. Enough for all that needs no codes or ranks."""
+def find_index(spark: SparkSession, output_dir: str | None) -> TrackIndex | None:
+    """The index stored in a folder, if it has one. Every job that writes or searches an index uses this one."""
+    store = Store(spark, output_dir)
+    return TrackIndex.load(store.parts("index")) if store.has("index") else None
+
+
+def catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each track's attributes, from the stored index or else from ``tracks``. Enough where no point is needed."""
+    if index := find_index(spark, output_dir):
+        return index.documents.select("id", *ATTRIBUTES)
     return materialize(track_attributes(read_table(spark, data_dir, "tracks")))
 
 
-def scored_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue with the saved ranks and the point that follows from them."""
+def scored_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The catalogue with ranks and point: those of the stored index, or else those that the saved ranks give."""
+    if index := find_index(spark, output_dir):
+        return index.documents.drop(*CODES)
     attributes = track_attributes(read_table(spark, data_dir, "tracks"))
     return materialize(with_point(attributes, saved_ranks(spark, data_dir)))
 
 
-def write_index(store: Store, data_dir: str, ranks: DataFrame) -> TrackIndex:
-    """Build the index from ``tracks`` and replace all its stored tables at once."""
-    with store.new_parts("index") as parts:
-        return TrackIndex.build(read_table(store.spark, data_dir, "tracks"), ranks, parts.write)
+def write_index(store: Store, tracks: DataFrame, ranks: DataFrame) -> TrackIndex:
+    """Build the index from a track edge list and replace all its stored tables at once."""
+    with scratch_scope(store.spark), store.new_parts("index") as parts:
+        return TrackIndex.build(tracks, ranks, parts.write)
+
+
+def update_index(store: Store, index: TrackIndex, delivery: DataFrame, ranks: DataFrame) -> TrackIndex:
+    """Merge each track's newest update into documents, codes, postings and statistics, all at once."""
+    with scratch_scope(store.spark), store.new_parts("index") as parts:
+        return index.upsert(delivery, ranks, parts.write)
+
+
+def current_ranks(store: Store, data_dir: str) -> DataFrame:
+    """The store's ranks if it has them for all entities, else the saved ones, else none."""
+    if all(store.has(f"ranks_{entity}") for entity in ENTITIES):
+        return stored_ranks(store)
+    if has_saved_ranks(store.spark, data_dir):
+        return saved_ranks(store.spark, data_dir)
+    return small_table(store.spark, [], "entity string, id string, page_rank double")
 
 
 def stored_index(store: Store, data_dir: str, ranks: DataFrame | None = None) -> TrackIndex:
-    """The store's index. If there is none it is built first, with the given or else the saved ranks."""
-    if store.has("index"):
-        return TrackIndex.load(store.parts("index").read)
-    return write_index(store, data_dir, saved_ranks(store.spark, data_dir) if ranks is None else ranks)
+    """The store's index. If there is none it is built first, with the given or else the current ranks."""
+    return find_index(store.spark, store.root) or _rebuild(store, data_dir, ranks)
 
 
-def _write_text_index(store: Store, data_dir: str) -> TextIndex:
-    with store.new_parts("text_index") as parts:
-        return TextIndex.build(catalogue(store.spark, data_dir), parts.write)
+def _rebuild(store: Store, data_dir: str, ranks: DataFrame | None = None) -> TrackIndex:
+    with scratch_scope(store.spark):
+        tracks = read_table(store.spark, data_dir, "tracks")
+        return write_index(store, tracks, current_ranks(store, data_dir) if ranks is None else ranks)
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest update of each track in the feed."""
     return materialize(latest_updates(read_table(spark, data_dir, "track_updates")))
 
 
 def build_track_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Collapse the track edge list into one searchable document per track, scored with the saved ranks."""
-    return write_index(Store(spark, output_dir), data_dir, saved_ranks(spark, data_dir)).documents
+    """Collapse the track edge list into one searchable document per track, scored with the stored or saved ranks."""
+    return _rebuild(Store(spark, output_dir), data_dir).documents
 
 
 def index_with_fresh_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the three edge lists straight to a scored index, for when no ranks are saved."""
-    store = Store(spark, output_dir)
-    index = write_index(store, data_dir, compute_ranks(store, data_dir, ENTITIES))
+    store, tables = Store(spark, output_dir), read_entities(spark, data_dir)
+    index = write_index(store, tables["tracks"], compute_ranks(store, stack_edge_lists(tables), ENTITIES))
     return index.documents.select(*KEY_COLUMNS, *RANKS, "point")
 
 
 def upsert_track_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the update feed into the stored index, built first if need be, and tell what happened to each track."""
-    store, delivery, ranks = Store(spark, output_dir), _delivery(spark, data_dir), saved_ranks(spark, data_dir)
+    store = Store(spark, output_dir)
+    ranks = current_ranks(store, data_dir)
     old = stored_index(store, data_dir, ranks)
-    with store.new_parts("index") as parts:
-        new = old.upsert(delivery, ranks, parts.write)
+    delivery = old.not_outdated(read_delivery(spark, data_dir))
+    new = update_index(store, old, delivery, ranks)
     existing = old.documents.selectExpr("id", "'replaced' AS action")
     actions = delivery.select("id").join(existing, "id", "left").fillna({"action": "inserted"})
     return new.documents.join(actions, "id", "left").fillna({"action": "kept"})
@@ -82,7 +107,7 @@ def upsert_track_index(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report which documents the update feed really changes, in which attributes, and how their point moves."""
-    delivery, ranks = _delivery(spark, data_dir), saved_ranks(spark, data_dir)
+    delivery, ranks = read_delivery(spark, data_dir), saved_ranks(spark, data_dir)
     touched = track_attributes(read_table(spark, data_dir, "tracks")).join(delivery.select("id"), "id")
     return document_changes(with_point(touched, ranks), with_point(delivery, ranks))
 
@@ -131,28 +156,24 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build and store the inverted index of the three text fields, with term frequencies and field lengths."""
-    documents = track_attributes(read_table(spark, data_dir, "tracks"))
-    return Store(spark, output_dir).write("postings", build_postings(documents))
+    """Rebuild the stored index, and list its postings with their term frequencies and field lengths."""
+    return _rebuild(Store(spark, output_dir), data_dir).text.postings
 
 
 def term_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compute and store the term and length statistics that text scoring needs."""
-    statistics = _write_text_index(Store(spark, output_dir), data_dir).statistics()
+    """List the term and length statistics of the stored index, built first if need be."""
+    statistics = stored_index(Store(spark, output_dir), data_dir).text.statistics()
     return statistics.select("field", "term", "df", "total_tf", "n_docs", "avgdl", "idf")
 
 
 def refresh_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored postings and statistics up to date with the update feed, and list the changed postings."""
+    """Bring the stored index up to date with the update feed, and list the postings that change."""
     store = Store(spark, output_dir)
-    if store.has("text_index"):
-        index = TextIndex.load(store.parts("text_index").read)
-    else:
-        index = _write_text_index(store, data_dir)
-    changes = materialize(index.changes(_delivery(spark, data_dir)))
-    with store.new_parts("text_index") as parts:
-        index.apply(changes, parts.write)
-    return changes
+    ranks = current_ranks(store, data_dir)
+    old = stored_index(store, data_dir, ranks)
+    delivery = old.not_outdated(read_delivery(spark, data_dir))
+    update_index(store, old, delivery, ranks)
+    return old.text.changes(delivery)
 
 
 JOBS = (

@@ -17,11 +17,9 @@ from tunerank.operators.judgements import (
     number_queries,
     with_text_order,
 )
-from tunerank.operators.lineage import materialize
+from tunerank.operators.lineage import materialize, scratch_scope
 from tunerank.operators.search import SearchBatch, distinct_names
-from tunerank.operators.track_index import TrackIndex
-from tunerank.plans.indexing import catalogue
-from tunerank.plans.ranks import saved_ranks
+from tunerank.plans.indexing import catalogue, stored_index
 from tunerank.plans.searches import text_index
 from tunerank.schemas import CODES, DOCUMENT_FIELDS, TEXT_FIELDS
 from tunerank.sources.store import Store
@@ -37,23 +35,24 @@ def saved_judgements(spark: SparkSession, data_dir: str, *fields: str) -> DataFr
     return judge(_best_saved_hits(spark, data_dir, *fields))
 
 
-def _fresh_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = TrackIndex.build(read_table(spark, data_dir, "tracks"), saved_ranks(spark, data_dir))
-    return build_judgements(distinct_names(read_edge_lists(spark, data_dir)), index)
+def _fresh_judgements(store: Store, data_dir: str) -> DataFrame:
+    return build_judgements(distinct_names(read_edge_lists(store.spark, data_dir)), stored_index(store, data_dir))
 
 
 def build_judgement_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Search every known name, order its ten best hits by point, and store the list as nested JSON."""
-    stored = Store(spark, output_dir).write_json("judgements", _fresh_judgements(spark, data_dir))
-    return stored.select(*JUDGEMENT_COLUMNS)
+    """Search every known name in the stored index, order its ten best hits by point, and store the list as JSON."""
+    store = Store(spark, output_dir)
+    with scratch_scope(spark):
+        return store.write_json("judgements", _fresh_judgements(store, data_dir)).select(*JUDGEMENT_COLUMNS)
 
 
 def graded_judgement_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search every known name and store graded judgements with their features, ready for training."""
-    judgements = _fresh_judgements(spark, data_dir).drop("rank_score").where(is_finite("point"))
-    graded = with_grades(training_matrix(judgements))
+    store = Store(spark, output_dir)
     columns = "word", "_id", "query", "grade", "_score", "point", *CODES
-    return Store(spark, output_dir).write("graded_judgements", graded.select(*columns))
+    with scratch_scope(spark):
+        judgements = _fresh_judgements(store, data_dir).drop("rank_score").where(is_finite("point"))
+        return store.write("graded_judgements", with_grades(training_matrix(judgements)).select(*columns))
 
 
 def judge_saved_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +96,14 @@ def grade_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_grades(judgements).select("word", "_id", "grade", "graded_rank_score")
 
 
-def judgement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def judgement_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the saved queries on today's index and measure how far their hits have moved."""
 
     def in_order(hits: DataFrame, name: str) -> DataFrame:
         return hits.groupBy("word").agg(F.expr(f"sort_array(collect_list(struct(hit_pos, _id)))._id AS {name}"))
 
     old = materialize(in_order(saved_judgements(spark, data_dir), "old"))
-    new = in_order(SearchBatch(old.select("word"), text_index(spark, data_dir)).top_k_hits(), "new")
+    new = in_order(SearchBatch(old.select("word"), text_index(spark, data_dir, output_dir)).top_k_hits(), "new")
     both = old.join(new, "word", "left").withColumn("new", F.expr("coalesce(new, array())"))
     return both.selectExpr(
         "word",
@@ -116,7 +115,7 @@ def judgement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_judgements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find saved judgements whose track has since gone, moved or been renamed, before reusing them for training."""
     owners = "artists", "albums"
 
@@ -127,7 +126,7 @@ def stale_judgements(spark: SparkSession, data_dir: str) -> DataFrame:
                       WHEN {differs(owners)} THEN 'moved'
                       WHEN {differs(TEXT_FIELDS)} THEN 'renamed' END AS reason"""
     judgements = saved_judgements(spark, data_dir, *owners, *TEXT_FIELDS)
-    compared = judgements.join(catalogue(spark, data_dir), F.expr("_id = id"), "left")
+    compared = judgements.join(catalogue(spark, data_dir, output_dir), F.expr("_id = id"), "left")
     return compared.selectExpr("word", "_id", reason).where("reason IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunerank.operators import graph
 from tunerank.operators.documents import best_saved_ranks, track_attributes
-from tunerank.operators.lineage import materialize
+from tunerank.operators.lineage import materialize, scratch_scope
 from tunerank.operators.network import Network
 from tunerank.operators.pagerank import leading_eigenvalues, pagerank, rank_order, rank_variants, rank_walks
 from tunerank.operators.plain_steps import advance_ranks, trace_steps
@@ -23,10 +23,10 @@ from tunerank.sources.tables import read_edge_lists, read_table
 QUICK_TOLERANCE = 0.003
 
 
-def compute_ranks(store: Store, data_dir: str, entities: Sequence[str], teleport: float = TELEPORT) -> DataFrame:
-    """Rank the entities and replace their stored ranks."""
-    ranks = materialize(pagerank(read_edge_lists(store.spark, data_dir, entities), teleport))
-    return stack(store.write_per_entity("ranks", ranks, entities))
+def compute_ranks(store: Store, rows: DataFrame, entities: Sequence[str], teleport: float = TELEPORT) -> DataFrame:
+    """Rank the entities by their edge rows and replace their stored ranks."""
+    with scratch_scope(store.spark):
+        return stack(store.write_per_entity("ranks", materialize(pagerank(rows, teleport)), entities))
 
 
 def saved_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,12 @@ def saved_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(best_saved_ranks(read_table(spark, data_dir, "saved_ranks")))
 
 
+def stored_ranks(store: Store, entities: Sequence[str] = ENTITIES) -> DataFrame:
+    """The store's ranks with one value per id, ready to be joined. Adopted ranks are stored with their repeats."""
+    stored = stack({entity: store.read(f"ranks_{entity}") for entity in entities})
+    return materialize(best_saved_ranks(stored.withColumnRenamed("page_rank", "rank_value")))
+
+
 def _track_network(spark: SparkSession, data_dir: str) -> Network:
     return Network.from_rows(read_edge_lists(spark, data_dir, ["tracks"]))
 
@@ -49,12 +55,11 @@ def rank_all_entities(
 
     With ``rank_files`` the ranks are also exported as JSON files of ``[value, id]`` pairs.
     """
-    store = Store(spark, output_dir)
-    ranks = compute_ranks(store, data_dir, ENTITIES, teleport)
+    store, rows = Store(spark, output_dir), read_edge_lists(spark, data_dir)
+    ranks = compute_ranks(store, rows, ENTITIES, teleport)
     if rank_files:
         with store.new_version("rank_files") as folder:
             write_rank_pairs(ranks.withColumnRenamed("page_rank", "rank_value"), folder)
-    rows = read_edge_lists(spark, data_dir)
     checked = graph.with_rejection_reason(rows, graph.unknown_neighbours(rows))
     store.write("ignored_rows", checked.where("reason IS NOT NULL").select("entity", "seq", "reason"))
     return ranks
@@ -74,10 +79,9 @@ def ranks_load_or_compute(
         store.write_per_entity("ranks", saved, adopted)
     missing = [entity for entity in ENTITIES if not store.has(f"ranks_{entity}")]
     if missing:
-        compute_ranks(store, data_dir, missing)
-    stored = stack({entity: store.read(f"ranks_{entity}") for entity in ENTITIES})
+        compute_ranks(store, read_edge_lists(spark, data_dir, missing), missing)
     origin = F.when(F.col("entity").isin(missing), "computed").otherwise("saved")
-    return best_saved_ranks(stored.withColumnRenamed("page_rank", "rank_value")).withColumn("origin", origin)
+    return stored_ranks(store).withColumn("origin", origin)
 
 
 def approx_track_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +150,9 @@ def refresh_track_ranks(spark: SparkSession, data_dir: str, output_dir: str | No
     else:
         vertices = materialize(graph.graph_vertices(rows))
         pairs = materialize(graph.pair_weights(graph.project_edges(rows)))
-    old_ranks = store.load_or_compute(
-        "ranks_tracks", lambda: rank_walks(Network.from_pairs(vertices, pairs), [Walk()]).select("id", "page_rank")
-    )
+    if not store.has("ranks_tracks"):
+        store.write("ranks_tracks", rank_walks(Network.from_pairs(vertices, pairs), [Walk()]).select("id", "page_rank"))
+    old_ranks = stored_ranks(store, ["tracks"]).drop("entity")
 
     with store.new_parts("track_graph") as parts:
         merged = Network.from_pairs(

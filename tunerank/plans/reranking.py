@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunerank.learning import registry
 from tunerank.learning.evaluation import mean_squared_error, ranking_quality
 from tunerank.learning.model import RankingModel, order_by_prediction
 from tunerank.operators.grading import with_grades
 from tunerank.operators.judgements import with_text_order
-from tunerank.operators.lineage import materialize
+from tunerank.operators.lineage import materialize, scratch_scope
 from tunerank.operators.search import SearchBatch
-from tunerank.operators.track_index import TrackIndex
-from tunerank.plans.ranks import saved_ranks
+from tunerank.plans.indexing import stored_index
 from tunerank.plans.searches import requested_words
 from tunerank.plans.training import feature_rows, split_rows
 from tunerank.schemas import FEATURES, LABEL
@@ -53,14 +53,18 @@ def rerank_saved_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_and_rerank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve all logged searches in bulk: retrieve ten hits by text and reorder them with the stored model.
 
+    Index and model are those in ``output_dir``; a missing index is built, and a missing model is ``saved_model``.
     The features describe only the document, so each one found is scored once, however many queries find it.
     """
-    index = TrackIndex.build(read_table(spark, data_dir, "tracks"), saved_ranks(spark, data_dir))
-    hits = SearchBatch(requested_words(spark, data_dir), index.text).top_k_hits()
-    found = index.documents.selectExpr("id AS _id", *FEATURES).join(hits.select("_id").distinct(), "_id", "left_semi")
-    predictions = materialize(saved_model(spark, data_dir).predict(found).select("_id", "prediction"))
-    reranked = order_by_prediction(hits.join(predictions, "_id"))
-    return Store(spark, output_dir).write("reranked_hits", reranked.select(*hits.columns, "prediction", "new_pos"))
+    store = Store(spark, output_dir)
+    index = stored_index(store, data_dir)
+    model = registry.load_model(store) if store.has("model") else saved_model(spark, data_dir)
+    with scratch_scope(spark):
+        hits = SearchBatch(requested_words(spark, data_dir), index.text).top_k_hits()
+        features = index.documents.selectExpr("id AS _id", *FEATURES)
+        found = features.join(hits.select("_id").distinct(), "_id", "left_semi")
+        reranked = order_by_prediction(hits.join(materialize(model.predict(found).select("_id", "prediction")), "_id"))
+        return store.write("reranked_hits", reranked.select(*hits.columns, "prediction", "new_pos"))
 
 
 def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Jobs that answer and analyse searches."""
+"""Jobs that answer and analyse searches.
+
+They search the index in ``output_dir`` if it has one, and then read no tracks. Otherwise they index ``tracks`` for
+the run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +19,20 @@ from tunerank.operators.search import (
     estimate_match_counts,
     field_value_score,
 )
-from tunerank.plans.indexing import catalogue, scored_catalogue
-from tunerank.schemas import ENTITIES
+from tunerank.operators.track_index import TrackIndex
+from tunerank.plans.indexing import catalogue, find_index, scored_catalogue, upsert_track_index
+from tunerank.schemas import ENTITIES, TEXT_FIELDS
+from tunerank.sources.store import Store
 from tunerank.sources.tables import read_edge_lists, read_table
 
 
-def text_index(spark: SparkSession, data_dir: str) -> TextIndex:
-    """The postings and statistics of today's catalogue, for this run only."""
-    return TextIndex.build(track_attributes(read_table(spark, data_dir, "tracks")))
+def text_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None, documents: DataFrame | None = None
+) -> TextIndex:
+    """The stored postings and statistics; without any, those of ``documents`` or of ``tracks``, for this run only."""
+    if index := find_index(spark, output_dir):
+        return index.text
+    return TextIndex.build(track_attributes(read_table(spark, data_dir, "tracks")) if documents is None else documents)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,33 +45,49 @@ def requested_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return _requests(spark, data_dir).select("word").distinct()
 
 
-def search_top_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_top_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer all logged searches: BM25 over track, artist and album name, best field wins, ten hits each."""
-    return SearchBatch(requested_words(spark, data_dir), text_index(spark, data_dir)).top_k_hits()
+    return SearchBatch(requested_words(spark, data_dir), text_index(spark, data_dir, output_dir)).top_k_hits()
+
+
+def serve_requests(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
+    """The hits of the logged searches in a stored index, with their documents' names and point."""
+    documents = TrackIndex.load(Store(spark, index_dir).parts("index")).documents
+    hits = search_top_hits(spark, data_dir, index_dir)
+    return hits.join(documents, F.expr("_id = id")).select(*hits.columns, *TEXT_FIELDS, "point")
+
+
+def search_stored_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the update feed into the stored index, then answer the logged searches from that index alone."""
+    index_dir = Store(spark, output_dir).root
+    upsert_track_index(spark, data_dir, index_dir)
+    return serve_requests(spark, data_dir, index_dir)
 
 
-def hit_field_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def hit_field_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain every hit of the logged searches by the score of each field and the field that won."""
-    hits = SearchBatch(requested_words(spark, data_dir), text_index(spark, data_dir)).explained_hits()
+    hits = SearchBatch(requested_words(spark, data_dir), text_index(spark, data_dir, output_dir)).explained_hits()
     return hits.select("word", "_id", *FIELD_SCORES.values(), "best_field")
 
 
-def search_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_match_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count all matching tracks of every logged search, to find searches that match nothing or too much."""
     words = _requests(spark, data_dir).groupBy("word").agg(F.count_distinct("request_id").alias("request_count"))
-    return SearchBatch(words, text_index(spark, data_dir)).totals()
+    return SearchBatch(words, text_index(spark, data_dir, output_dir)).totals()
 
 
-def artist_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def artist_filtered_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the logged searches that are restricted to one artist."""
-    documents = catalogue(spark, data_dir)
+    documents = catalogue(spark, data_dir, output_dir)
     queries = _requests(spark, data_dir).where("artist IS NOT NULL").select("word", "artist").distinct()
-    return SearchBatch(queries, TextIndex.build(documents), owners=documents).top_k_hits()
+    return SearchBatch(queries, text_index(spark, data_dir, output_dir, documents), owners=documents).top_k_hits()
 
 
-def field_value_search(spark: SparkSession, data_dir: str, field: str = "point") -> DataFrame:
+def field_value_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, field: str = "point"
+) -> DataFrame:
     """Find the ten most prominent matching tracks of every logged search: a field replaces the text score."""
-    return field_value_score(requested_words(spark, data_dir), scored_catalogue(spark, data_dir), field)
+    return field_value_score(requested_words(spark, data_dir), scored_catalogue(spark, data_dir, output_dir), field)
 
 
 def top_search_words(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
@@ -80,22 +106,24 @@ def query_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dense_ids(words, ["word"], "word_pos").select("word", "word_pos", *(f"in_{entity}" for entity in ENTITIES))
 
 
-def approx_name_search(spark: SparkSession, data_dir: str, max_common_terms: int = 2) -> DataFrame:
-    """Search every known name without chasing documents that share many common words with it."""
-    batch = SearchBatch(distinct_names(read_edge_lists(spark, data_dir)), text_index(spark, data_dir))
-    return batch.top_k_hits(max_common_terms=max_common_terms)
+def approx_name_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, error: float = 0.05
+) -> DataFrame:
+    """Search every known name, and stop chasing common words once at most ``error`` of the hits can be too weak."""
+    batch = SearchBatch(distinct_names(read_edge_lists(spark, data_dir)), text_index(spark, data_dir, output_dir))
+    return batch.top_k_hits(error=error)
 
 
-def approx_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_match_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many tracks every known name matches, to size the judgement run and spot names too common."""
-    documents = track_attributes(read_table(spark, data_dir, "tracks"))
+    documents = catalogue(spark, data_dir, output_dir)
     return estimate_match_counts(distinct_names(read_edge_lists(spark, data_dir)), documents)
 
 
-def track_findability(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_findability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check whether a search for its own name finds each track, and where text order and point order put it."""
-    documents = scored_catalogue(spark, data_dir)
-    hits = SearchBatch(distinct_names(documents), TextIndex.build(documents)).top_k_hits()
+    documents = scored_catalogue(spark, data_dir, output_dir)
+    hits = SearchBatch(distinct_names(documents), text_index(spark, data_dir, output_dir, documents)).top_k_hits()
     judged = judge(attach_point(hits, documents))
     own = documents.selectExpr("id AS _id", "name AS word")
     placed = own.join(hits, ["word", "_id"], "left").join(judged.drop("hit_pos"), ["word", "_id"], "left")
@@ -107,6 +135,7 @@ def track_findability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = (
     search_top_hits,
+    search_stored_index,
     hit_field_scores,
     search_match_totals,
     artist_filtered_search,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunerank.functions.numbers import is_finite
 from tunerank.learning import registry
 from tunerank.learning.boosting import train_model
 from tunerank.learning.evaluation import with_test_error
@@ -15,6 +16,7 @@ from tunerank.operators.lineage import materialize
 from tunerank.operators.relational import position
 from tunerank.operators.sampling import draw_queries, heads_and_tails, sample_for_tuning, train_test_split
 from tunerank.operators.track_index import documents_and_dictionary
+from tunerank.plans.indexing import find_index
 from tunerank.plans.judging import saved_judgements
 from tunerank.plans.ranks import saved_ranks
 from tunerank.schemas import CODES, FEATURES, LABEL
@@ -22,19 +24,24 @@ from tunerank.sources.store import Store
 from tunerank.sources.tables import read_table
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved judgements with the model's features as columns."""
+def feature_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The judgement list in ``output_dir``, or else that of the saved hits, with the model's features as columns."""
+    store = Store(spark, output_dir)
+    if store.has("judgements"):
+        return materialize(training_matrix(store.read("judgements")).where(is_finite("point")))
     return training_matrix(saved_judgements(spark, data_dir, *CODES))
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feature rows with ``is_test``."""
-    return train_test_split(feature_rows(spark, data_dir).select("word", "_id", "hit_pos", *FEATURES, LABEL))
+    rows = feature_rows(spark, data_dir, output_dir)
+    return train_test_split(rows.select("word", "_id", "hit_pos", *FEATURES, LABEL))
 
 
 def fit_and_save(store: Store, rows: DataFrame) -> RankingModel:
     """Train on the training side of split rows with the store's parameters, and save the model there."""
     model = train_model(rows.where("NOT is_test"), registry.load_parameters(store))
+    registry.save_feature_set(store)
     registry.save_model(store, model)
     return model
 
@@ -50,7 +57,10 @@ def log_feature_set(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store the feature set and evaluate it for every saved query and track pair against today's index."""
     feature_set = FeatureSet()
     registry.save_feature_set(Store(spark, output_dir), feature_set)
-    documents, _ = documents_and_dictionary(read_table(spark, data_dir, "tracks"), saved_ranks(spark, data_dir))
+    if index := find_index(spark, output_dir):
+        documents = index.documents
+    else:
+        documents, _ = documents_and_dictionary(read_table(spark, data_dir, "tracks"), saved_ranks(spark, data_dir))
     pairs = read_table(spark, data_dir, "saved_hits").select("word", "_id").dropna().distinct()
     return feature_set.log_features(pairs, documents)
 
@@ -71,9 +81,9 @@ def head_tail_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return thinned.select("word", "_id", "side", "list_pos", "_score", "point")
 
 
-def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuning_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the small, fold-labelled sample for parameter tuning, from training rows only."""
-    sample = sample_for_tuning(split_rows(spark, data_dir).where("NOT is_test"))
+    sample = sample_for_tuning(split_rows(spark, data_dir, output_dir).where("NOT is_test"))
     return sample.select("word", "_id", "side", "fold", *FEATURES, LABEL)
 
 
@@ -85,7 +95,8 @@ def tune_model_parameters(
     wanted = {name: list(values) for name, values in grid.items()}
     if force or not store.has("tuning") or store.parts("tuning").read_object("grid") != wanted:
         with store.new_parts("tuning") as parts:
-            parts.write("scores", score_table(spark, grid_search(tuning_sample(spark, data_dir), grid)))
+            sample = tuning_sample(spark, data_dir, output_dir)
+            parts.write("scores", score_table(spark, grid_search(sample, grid)))
             parts.write_object("grid", wanted)
     scores = store.parts("tuning").read("scores")
     _adopt_best(store, scores)
@@ -96,7 +107,7 @@ def approx_parameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = GRID
 ) -> DataFrame:
     """Find and store a near-best setting from about a twentieth of the grid."""
-    scores = score_table(spark, random_search(tuning_sample(spark, data_dir), grid))
+    scores = score_table(spark, random_search(tuning_sample(spark, data_dir, output_dir), grid))
     return _adopt_best(Store(spark, output_dir), scores)
 
 
@@ -107,15 +118,15 @@ def _adopt_best(store: Store, scores: DataFrame) -> DataFrame:
 
 
 def train_ranking_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parameters: Parameters | str = Parameters()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, parameters: Parameters | str | None = None
 ) -> DataFrame:
-    """Train the boosted-tree model on the saved judgements, save it, and measure its held-out error.
+    """Train the boosted-tree model on the stored or else the saved judgements, save it, and measure its error.
 
-    It uses the parameters stored in ``output_dir``, such as those of a tuning run. If there are none it takes
-    ``parameters``, which may be the path of a JSON file.
+    ``parameters`` may be the path of a JSON file. Without it, those stored in ``output_dir`` are used, such as
+    those of a tuning run, or else the defaults.
     """
-    store, rows = Store(spark, output_dir), split_rows(spark, data_dir)
-    registry.load_parameters(store, otherwise=lambda: registry.read_parameters(spark, parameters))
+    store, rows = Store(spark, output_dir), split_rows(spark, data_dir, output_dir)
+    registry.choose_parameters(store, parameters)
     predictions = predict_and_report(store, fit_and_save(store, rows), rows)
     return predictions.select("word", "_id", LABEL, "is_test", "prediction", "test_mse")
 
@@ -123,13 +134,13 @@ def train_ranking_model(
 def export_model_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the model and export its trees, with the feature set's name, for a search service to re-rank with."""
     store = Store(spark, output_dir)
-    registry.export_model(store, fit_and_save(store, split_rows(spark, data_dir)))
+    registry.export_model(store, fit_and_save(store, split_rows(spark, data_dir, output_dir)))
     return store.read("model")
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the model and report how much each feature contributes to it."""
-    return fit_and_save(Store(spark, output_dir), split_rows(spark, data_dir)).feature_importance(spark)
+    return fit_and_save(Store(spark, output_dir), split_rows(spark, data_dir, output_dir)).feature_importance(spark)
 
 
 def train_graded_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -55,10 +55,10 @@ class Store:
         """The current tables that were written through ``new_parts``."""
         return Store(self.spark, self.path(name))
 
-    def write(self, name: str, table: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Replace a table and return the stored rows."""
+    def write(self, name: str, table: DataFrame, file_format: str = "parquet", by: str | None = None) -> DataFrame:
+        """Replace a table, with a folder per value of the column ``by`` if given, and return the stored rows."""
         with self.new_version(name, format=file_format, schema=table.schema.jsonValue()) as folder:
-            table.write.save(folder, file_format)
+            table.write.save(folder, file_format, partitionBy=by)
         return self.spark.read.load(folder, file_format, table.schema)
 
     def read(self, name: str) -> DataFrame:

@@ -1,24 +1,27 @@
 """A stored table that a stream adds to exactly once per micro-batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunerank.operators.lineage import materialize
-from tunerank.operators.relational import small_table
+from tunerank.operators.lineage import materialize_measured
+from tunerank.operators.relational import small_table, union_all
 from tunerank.sources import files
 from tunerank.sources.store import Store
 
-BATCHES_PER_SNAPSHOT = 16
+PARTS_PER_MERGE = 8
+BUCKETS = 64
 
 
 class BatchTable:
     """Each batch stores only its own rows, under its id, so a replay adds nothing and no batch rewrites the table.
 
-    ``merge`` reduces any union of such rows to the table's rows, for example to the newest per key or to
-    sums; by default rows are just appended. It is applied on reading, and now and then to store a snapshot,
-    after which no reader needs the older folders. A table that the stream never reads can do without snapshots.
+    ``merge`` reduces any union of such rows to the table's rows, for example to the newest per key or to sums; by
+    default rows are just appended. Every ``parts_per_merge`` batches are merged into one run, as many runs into a
+    longer one, and so on. So a reader opens few folders, and a row is rewritten only logarithmically often.
+    Runs are partitioned by a hash of the ``keys``, and a lookup reads only the partitions that its keys touch.
     """
 
     def __init__(
@@ -27,25 +30,28 @@ class BatchTable:
         name: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        batches_per_snapshot: int | None = BATCHES_PER_SNAPSHOT,
+        keys: Sequence[str] = (),
+        parts_per_merge: int | None = PARTS_PER_MERGE,
     ):
         self._parts = Store(store.spark, f"{store.root}/{name}")
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-        self._merge, self._batches_per_snapshot = merge, batches_per_snapshot
+        self._merge, self._keys, self._parts_per_merge = merge, keys, parts_per_merge
 
     def is_seeded(self) -> bool:
-        return self._parts.has("before-0")
+        return self._parts.has("seed")
 
     def seed(self, rows: DataFrame) -> DataFrame:
         """Store and return the rows that precede the first batch."""
-        return self._parts.write("before-0", rows.to(self._schema))
+        return self._write_run("seed", rows)
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows and return them. On a replay the rows of the first attempt stand."""
-        stored = self._parts.load_or_compute(f"batch-{batch_id}", lambda: rows.to(self._schema))
-        following = batch_id + 1
-        if self._batches_per_snapshot and following % self._batches_per_snapshot == 0:
-            self._parts.load_or_compute(f"before-{following}", lambda: self.read(before=following))
+        stop, length = batch_id + 1, 1
+        stored = self._parts.load_or_compute(_part_name(batch_id, stop), lambda: rows.to(self._schema))
+        while self._parts_per_merge and stop % (length * self._parts_per_merge) == 0:
+            length *= self._parts_per_merge
+        if not self._parts.has(name := _part_name(stop - length, stop)):
+            self._write_run(name, self._merge(self._rows(self._covering(stop - length, stop))))
         return stored
 
     def add_unseen(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -53,21 +59,52 @@ class BatchTable:
         distinct = rows.distinct()
         return self.add(batch_id, distinct.join(self.read(batch_id, matching=distinct), rows.columns, "left_anti"))
 
-    def read(self, before: float = float("inf"), matching: DataFrame | None = None) -> DataFrame:
-        """The table as it was before a batch. With ``matching``, only rows of those keys are merged and returned."""
-        spark = self._parts.spark
-        numbers = {"before": [], "batch": []}
-        for name in files.child_names(spark, self._parts.root):
-            kind, _, number = name.partition("-")
-            if kind in numbers and number.isdigit():
-                numbers[kind].append(int(number))
-        snapshots = (at for at in sorted(numbers["before"], reverse=True) if at <= before)
-        start = next((at for at in snapshots if self._parts.has(f"before-{at}")), 0)
-        names = [f"before-{start}", *(f"batch-{at}" for at in numbers["batch"] if start <= at < before)]
-        paths = [self._parts.path(name) for name in names if self._parts.has(name)]
-        if not paths:
-            return small_table(spark, [], self._schema)
-        rows = spark.read.schema(self._schema).parquet(*paths)
-        if matching is not None:
-            rows = rows.join(materialize(matching.distinct()), matching.columns, "left_semi")
+    def batch_count(self) -> int:
+        """One more than the id of the last batch stored."""
+        return max((stop for start, stop in self._spans() if self._parts.has(_part_name(start, stop))), default=0)
+
+    def read(self, before: float = float("inf"), matching: DataFrame | None = None, since: int = 0) -> DataFrame:
+        """The table as it was before a batch, or only what the batches ``since`` one brought.
+
+        With ``matching``, which has at least the ``keys``, only rows that agree with one of its rows are returned.
+        """
+        names = ["seed"] * (not since and self.is_seeded()) + self._covering(since, before)
+        if matching is None or not names:
+            rows = self._rows(names)
+        else:
+            wanted, touched = materialize_measured(
+                matching.distinct().withColumn("bucket", self._bucket()), buckets="collect_set(bucket)"
+            )
+            rows = self._rows(names, list(touched["buckets"])).join(wanted, matching.columns, "left_semi")
         return self._merge(rows).select(self._schema.names)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.lit(0), *self._keys), BUCKETS)
+
+    def _write_run(self, name: str, rows: DataFrame) -> DataFrame:
+        bucketed = rows.to(self._schema).withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return self._parts.write(name, bucketed, by="bucket").drop("bucket")
+
+    def _spans(self) -> list[tuple[int, int]]:
+        names = (name.split("-") for name in files.child_names(self._parts.spark, self._parts.root))
+        return [(int(name[1]), int(name[2])) for name in names if name[0] == "batches"]
+
+    def _covering(self, since: int, before: float) -> list[str]:
+        """The fewest finished parts that hold a range of batches."""
+        names = []
+        for start, stop in sorted(self._spans(), key=lambda span: (span[0], -span[1])):
+            if since <= start and stop <= before and self._parts.has(_part_name(start, stop)):
+                names.append(_part_name(start, stop))
+                since = stop
+        return names
+
+    def _rows(self, names: Sequence[str], buckets: Sequence[int] = range(BUCKETS)) -> DataFrame:
+        def pruned(part: DataFrame) -> DataFrame:
+            return part.where(F.col("bucket").isin(*buckets)).drop("bucket") if "bucket" in part.columns else part
+
+        parts = [pruned(self._parts.read(name)) for name in names]
+        return union_all(parts or [small_table(self._parts.spark, [], self._schema)])
+
+
+def _part_name(start: int, stop: int) -> str:
+    return f"batches-{start}-{stop}"

@@ -4,22 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunerank.operators.documents import (
-    UPDATE_ORDER,
-    build_documents,
-    known_codes,
-    latest_updates,
-    new_codes,
-    track_attributes,
-)
-from tunerank.operators.lineage import materialize
+from tunerank.operators.documents import UPDATE_ORDER, latest_updates, track_attributes
+from tunerank.operators.lineage import materialize, scratch_scope
 from tunerank.operators.postings import add_up_terms, build_postings, term_counts
 from tunerank.operators.relational import latest
 from tunerank.operators.search import distinct_names
-from tunerank.plans.indexing import stored_index
+from tunerank.plans.indexing import current_ranks, stored_index, update_index
 from tunerank.plans.ingest import export_tables, parse_exports
-from tunerank.plans.ranks import saved_ranks
-from tunerank.schemas import ATTRIBUTES, DOCUMENT, DOCUMENT_FIELDS, TABLES, TEXT_FIELDS
+from tunerank.schemas import ATTRIBUTES, DOCUMENT, TABLES, TEXT_FIELDS
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_edge_lists, read_table
 from tunerank.streaming.batch_table import BatchTable
@@ -33,7 +25,7 @@ def _newest_per_track(rows: DataFrame) -> DataFrame:
 def _track_table(store: Store, name: str, columns: tuple[str, ...]) -> BatchTable:
     """Document columns by track, in which the newest update wins whenever it arrives."""
     fields = [DOCUMENT[column] for column in columns] + [TABLES["track_updates"][column] for column in UPDATE_ORDER]
-    return BatchTable(store, name, StructType(fields), _newest_per_track)
+    return BatchTable(store, name, StructType(fields), _newest_per_track, keys=["id"])
 
 
 def _before_any_update(documents: DataFrame) -> DataFrame:
@@ -55,7 +47,7 @@ def stream_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
     def ingest(exports: DataFrame, batch_id: int) -> None:
         parsed = parse_exports(exports)
         for name, table in export_tables(exports, parsed).items():
-            BatchTable(store, f"export_{name}", table.schema, batches_per_snapshot=None).add(batch_id, table)
+            BatchTable(store, f"export_{name}", table.schema, parts_per_merge=None).add(batch_id, table)
         per_file = parsed.where("id IS NOT NULL").groupBy("entity", "id", "file_id").agg(
             F.count("*").alias("row_count"), F.max(F.struct("file_id", "item_pos", "name")).alias("newest")
         )
@@ -66,22 +58,25 @@ def stream_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_track_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the stored index's documents and key codes current from the update feed."""
-    store, ranks = Store(spark, output_dir), saved_ranks(spark, data_dir)
-    documents = _track_table(store, "live_documents", DOCUMENT_FIELDS)
-    dictionary = BatchTable(store, "live_dictionary", "key_column string, code bigint, key_value string")
-    if not documents.is_seeded():
-        index = stored_index(store, data_dir, ranks)
-        dictionary.seed(index.dictionary)
-        documents.seed(_before_any_update(index.documents))
+    """Keep the stored index, with its documents, key codes and postings, current from the update feed.
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        newest = materialize(latest_updates(updates))
-        dictionary.add(batch_id, new_codes(dictionary.read(before=batch_id), newest))
-        documents.add(batch_id, build_documents(newest, known_codes(dictionary.read(), newest), ranks))
+    A batch only stores each track's newest update. The index takes them all in one step once the backlog is drained.
+    """
+    store = Store(spark, output_dir)
+    arrivals = _track_table(store, "arrived_updates", ("id", *ATTRIBUTES))
+    feed = read_feed(spark, data_dir, "track_updates")
+    work_off(feed, store, "track_upserts", lambda updates, batch_id: arrivals.add(batch_id, latest_updates(updates)))
 
-    work_off(read_feed(spark, data_dir, "track_updates"), store, "track_upserts", upsert)
-    return documents.read().select("id", *ATTRIBUTES, "point", "update_id")
+    with scratch_scope(spark):
+        ranks = current_ranks(store, data_dir)
+        index = stored_index(store, data_dir, ranks)
+        # A rebuilt index has lost its updates and gets them all again. Merging an update twice changes nothing.
+        is_resumed = index.updates is not None and store.has("merged_batches")
+        merged = store.read_object("merged_batches") if is_resumed else 0
+        if not is_resumed or merged < arrivals.batch_count():
+            index = update_index(store, index, materialize(arrivals.read(since=merged)), ranks)
+            store.write_object("merged_batches", arrivals.batch_count())
+    return index.documents.join(index.updates, "id", "left").select("id", *ATTRIBUTES, "point", "update_id")
 
 
 def stream_term_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,8 +107,8 @@ def stream_new_names(spark: SparkSession, data_dir: str, output_dir: str | None
 
     columns = "word string, first struct<changed_at: timestamp_ntz, update_id: bigint>, track_count bigint"
     names = BatchTable(store, "new_names", columns, add_up)
-    named_tracks = BatchTable(store, "new_name_tracks", "word string, id string")
-    vocabulary = store.load_or_compute("judged_names", lambda: distinct_names(read_edge_lists(spark, data_dir)))
+    named_tracks = BatchTable(store, "new_name_tracks", "word string, id string", keys=["word", "id"])
+    vocabulary = materialize(distinct_names(read_edge_lists(spark, data_dir)))
 
     def spot(updates: DataFrame, batch_id: int) -> None:
         first = F.min(F.struct(*UPDATE_ORDER)).alias("first")

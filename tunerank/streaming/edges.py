@@ -1,7 +1,7 @@
 """Streams that keep edge tables current.
 
 No row may be dropped for being late, so these streams set no watermark and remember every key they have
-seen. On a cluster, keep that state in RocksDB through ``spark.sql.streaming.stateStore.providerClass``.
+seen, in RocksDB.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,7 @@ def stream_playlist_edges(spark: SparkSession, data_dir: str, output_dir: str |
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*PAIR).agg(F.sum("pl_count").alias("pl_count"))
 
-    members = BatchTable(store, "live_playlist_members", arrivals.schema)
+    members = BatchTable(store, "live_playlist_members", arrivals.schema, keys=["playlist_id"])
     counts = BatchTable(store, "live_playlist_edges", "id_low string, id_high string, pl_count bigint", add_up)
 
     def pair_up(newcomers: DataFrame, batch_id: int) -> None:

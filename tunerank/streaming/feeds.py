@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunerank.operators.lineage import materialize
+from tunerank.operators.lineage import materialize, scratch_scope
 from tunerank.schemas import TABLES
+from tunerank.session import derived_session
 from tunerank.sources import files
 from tunerank.sources.store import Store
 from tunerank.sources.tables import table_path
@@ -13,6 +14,14 @@ from tunerank.sources.tables import table_path
 # A backlog is worked off in batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
 
+# No row may be dropped for being late, so a stream remembers every key. That state belongs on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table with its declared schema. It is a folder in which files land, or a single file."""
@@ -20,7 +29,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if not files.is_folder(spark, path):
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
+    reader = derived_session(spark, STATE_ON_DISK).readStream
+    return reader.schema(TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
 
 
 def work_off(stream: DataFrame, store: Store, name: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -28,9 +38,15 @@ def work_off(stream: DataFrame, store: Store, name: str, handle: Callable[[DataF
 
     After a failure Spark replays the last batch under the same id, so ``handle`` must be safe to repeat. It
     gets the rows as a stored table, which it may read as often as it likes without touching stream state.
+    That table, and all other scratch of the batch, is freed when the batch ends.
     """
+
+    def run_batch(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            handle(materialize(rows, store.spark), batch_id)
+
     query = (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: handle(materialize(rows, store.spark), batch_id))
+        stream.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(availableNow=True)
         .start()

@@ -9,7 +9,7 @@ from tunerank.learning.evaluation import mean_squared_error
 from tunerank.learning.features import training_matrix
 from tunerank.learning.model import RankingModel
 from tunerank.operators.judgements import best_hits, judge, narrow_source, newest_hits
-from tunerank.operators.lineage import materialize_measured
+from tunerank.operators.lineage import materialize_measured, scratch_scope
 from tunerank.operators.sampling import stable_split
 from tunerank.schemas import CODES, FEATURES, LABEL
 from tunerank.sources.store import Store
@@ -25,7 +25,7 @@ def stream_judgements(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     store = Store(spark, output_dir)
     answers = narrow_source(read_feed(spark, data_dir, "saved_hits"))
-    hits = BatchTable(store, "live_hits", answers.schema, newest_hits)
+    hits = BatchTable(store, "live_hits", answers.schema, newest_hits, keys=["word"])
 
     def newest_lists(rows: DataFrame) -> DataFrame:
         return rows.groupBy("word").agg(F.max("batch_id").alias("batch_id"), F.max_by("list", "batch_id").alias("list"))
@@ -47,7 +47,8 @@ def stream_judgements(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the model as search answers arrive, and publish a candidate that beats the model in service.
 
-    Both are measured on judgements that no candidate ever trains on. Returns one decision per batch, with
+    Both are measured on judgements that no candidate ever trains on. Batches only store their hits; one candidate
+    is trained once the backlog is drained. Returns one decision per backlog, under the id of its last batch, with
     the ``serving_version`` after it: 0 for the saved model, otherwise the publishing batch's id plus 1.
     """
     store = Store(spark, output_dir)
@@ -61,8 +62,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
         nodes = store.read(f"model_versions/{number}") if number else read_table(spark, data_dir, "saved_model")
         return RankingModel.from_table(nodes)
 
-    def challenge(arrived: DataFrame, batch_id: int) -> None:
-        hits.add(batch_id, newest_hits(arrived))
+    def challenge(batch_id: int) -> None:
         split = stable_split(training_matrix(judge(best_hits(hits.read())))).select(*FEATURES, LABEL, "is_test")
         rows, size = materialize_measured(split, train_rows="count_if(NOT is_test)")
         store.load_or_compute(
@@ -83,11 +83,16 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
             "coalesce(candidate_mse < serving_mse, false) AS published",
             f"IF(published, {batch_id + 1}, {serving}) AS serving_version",
         )
-        if decisions.add(batch_id, decision).first().published:
+        decision, outcome = materialize_measured(decision, published="bool_or(published)")
+        if outcome["published"]:
             registry.save_model(store, candidate)
             registry.export_model(store, candidate)
+        decisions.add(batch_id, decision)
 
-    work_off(answers, store, "model_refresh", challenge)
+    work_off(answers, store, "model_refresh", lambda arrived, batch_id: hits.add(batch_id, newest_hits(arrived)))
+    if decisions.batch_count() < hits.batch_count():
+        with scratch_scope(spark):
+            challenge(hits.batch_count() - 1)
     return decisions.read()
 
 

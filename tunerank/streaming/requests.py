@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunerank.operators.documents import track_attributes
 from tunerank.operators.judgements import attach_point, rank_by_point
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import document_terms
 from tunerank.operators.search import SearchBatch, matching_words
-from tunerank.plans.indexing import stored_index
+from tunerank.plans.indexing import catalogue, stored_index
 from tunerank.sources.store import Store
-from tunerank.sources.tables import read_table
 from tunerank.streaming.batch_table import BatchTable
 from tunerank.streaming.feeds import read_feed, work_off
 
@@ -25,7 +23,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
     store = Store(spark, output_dir)
     index = stored_index(store, data_dir)
     columns = "request_id bigint, _id string, _score double, hit_pos bigint, rank_score bigint"
-    answers = BatchTable(store, "answers", columns, batches_per_snapshot=None)
+    answers = BatchTable(store, "answers", columns, parts_per_merge=None)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         queries = requests.select("word", "artist").distinct()
@@ -46,13 +44,10 @@ def stream_daily_search_counts(spark: SparkSession, data_dir: str, output_dir: s
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("request_day").agg(*(F.sum(name).alias(name) for name in counts))
 
-    def indexed_terms() -> DataFrame:
-        return document_terms(track_attributes(read_table(spark, data_dir, "tracks"))).distinct()
-
-    terms = store.load_or_compute("indexed_terms", indexed_terms)
+    terms = materialize(document_terms(catalogue(spark, data_dir, output_dir)).distinct())
     columns = "request_day date, request_count bigint, word_count bigint, unmatched_count bigint"
     days = BatchTable(store, "daily_search_counts", columns, add_up)
-    daily_words = BatchTable(store, "daily_words", "request_day date, word string")
+    daily_words = BatchTable(store, "daily_words", "request_day date, word string", keys=["request_day"])
 
     def count(requests: DataFrame, batch_id: int) -> None:
         words = materialize(requests.groupBy("request_day", "word").agg(F.count("*").alias("request_count")))
