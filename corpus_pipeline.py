@@ -15,14 +15,28 @@ from tunerank.llm.queries import fit_toxicity, read, training_mixture
 from tunerank.llm.vocabulary import Vocabulary
 from tunerank.operators.lineage import scratch_scope
 
+# Spark's default batches suit short rows. With whole documents they take hundreds of megabytes in each task.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Apply those of the batch settings that the session leaves at their default."""
+    for name, value in BATCH_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted to the folder's labels, rejects. Null scores like empty text."""
+    _use_small_batches(spark)
     return fit_toxicity(spark, docs, sf_dir).keep_clean(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each group of exact and near copies. Blank texts all stay; null ids go."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, lang, source, token_ids, n_tokens)`` for every row. A null text has no tokens."""
+    _use_small_batches(spark)
     encoded = docs.select("doc_id", "lang", "source", bpe.encode("text", Vocabulary()).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -39,7 +39,9 @@ def test_the_network_learns_words_and_word_order_from_a_bounded_sample(spark):
     assert sum(rejected[text] == label for _, text, label in corpus[2000:]) >= 396
     assert [rejected[text] for text in odd] == [False] * len(ODD_TEXTS) + [True]
     assert len(judged) == len(rows) and all(0 <= row.score <= 1 for row in judged)
-    assert toxicity.keep_clean(docs).dtypes == docs.dtypes
+    clean = toxicity.keep_clean(docs)
+    assert clean.dtypes == docs.dtypes
+    assert clean._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
 @pytest.mark.overlap

@@ -116,7 +116,8 @@ def _scorer(network: ConvNet):
             for part in text_slices(texts, SCORED_BYTES):
                 yield pa.array(network.scores(*word_codes(texts[part])))
 
-    return toxicity
+    # Otherwise Spark copies the call into a filter on the score, and runs the network twice.
+    return toxicity.asNondeterministic()
 
 
 def _draw_sample(examples: DataFrame, training: Training) -> tuple[list[np.ndarray], np.ndarray, Column]:
