@@ -151,6 +151,29 @@ def test_rank_pairs_survive_in_order_across_files(spark, tmp_path):
     assert scan_rank_pairs(spark, str(files[2]), "tracks").collect() == [("tracks", 0, 0.0, "]")]
 
 
+@pytest.mark.overlap
+def test_a_large_rank_file_is_read_in_splits(spark, tmp_path):
+    ids = ["[", "[[", "]]", '"[', "\\", '\\"],[', "", "é ね\n", "plain", None]
+    pairs = [[1 / (place + 1), ids[place % len(ids)]] for place in range(200)]
+    (tmp_path / "a.json").write_text(json.dumps(pairs[:120], ensure_ascii=False), encoding="utf-8")
+    (tmp_path / "b.json").write_text(" [ ]\n")
+    (tmp_path / "c.json").write_text(json.dumps(pairs[120:], indent=2) + "\n")
+    session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "700"})
+    found = scan_rank_pairs(session, str(tmp_path), "tracks").collect()
+    assert sorted(found) == [("tracks", place, *pair) for place, pair in enumerate(pairs)]
+
+
+@pytest.mark.overlap
+@pytest.mark.parametrize(
+    "text", ["[", '[[1,"a"]', '[[1,"a"],[2,"b', '[[1,"a"][2,"b"]]', '[[1,"a"]][[2,"b"]]', '[[1,"a"]]]', '{"a":[[1]]}']
+)
+def test_a_damaged_rank_file_is_refused(spark, tmp_path, text):
+    # The texts are damaged on purpose for the test.
+    (tmp_path / "ranks.json").write_text(text)
+    with pytest.raises(ValueError, match="not a JSON array of arrays"):
+        scan_rank_pairs(spark, str(tmp_path / "ranks.json"), "tracks")
+
+
 def test_a_table_can_replace_itself_and_earlier_readers_keep_working(spark, tmp_path):
     store = Store(spark, tmp_path)
     first = store.write("numbers", spark.range(3))

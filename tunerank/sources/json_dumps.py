@@ -38,6 +38,40 @@ def scan_json_dump(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return stored.drop("is_sound")
 
 
+def scan_flat_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, place, values)`` for the arrays of plain values within each file's one array, as texts and in order.
+
+    A file is split at every opening bracket, and the running count of quotes tells which of those lie in a string.
+    A file that is cut off or malformed is refused.
+    """
+    with scratch_scope(spark) as keep:
+        own_quotes = r"""regexp_count(regexp_replace(value, r'\\.', ''), '"') AS own_quotes"""
+        pieces = _numbered(_pieces(spark, path, "[").selectExpr("*", own_quotes))
+        pieces = _with_running_total(pieces, "own_quotes", "quotes")
+        pieces = _with_running_total(pieces, "int((quotes - own_quotes) % 2 = 0)", "started")
+        # Places -2 and -1 hold what stands before and after the outer bracket.
+        items = pieces.groupBy("file", F.expr("started - 3 AS place")).agg(F.expr(f"{_joined('[')} AS whole"))
+        ending = rf"r'{_BLANKS}([,\]]){_BLANKS}\z'"
+        items = keep(
+            items.selectExpr(
+                *("file", "place", f"regexp_extract(whole, {ending}) = ']' AS is_end"),
+                f"from_json('[[' || regexp_replace(whole, {ending}, '') || ',[]]', 'array<array<string>>') AS parsed",
+                rf"""CASE place WHEN -2 THEN whole RLIKE r'^{_BLANKS}\z'
+                                WHEN -1 THEN whole RLIKE r'^{_BLANKS}\]?{_BLANKS}\z'
+                                ELSE whole RLIKE {ending} AND array_size(parsed) <=> 2 END AS is_sound""",
+            )
+        )
+    is_whole = F.expr("bool_and(is_sound) AND min(IF(is_end, place, NULL)) <=> max(place) AS is_whole")
+    if not items.groupBy("file").agg(is_whole).where("NOT is_whole").isEmpty():
+        raise ValueError(f"{path} is not a JSON array of arrays")
+    return items.where("place >= 0").selectExpr("file", "place", "parsed[0] AS values")
+
+
+def _joined(separator: str) -> str:
+    """SQL for an aggregate that puts pieces together again."""
+    return f"array_join(array_sort(collect_list(struct(split, serial, value))).value, '{separator}')"
+
+
 def _pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """The ``value`` between each two separators, with the ``split`` of the ``file`` that it starts in."""
     places = "_metadata.file_path AS file", "_metadata.file_block_start AS split", "_metadata.file_size"
@@ -84,7 +118,7 @@ def _array_items(spark: SparkSession, path: str, refusal: Exception) -> DataFram
     is_last = "int(depth = 0 AND quotes % 2 = 0)"
     pieces = _with_running_total(pieces, is_last, "ended")
 
-    whole = F.expr("array_join(array_sort(collect_list(struct(split, serial, value))).value, '}') || '}' AS whole")
+    whole = F.expr(_joined("}") + " || '}' AS whole")
     items = pieces.groupBy("file", "file_size", F.expr(f"ended - {is_last} AS place")).agg(whole)
     lead = rf"IF(place = 0, r'^{_BLANKS}\[', r'^{_BLANKS},')"
     items = materialize(

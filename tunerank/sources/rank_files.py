@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tunerank.operators.lineage import materialize
 from tunerank.operators.relational import dense_ids
 from tunerank.sources import files
+from tunerank.sources.json_dumps import scan_flat_arrays
 
 PAIRS_PER_FILE = 100_000
 
@@ -28,16 +29,18 @@ def write_rank_pairs(ranks: DataFrame, folder: str, pairs_per_file: int = PAIRS_
 def scan_rank_pairs(spark: SparkSession, path: str, entity: str | None = None) -> DataFrame:
     """``(entity, file_pos, rank_value, id)`` from a folder written by ``write_rank_pairs``.
 
-    Given ``entity``, the path is instead one file of that entity's pairs, or a folder of them in name order.
+    Given ``entity``, the path is instead one file of that entity's pairs, or a folder of them in name order. Those
+    may have any size, and are refused if they are cut off or malformed.
     """
     if entity is None and any(name.startswith("entity=") for name in files.child_names(spark, path)):
         texts = spark.read.schema("value string, entity string").text(path, wholetext=True)
+        pairs = texts.selectExpr(
+            "coalesce(entity, '') AS entity",
+            "_metadata.file_path AS file",
+            "posexplode(from_json(value, 'array<array<string>>', map('mode', 'FAILFAST'))) AS (place, values)",
+        )
     else:
-        texts = spark.read.text(path, wholetext=True).withColumn("entity", F.lit(entity or ""))
-    pairs = texts.selectExpr(
-        "coalesce(entity, '') AS entity",
-        "_metadata.file_path AS file",
-        "posexplode(from_json(value, 'array<array<string>>', map('mode', 'FAILFAST'))) AS (place, pair)",
-    ).selectExpr("entity", "file", "place", "double(pair[0]) AS rank_value", "pair[1] AS id")
-    numbered = dense_ids(pairs, ["file", "place"], "file_pos", within="entity")
+        pairs = scan_flat_arrays(spark, path).withColumn("entity", F.lit(entity or ""))
+    typed = pairs.selectExpr("entity", "file", "place", "double(values[0]) AS rank_value", "values[1] AS id")
+    numbered = dense_ids(typed, ["file", "place"], "file_pos", within="entity")
     return numbered.select("entity", "file_pos", "rank_value", "id")
