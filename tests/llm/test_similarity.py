@@ -9,14 +9,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, data_folder_with, documents, prose, table_rows, with_clashes
 from tests.support import assert_same_rows
-from tunerank.llm import queries, queries_sql
+from tunerank.llm import embedding_dedup, jaccard_join, queries, queries_sql
 from tunerank.llm.embedding_dedup import PivotIndex, embedding_classes
 from tunerank.llm.exact_search import top_k_search
 from tunerank.llm.jaccard_join import ChosenPaths, drop_near_duplicates, jaccard_classes
-from tunerank.llm.links import components, shared_counts
+from tunerank.llm.links import NO_CORE, compare_in_tiles, components, core_reports, cut_into_blocks, shared_counts
 from tunerank.operators.relational import small_table
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
@@ -89,6 +90,60 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 4, 5, 7]
 
 
+@pytest.mark.overlap
+def test_dropping_from_a_loose_crowd_with_a_tail_matches_brute_force(spark):
+    generator = random.Random(5)
+    words = prose(generator, 250)
+    texts = [edited(generator, words[:150], generator.randrange(2, 6)) for _ in range(80)]
+    rows = list(enumerate(texts + [" ".join(words[start : start + 150]) for start in range(0, 100, 10)]))
+    kept = drop_near_duplicates(documents(spark, rows), ChosenPaths(bucket_rows=12))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in jaccard_by_brute_force(rows)})
+
+
+@pytest.mark.overlap
+def test_cores_and_tiles_together_count_every_link_once(spark):
+    cores = [0] * 200 + [1] * 5 + [NO_CORE] * 3
+    rows = [(0, node, 2, core) for node, core in enumerate(cores)] + [(1, 1000 + node, 1, 0) for node in range(50)]
+    table = small_table(spark, rows, "crowd int, node long, copies long, core int")
+    blocks = cut_into_blocks(table, ["crowd"], F.lit(1 / 8))
+    assert Counter(row.partners for row in blocks.collect()) == {1: 200, 26: 8}
+
+    tiles = compare_in_tiles(blocks, lambda left, right: np.ones((len(left["node"]), len(right["node"])), bool))
+    links = tiles.union(core_reports(table, ["crowd"])).groupBy("node").sum("links")
+    assert dict(links.collect()) == {node: 49 if crowd else 2 * 207 for crowd, node, _, _ in rows}
+
+
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many rows each comparison of the two joins sends to its tiles."""
+    counts = []
+
+    def counting(rows, is_linked):
+        counts.append(rows.agg(F.sum("partners")).first()[0] or 0)
+        return compare_in_tiles(rows, is_linked)
+
+    for join in (jaccard_join, embedding_dedup):
+        monkeypatch.setattr(join, "compare_in_tiles", counting)
+    return counts
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, tile_rows):
+    generator, size = random.Random(9), 5000
+    words = prose(generator, 200)
+    docs = documents(spark, [(key, edited(generator, words, 1)) for key in range(size)])
+    found = jaccard_classes(docs, ChosenPaths(bucket_rows=16))
+    assert Counter(row[1:] for row in found.collect()) == {(0, size - 1): size}
+    assert sum(tile_rows) < size
+
+
+def test_a_crowd_of_near_vectors_takes_linear_work(spark, tile_rows):
+    generator, size = np.random.default_rng(3), 5000
+    crowd = generator.standard_normal(64) + 0.06 * generator.standard_normal((size, 64))
+    table = small_table(spark, [(key, vector, 0) for key, vector in enumerate(crowd.tolist())], EMBEDDINGS)
+    assert Counter(row[1:] for row in embedding_classes(table).collect()) == {(size - 1, 0): size}
+    assert sum(tile_rows) < size
+
+
 @pytest.mark.overlap
 def test_components_of_a_long_chain(spark):
     nodes = random.Random(0).sample(range(1, 1000), 24)
@@ -113,9 +168,10 @@ def test_the_pivot_index_finds_pairs_at_the_threshold_and_none_below(spark):
 
 
 @pytest.mark.overlap
-def test_embedding_classes_of_a_crowd_and_odd_rows_match_brute_force(spark):
+@pytest.mark.parametrize("spread", [0.14, np.linspace(0.02, 0.2, 150)[:, None]], ids=["loose", "with_core"])
+def test_embedding_classes_of_a_crowd_and_odd_rows_match_brute_force(spark, spread):
     generator = np.random.default_rng(2)
-    crowd = generator.standard_normal(64) + 0.14 * generator.standard_normal((150, 64))
+    crowd = generator.standard_normal(64) + spread * generator.standard_normal((150, 64))
     vectors = np.concatenate([crowd, crowd[[0] * 40], generator.standard_normal((200, 64))]).astype(np.float32)
     rows = [(key, vector, key % 2) for key, vector in enumerate(vectors.tolist())]
     units = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)

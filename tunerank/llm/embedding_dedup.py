@@ -3,6 +3,9 @@
 Vectors that lie close together see a set of reference points in nearly the same order (Chávez, Figueroa and
 Navarro, 2008). So each vector is described by its nearest pivots and entered in the inverted lists of the first
 few. Two vectors of one list are candidates if they share enough pivots, and their cosine then decides.
+
+Vectors within half the allowed angle of their nearest pivot are its core. Any two of them are linked, so they are not
+compared with each other.
 """
 
 import math
@@ -15,11 +18,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunerank.llm.arrays import stacked
-from tunerank.llm.links import Rows, classes, compare_in_tiles, distinct_nodes, shared_counts
+from tunerank.llm.links import (
+    NO_CORE,
+    Rows,
+    classes,
+    compare_in_tiles,
+    core_reports,
+    cut_into_blocks,
+    distinct_nodes,
+    shared_counts,
+)
 from tunerank.llm.vectors import is_usable
 from tunerank.operators.lineage import materialize, materialize_counted, scratch_scope
 
 VECTORS_PER_PRODUCT = 512
+COMPARABLE = ("scope", "length")
 
 
 @dataclass(frozen=True)
@@ -27,9 +40,9 @@ class PivotIndex:
     """The settings of the index.
 
     Pivots are drawn from a sample of one vector in ``rows_per_pivot``, which never exceeds ``max_pivots`` vectors.
-    One within the cosine ``pivot_spacing`` of an earlier one is left out: among many pivots inside a crowd of near
-    copies, the order would be noise. A vector is described by its ``described`` nearest pivots and listed under the
-    first ``listed``; candidates share ``min_shared``. Longer lists are compared in blocks of ``block_rows``.
+    One within the cosine ``pivot_spacing`` of an earlier one is averaged into that: among many pivots inside a crowd
+    of near copies, the order would be noise. A vector is described by its ``described`` nearest pivots and listed
+    under the first ``listed``; candidates share ``min_shared``. Longer lists are compared in blocks of ``block_rows``.
     """
 
     max_pivots: int = 16_384
@@ -76,9 +89,9 @@ def embedding_classes(
 
     with scratch_scope(vectors.sparkSession) as keep:
         nodes, n_nodes = materialize_counted(distinct_nodes(members, "scope", "vector"))
-        lists = _inverted_lists(nodes, _choose_pivots(nodes, n_nodes, index), index)
-        found = classes(members, nodes, compare_in_tiles(lists, is_linked))
-        return keep(found.toDF(key, "n_links", "component_id"))
+        entries = _entries(nodes, _choose_pivots(nodes, n_nodes, index), index, min_cosine)
+        reports = compare_in_tiles(_inverted_lists(entries, index), is_linked).union(core_reports(entries, COMPARABLE))
+        return keep(classes(members, nodes, reports).toDF(key, "n_links", "component_id"))
 
 
 def _units(vectors: pa.Array) -> list[np.ndarray]:
@@ -101,17 +114,23 @@ def _choose_pivots(nodes: DataFrame, n_nodes: int, index: PivotIndex) -> np.ndar
     sample = nodes.where(draw < 2 * size).orderBy(draw, "fingerprint").limit(size).select("vector")
     units = _units(sample.toArrow()["vector"].combine_chunks())
     pivots, taken = _padded(units, max(map(len, units), default=0)), 0
+    sums = np.zeros(pivots.shape)
     for candidate in pivots:
-        if (pivots[:taken] @ candidate < index.pivot_spacing).all():
-            pivots[taken], taken = candidate, taken + 1
-    return pivots[:taken]
+        cosines = pivots[:taken] @ candidate
+        if (cosines < index.pivot_spacing).all():
+            pivots[taken], sums[taken], taken = candidate, candidate, taken + 1
+        else:
+            sums[cosines.argmax()] += candidate
+    return (sums[:taken] / np.linalg.norm(sums[:taken], axis=1, keepdims=True)).astype(np.float32)
 
 
 def _describe(pivots: np.ndarray, described: int) -> Column:
-    """A ``vector`` at length 1 as ``unit``, and its nearest pivots in order, as an array and packed."""
+    """A ``vector`` at length 1 as ``unit``; its nearest pivots in order, as an array and packed; and its ``cosine``
+    with the first.
+    """
     described = min(described, len(pivots))
 
-    @F.arrow_udf("unit binary, nearest array<int>, permutation binary")
+    @F.arrow_udf("unit binary, nearest array<int>, permutation binary, cosine float")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in batches:
             for start in range(0, len(vectors), VECTORS_PER_PRODUCT):
@@ -120,20 +139,26 @@ def _describe(pivots: np.ndarray, described: int) -> Column:
                 near = np.argpartition(distances, described - 1)[:, :described].astype(np.int32)
                 nearest = np.take_along_axis(near, np.argsort(np.take_along_axis(distances, near, 1)), 1)
                 fields = [unit.tobytes() for unit in units], list(nearest), [row.tobytes() for row in nearest]
-                yield pa.StructArray.from_arrays(fields, ["unit", "nearest", "permutation"])
+                cosines = -distances.min(axis=1)
+                yield pa.StructArray.from_arrays([*fields, cosines], ["unit", "nearest", "permutation", "cosine"])
 
     return describe("vector")
 
 
-def _inverted_lists(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
-    """A row for each node under each ``pivot`` that lists it. A ``bucket`` is one list within one scope."""
+def _entries(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex, min_cosine: float) -> DataFrame:
+    """The stored nodes with their descriptions and their ``core``."""
     description = _describe(pivots, index.described).alias("description")
     described = nodes.select("node", "copies", "scope", F.size("vector").alias("length"), description)
-    entries = materialize(described.select("*", "description.*").drop("description"))
-    entries = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed)))
-    sizes = entries.groupBy("scope", "length", "pivot").agg(F.ceil(F.count("*") / index.block_rows).alias("blocks"))
-    lists = materialize(sizes.withColumn("bucket", F.monotonically_increasing_id()))
-    return entries.join(lists, ["scope", "length", "pivot"]).drop("scope", "length", "nearest")
+    rounding = (pivots.shape[1] + 2) * float(np.finfo(np.float32).eps)
+    is_close = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + rounding
+    core = F.when(is_close, F.col("nearest")[0]).otherwise(NO_CORE)
+    return materialize(described.select("*", "description.*").withColumn("core", core).drop("description", "cosine"))
+
+
+def _inverted_lists(entries: DataFrame, index: PivotIndex) -> DataFrame:
+    """A row for each node under each ``pivot`` that lists it. A ``bucket`` is one list within one scope."""
+    listed = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed))).drop("nearest")
+    return cut_into_blocks(listed, [*COMPARABLE, "pivot"], F.lit(1 / index.block_rows)).drop(*COMPARABLE)
 
 
 def _are_candidates(left: Rows, right: Rows, index: PivotIndex) -> np.ndarray:

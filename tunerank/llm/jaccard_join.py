@@ -4,6 +4,8 @@ This is the join of Christiani, Pagh and Sivertsen (2018). Every shingle set is
 MinHash tokens. A run splits the sets again and again on sampled tokens, so that two sets stay together for as long
 as they share them. Buckets that have become small are compared by brute force, on their sketches. The groups that
 this connects are then compared on their real shingles, so no link is an estimate and none is counted twice.
+
+In both comparisons, the sets close to the centre of a crowd are a core, and are not compared with each other.
 """
 
 import math
@@ -19,15 +21,27 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tunerank.llm.arrays import hashes, lower_words, scramble, shingle_hashes, stacked, text_slices
-from tunerank.llm.links import Rows, classes, compare_in_tiles, components, distinct_nodes, shared_counts
+from tunerank.llm.links import (
+    NO_CORE,
+    Rows,
+    classes,
+    compare_in_tiles,
+    components,
+    core_reports,
+    cut_into_blocks,
+    distinct_nodes,
+    shared_counts,
+)
 from tunerank.operators.lineage import materialize, materialize_counted, materialize_measured, scratch_scope
-from tunerank.operators.relational import broadcast_if_small, union_all
+from tunerank.operators.relational import broadcast_if_small, top_k, union_all
 
 TOKENS = 128
 SPLITS_PER_PASS = 2
 EXPECTED_DEPTH = 4
 SHINGLES_PER_STEP = 1024
 MAX_BLOCK_SHINGLES = 1_000_000
+CENTRE_VOTERS = 9
+ROUNDING_MARGIN = 1e-9
 
 # What a row of a few numbers takes in a broadcast.
 ROW_BYTES = 64
@@ -88,6 +102,11 @@ def jaccard_classes(
     are copies and all are returned, as are rows with a null key. Other columns are ignored, and an empty table
     gives no rows.
     """
+    return _classes(docs, settings, key, text, count_links=True)
+
+
+def _classes(docs: DataFrame, settings: ChosenPaths, key: str, text: str, count_links: bool) -> DataFrame:
+    """Without ``count_links``, the classes are the same, but ``n_links`` only tells whether a row has any."""
     texts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("checksum"), F.col(text).alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         sketched = texts.select("id", "checksum", _sketches(settings).alias("sketches"))
@@ -95,7 +114,7 @@ def jaccard_classes(
         nodes = materialize(distinct_nodes(members, "id", "checksum", "size", "tokens", "sketch"))
         with scratch_scope(docs.sparkSession) as keep_groups:
             groups = keep_groups(components(_compare_sketches(nodes, settings)))
-        found = classes(members, nodes, _compare_shingles(texts, nodes, groups, settings))
+        found = classes(members, nodes, _compare_shingles(texts, nodes, groups, settings, count_links))
         return keep(found.select(F.col("id").alias(key), "class_id", "n_links"))
 
 
@@ -108,7 +127,7 @@ def drop_near_duplicates(
     except that one row is left of repeated ones that are linked.
     """
     docs = docs.where(F.col(key).isNotNull())
-    found = jaccard_classes(docs, settings, key, text).toDF("id", "class_id", "n_links")
+    found = _classes(docs, settings, key, text, count_links=False).toDF("id", "class_id", "n_links")
     verdicts = found.groupBy("id").agg(F.expr("count_if(id = class_id) AS leading"), F.max("n_links").alias("links"))
     affected, size = materialize_measured(
         verdicts.where("leading <> 1 AND links > 0"),
@@ -162,21 +181,26 @@ def _split(sets: DataFrame, threshold: float) -> DataFrame:
     return branched.selectExpr("node", "tokens", f"xxhash64(bucket, branch, {token}) AS bucket")
 
 
-def _is_dense(settings: ChosenPaths, probes: int = 8) -> Column:
-    """An aggregate: whether a quarter of some random pairs in a bucket are candidates, so splits gain little."""
-    token = "substring({}_by(sketch, xxhash64(bucket, node, {})), at, 1)".format
-    agreements = (
-        f"size(filter(sequence(1, {TOKENS}), at -> {token('min', probe)} = {token('max', probe)}))"
-        for probe in range(probes)
-    )
-    return sum((F.expr(equal) >= settings.min_agreement).cast("int") for equal in agreements) >= probes / 4
+def _are_candidates(sketch: str, other: str, settings: ChosenPaths) -> Column:
+    equal = f"filter(sequence(1, {TOKENS}), at -> substring({sketch}, at, 1) = substring({other}, at, 1))"
+    return F.size(F.expr(equal)) >= settings.min_agreement
+
+
+def _crowd_sketch(settings: ChosenPaths, probes: int = 8) -> Column:
+    """An aggregate. If a quarter of some random pairs in a bucket are candidates, it is dense and splits gain little.
+    Then this is a sketch from one of those pairs, and otherwise null.
+    """
+    drawn = "{}_by(sketch, xxhash64(bucket, node, {}))".format
+    pairs = ((drawn("min", probe), drawn("max", probe)) for probe in range(probes))
+    close = F.array_compact(F.array(*(F.when(_are_candidates(*pair, settings), F.expr(pair[0])) for pair in pairs)))
+    return F.get(close, probes // 4 - 1)
 
 
 def _final_buckets(
     nodes: DataFrame, runs: range, covered_depth: int, settings: ChosenPaths
 ) -> tuple[list[DataFrame], int, DataFrame | None]:
-    """``(bucket, node, count)`` for the buckets in which some runs end; the greatest depth among them; and the
-    nodes, if any, that had to go deeper than ``covered_depth``.
+    """``(bucket, node, centre)`` for the buckets in which some runs end, of which only dense ones have a centre;
+    the greatest depth among them; and the nodes, if any, that had to go deeper than ``covered_depth``.
     """
     roots = f"explode(transform(sequence({runs[0]}, {runs[-1]}), run -> xxhash64({settings.seed}, run))) AS bucket"
     sets, finished, deep_nodes = nodes.selectExpr("node", "tokens", roots), [], None
@@ -191,18 +215,21 @@ def _final_buckets(
             large=f"sum(count * int({is_large}))",
         )
         shared = materialize(places.join(broadcast_if_small(sizes, found["buckets"] * ROW_BYTES), "bucket"))
+        finished.append(shared.where(f"NOT {is_large}").selectExpr("bucket", "node", "binary(NULL) AS centre"))
         if not found["large"]:
-            return [*finished, shared], depth, deep_nodes
+            return finished, depth, deep_nodes
 
         large_bytes = found["large"] * ROW_BYTES
         large = nodes.join(broadcast_if_small(shared.where(is_large), large_bytes), "node")
-        judged = large.groupBy("bucket").agg(_is_dense(settings).alias("is_dense"))
-        sparse, n_sparse = materialize_counted(judged.where("NOT is_dense").select("bucket"))
-        finished.append(shared.join(sparse, "bucket", "left_anti"))
-        if not n_sparse:
+        centres, found = materialize_measured(
+            large.groupBy("bucket").agg(_crowd_sketch(settings).alias("centre")), sparse="count_if(centre IS NULL)"
+        )
+        judged = shared.select("bucket", "node").join(centres, "bucket")
+        finished.append(judged.where("centre IS NOT NULL"))
+        if not found["sparse"]:
             return finished, depth, deep_nodes
 
-        unfinished = broadcast_if_small(shared.join(sparse, "bucket", "left_semi"), large_bytes)
+        unfinished = broadcast_if_small(judged.where("centre IS NULL").drop("centre"), large_bytes)
         sets = nodes.join(unfinished, "node")
         if depth == covered_depth:
             deep_nodes = materialize(nodes.join(unfinished, "node", "left_semi"))
@@ -223,24 +250,94 @@ def _compare_sketches(nodes: DataFrame, settings: ChosenPaths) -> DataFrame:
         equal = stacked(left["sketch"], np.uint8)[:, None] == stacked(right["sketch"], np.uint8)
         return np.bitwise_count(equal.view(np.uint64)).sum(axis=2, dtype=np.uint8) >= settings.min_agreement
 
-    rows = union_all(buckets).selectExpr("bucket", "node", f"ceil(count / {settings.bucket_rows}) AS blocks")
-    return compare_in_tiles(rows.join(nodes.select("node", "copies", "sketch"), "node"), is_candidate)
+    rows = union_all(buckets).join(nodes.select("node", "copies", "sketch"), "node")
+    one_block = "0L AS block", "1L AS partners", f"{NO_CORE} AS core"
+    small = rows.where("centre IS NULL").selectExpr("bucket", "node", "copies", "sketch", *one_block)
+    # Only connections matter here, and all candidates of the centre are connected through it.
+    core = F.when(_are_candidates("sketch", "centre", settings), 0).otherwise(NO_CORE).alias("core")
+    dense = rows.where("centre IS NOT NULL").select(F.col("bucket").alias("path"), "node", "copies", "sketch", core)
+    dense, n_dense = materialize_counted(dense)
+    if not n_dense:
+        return compare_in_tiles(small, is_candidate)
+    blocks = small.unionByName(cut_into_blocks(dense, ["path"], F.lit(1 / settings.bucket_rows)).drop("path"))
+    return compare_in_tiles(blocks, is_candidate).union(core_reports(dense, ["path"]))
+
+
+def _with_shingles(nodes: DataFrame, n_nodes: int, texts: DataFrame, settings: ChosenPaths) -> DataFrame:
+    """Add ``shingles`` to a stored table of nodes. Only their own texts are shingled again."""
+    wanted = broadcast_if_small(nodes, n_nodes * ROW_BYTES)
+    found = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["checksum"] == wanted["checksum"]))
+    shingles = _per_shingle_set(settings, np.ndarray.tobytes, pa.binary(), "binary")
+    return found.withColumn("shingles", shingles).drop("id", "checksum", "text")
+
+
+def _majority_sets(sets: DataFrame) -> DataFrame:
+    """For each ``root``, as ``centre``, the shingles that most of a few of its sets hold."""
 
+    def majority(voters: list[bytes]) -> bytes:
+        shingles, votes = np.unique(np.frombuffer(b"".join(voters), np.uint64), return_counts=True)
+        return shingles[2 * votes > len(voters)].tobytes()
 
-def _compare_shingles(texts: DataFrame, nodes: DataFrame, groups: DataFrame, settings: ChosenPaths) -> DataFrame:
-    """Compare the real shingle sets within each group of candidates. Only their texts are shingled again."""
-    grouped = materialize(groups.join(nodes.select("node", "copies", "size", "id", "checksum"), "node"))
-    blocks = f"ceil(greatest(count(*) / {settings.bucket_rows}, sum(size) / {MAX_BLOCK_SHINGLES}))"
-    sizes = materialize(grouped.groupBy("root").agg(F.expr(f"least(count(*), {blocks}) AS blocks")))
-    wanted, n_wanted = materialize_counted(grouped.join(sizes, "root"))
-    wanted = broadcast_if_small(wanted, n_wanted * ROW_BYTES)
+    @F.arrow_udf("binary")
+    def vote(samples: pa.Array) -> pa.Array:
+        return pa.array([majority(voters.as_py()) for voters in samples], pa.binary())
+
+    sample = top_k(sets.select("root", "node"), ["root"], [F.xxhash64("node"), "node"], CENTRE_VOTERS)
+    voters = sets.join(materialize(sample), "node", "left_semi")
+    return voters.groupBy("root").agg(vote(F.collect_list("shingles")).alias("centre"))
+
+
+def _closeness(sets: DataFrame, centres: DataFrame) -> DataFrame:
+    """``(root, node, closeness)``: the Jaccard similarity of each set with the centre of its root."""
+
+    def jaccard(*sides: pa.Scalar) -> float:
+        first, second = (np.frombuffer(side.as_py(), np.uint64) for side in sides)
+        shared = len(np.intersect1d(first, second, assume_unique=True))
+        return shared / (len(first) + len(second) - shared)
+
+    @F.arrow_udf("double")
+    def similarity(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(jaccard, firsts, seconds), pa.float64())
+
+    centres, size = materialize_measured(centres, bytes=f"sum(length(centre) + {ROW_BYTES})")
+    paired = sets.join(broadcast_if_small(centres, size["bytes"]), "root")
+    return paired.select("root", "node", similarity("shingles", "centre").alias("closeness"))
+
+
+def _with_cores(grouped: DataFrame, texts: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFrame:
+    """Mark the ``core`` of each group that is more than one block.
+
+    Jaccard distance is a metric, so any two sets within half the allowed distance of a centre are linked. If links
+    need not be counted, the core is wider: the member nearest to the centre, and all that are linked with it.
+    """
+    large = materialize(grouped.groupBy("root").agg(F.sum("load").alias("load")).where("load > 1"))
+    crowds, n_crowded = materialize_counted(grouped.join(large, "root", "left_semi"))
+    if not n_crowded:
+        return grouped.withColumn("core", F.lit(NO_CORE))
+    sets = materialize(_with_shingles(crowds, n_crowded, texts, settings).select("root", "node", "shingles"))
+    measured = materialize(_closeness(sets, _majority_sets(sets)))
+    least = (1 + settings.threshold) / 2 + ROUNDING_MARGIN
+    if not count_links:
+        nearest = materialize(measured.groupBy("root").agg(F.max_by("node", "closeness").alias("node")))
+        centres = sets.join(nearest, "node", "left_semi").selectExpr("root", "shingles AS centre")
+        measured, least = materialize(_closeness(sets, centres)), settings.threshold
+    core = F.when(F.col("closeness") >= least, 0).otherwise(NO_CORE).alias("core")
+    return materialize(grouped.join(measured.drop("root"), "node", "left").select(*grouped.columns, core))
+
+
+def _compare_shingles(
+    texts: DataFrame, nodes: DataFrame, groups: DataFrame, settings: ChosenPaths, count_links: bool
+) -> DataFrame:
+    """Compare the real shingle sets within each group of candidates."""
+    load = f"greatest(1 / {settings.bucket_rows}, least(size / {MAX_BLOCK_SHINGLES}, 1)) AS load"
+    grouped = materialize(groups.join(nodes.selectExpr("node", "copies", "size", "id", "checksum", load), "node"))
+    grouped = _with_cores(grouped, texts, settings, count_links)
+    blocks, n_compared = materialize_counted(cut_into_blocks(grouped, ["root"], F.col("load")).drop("root", "load"))
 
     def is_similar(left: Rows, right: Rows) -> np.ndarray:
         sets = ([np.frombuffer(shingles, np.uint64) for shingles in side["shingles"]] for side in (left, right))
         shared = shared_counts(*sets)
         return shared / (left["size"][:, None] + right["size"] - shared) >= settings.threshold
 
-    shingles = _per_shingle_set(settings, np.ndarray.tobytes, pa.binary(), "binary").alias("shingles")
-    found = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["checksum"] == wanted["checksum"]))
-    rows = found.select(F.col("root").alias("bucket"), "blocks", "node", "copies", "size", shingles)
-    return compare_in_tiles(rows, is_similar)
+    reports = compare_in_tiles(_with_shingles(blocks, n_compared, texts, settings), is_similar)
+    return reports.union(core_reports(grouped, ["root"]))

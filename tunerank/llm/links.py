@@ -2,6 +2,9 @@
 
 Links are never listed. A tile reports, for each of its rows, how many rows it is linked with and one row that it
 is connected to. So all tables here grow with the rows compared, not with the pairs among them.
+
+A crowd of near copies would still take quadratic work. So a join may mark a ``core``: rows that it knows to be linked
+because all lie close to one centre. Their links are counted by a sum, and they meet only the rows outside the core.
 """
 
 import itertools
@@ -9,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunerank.llm.arrays import offsets_of, owners
@@ -17,6 +20,8 @@ from tunerank.operators.lineage import materialize, materialize_measured, scratc
 
 Rows = dict[str, np.ndarray]
 
+NO_CORE = -1
+
 TILE = ("bucket", "low_block", "high_block")
 TOKENS_PER_PRODUCT = 4096
 TILES_PER_REPORT = 256
@@ -32,13 +37,45 @@ def distinct_nodes(members: DataFrame, *payload: str) -> DataFrame:
     return merged.select(F.monotonically_increasing_id().alias("node"), "fingerprint", "copies", "first_id", "sample.*")
 
 
+def cut_into_blocks(rows: DataFrame, by: Sequence[str], load: Column) -> DataFrame:
+    """Prepare the groups of a stored table for ``compare_in_tiles``. ``load`` is the share of a block that a row fills.
+
+    The largest core of a group gets the last blocks to itself, and has only the blocks before them as partners. If
+    there are none, its rows are left out.
+    """
+    loads = rows.groupBy(*by, "core").agg(F.sum(load).alias("load"))
+    largest = F.expr(f"max(IF(core = {NO_CORE}, NULL, struct(load, core))) AS largest")
+    plans = loads.groupBy(*by).agg(F.sum("load").alias("load"), largest).selectExpr(
+        *by,
+        "monotonically_increasing_id() AS bucket",
+        "largest.core AS largest_core",
+        "ceil(coalesce(largest.load, 0)) AS core_blocks",
+        "ceil(load - coalesce(largest.load, 0)) AS blocks",
+    )
+    placed = rows.join(materialize(plans), list(by)).selectExpr(
+        *rows.columns,
+        "bucket",
+        "IF(core = largest_core, blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), blocks)) AS block",
+        "IF(core = largest_core, blocks, blocks + core_blocks) AS partners",
+    )
+    return placed.where("partners > 0")
+
+
+def core_reports(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What ``compare_in_tiles`` would report on the pairs within each core, for a stored table with a row per node."""
+    members = rows.where(f"core <> {NO_CORE}")
+    cores = members.groupBy(*by, "core").agg(F.sum("copies").alias("total"), F.min("node").alias("anchor"))
+    joined = members.join(materialize(cores), [*by, "core"])
+    return joined.selectExpr("node", "total - copies AS links", "anchor").where("links > 0")
+
+
 def compare_in_tiles(rows: DataFrame, is_linked: Callable[[Rows, Rows], np.ndarray]) -> DataFrame:
-    """``(node, links, anchor)`` for each tile in which a node is linked.
+    """``(node, links, anchor)`` for each tile in which a node is linked with one outside its core.
 
-    ``rows`` has a ``bucket``, the number of ``blocks`` to cut it into, a ``node`` with its ``copies``, and whatever
-    ``is_linked`` needs to fill a matrix for two blocks. Every two blocks of a bucket form one tile, so a bucket of
-    any size is shared among tasks. ``links`` adds up the copies of the nodes linked directly, and ``anchor`` is the
-    least node connected within the tile.
+    ``rows`` has a ``bucket``, a ``block`` in it, a ``node`` with its ``copies`` and ``core``, and whatever
+    ``is_linked`` needs to fill a matrix for two blocks. A block forms a tile with each of the first ``partners``
+    blocks, so a bucket of any size is shared among tasks. ``links`` adds up the copies of the nodes linked directly,
+    and ``anchor`` is the least node connected within the tile.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,11 +83,11 @@ def compare_in_tiles(rows: DataFrame, is_linked: Callable[[Rows, Rows], np.ndarr
         while some := list(itertools.islice(found, TILES_PER_REPORT)):
             yield pa.record_batch([np.concatenate(column) for column in zip(*some)], ["node", "links", "anchor"])
 
-    spread = rows.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+    spread = rows.selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
     tiled = spread.selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
     # A stated number of partitions is not merged again: these rows are small for the work that they cause.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tiled.drop("blocks", "other").repartition(tasks, *TILE).sortWithinPartitions(*TILE, "node")
+    ordered = tiled.drop("partners", "other").repartition(tasks, *TILE).sortWithinPartitions(*TILE, "node")
     return ordered.mapInArrow(report, "node long, links long, anchor long")
 
 
@@ -147,6 +184,8 @@ def _tile_links(tile: Rows, is_linked: Callable[[Rows, Rows], np.ndarray]) -> tu
     if not (len(left) and len(right)):
         return nodes[:0], nodes[:0], nodes[:0]
     matrix = is_linked(_pick(tile, left), _pick(tile, right))
+    cores = tile["core"][left, None]
+    matrix &= (cores == NO_CORE) | (cores != tile["core"][right])
     if left[0] == right[0]:
         matrix &= left[:, None] < right
     rows, columns = np.nonzero(matrix)
