@@ -17,7 +17,15 @@ from tunerank.llm import embedding_dedup, jaccard_join, queries, queries_sql
 from tunerank.llm.embedding_dedup import PivotIndex, embedding_classes
 from tunerank.llm.exact_search import top_k_search
 from tunerank.llm.jaccard_join import ChosenPaths, drop_near_duplicates, jaccard_classes
-from tunerank.llm.links import NO_CORE, compare_in_tiles, components, core_reports, cut_into_blocks, shared_counts
+from tunerank.llm.links import (
+    NO_CORE,
+    blocks_met,
+    compare_in_tiles,
+    components,
+    core_reports,
+    cut_into_blocks,
+    shared_counts,
+)
 from tunerank.operators.relational import small_table
 
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
@@ -119,7 +127,7 @@ def tile_rows(monkeypatch):
     counts = []
 
     def counting(rows, is_linked):
-        counts.append(rows.agg(F.sum("partners")).first()[0] or 0)
+        counts.append(rows.agg(F.sum(F.size(blocks_met(rows)))).first()[0] or 0)
         return compare_in_tiles(rows, is_linked)
 
     for join in (jaccard_join, embedding_dedup):
@@ -136,6 +144,17 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark, tile_rows):
     assert sum(tile_rows) < size
 
 
+def test_a_long_chain_that_hangs_on_a_crowd_takes_linear_work(spark, tile_rows):
+    length, crowd = 3000, 500
+    words = [f"w{number}" for number in range(10 * length + 100)]
+    texts = [" ".join(words[10 * step : 10 * step + 104]) for step in range(length)]
+    texts += [f"copy{number} {texts[0]}" for number in range(crowd)]
+    found = jaccard_classes(documents(spark, enumerate(texts)), ChosenPaths(bucket_rows=64, recall=0.99999))
+    links = [crowd + 1, crowd + 2, *[2] * (length - 3), 1, *[crowd + 1] * crowd]
+    assert sorted(found.collect()) == [(key, 0, count) for key, count in enumerate(links)]
+    assert tile_rows[-1] < 6 * len(texts)
+
+
 def test_a_crowd_of_near_vectors_takes_linear_work(spark, tile_rows):
     generator, size = np.random.default_rng(3), 5000
     crowd = generator.standard_normal(64) + 0.06 * generator.standard_normal((size, 64))

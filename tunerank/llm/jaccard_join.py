@@ -2,8 +2,8 @@
 
 This is the join of Christiani, Pagh and Sivertsen (2018). Every shingle set is embedded as a fixed number of
 MinHash tokens. A run splits the sets again and again on sampled tokens, so that two sets stay together for as long
-as they share them. Buckets that have become small are compared by brute force, on their sketches. The groups that
-this connects are then compared on their real shingles, so no link is an estimate and none is counted twice.
+as they share them. Buckets that have become small are compared by brute force, on their sketches. The candidates
+that this finds are then compared on their real shingles, so no link is an estimate and none is counted twice.
 
 In both comparisons, the sets close to the centre of a crowd are a core, and are not compared with each other.
 """
@@ -28,6 +28,7 @@ from tunerank.llm.links import (
     compare_in_tiles,
     components,
     core_reports,
+    cut_along_neighbourhoods,
     cut_into_blocks,
     distinct_nodes,
     shared_counts,
@@ -112,9 +113,9 @@ def _classes(docs: DataFrame, settings: ChosenPaths, key: str, text: str, count_
         sketched = texts.select("id", "checksum", _sketches(settings).alias("sketches"))
         members = materialize(sketched.select("id", "checksum", "sketches.*"))
         nodes = materialize(distinct_nodes(members, "id", "checksum", "size", "tokens", "sketch"))
-        with scratch_scope(docs.sparkSession) as keep_groups:
-            groups = keep_groups(components(_compare_sketches(nodes, settings)))
-        found = classes(members, nodes, _compare_shingles(texts, nodes, groups, settings, count_links))
+        with scratch_scope(docs.sparkSession) as keep_candidates:
+            candidates = keep_candidates(_compare_sketches(nodes, settings))
+        found = classes(members, nodes, _compare_shingles(texts, nodes, candidates, settings, count_links))
         return keep(found.select(F.col("id").alias(key), "class_id", "n_links"))
 
 
@@ -236,7 +237,7 @@ def _final_buckets(
 
 
 def _compare_sketches(nodes: DataFrame, settings: ChosenPaths) -> DataFrame:
-    """Compare the sketches within the final buckets.
+    """``(node, anchor, is_dense)`` from the sketches in the final buckets. Any two candidates share an anchor.
 
     The deeper a pair has to go, the more runs it needs. So the sets that went deeper than the runs so far allow for
     get further runs among themselves.
@@ -257,15 +258,17 @@ def _compare_sketches(nodes: DataFrame, settings: ChosenPaths) -> DataFrame:
     core = F.when(_are_candidates("sketch", "centre", settings), 0).otherwise(NO_CORE).alias("core")
     dense = rows.where("centre IS NOT NULL").select(F.col("bucket").alias("path"), "node", "copies", "sketch", core)
     dense, n_dense = materialize_counted(dense)
-    if not n_dense:
-        return compare_in_tiles(small, is_candidate)
-    blocks = small.unionByName(cut_into_blocks(dense, ["path"], F.lit(1 / settings.bucket_rows)).drop("path"))
-    return compare_in_tiles(blocks, is_candidate).union(core_reports(dense, ["path"]))
+    found = [compare_in_tiles(small, is_candidate).withColumn("is_dense", F.lit(False))]
+    if n_dense:
+        blocks = cut_into_blocks(dense, ["path"], F.lit(1 / settings.bucket_rows)).drop("path")
+        reports = compare_in_tiles(blocks, is_candidate).union(core_reports(dense, ["path"]))
+        found.append(reports.withColumn("is_dense", F.lit(True)))
+    return union_all(found).drop("links").distinct()
 
 
-def _with_shingles(nodes: DataFrame, n_nodes: int, texts: DataFrame, settings: ChosenPaths) -> DataFrame:
+def _with_shingles(nodes: DataFrame, node_bytes: int, texts: DataFrame, settings: ChosenPaths) -> DataFrame:
     """Add ``shingles`` to a stored table of nodes. Only their own texts are shingled again."""
-    wanted = broadcast_if_small(nodes, n_nodes * ROW_BYTES)
+    wanted = broadcast_if_small(nodes, node_bytes)
     found = texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]) & (texts["checksum"] == wanted["checksum"]))
     shingles = _per_shingle_set(settings, np.ndarray.tobytes, pa.binary(), "binary")
     return found.withColumn("shingles", shingles).drop("id", "checksum", "text")
@@ -304,40 +307,64 @@ def _closeness(sets: DataFrame, centres: DataFrame) -> DataFrame:
     return paired.select("root", "node", similarity("shingles", "centre").alias("closeness"))
 
 
-def _with_cores(grouped: DataFrame, texts: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFrame:
-    """Mark the ``core`` of each group that is more than one block.
+def _cores(sets: DataFrame, threshold: float, count_links: bool) -> DataFrame:
+    """``(node, core)`` for the sets that are in the core of their root.
 
     Jaccard distance is a metric, so any two sets within half the allowed distance of a centre are linked. If links
     need not be counted, the core is wider: the member nearest to the centre, and all that are linked with it.
     """
-    large = materialize(grouped.groupBy("root").agg(F.sum("load").alias("load")).where("load > 1"))
-    crowds, n_crowded = materialize_counted(grouped.join(large, "root", "left_semi"))
-    if not n_crowded:
-        return grouped.withColumn("core", F.lit(NO_CORE))
-    sets = materialize(_with_shingles(crowds, n_crowded, texts, settings).select("root", "node", "shingles"))
     measured = materialize(_closeness(sets, _majority_sets(sets)))
-    least = (1 + settings.threshold) / 2 + ROUNDING_MARGIN
+    least = (1 + threshold) / 2 + ROUNDING_MARGIN
     if not count_links:
         nearest = materialize(measured.groupBy("root").agg(F.max_by("node", "closeness").alias("node")))
         centres = sets.join(nearest, "node", "left_semi").selectExpr("root", "shingles AS centre")
-        measured, least = materialize(_closeness(sets, centres)), settings.threshold
-    core = F.when(F.col("closeness") >= least, 0).otherwise(NO_CORE).alias("core")
-    return materialize(grouped.join(measured.drop("root"), "node", "left").select(*grouped.columns, core))
+        measured, least = materialize(_closeness(sets, centres)), threshold
+    return measured.where(F.col("closeness") >= least).selectExpr("node", "0 AS core")
+
+
+def _plan_comparison(
+    texts: DataFrame, nodes: DataFrame, candidates: DataFrame, settings: ChosenPaths, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes that candidates connect, with their ``root`` and ``core``; and the same in blocks.
+
+    A group that fits into one block is compared whole. In a larger one, a set that was a candidate in no dense
+    bucket meets only those that it was connected with in a small one.
+    """
+    load = f"greatest(1 / {settings.bucket_rows}, least(size / {MAX_BLOCK_SHINGLES}, 1)) AS load"
+    described = nodes.selectExpr("node", "copies", "size", "id", "checksum", load)
+    grouped = materialize(components(candidates).join(described, "node"))
+    sizes = grouped.groupBy("root").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
+    large, found = materialize_measured(sizes.where("load > 1"), members="sum(members)")
+    if not found["members"]:
+        grouped = grouped.withColumn("core", F.lit(NO_CORE))
+        return grouped, cut_into_blocks(grouped, ["root"], F.col("load"))
+
+    crowds = materialize(grouped.join(large, "root", "left_semi"))
+    sets = _with_shingles(crowds, found["members"] * ROW_BYTES, texts, settings).select("root", "node", "shingles")
+    cores = _cores(materialize(sets), settings.threshold, count_links)
+    home = F.expr("IF(bool_or(is_dense), NULL, min(anchor)) AS home")
+    homes = candidates.join(crowds, "node", "left_semi").groupBy("node").agg(home)
+    marked = grouped.join(cores, "node", "left").join(homes, "node", "left").fillna(NO_CORE, ["core"])
+    grouped, found = materialize_measured(marked, local="count(home)")
+    if not found["local"]:
+        return grouped, cut_into_blocks(grouped, ["root"], F.col("load"))
+    return grouped, cut_along_neighbourhoods(grouped, candidates.where("NOT is_dense"), F.col("load"))
 
 
 def _compare_shingles(
-    texts: DataFrame, nodes: DataFrame, groups: DataFrame, settings: ChosenPaths, count_links: bool
+    texts: DataFrame, nodes: DataFrame, candidates: DataFrame, settings: ChosenPaths, count_links: bool
 ) -> DataFrame:
-    """Compare the real shingle sets within each group of candidates."""
-    load = f"greatest(1 / {settings.bucket_rows}, least(size / {MAX_BLOCK_SHINGLES}, 1)) AS load"
-    grouped = materialize(groups.join(nodes.selectExpr("node", "copies", "size", "id", "checksum", load), "node"))
-    grouped = _with_cores(grouped, texts, settings, count_links)
-    blocks, n_compared = materialize_counted(cut_into_blocks(grouped, ["root"], F.col("load")).drop("root", "load"))
+    """Compare the real shingle sets of the candidates."""
+    grouped, blocks = _plan_comparison(texts, nodes, candidates, settings, count_links)
+    visits = "coalesce(array_size(visits), 0)" if "visits" in blocks.columns else "0"
+    blocks, size = materialize_measured(
+        blocks.drop("root", "load", "home"), bytes=f"coalesce(sum({ROW_BYTES} + 8 * {visits}), 0)"
+    )
 
     def is_similar(left: Rows, right: Rows) -> np.ndarray:
         sets = ([np.frombuffer(shingles, np.uint64) for shingles in side["shingles"]] for side in (left, right))
         shared = shared_counts(*sets)
         return shared / (left["size"][:, None] + right["size"] - shared) >= settings.threshold
 
-    reports = compare_in_tiles(_with_shingles(blocks, n_compared, texts, settings), is_similar)
+    reports = compare_in_tiles(_with_shingles(blocks, size["bytes"], texts, settings), is_similar)
     return reports.union(core_reports(grouped, ["root"]))

@@ -5,6 +5,7 @@ is connected to. So all tables here grow with the rows compared, not with the pa
 
 A crowd of near copies would still take quadratic work. So a join may mark a ``core``: rows that it knows to be linked
 because all lie close to one centre. Their links are counted by a sum, and they meet only the rows outside the core.
+A long chain has no centre. There, a row meets only the blocks that hold its own neighbourhood.
 """
 
 import itertools
@@ -12,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunerank.llm.arrays import offsets_of, owners
@@ -25,6 +26,7 @@ NO_CORE = -1
 TILE = ("bucket", "low_block", "high_block")
 TOKENS_PER_PRODUCT = 4096
 TILES_PER_REPORT = 256
+CELLS_PER_BLOCK = 8
 
 
 def distinct_nodes(members: DataFrame, *payload: str) -> DataFrame:
@@ -43,6 +45,33 @@ def cut_into_blocks(rows: DataFrame, by: Sequence[str], load: Column) -> DataFra
     The largest core of a group gets the last blocks to itself, and has only the blocks before them as partners. If
     there are none, its rows are left out.
     """
+    return _in_blocks(rows, by, load).where("partners > 0")
+
+
+def cut_along_neighbourhoods(rows: DataFrame, neighbourhoods: DataFrame, load: Column) -> DataFrame:
+    """Like ``cut_into_blocks`` by ``root``, but a row that has a ``home`` need not meet its whole group.
+
+    It can only be linked with nodes that share an ``anchor`` with it in ``neighbourhoods``, which must be of bounded
+    size; its home is one of these anchors. Such rows fill blocks of their own, numbered downwards from -1, in cells
+    that keep neighbours together. ``visits`` lists the blocks that a row meets on their account.
+    """
+    local = rows.where("home IS NOT NULL")
+    plans = materialize(local.groupBy("root").agg(F.ceil(F.sum(load)).alias("blocks")))
+    cell = F.pmod(F.xxhash64("node"), F.ceil(CELLS_PER_BLOCK * F.sum(load).over(Window.partitionBy("home"))))
+    apart = local.withColumn("cell", cell).join(plans, "root").selectExpr(
+        *rows.columns, "-1 - pmod(xxhash64(home, cell), blocks) AS block", "0L AS partners"
+    )
+    others = _in_blocks(rows.where("home IS NULL"), ["root"], load).drop("bucket")
+    placed = materialize(apart.unionByName(others).withColumn("bucket", F.col("root")))
+
+    members = neighbourhoods.join(placed.select("node", "block"), "node")
+    touched = members.selectExpr("anchor", "block AS other").distinct()
+    meetings = members.join(touched, "anchor").where("least(block, other) < 0")
+    visits = meetings.groupBy("node").agg(F.collect_set("other").alias("visits"))
+    return placed.join(visits, "node", "left").where("partners > 0 OR visits IS NOT NULL")
+
+
+def _in_blocks(rows: DataFrame, by: Sequence[str], load: Column) -> DataFrame:
     loads = rows.groupBy(*by, "core").agg(F.sum(load).alias("load"))
     largest = F.expr(f"max(IF(core = {NO_CORE}, NULL, struct(load, core))) AS largest")
     plans = loads.groupBy(*by).agg(F.sum("load").alias("load"), largest).selectExpr(
@@ -52,13 +81,18 @@ def cut_into_blocks(rows: DataFrame, by: Sequence[str], load: Column) -> DataFra
         "ceil(coalesce(largest.load, 0)) AS core_blocks",
         "ceil(load - coalesce(largest.load, 0)) AS blocks",
     )
-    placed = rows.join(materialize(plans), list(by)).selectExpr(
+    return rows.join(materialize(plans), list(by)).selectExpr(
         *rows.columns,
         "bucket",
         "IF(core = largest_core, blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), blocks)) AS block",
         "IF(core = largest_core, blocks, blocks + core_blocks) AS partners",
     )
-    return placed.where("partners > 0")
+
+
+def blocks_met(rows: DataFrame) -> Column:
+    """The blocks with which a row forms a tile: the first ``partners`` ones, and its ``visits`` if it has any."""
+    first = F.expr("IF(partners > 0, sequence(0, partners - 1), array())")
+    return F.concat(first, F.coalesce("visits", F.array())) if "visits" in rows.columns else first
 
 
 def core_reports(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -73,9 +107,9 @@ def compare_in_tiles(rows: DataFrame, is_linked: Callable[[Rows, Rows], np.ndarr
     """``(node, links, anchor)`` for each tile in which a node is linked with one outside its core.
 
     ``rows`` has a ``bucket``, a ``block`` in it, a ``node`` with its ``copies`` and ``core``, and whatever
-    ``is_linked`` needs to fill a matrix for two blocks. A block forms a tile with each of the first ``partners``
-    blocks, so a bucket of any size is shared among tasks. ``links`` adds up the copies of the nodes linked directly,
-    and ``anchor`` is the least node connected within the tile.
+    ``is_linked`` needs to fill a matrix for two blocks. A row goes to one tile for each of its ``blocks_met``, so a
+    bucket of any size is shared among tasks. ``links`` adds up the copies of the nodes linked directly, and
+    ``anchor`` is the least node connected within the tile.
     """
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +117,11 @@ def compare_in_tiles(rows: DataFrame, is_linked: Callable[[Rows, Rows], np.ndarr
         while some := list(itertools.islice(found, TILES_PER_REPORT)):
             yield pa.record_batch([np.concatenate(column) for column in zip(*some)], ["node", "links", "anchor"])
 
-    spread = rows.selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
+    spread = rows.withColumn("other", F.explode(blocks_met(rows)))
     tiled = spread.selectExpr("*", "least(block, other) AS low_block", "greatest(block, other) AS high_block")
     # A stated number of partitions is not merged again: these rows are small for the work that they cause.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = tiled.drop("partners", "other").repartition(tasks, *TILE).sortWithinPartitions(*TILE, "node")
+    ordered = tiled.drop("partners", "visits", "other").repartition(tasks, *TILE).sortWithinPartitions(*TILE, "node")
     return ordered.mapInArrow(report, "node long, links long, anchor long")
 
 
