@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunerank.llm import bpe
+from tunerank.llm import bpe, sentence_pieces
 from tunerank.llm.credentials import STRONG_DETECTORS, scan_secrets
 from tunerank.llm.embedding_dedup import embedding_classes
 from tunerank.llm.exact_search import top_k_search
@@ -11,6 +11,8 @@ from tunerank.llm.jaccard_join import jaccard_classes
 from tunerank.llm.license_templates import NAMES, TEMPLATES
 from tunerank.llm.licenses import scan_licenses
 from tunerank.llm.mixing import Mixture, repeating_weights
+from tunerank.llm.periodic_runs import RUN_FIELDS, longest_run, periodic_runs
+from tunerank.llm.piece_model import PieceModel
 from tunerank.llm.token_counts import count_tokens
 from tunerank.llm.token_files import write_token_files
 from tunerank.llm.toxicity import ToxicityFilter
@@ -129,3 +131,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = fit_toxicity(spark, docs, data_dir).judge(docs)
     held_out, predicted = is_held_out("doc.doc_id").alias("held_out"), F.expr("int(score >= 0.5D) AS predicted")
     return judged.select("doc.doc_id", held_out, "score", predicted, "threshold", "rejected")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and the longest, with digests of all and of the collapsed text."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", *(run[name] for name in RUN_FIELDS)))
+    return found.withColumn("longest", longest_run("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def piece_digests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    coded = sentence_pieces.round_trip("text", PieceModel(model)).alias("coded")
+    return read(spark, data_dir, "documents").select("doc_id", coded).selectExpr(
+        "doc_id",
+        "bigint(size(coded.ids)) AS n_tokens",
+        "sha2(array_join(CAST(coded.ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(coded.decoded, 256) AS decoded_sha256",
+    )
