@@ -8,26 +8,35 @@ from tests.support import data_folder, write_tables
 from tunerank.session import build_session
 
 _OUTCOME = pytest.StashKey[Future]()
+_SHARED_FIXTURES = {"spark", "small_dir", "medium_dir", "odd_dir", "empty_dir", "tmp_path"}
 
 
 @pytest.fixture(scope="module", autouse=True)
 def overlapping_tests(request, tmp_path_factory):
     """Run a module's tests that are marked ``overlap`` side by side, because tiny Spark jobs mostly wait.
 
-    They may use parameters, ``tmp_path`` and fixtures of module or session scope.
+    They may use parameters, ``tmp_path`` and fixtures of module or session scope. Those of later modules that need
+    no fixture of their own run along with them.
     """
 
+    def parameters(item: pytest.Function) -> dict:
+        return item.callspec.params if hasattr(item, "callspec") else {}
+
+    def can_run_now(item: pytest.Function) -> bool:
+        needed = inspect.signature(item.function).parameters.keys() - parameters(item).keys()
+        return item.module is request.module or needed <= _SHARED_FIXTURES
+
     def argument(item: pytest.Function, name: str):
-        if hasattr(item, "callspec") and name in item.callspec.params:
-            return item.callspec.params[name]
+        if name in parameters(item):
+            return parameters(item)[name]
         return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
 
     calls = {
         item: [argument(item, name) for name in inspect.signature(item.function).parameters]
         for item in request.session.items
-        if item.module is request.module and item.get_closest_marker("overlap")
+        if item.get_closest_marker("overlap") and _OUTCOME not in item.stash and can_run_now(item)
     }
-    with ThreadPoolExecutor(6) as pool:
+    with ThreadPoolExecutor(8) as pool:
         for item, arguments in calls.items():
             item.stash[_OUTCOME] = pool.submit(item.function, *arguments)
 
