@@ -8,7 +8,7 @@ from pytest import approx
 
 from tests.brute_force import TextScorer
 from tests.support import assert_same_rows, by_key, write_tables
-from tunerank.operators import common_terms
+from tunerank.operators import common_terms, long_texts
 from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import small_table
@@ -162,3 +162,36 @@ def test_weights_that_round_alike_tie_by_id(spark):
     contenders = common_terms.contenders(terms, postings, k=3, fanout=1)
     found = contenders.where("search = 0").orderBy(F.desc("_score"), "id").limit(3)
     assert by_key(found, "id", "_score") == approx({"100": 0.001, "101": 0.001, "102": 0.001})
+
+
+def test_long_texts_are_searched_exactly_without_joining_their_common_words(spark, monkeypatch):
+    random, common = Random(5), ["the", "love", "night"]
+
+    def text(length: int) -> str:
+        return " ".join([*random.choices(common, k=3), *(f"w{at}" for at in random.sample(range(60_000), length))])
+
+    names = [text(common_terms.MAX_TERMS + 20) for _ in range(60)] + [text(2) for _ in range(1500)]
+    documents = [(f"t{at}", name) for at, name in enumerate(names)]
+    scorer = TextScorer([dict.fromkeys(COLUMNS) | dict(zip(COLUMNS, row)) for row in documents])
+    batch = SearchBatch(word_table(spark, names), TextIndex.build(document_table(spark, documents)))
+    assert batch.is_crowded
+
+    joins = []
+    monkeypatch.setattr(long_texts, "TiledJoin", lambda *sides: joins.append(TiledJoin(*sides)) or joins[-1])
+    found = hit_lists(batch.top_k_hits())
+    assert all(found[name] == scorer.matches(name)[:10] for name in names[:20] + names[-100:])
+
+    holders = [[word in name.split() for name in names] for word in common]
+    plain_pairs = sum(sum(held) ** 2 - sum(held[60:]) ** 2 for held in holders)
+    assert sum(join.rows().where(F.col("term").isin(common)).count() for join in joins) < plain_pairs / 20
+
+
+@pytest.mark.overlap
+def test_long_texts_that_all_tie_are_not_all_scored(spark):
+    words = "explode(array('the', 'love')) AS term"
+    terms = materialize(spark.range(300).selectExpr("id AS search", words, "1L AS repeats"))
+    postings = spark.range(1000, 1300).selectExpr("'name' AS field", words, "string(id) AS id", "0.25D AS weight")
+    scored = long_texts.with_long_texts([], [(terms, materialize(postings))], k=3, fanout=16)
+    assert by_key(scored.groupBy("id", "_score").count(), "id", "_score", "count") == {
+        (str(at), 0.5): 300 for at in range(1000, 1003)
+    }

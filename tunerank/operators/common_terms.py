@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from tunerank.functions.scores import SCORE_STEPS_PER_UNIT, rounded_score
 from tunerank.operators.lineage import materialize, materialize_measured
+from tunerank.operators.long_texts import highest_scores, with_long_texts
 from tunerank.operators.relational import top_k, union_all
 from tunerank.operators.tiles import TiledJoin, key_sizes
 
-# Members carry their rest into each of their groups, which is quadratic in their length. Longer ones are not refined.
+# Members carry their rest into each of their groups, which is quadratic in their length. The best hits of longer ones
+# are found by their essential terms instead.
 MAX_TERMS = 500
 
 Refiner = Callable[[DataFrame], DataFrame | None]
@@ -48,23 +50,20 @@ def _members(rows: DataFrame, keys: list[str], value: str) -> tuple[DataFrame, D
 
 def _sides(
     terms: DataFrame, postings: DataFrame, text_key: list[str], text_value: str
-) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """The queries and texts to refine, and plain joins for the pairs in which one of the two is too long.
+) -> tuple[DataFrame, DataFrame, list[tuple[DataFrame, DataFrame]]]:
+    """The queries and texts to refine, and the terms of those queries and texts of which one or both are too long.
 
-    Those joins have a row per shared term, with the query's ``repeats`` and the text's ``posting``.
+    Those have a row per term, with the query's ``repeats`` or the text's ``posting``.
     """
     queries, long_queries = _members(terms, ["search"], "repeats")
     texts, long_texts = _members(postings, text_key, text_value)
-    plain = [
-        TiledJoin(
-            some_queries.selectExpr("search", "inline(rest) AS (term, repeats)"),
-            some_texts.selectExpr(*text_key, "inline(rest) AS (term, posting)"),
-            ["term"],
-        ).rows()
-        for some_queries, some_texts in ((long_queries, texts), (queries, long_texts), (long_queries, long_texts))
-        if some_queries is not None and some_texts is not None
-    ]
-    return queries, texts, plain
+    each_posting, too_long = [*text_key, "inline(rest) AS (term, posting)"], []
+    if long_queries is not None:
+        long_terms = long_queries.selectExpr("search", "inline(rest) AS (term, repeats)")
+        too_long.append((long_terms, texts.selectExpr(each_posting)))
+    if long_texts is not None:
+        too_long.append((terms, long_texts.selectExpr(each_posting)))
+    return queries, texts, too_long
 
 
 def _extended(members: DataFrame) -> DataFrame:
@@ -145,18 +144,14 @@ def contenders(
     score in the one group whose path skips none of the shared terms. ``unsettled`` may cut the work short, given
     the scores so far; see ``EarlyStop``.
     """
-    queries, texts, plain = _sides(terms, postings, ["field", "id"], "struct(tf, weight)")
-    plain_score = F.expr("sum(repeats * posting.weight) AS score")
-    levels = [shared.groupBy("search", "field", "id").agg(plain_score).drop("field") for shared in plain]
+    queries, texts, too_long = _sides(terms, postings, ["field", "id"], "struct(tf, weight)")
+    levels = []
     meetings = _meetings(queries, texts, lambda crowd: _champions(crowd, k), fanout, lambda on: unsettled(on, levels))
     for depth, pairs in meetings:
         parts = [*(f"values[{place}] * text_values[{place}].weight" for place in range(depth)), _SCORE_BEYOND_PATH]
         levels.append(pairs.selectExpr("search", "id", f"{' + '.join(parts)} AS score"))
-    return _highest(levels)
-
-
-def _highest(scores: list[DataFrame]) -> DataFrame:
-    return union_all(scores).groupBy("search", "id").agg(rounded_score(F.max("score")).alias("_score"))
+    sides = [(asked, held.select("field", "term", "id", "posting.weight")) for asked, held in too_long]
+    return with_long_texts(levels, sides, k, fanout) if sides else highest_scores(levels)
 
 
 class EarlyStop:
@@ -177,7 +172,7 @@ class EarlyStop:
 
     def __call__(self, queries: DataFrame, scores: list[DataFrame]) -> DataFrame | None:
         """The members that are still in doubt. ``scores`` is cut down to each search's best, which are stored."""
-        best = materialize(top_k(_highest(scores), ["search"], [F.desc("_score"), "id"], self._k))
+        best = materialize(top_k(highest_scores(scores), ["search"], [F.desc("_score"), "id"], self._k))
         scores[:] = [best.withColumnRenamed("_score", "score")]
         lists = best.groupBy("search").agg(F.count("*").alias("hits"), F.min("_score").alias("last"))
         lists, total = materialize_measured(lists.join(self._searches, "search"), hits="sum(hits * spellings)")
@@ -196,11 +191,12 @@ def match_counts(terms: DataFrame, postings: DataFrame, fanout: float) -> DataFr
     A document is counted in the group of its last shared term. A crowded group counts all its documents,
     and the groups below it take off those that share a later term, so the sign alternates with depth.
     """
-    queries, texts, plain = _sides(terms, postings.select("id", "term").distinct(), ["id"], "true")
+    queries, texts, too_long = _sides(terms, postings.select("id", "term").distinct(), ["id"], "true")
 
     def summaries(crowd: DataFrame) -> DataFrame:
         return crowd.groupBy("path").agg(F.count("*").alias("documents"))
 
+    plain = (TiledJoin(*side, ["term"]).rows() for side in too_long)
     levels = [shared.select("search", "id").distinct().selectExpr("search", "1L AS share") for shared in plain]
     for depth, pairs in _meetings(queries, texts, summaries, fanout):
         share = f"{(-1) ** (depth - 1)} * coalesce(documents, 1) AS share"
