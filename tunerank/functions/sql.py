@@ -1,8 +1,9 @@
 """Helpers for expressions that are assembled as SQL text."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,4 +18,21 @@ def constants(values: Iterable[float], kind: str = "double") -> str:
     One JSON text is far cheaper to plan than many literals. And as an array is not compiled into the generated
     code, plans that differ only in these values share that code.
     """
-    return f"from_json('{json.dumps(list(values), allow_nan=False)}', 'array<{kind}>')"
+    return f"from_json('{json.dumps(list(values))}', 'array<{kind}>')"
+
+
+def count_below(edges: Sequence[float], value: str) -> str:
+    """SQL for how many of some ascending numbers lie below a value, by binary search. Null and NaN exceed them all."""
+    if not len(edges):
+        return "0"
+    steps = ", ".join(str(2**power) for power in reversed(range(len(edges).bit_length())))
+    stays = f"below + stride > {len(edges)} OR {value} <= get({constants(edges)}, below + stride - 1)"
+    return f"aggregate(array({steps}), 0, (below, stride) -> IF({stays}, below, below + stride))"
+
+
+def table_cell(table: np.ndarray, places: Sequence[str]) -> str:
+    """SQL for the number in a constant table of any dimension, given an expression for the place on each axis."""
+    flat = "0"
+    for size, place in zip(table.shape, places):
+        flat = f"({flat}) * {size} + {place}"
+    return f"{constants(table.ravel().tolist())}[{flat}]"
