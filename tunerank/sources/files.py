@@ -1,7 +1,10 @@
 """Listing folders and handling small text files on whatever file system a path names."""
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +14,13 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_plain(spark: SparkSession, path: str):
+    """Like ``locate``, but without the checksum files that would forbid editing or joining local files."""
+    file_system, location = locate(spark, path)
+    has_checksums = is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return file_system.getRawFileSystem() if has_checksums else file_system, location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)
@@ -39,7 +49,7 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = locate(spark, path)
+    file_system, location = _locate_plain(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -49,7 +59,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that appears whole or not at all."""
-    file_system, location = locate(spark, path)
+    file_system, location = _locate_plain(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -58,3 +68,29 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def concatenate(spark: SparkSession, folder: str, names: Sequence[str], path: str) -> None:
+    """Join non-empty files of one folder into a new file, which appears whole or not at all. They may be used up.
+
+    A file system that can do so joins them itself; HDFS only relinks their blocks. On others the bytes are streamed.
+    """
+    file_system, location = _locate_plain(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    draft = hadoop.fs.Path(folder, f"{uuid.uuid4().hex}.draft")
+    parts = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(names))
+    parts[:] = [hadoop.fs.Path(folder, name) for name in names]
+    if _can_concatenate(file_system, location):
+        file_system.create(draft, False).close()
+        file_system.concat(draft, parts)
+    else:
+        with closing(file_system.create(draft, False)) as target:
+            for part in parts:
+                with closing(file_system.open(part)) as source:
+                    source.transferTo(target)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def _can_concatenate(file_system, location) -> bool:
+    return file_system.hasPathCapability(location, "fs.capability.paths.concat")

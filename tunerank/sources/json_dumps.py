@@ -1,14 +1,18 @@
-"""Dumps of JSON objects, as JSON Lines or as arrays of any size, read in splits and in order.
+"""Dumps of JSON objects, as JSON Lines or as arrays of any size, read and written in parallel and in order.
 
 Spark splits a text file on any separator. An array is split at every closing brace. Running counts of quotes and
 braces then tell which of those end an object of the array; the others lie in a string or end a nested object.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunerank.operators.lineage import materialize, materialize_measured, scratch_scope
+from tunerank.sources import files
 
 _SPLIT = ["file", "split"]
 _BLANKS = r"[ \t\r\n]*"
@@ -20,11 +24,34 @@ _IS_ONE_OBJECT = rf"""text RLIKE r'^{_BLANKS}\{{' AND md5(text) <=> get(from_jso
     map('allowSingleQuotes', 'false')), 1)._end"""
 
 
+def write_json_array(rows: DataFrame, path: str, order: Sequence[str], columns: Sequence[str] | None = None) -> None:
+    """Write a stored table, or some of its columns, as a new file with one array of objects in the given order.
+
+    Nulls are written out, and NaN and the infinities as texts. Each range of a distributed sort writes its own part,
+    and the parts are then joined end to end. The file appears whole or not at all.
+    """
+    spark, parts = rows.sparkSession, f"{path}.{uuid.uuid4().hex}.parts"
+    text = F.to_json(F.struct(*(columns or rows.columns)), {"ignoreNullFields": "false"})
+    # Ranges end at keys that exist, so the first range holds the first row.
+    comma = F.when(F.monotonically_increasing_id() > 0, ",").otherwise("")
+    file_system, location = files.locate(spark, parts)
+    try:
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).select(F.concat(comma, text)).write.text(parts)
+        filled = (status.getPath().getName() for status in file_system.listStatus(location) if status.getLen())
+        ranges = sorted((int(name.split("-")[1]), len(name), name) for name in filled if name.startswith("part-"))
+        files.create_text(spark, f"{parts}/opening", "[\n")
+        files.create_text(spark, f"{parts}/closing", "]\n")
+        files.concatenate(spark, parts, ["opening", *(name for *_, name in ranges), "closing"], path)
+    finally:
+        file_system.delete(location, True)
+
+
 def scan_json_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The objects of a file, or of a folder of files in name order, numbered from 0 as ``seq``.
 
-    The first character tells an array from JSON Lines. A value that does not fit its declared type becomes null;
-    NaN and the infinities may be quoted or bare. A dump that is cut off or malformed anywhere is refused.
+    The first character tells an array from JSON Lines. A text field takes any value, as its JSON text; in other fields
+    a value that does not fit becomes null. NaN and the infinities may be quoted or bare. A dump that is cut off or
+    malformed anywhere is refused.
     """
     opening = _pieces(spark, path, "}").select(F.regexp_extract("value", r"\S", 0).alias("character"))
     is_array = opening.where("character <> ''").first() == ("[",)
