@@ -6,6 +6,7 @@ from tunerank.plans import (
     indexing_sql,
     ingest_sql,
     judging_sql,
+    maintenance_sql,
     playlists_sql,
     ranks_sql,
     reranking_sql,
@@ -19,6 +20,7 @@ _MODULES = (
     indexing_sql,
     ingest_sql,
     judging_sql,
+    maintenance_sql,
     playlists_sql,
     ranks_sql,
     reranking_sql,

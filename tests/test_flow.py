@@ -11,6 +11,7 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, by_key, sql_rows, write_tables
 from tunerank import cli
 from tunerank.learning import registry
+from tunerank.operators.track_index import TrackIndex
 from tunerank.plans import flow, indexing_sql, judging_sql, ranks, searches_sql
 from tunerank.schemas import CODES, ENTITIES, FEATURES, TRACK_EDGE
 from tunerank.sources.store import Store
@@ -81,7 +82,7 @@ def test_rank_judgement_and_parameter_files_of_earlier_runs_are_reused(spark, tm
     rows = flow.search_ranking_end_to_end(spark, tmp_path, tmp_path / "out", parameters=f"{tmp_path}/settings.json")
     store = Store(spark, tmp_path / "out")
     assert by_key(rows, "_id", "point") == {f"t{at}": 9 - at for at in range(5)}
-    assert by_key(store.parts("index").read("documents"), "id", "point")["t1"] == 50 * 80 * 60 * 0.5**3
+    assert by_key(TrackIndex.open(store).documents, "id", "point")["t1"] == 50 * 80 * 60 * 0.5**3
     assert len(store.read_object("model_trees")) == 2
     assert [read_table(spark, tmp_path, name).count() for name in ("saved_ranks", "saved_hits")] == [6, 5]
 
@@ -125,7 +126,7 @@ def test_searches_are_served_by_the_model_trained_on_the_stored_list(spark, smal
     finite = f"SELECT {', '.join(hit)} FROM ({judging_sql.BUILD_JUDGEMENT_LIST}) WHERE isfinite(point)"
     assert_same_rows(rows.where("role <> 'served'").select(hit), sql_rows(finite, small_dir))
 
-    rows, documents = rows.toPandas(), store.parts("index").read("documents").toArrow().to_pylist()
+    rows, documents = rows.toPandas(), TrackIndex.open(store).documents.toArrow().to_pylist()
     predictions = walk_trees(registry.load_model(store).nodes.to_dict("records"), documents)
     expected = dict(zip((document["id"] for document in documents), predictions))
     assert list(rows.prediction) == approx(list(rows["_id"].map(expected)))

@@ -11,6 +11,7 @@ from tunerank.cli import JOBS
 from tunerank.functions.scores import point_score
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import small_table
+from tunerank.operators.track_index import TrackIndex
 from tunerank.plans import indexing, indexing_sql, searches, searches_sql
 from tunerank.sources.store import Store
 
@@ -77,7 +78,7 @@ def test_all_writers_share_the_index_that_searches_read(spark, tmp_path, first,
     requests = [{"keywords": word} for word in ("old", "renamed", "added", "outdated", "later")]
     hits = searches.search_top_hits(spark, write_tables(tmp_path / "log", search_requests=requests), store.root)
     assert by_key(hits, "word", "_id") == {"renamed": "t", "added": "z", "later": "a"}
-    assert by_key(store.parts("index").read("documents"), "id", "id_ind") == {"t": 0, "z": 1, "a": 2}
+    assert by_key(TrackIndex.open(store).documents, "id", "id_ind") == {"t": 0, "z": 1, "a": 2}
 
 
 @pytest.mark.overlap

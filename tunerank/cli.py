@@ -3,18 +3,32 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tunerank.operators.lineage import scratch_scope
-from tunerank.plans import flow, graphs, indexing, ingest, judging, playlists, ranks, reranking, searches, training
+from tunerank.plans import (
+    flow,
+    graphs,
+    indexing,
+    ingest,
+    judging,
+    maintenance,
+    playlists,
+    ranks,
+    reranking,
+    searches,
+    training,
+)
 from tunerank.session import build_session
+from tunerank.sources import files
 from tunerank.sources.store import Store
 from tunerank.streaming import catalogue, edges, judgements, requests
 
-BATCH_MODULES = flow, ingest, graphs, ranks, playlists, indexing, searches, judging, training, reranking
+BATCH_MODULES = flow, ingest, graphs, ranks, playlists, indexing, searches, judging, training, reranking, maintenance
 STREAM_MODULES = catalogue, edges, requests, judgements
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -50,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         known = ", ".join(f"{key}={value}" for key, value in _defaults(job).items() if key != "output_dir")
         command.add_argument("options", nargs="*", type=_option, metavar="NAME=VALUE", help=known or "none")
         command.add_argument("--master", help="the Spark master, if not run through spark-submit")
+        command.add_argument("--keep-versions", type=int, metavar="N", help="from now on, retire older versions")
     return parser
 
 
@@ -67,6 +82,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(request.master)
     store, name = Store(spark, request.output_dir), f"results/{request.job}"
+    if request.keep_versions is not None:
+        store.keep_versions(request.keep_versions)
     with scratch_scope(spark):
         store.write(name, job(spark, request.data_dir, **options))
     print(store.path(name))
+    for output in (*files.child_names(spark, store.root), name):
+        for folder in store.expired(output):
+            print(f"no longer needed: {folder}", file=sys.stderr)

@@ -1,44 +1,110 @@
-"""The features that the ranking model sees."""
+"""The features that a ranking model sees, as a definition that can be stored, edited and turned into columns."""
 
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from tunerank.functions.numbers import finite_or_null
 from tunerank.functions.text import tokens
-from tunerank.schemas import CODES, FEATURES, TEXT_FIELDS
+from tunerank.schemas import CODES, DOCUMENT, FEATURES, TEXT_FIELDS
 
-MISSING_CODE = -1
+MISSING_VALUE = -1
+
+NUMERIC_FIELDS = tuple(field.name for field in DOCUMENT if isinstance(field.dataType, NumericType))
+
+# Names that logs, training tables and models use for something else.
+RESERVED_NAMES = frozenset({"word", "matched", "hit_pos", "is_test", "fold", "lot", "task", "leaf"})
 
 
 @dataclass(frozen=True)
-class FeatureSet:
-    """Named, ordered features. Each is the document's field of that name if the query matches it, else 0."""
+class Feature:
+    """A numeric field of the document if the query shares a token with one of the ``match_fields``, else 0.
 
-    name: str = "music_features"
-    features: tuple[str, ...] = FEATURES
+    A null or non-finite value counts as -1. Only ``point`` stays as it is, as training skips rows that lack it.
+    """
+
+    name: str
+    value_field: str
     match_fields: tuple[str, ...] = TEXT_FIELDS
 
+    def __post_init__(self):
+        if self.value_field not in NUMERIC_FIELDS:
+            raise ValueError(f"'{self.value_field}' is not one of the numeric fields {', '.join(NUMERIC_FIELDS)}")
+        if not self.match_fields or not set(self.match_fields) <= set(TEXT_FIELDS):
+            raise ValueError(f"feature '{self.name}' must match on some of {', '.join(TEXT_FIELDS)}")
+        if not re.fullmatch("[a-z][a-z0-9_]*", self.name) or self.name in RESERVED_NAMES:
+            raise ValueError(f"'{self.name}' cannot name a feature")
+
+    @property
+    def matches_every_hit(self) -> bool:
+        return set(self.match_fields) == set(TEXT_FIELDS)
+
+    def of_hit(self) -> Column:
+        """The value for a ``word`` and a ``_source`` that is known to match it in some text field."""
+        field = f"_source.{self.value_field}"
+        value = F.col(field) if self.value_field == "point" else F.coalesce(finite_or_null(field), F.lit(MISSING_VALUE))
+        value = value.cast("double")
+        return value if self.matches_every_hit else F.when(_matches(self.match_fields), value).otherwise(0.0)
+
+
+class FeatureSet:
+    """Named, ordered features. The name of a field stands for the feature of that name that matches on all texts."""
+
+    def __init__(self, name: str = "music_features", features: Sequence[Feature | str] = FEATURES):
+        self.name = name
+        self.features = tuple(each if isinstance(each, Feature) else Feature(each, each) for each in features)
+        self.names = tuple(feature.name for feature in self.features)
+        if not re.fullmatch(r"[^\W_][\w-]*", name):
+            raise ValueError(f"'{name}' cannot name a feature set")
+        if not self.names or len(set(self.names)) < len(self.names):
+            raise ValueError(f"feature set '{name}' needs at least one feature, and each name only once")
+
+    @classmethod
+    def parse(cls, description: Mapping) -> "FeatureSet":
+        """The inverse of ``describe``. A feature may leave out all but its name."""
+        features = [
+            Feature(each["name"], each.get("value_field", each["name"]), tuple(each.get("match_fields", TEXT_FIELDS)))
+            for each in description["featureset"]["features"]
+        ]
+        return cls(description["featureset"]["name"], features)
+
     def describe(self) -> dict:
         """The definition as a JSON object, from which a search service can evaluate the same features."""
         features = [
-            {"name": feature, "params": ["keywords"], "match_fields": list(self.match_fields), "value_field": feature}
+            {**vars(feature), "match_fields": list(feature.match_fields), "params": ["keywords"]}
             for feature in self.features
         ]
         return {"featureset": {"name": self.name, "features": features}}
 
+    @property
+    def document_fields(self) -> set[str]:
+        """The fields of ``_source`` that ``attach`` reads."""
+        texts = (field for each in self.features if not each.matches_every_hit for field in each.match_fields)
+        return {*texts, *(each.value_field for each in self.features)}
+
+    def attach(self, hits: DataFrame) -> DataFrame:
+        """Replace the ``_source`` of search hits or judgements with the struct ``features``."""
+        values = (feature.of_hit().alias(feature.name) for feature in self.features)
+        return hits.withColumn("features", F.struct(*values)).drop("_source")
+
     def log_features(self, pairs: DataFrame, documents: DataFrame) -> DataFrame:
-        """Add ``matched`` and the features to ``(word, _id)`` pairs. A missing document matches nothing."""
-        known = documents.select(
-            F.col("id").alias("_id"), tokens(F.concat_ws(" ", *self.match_fields)).alias("held"), *self.features
-        )
-        matched = F.coalesce(F.arrays_overlap(tokens("word"), "held"), F.lit(False))
-        values = (f"IF(matched, double({feature}), 0D) AS {feature}" for feature in self.features)
-        joined = pairs.join(known, "_id", "left").withColumn("matched", matched)
-        return joined.selectExpr(*pairs.columns, "matched", *values)
+        """Add ``matched`` and the features to any ``(word, _id)`` pairs. A missing document matches nothing."""
+        source = F.struct(*sorted({*self.document_fields, *TEXT_FIELDS})).alias("_source")
+        joined = pairs.join(documents.select(F.col("id").alias("_id"), source), "_id", "left")
+        values = (F.when(F.col("matched"), each.of_hit()).otherwise(0.0).alias(each.name) for each in self.features)
+        return joined.withColumn("matched", _matches(TEXT_FIELDS)).select(*pairs.columns, "matched", *values)
+
+
+def _matches(fields: Sequence[str]) -> Column:
+    held = tokens(F.concat_ws(" ", *(f"_source.{field}" for field in fields)))
+    return F.coalesce(F.arrays_overlap(tokens("word"), held), F.lit(False))
 
 
 def training_matrix(judgements: DataFrame) -> DataFrame:
     """Replace the ``_source`` of judgements, which already have ``point``, with the three key codes."""
-    codes = (f"coalesce(_source.{code}, {MISSING_CODE}) AS {code}" for code in CODES)
+    codes = (f"coalesce(_source.{code}, {MISSING_VALUE}) AS {code}" for code in CODES)
     return judgements.selectExpr("*", *codes).drop("_source")

@@ -1,8 +1,13 @@
-"""Where parameters, feature set and model live in a store."""
+"""Where parameters, feature sets and models live in a store.
+
+The store's own feature set and model are the outputs ``feature_set`` and ``model``. A ``trial`` has outputs of the
+same names under ``trials/<trial>``, and leaves those in service alone.
+"""
 
 import json
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import asdict
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +22,13 @@ MODEL_NAME = "track_ranker"
 # The type under which learning-to-rank search plugins accept trees as nested JSON.
 PAYLOAD_TYPE = "model/xgboost+json"
 
+# A feature set, the path of a JSON file that describes one, or a list of document fields.
+FeatureSetChoice = FeatureSet | str | Sequence[str]
+
+
+def output_name(name: str, trial: str | None) -> str:
+    return f"trials/{trial}/{name}" if trial else name
+
 
 def save_parameters(store: Store, parameters: Parameters) -> None:
     store.write_object("parameters", asdict(parameters))
@@ -27,10 +39,10 @@ def read_parameters(spark: SparkSession, source: Parameters | str) -> Parameters
     return source if isinstance(source, Parameters) else Parameters(**json.loads(files.read_text(spark, source)))
 
 
-def load_parameters(store: Store, otherwise: Callable[[], Parameters] = Parameters) -> Parameters:
-    """The stored parameters. Only if there are none is ``otherwise`` called, and its result stored."""
+def load_parameters(store: Store) -> Parameters:
+    """The stored parameters. If there are none, the defaults are stored first."""
     if not store.has("parameters"):
-        save_parameters(store, otherwise())
+        save_parameters(store, Parameters())
     return Parameters(**store.read_object("parameters"))
 
 
@@ -40,22 +52,47 @@ def choose_parameters(store: Store, given: Parameters | str | None) -> None:
         save_parameters(store, read_parameters(store.spark, given))
 
 
-def save_feature_set(store: Store, feature_set: FeatureSet = FeatureSet()) -> None:
-    store.write_object("feature_set", feature_set.describe())
+def save_feature_set(store: Store, feature_set: FeatureSet, trial: str | None = None) -> None:
+    store.write_object(output_name("feature_set", trial), feature_set.describe())
+
+
+def load_feature_set(store: Store, trial: str | None = None) -> FeatureSet:
+    """The stored feature set. If there is none, the default one is stored first."""
+    if not store.has(output_name("feature_set", trial)):
+        save_feature_set(store, FeatureSet(), trial)
+    return FeatureSet.parse(store.read_object(output_name("feature_set", trial)))
+
+
+def choose_feature_set(store: Store, given: FeatureSetChoice | None) -> FeatureSet:
+    """Store a feature set that was given in place of the earlier one, and return the one that the store now has."""
+    if isinstance(given, str):
+        given = FeatureSet.parse(json.loads(files.read_text(store.spark, given)))
+    if given is not None:
+        save_feature_set(store, given if isinstance(given, FeatureSet) else FeatureSet(features=given))
+    return load_feature_set(store)
+
+
+def save_model(
+    store: Store, model: RankingModel, feature_set: FeatureSet, trial: str | None = None, **description: Any
+) -> DataFrame:
+    """Store the model's nodes and return them. Its marker keeps the feature set, whatever becomes of the stored one."""
+    nodes = model.model_nodes(store.spark)
+    return store.write(output_name("model", trial), nodes, feature_set=feature_set.describe(), **description)
 
 
-def save_model(store: Store, model: RankingModel) -> DataFrame:
-    """Store the model's nodes for ``load_model`` and return them."""
-    return store.write("model", model.model_nodes(store.spark))
+def model_feature_set(store: Store, trial: str | None = None) -> FeatureSet:
+    """The feature set that the stored model was trained on."""
+    described = store.require(output_name("model", trial)).description.get("feature_set")
+    return FeatureSet.parse(described) if described else FeatureSet()
 
 
-def load_model(store: Store) -> RankingModel:
-    return RankingModel.from_table(store.read("model"))
+def load_model(store: Store, trial: str | None = None) -> RankingModel:
+    return RankingModel.from_table(store.read(output_name("model", trial)), model_feature_set(store, trial).names)
 
 
-def export_model(store: Store, model: RankingModel, feature_set: FeatureSet = FeatureSet()) -> None:
-    """Write the trees as a JSON file, and the payload that publishes them to a search service."""
-    trees = model.nested_trees()
+def export_model(store: Store, model: RankingModel) -> None:
+    """Write the model just saved as JSON trees, and as the payload that publishes them to a search service."""
+    trees, sources = model.nested_trees(), {"model": store.stamp("model")}
     definition = {"name": MODEL_NAME, "model": {"type": PAYLOAD_TYPE, "definition": trees}}
-    store.write_object("model_trees", trees)
-    store.write_object("model_payload", {"feature_set": feature_set.name, "model": definition})
+    store.write_object("model_trees", trees, sources)
+    store.write_object("model_payload", {"feature_set": model_feature_set(store).name, "model": definition}, sources)

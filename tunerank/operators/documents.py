@@ -1,5 +1,7 @@
 """Track documents: one row per track with its attributes, key codes, ranks and point."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest(updates.where("id IS NOT NULL").select("id", *ATTRIBUTES, *UPDATE_ORDER), ["id"], UPDATE_ORDER)
 
 
+def before_any_update(documents: DataFrame) -> DataFrame:
+    """Add a null ``changed_at`` and ``update_id``, which every update beats."""
+    return documents.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id")
+
+
 def _distinct_keys(rows: DataFrame) -> DataFrame:
     return rows.where("id IS NOT NULL").unpivot([], list(KEY_COLUMNS), "key_column", "key_value").distinct()
 
@@ -65,12 +72,11 @@ def known_codes(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
     return _match_keys(dictionary, _distinct_keys(rows), "left_semi")
 
 
-def new_codes(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
-    """Dictionary rows for the keys that have no code yet. They continue the numbering, so no code changes."""
-    unknown = _match_keys(_distinct_keys(rows), known_codes(dictionary, rows), "left_anti")
-    one_row_per_column = dictionary.groupBy("key_column").agg(F.count("*").alias("taken"))
-    shifted = _numbered(unknown).join(F.broadcast(one_row_per_column), "key_column", "left")
-    return shifted.selectExpr("key_column", "code + coalesce(taken, 0) AS code", "key_value")
+def new_codes(known: DataFrame, rows: DataFrame, taken: Mapping[str, int]) -> DataFrame:
+    """Dictionary rows for the keys that are not ``known``. They follow the codes ``taken`` in each key column."""
+    first_free = F.create_map(*(F.lit(part) for pair in taken.items() for part in pair))[F.col("key_column")]
+    numbered = _numbered(materialize(_match_keys(_distinct_keys(rows), known, "left_anti")))
+    return numbered.withColumn("code", F.col("code") + first_free)
 
 
 def encode_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -121,6 +127,12 @@ def build_documents(attributes: DataFrame, dictionary: DataFrame, ranks: DataFra
     return encode_ids(attributes, ranked).withColumn("point", point_score()).select(*DOCUMENT_FIELDS, *further)
 
 
+def track_documents(tracks: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The whole documents of a track edge list, which is read once."""
+    versions = materialize(dedup_documents(tracks))
+    return build_documents(indexed_versions(versions), key_dictionary(versions), ranks)
+
+
 def upsert_documents(existing: DataFrame, updates: DataFrame, key: str = "id") -> DataFrame:
     """Replace or insert whole documents; ``updates`` has at most one per key."""
     return existing.join(updates.select(key), key, "left_anti").unionByName(updates)

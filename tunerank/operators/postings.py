@@ -1,7 +1,6 @@
 """The inverted index of the documents' text fields."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from tunerank.functions.scores import inverse_document_frequency, term_weight
 from tunerank.functions.text import tokens
 from tunerank.operators.lineage import materialize
-from tunerank.operators.relational import union_all
 from tunerank.schemas import TEXT_FIELDS
 
 POSTING_KEY = ["field", "term", "id"]
@@ -56,34 +54,42 @@ def add_up_terms(counts: DataFrame) -> DataFrame:
     return sums.where("df <> 0 OR total_tf <> 0")
 
 
-def _field_counts(postings: DataFrame, sign: int = 1) -> DataFrame:
-    """Likewise for a field's ``n_docs`` and ``total_dl``. The shares ``tf / dl`` of one text add up to 1."""
-    return postings.selectExpr("field", f"{sign} * tf / dl AS n_docs", f"{sign} * tf AS total_dl")
+def _field_totals(postings: DataFrame) -> DataFrame:
+    """Each field's ``n_docs`` and ``total_dl``. The shares ``tf / dl`` of one text add up to 1."""
+    return postings.groupBy("field").agg(F.expr("bigint(rint(sum(tf / dl))) AS n_docs"), F.sum("tf").alias("total_dl"))
 
 
-def _add_up_fields(counts: DataFrame) -> DataFrame:
-    sums = F.expr("bigint(rint(sum(n_docs))) AS n_docs"), F.sum("total_dl").alias("total_dl")
-    return counts.groupBy("field").agg(*sums).where("n_docs > 0")
+def posting_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The postings that are added, removed or changed when the ``old`` documents give way to the ``new``."""
+    sides = [
+        build_postings(documents).selectExpr(*POSTING_KEY, f"tf AS {side}_tf", f"dl AS {side}_dl")
+        for side, documents in (("old", old), ("new", new))
+    ]
+    differing = sides[0].join(sides[1], POSTING_KEY, "full").where("NOT (old_tf <=> new_tf AND old_dl <=> new_dl)")
+    change = "CASE WHEN old_tf IS NULL THEN 'added' WHEN new_tf IS NULL THEN 'removed' ELSE 'changed' END"
+    return differing.selectExpr(*POSTING_KEY, f"{change} AS change", "old_tf", "old_dl", "new_tf", "new_dl")
 
 
-@dataclass(frozen=True)
 class TextIndex:
     """Stored postings, with ``terms (field, term, df, total_tf)`` and ``fields (field, n_docs, total_dl)``."""
 
-    postings: DataFrame
-    terms: DataFrame
-    fields: DataFrame
+    def __init__(self, postings: DataFrame, terms: DataFrame, fields: DataFrame):
+        self.postings, self.terms, self.fields = postings, terms, fields
 
     @classmethod
     def build(cls, documents: DataFrame, write: Writer = write_scratch) -> "TextIndex":
         postings = write("postings", build_postings(documents))
-        terms, fields = add_up_terms(term_counts(postings)), _add_up_fields(_field_counts(postings))
+        terms, fields = add_up_terms(term_counts(postings)), _field_totals(postings)
         return cls(postings, write("terms", terms), write("fields", fields))
 
     @classmethod
     def load(cls, read: Callable[[str], DataFrame]) -> "TextIndex":
         return cls(read("postings"), read("terms"), read("fields"))
 
+    def holding(self, wanted: DataFrame) -> "TextIndex":
+        """A part of the index that has all the terms of a stored table, and is as cheap as possible to read."""
+        return self
+
     def statistics(self) -> DataFrame:
         """The terms with their ``idf`` and their field's ``n_docs`` and ``avgdl``."""
         one_row_per_field = F.broadcast(self.fields.selectExpr("field", "n_docs", "total_dl / n_docs AS avgdl"))
@@ -94,28 +100,3 @@ class TextIndex:
         statistics = self.statistics().join(wanted.select("term").distinct(), "term", "left_semi")
         weighted = self.postings.join(statistics, ["field", "term"])
         return weighted.select(*POSTING_KEY, "tf", term_weight(k1, b).alias("weight"))
-
-    def changes(self, documents: DataFrame) -> DataFrame:
-        """The postings that are added, removed or changed when these documents are replaced or inserted."""
-        old = self.postings.join(documents.select("id"), "id", "left_semi")
-        sides = [
-            postings.selectExpr(*POSTING_KEY, f"tf AS {side}_tf", f"dl AS {side}_dl")
-            for side, postings in (("old", old), ("new", build_postings(documents)))
-        ]
-        differing = sides[0].join(sides[1], POSTING_KEY, "full").where("NOT (old_tf <=> new_tf AND old_dl <=> new_dl)")
-        change = "CASE WHEN old_tf IS NULL THEN 'added' WHEN new_tf IS NULL THEN 'removed' ELSE 'changed' END"
-        return differing.selectExpr(*POSTING_KEY, f"{change} AS change", "old_tf", "old_dl", "new_tf", "new_dl")
-
-    def apply(self, changes: DataFrame, write: Writer = write_scratch) -> "TextIndex":
-        """The index after a stored table of ``changes``. The statistics are adjusted, not counted again."""
-        gone, come = (
-            changes.where(f"{side}_tf IS NOT NULL").selectExpr(*POSTING_KEY, f"{side}_tf AS tf", f"{side}_dl AS dl")
-            for side in ("old", "new")
-        )
-        terms = union_all([self.terms, term_counts(gone, -1), term_counts(come)])
-        fields = union_all([self.fields, _field_counts(gone, -1), _field_counts(come)])
-        return TextIndex(
-            write("postings", self.postings.join(gone, POSTING_KEY, "left_anti").unionByName(come)),
-            write("terms", add_up_terms(terms)),
-            write("fields", _add_up_fields(fields)),
-        )

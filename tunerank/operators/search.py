@@ -73,6 +73,7 @@ class SearchBatch:
         fanout: float = FANOUT,
     ):
         self._queries, terms = _analyzed(queries, "string(NULL)" if owners is None else "artist")
+        index = index.holding(terms)
         postings = index.weighted_postings(terms.where("scope IS NULL"), k1, b)
         if owners is not None:
             restricted = terms.where("scope IS NOT NULL")

@@ -1,12 +1,20 @@
-"""The whole search index: documents, the dictionary behind their codes, and their postings."""
+"""The stored search index: documents, the dictionary behind their codes, their postings and term statistics.
 
-from dataclasses import dataclass, replace
+A version of the index is a list of segments. A delivery adds a segment with its own documents and with tombstones for
+those that it replaces, and shares all other segments with the version before. Readers merge the segments.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
+from functools import cached_property
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunerank.operators.documents import (
     UPDATE_ORDER,
+    before_any_update,
     build_documents,
     dedup_documents,
     indexed_versions,
@@ -16,64 +24,203 @@ from tunerank.operators.documents import (
     upsert_documents,
     with_point,
 )
-from tunerank.operators.lineage import materialize
-from tunerank.operators.postings import TextIndex, Writer, write_scratch
-from tunerank.schemas import RANKS
-from tunerank.sources.store import Store
+from tunerank.operators.lineage import materialize, materialize_counted, scratch_scope
+from tunerank.operators.postings import TextIndex, add_up_terms
+from tunerank.operators.relational import small_table, union_all
+from tunerank.operators.segments import Content, Segment, first_to_fold, live_rows
+from tunerank.schemas import ATTRIBUTES, DOCUMENT_FIELDS, KEY_COLUMNS, RANKS, TEXT_FIELDS
+from tunerank.sources.keyed_tables import Lookup
+from tunerank.sources.store import Sources, Store, Version, digest
 
+INDEX = "index"
 
-def documents_and_dictionary(
-    tracks: DataFrame, ranks: DataFrame, write: Writer = write_scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The stored documents of a track edge list, and the codes of all keys in it. The edge list is read once."""
-    versions = materialize(dedup_documents(tracks))
-    dictionary = key_dictionary(versions)
-    return write("documents", build_documents(indexed_versions(versions), dictionary, ranks)), dictionary
+
+class Delivery(NamedTuple):
+    """The updates that an index accepts. ``old`` has the segment and texts of the document that a row replaces."""
+
+    rows: DataFrame
+    size: int
+    lookup: Lookup
+
+    def replaced(self) -> DataFrame:
+        return self.rows.where("old IS NOT NULL").select("id", "old.*")
 
 
-@dataclass(frozen=True)
 class TrackIndex:
-    """Stored tables that belong together. ``ranks`` is always a stored table with one ``page_rank`` per key.
+    """One version of a store's index. It never changes; the methods that write return the next version.
 
-    ``updates`` has the ``changed_at`` and ``update_id`` of each track that an update has set, if any has.
+    ``generation`` counts the deliveries merged since the build. ``numbering`` is equal for all versions in which a key
+    has the same code. ``notes`` are kept for callers from one version to the next, and are lost in a rebuild.
+    Wherever ``ranks`` are taken, they are ``(entity, id, page_rank)`` with one row per key.
     """
 
-    documents: DataFrame
-    dictionary: DataFrame
-    text: TextIndex
-    updates: DataFrame | None = None
+    def __init__(self, store: Store, version: Version, opened: Sequence[Segment] = ()):
+        self._store, self.version = store, version
+        self._state = Store(store.spark, version.folder).read_object("state")
+        self.generation, self.numbering, self.notes = (self._state[key] for key in ("generation", "numbering", "notes"))
+        self.segments = list(opened) or [
+            Segment(Store(store.spark, f"{store.root}/{INDEX}/{summary['name']}"), summary)
+            for summary in self._state["segments"]
+        ]
 
     @classmethod
-    def build(cls, tracks: DataFrame, ranks: DataFrame, write: Writer = write_scratch) -> "TrackIndex":
-        documents, dictionary = documents_and_dictionary(tracks, ranks, write)
-        return cls(documents, write("dictionary", dictionary), TextIndex.build(documents, write))
+    def open(cls, store: Store, generation: int | None = None) -> "TrackIndex":
+        """The current version, or the kept one of a given generation."""
+        for version in store.versions(INDEX):
+            if generation in (None, (index := cls(store, version)).generation):
+                return index
+        raise FileNotFoundError(f"{store.root} has no index{'' if generation is None else f' of version {generation}'}")
 
     @classmethod
-    def load(cls, parts: Store) -> "TrackIndex":
-        updates = parts.read("updates") if parts.has("updates") else None
-        return cls(parts.read("documents"), parts.read("dictionary"), TextIndex.load(parts.read), updates)
+    def build(cls, store: Store, tracks: DataFrame, ranks: DataFrame, sources: Sources | None = None) -> "TrackIndex":
+        """Replace the store's index with that of a track edge list, which is read once."""
+        with scratch_scope(store.spark):
+            content, numbering = _from_scratch(tracks, ranks)
+            state = {"generation": 0, "numbering": numbering, "notes": {}}
+            return cls._commit(store, state, [], content, sources=sources)
+
+    @cached_property
+    def updated_documents(self) -> DataFrame:
+        """The documents with the ``changed_at`` and ``update_id`` of the update that set them, or nulls."""
+        return live_rows(self.segments, "documents").drop("segment")
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        return self.updated_documents.select(*DOCUMENT_FIELDS)
+
+    @cached_property
+    def text(self) -> TextIndex:
+        totals = [(field, self._total(f"n_docs_{field}"), self._total(f"total_dl_{field}")) for field in TEXT_FIELDS]
+        filled = [total for total in totals if total[1]]
+        fields = small_table(self._store.spark, filled, "field string, n_docs bigint, total_dl bigint")
+        return _StoredText(self.segments, fields)
 
-    def with_ranks(self, ranks: DataFrame) -> "TrackIndex":
-        """The index with every document's ranks and point taken anew."""
-        return replace(self, documents=with_point(self.documents.drop(*RANKS), ranks).select(self.documents.columns))
+    def find(self, ids: DataFrame) -> DataFrame:
+        """The ``updated_documents`` of just those files that can hold the ids in the only column of a table."""
+        return live_rows(self.segments, "documents", _lookup(ids, self.segments)).drop("segment")
 
-    def not_outdated(self, delivery: DataFrame) -> DataFrame:
+    def updates(self) -> DataFrame:
+        """The newest merged update of each track."""
+        return self.updated_documents.where("update_id IS NOT NULL").select("id", *ATTRIBUTES, *UPDATE_ORDER)
+
+    def accept(self, updates: DataFrame) -> Delivery:
         """Those of a stored table of updates, one per track, that are not older than one merged before."""
-        if self.updates is None:
-            return delivery
-        merged = self.updates.select("id", F.struct(*UPDATE_ORDER).alias("merged"))
-        is_current = F.isnull("merged") | (F.struct(*UPDATE_ORDER) >= F.col("merged"))
-        return materialize(delivery.join(merged, "id", "left").where(is_current).drop("merged"))
-
-    def upsert(self, delivery: DataFrame, ranks: DataFrame, write: Writer = write_scratch) -> "TrackIndex":
-        """The index after a stored table of updates, one per track. Keys keep their codes, so models stay valid."""
-        delivery = self.not_outdated(delivery)
-        dictionary = write("dictionary", self.dictionary.unionByName(new_codes(self.dictionary, delivery)))
-        codes = known_codes(dictionary, delivery)
-        changed = materialize(build_documents(delivery, codes, ranks).select(self.documents.columns))
-        documents = write("documents", upsert_documents(self.documents, changed))
-        text = self.text.apply(materialize(self.text.changes(changed)), write)
-        updates = delivery.select("id", *UPDATE_ORDER)
-        if self.updates is not None:
-            updates = upsert_documents(self.updates, updates)
-        return TrackIndex(documents, dictionary, text, write("updates", updates))
+        lookup = _lookup(updates.select(F.explode(F.array(*KEY_COLUMNS))), self.segments)
+        held = live_rows(self.segments, "documents", lookup).join(updates.select("id"), "id", "left_semi")
+        order = F.struct(*UPDATE_ORDER)
+        before = held.select("id", order.alias("merged"), F.struct("segment", *TEXT_FIELDS).alias("old"))
+        newest = updates.join(before, "id", "left").where(F.isnull("merged") | (order >= F.col("merged")))
+        return Delivery(*materialize_counted(newest.drop("merged")), lookup)
+
+    def merge(self, delivery: Delivery, ranks: DataFrame, **notes: Any) -> "TrackIndex":
+        """The next generation. Keys keep their codes, so models stay valid. Small segments are folded on the way."""
+        state = self._state | {"generation": self.generation + 1, "notes": self.notes | notes}
+        if not delivery.size:
+            return self._next(state, self.segments, None, self.version.stamp)
+        with scratch_scope(self._store.spark):
+            documents, dictionary = self._encoded(delivery, ranks)
+            first = first_to_fold([each.size for each in self.segments], delivery.size)
+            shared, folded = self.segments[:first], self.segments[first:]
+            if folded:
+                documents = upsert_documents(live_rows(folded, "documents").drop("segment"), materialize(documents))
+                dictionary = union_all([dictionary, *(each.read("dictionary") for each in folded)])
+            earlier = [each.read("tombstones") for each in folded if each.summary["replaces"]]
+            still_needed = F.col("segment").isin([each.name for each in shared])
+            tombstones = union_all([delivery.replaced(), *earlier]).where(still_needed) if shared else None
+            size = delivery.size + sum(each.size for each in folded)
+            return self._next(state, shared, Content(documents, dictionary, size, tombstones))
+
+    def compact(self) -> "TrackIndex":
+        """The same content in a single segment without tombstones. Nothing that was built from it becomes stale."""
+        return self if len(self.segments) == 1 else self._rewritten(self.updated_documents, self.version.stamp)
+
+    def rescore(self, ranks: DataFrame, sources: Sources) -> "TrackIndex":
+        """The index with every document's ranks and point taken anew. That compacts it too."""
+        with scratch_scope(self._store.spark):
+            documents = with_point(self.updated_documents.drop(*RANKS), materialize(ranks))
+            return self._rewritten(documents.select(self.updated_documents.columns), sources=sources)
+
+    def rebase(self, tracks: DataFrame, ranks: DataFrame, sources: Sources) -> "TrackIndex":
+        """The index of another track edge list, with the merged updates on top of it. All keys are numbered anew."""
+        with scratch_scope(self._store.spark):
+            content, numbering = _from_scratch(tracks, ranks, materialize(self.updates()))
+            return self._next(self._state | {"numbering": numbering}, [], content, sources=sources)
+
+    def _encoded(self, delivery: Delivery, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """A delivery's whole documents and its new codes. Codes and ranks are read only for its own keys."""
+        rows = delivery.rows.drop("old")
+        nearby = union_all(each.read("dictionary", delivery.lookup) for each in self.segments)
+        known = materialize(known_codes(nearby, rows))
+        added = new_codes(known, rows, {column: self._total(f"codes_{column}") for column in KEY_COLUMNS})
+        codes = known.unionByName(added)
+        return build_documents(rows, codes, ranks.join(codes.selectExpr("key_value AS id"), "id", "left_semi")), added
+
+    def _total(self, figure: str) -> int:
+        return sum(each.summary[figure] for each in self.segments)
+
+    def _rewritten(
+        self, documents: DataFrame, stamp: str | None = None, sources: Sources | None = None
+    ) -> "TrackIndex":
+        dictionary = union_all(each.read("dictionary") for each in self.segments)
+        return self._next(self._state, [], Content(documents, dictionary, self._total("codes_id")), stamp, sources)
+
+    def _next(
+        self,
+        state: Mapping[str, Any],
+        shared: Sequence[Segment],
+        content: Content | None,
+        stamp: str | None = None,
+        sources: Sources | None = None,
+    ) -> "TrackIndex":
+        if self._store.path(INDEX) != self.version.folder:
+            raise RuntimeError("the index has a newer version; open it again before writing")
+        recorded = {"sources": sources or self.version.sources, "stamp": stamp or uuid.uuid4().hex}
+        return self._commit(self._store, state, shared, content, **recorded)
+
+    @classmethod
+    def _commit(
+        cls, store: Store, state: Mapping[str, Any], shared: Sequence[Segment], content: Content | None, **recorded: Any
+    ) -> "TrackIndex":
+        """Make a version of the ``shared`` segments and, if there is ``content``, a new one."""
+        with store.new_version(INDEX, needs=[each.name for each in shared], **recorded) as folder:
+            parts = Store(store.spark, folder)
+            segments = [*shared, Segment.write(parts, content)] if content else shared
+            parts.write_object("state", {**state, "segments": [each.summary for each in segments]})
+        return cls(store, store.require(INDEX), segments)
+
+
+class _StoredText(TextIndex):
+    """The postings and term counts of segments, merged on reading. A search reads only the buckets of its terms."""
+
+    def __init__(self, segments: Sequence[Segment], fields: DataFrame):
+        self._segments, self.fields = segments, fields
+
+    @property
+    def postings(self) -> DataFrame:
+        return live_rows(self._segments, "postings").drop("segment")
+
+    @property
+    def terms(self) -> DataFrame:
+        return add_up_terms(union_all(each.read("terms") for each in self._segments))
+
+    def holding(self, wanted: DataFrame) -> TextIndex:
+        lookup = _lookup(wanted.select("term"), self._segments)
+        terms = union_all(each.read("terms", lookup) for each in self._segments).drop("share")
+        if len(self._segments) > 1:
+            terms = materialize(add_up_terms(terms.join(wanted.select("term").distinct(), "term", "left_semi")))
+        return TextIndex(live_rows(self._segments, "postings", lookup).drop("segment"), terms, self.fields)
+
+
+def _from_scratch(tracks: DataFrame, ranks: DataFrame, updates: DataFrame | None = None) -> tuple[Content, str]:
+    """The only segment of a new index, and a stamp of its codes."""
+    versions, size = materialize_counted(dedup_documents(tracks))
+    attributes = before_any_update(indexed_versions(versions))
+    if updates is not None:
+        versions, attributes = union_all([versions, updates]), upsert_documents(attributes, updates)
+    dictionary = key_dictionary(versions)
+    numbering = digest(dictionary.selectExpr("bit_xor(xxhash64(key_column, code, key_value))").first())
+    return Content(build_documents(attributes, dictionary, ranks), dictionary, size), numbering
+
+
+def _lookup(keys: DataFrame, segments: Sequence[Segment]) -> Lookup:
+    return Lookup(keys, max(each.buckets for each in segments))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tunerank.functions.numbers import finite_or_null, is_finite
 from tunerank.operators.documents import (
+    best_saved_ranks,
     dedup_documents,
     describe_versions,
     document_changes,
@@ -15,18 +16,25 @@ from tunerank.operators.documents import (
     with_point,
 )
 from tunerank.operators.lineage import materialize, scratch_scope
+from tunerank.operators.postings import TextIndex, posting_changes
 from tunerank.operators.relational import small_table, top_k
-from tunerank.operators.track_index import TrackIndex
+from tunerank.operators.track_index import INDEX, Delivery, TrackIndex
 from tunerank.plans.ranks import compute_ranks, saved_ranks, stored_ranks
 from tunerank.schemas import ATTRIBUTES, CODES, ENTITIES, KEY_COLUMNS, RANKS
-from tunerank.sources.store import Store
-from tunerank.sources.tables import has_saved_ranks, read_entities, read_table, stack_edge_lists
+from tunerank.sources.provenance import INPUT, Provenance
+from tunerank.sources.store import Sources, Store
+from tunerank.sources.tables import read_entities, read_table, stack_edge_lists
+
+# The output of the jobs that index the texts of ``tracks`` alone, without documents, codes or ranks.
+TEXT_INDEX = "text_index"
+
+_TRACKS, _SAVED_RANKS = INPUT + "tracks", INPUT + "saved_ranks"
 
 
 def find_index(spark: SparkSession, output_dir: str | None) -> TrackIndex | None:
-    """The index stored in a folder, if it has one. Every job that writes or searches an index uses this one."""
+    """The index stored in a folder, if it has one. Every job that updates or searches an index uses this one."""
     store = Store(spark, output_dir)
-    return TrackIndex.load(store.parts("index")) if store.has("index") else None
+    return TrackIndex.open(store) if store.has(INDEX) else None
 
 
 def catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,36 +52,56 @@ def scored_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None
     return materialize(with_point(attributes, saved_ranks(spark, data_dir)))
 
 
-def write_index(store: Store, tracks: DataFrame, ranks: DataFrame) -> TrackIndex:
-    """Build the index from a track edge list and replace all its stored tables at once."""
-    with scratch_scope(store.spark), store.new_parts("index") as parts:
-        return TrackIndex.build(tracks, ranks, parts.write)
+def _rank_sources(provenance: Provenance) -> Sources:
+    stored = provenance.sources(*(f"ranks_{entity}" for entity in ENTITIES))
+    return stored if len(stored) == len(ENTITIES) else provenance.sources(_SAVED_RANKS)
 
 
-def update_index(store: Store, index: TrackIndex, delivery: DataFrame, ranks: DataFrame) -> TrackIndex:
-    """Merge each track's newest update into documents, codes, postings and statistics, all at once."""
-    with scratch_scope(store.spark), store.new_parts("index") as parts:
-        return index.upsert(delivery, ranks, parts.write)
+def current_ranks(provenance: Provenance) -> DataFrame:
+    """The store's ranks if it has them for all entities, else the saved ones, else none."""
+    if not (sources := _rank_sources(provenance)):
+        return small_table(provenance.spark, [], "entity string, id string, page_rank double")
+    if _SAVED_RANKS in sources:
+        return best_saved_ranks(read_table(provenance.spark, provenance.data_dir, "saved_ranks"))
+    return stored_ranks(provenance.store)
 
 
-def current_ranks(store: Store, data_dir: str) -> DataFrame:
-    """The store's ranks if it has them for all entities, else the saved ones, else none."""
-    if all(store.has(f"ranks_{entity}") for entity in ENTITIES):
-        return stored_ranks(store)
-    if has_saved_ranks(store.spark, data_dir):
-        return saved_ranks(store.spark, data_dir)
-    return small_table(store.spark, [], "entity string, id string, page_rank double")
+def rebuild_index(provenance: Provenance, tracks: DataFrame | None = None) -> TrackIndex:
+    """Replace the index with that of the track edge list, passed if it is read already, and the current ranks."""
+    sources = provenance.sources(_TRACKS) | _rank_sources(provenance)
+    with scratch_scope(provenance.spark):
+        tracks = read_table(provenance.spark, provenance.data_dir, "tracks") if tracks is None else tracks
+        return TrackIndex.build(provenance.store, tracks, current_ranks(provenance), sources)
+
+
+def rescore_index(provenance: Provenance, index: TrackIndex) -> TrackIndex:
+    """Give all documents the current ranks. Codes and merged deliveries stay."""
+    tracks = {name: stamp for name, stamp in (index.version.sources or {}).items() if name == _TRACKS}
+    return index.rescore(current_ranks(provenance), tracks | _rank_sources(provenance))
+
+
+def stored_index(store: Store, data_dir: str) -> TrackIndex:
+    """The store's index as it is. If there is none it is built first."""
+    return find_index(store.spark, store.root) or rebuild_index(Provenance(store, data_dir))
 
 
-def stored_index(store: Store, data_dir: str, ranks: DataFrame | None = None) -> TrackIndex:
-    """The store's index. If there is none it is built first, with the given or else the current ranks."""
-    return find_index(store.spark, store.root) or _rebuild(store, data_dir, ranks)
+def index_is_current(provenance: Provenance) -> bool:
+    return provenance.is_current(INDEX, provenance.sources(_TRACKS) | _rank_sources(provenance))
 
 
-def _rebuild(store: Store, data_dir: str, ranks: DataFrame | None = None) -> TrackIndex:
-    with scratch_scope(store.spark):
-        tracks = read_table(store.spark, data_dir, "tracks")
-        return write_index(store, tracks, current_ranks(store, data_dir) if ranks is None else ranks)
+def current_index(provenance: Provenance) -> TrackIndex:
+    """The store's index, first brought into line with the tracks and ranks if need be. No delivery is lost."""
+    earlier = find_index(provenance.spark, provenance.store.root)
+    if index_is_current(provenance):
+        return earlier
+    if not (earlier and earlier.generation):
+        return rebuild_index(provenance)
+    if earlier.version.was_built_from(provenance.sources(_TRACKS)):
+        return rescore_index(provenance, earlier)
+    sources = provenance.sources(_TRACKS) | _rank_sources(provenance)
+    with scratch_scope(provenance.spark):
+        tracks = read_table(provenance.spark, provenance.data_dir, "tracks")
+        return earlier.rebase(tracks, current_ranks(provenance), sources)
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,28 +109,30 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(latest_updates(read_table(spark, data_dir, "track_updates")))
 
 
+def merge_feed(store: Store, data_dir: str) -> tuple[TrackIndex, Delivery]:
+    """Merge the update feed into the stored index, built first if need be. Also returns what the index accepted."""
+    index = stored_index(store, data_dir)
+    delivery = index.accept(read_delivery(store.spark, data_dir))
+    return index.merge(delivery, current_ranks(Provenance(store, data_dir))), delivery
+
+
 def build_track_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collapse the track edge list into one searchable document per track, scored with the stored or saved ranks."""
-    return _rebuild(Store(spark, output_dir), data_dir).documents
+    return rebuild_index(Provenance(Store(spark, output_dir), data_dir)).documents
 
 
 def index_with_fresh_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the three edge lists straight to a scored index, for when no ranks are saved."""
-    store, tables = Store(spark, output_dir), read_entities(spark, data_dir)
-    index = write_index(store, tables["tracks"], compute_ranks(store, stack_edge_lists(tables), ENTITIES))
-    return index.documents.select(*KEY_COLUMNS, *RANKS, "point")
+    provenance, tables = Provenance(Store(spark, output_dir), data_dir), read_entities(spark, data_dir)
+    compute_ranks(provenance, ENTITIES, rows=stack_edge_lists(tables))
+    return rebuild_index(provenance, tables["tracks"]).documents.select(*KEY_COLUMNS, *RANKS, "point")
 
 
 def upsert_track_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the update feed into the stored index, built first if need be, and tell what happened to each track."""
-    store = Store(spark, output_dir)
-    ranks = current_ranks(store, data_dir)
-    old = stored_index(store, data_dir, ranks)
-    delivery = old.not_outdated(read_delivery(spark, data_dir))
-    new = update_index(store, old, delivery, ranks)
-    existing = old.documents.selectExpr("id", "'replaced' AS action")
-    actions = delivery.select("id").join(existing, "id", "left").fillna({"action": "inserted"})
-    return new.documents.join(actions, "id", "left").fillna({"action": "kept"})
+    index, delivery = merge_feed(Store(spark, output_dir), data_dir)
+    actions = delivery.rows.selectExpr("id", "IF(old IS NULL, 'inserted', 'replaced') AS action")
+    return index.documents.join(actions, "id", "left").fillna({"action": "kept"})
 
 
 def index_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,25 +185,30 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.selectExpr("measure", "place + 1 AS percentile", "estimate")
 
 
+def _write_text_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> TextIndex:
+    store = Store(spark, output_dir)
+    with scratch_scope(spark), store.new_parts(TEXT_INDEX, Provenance(store, data_dir).sources(_TRACKS)) as parts:
+        return TextIndex.build(track_attributes(read_table(spark, data_dir, "tracks")), parts.write)
+
+
 def index_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored index, and list its postings with their term frequencies and field lengths."""
-    return _rebuild(Store(spark, output_dir), data_dir).text.postings
+    """Index the texts of the tracks anew, and list the postings with their term frequencies and field lengths.
+
+    This replaces the output ``text_index``. A whole index in the same folder, with its deliveries, is left alone.
+    """
+    return _write_text_index(spark, data_dir, output_dir).postings
 
 
 def term_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the term and length statistics of the stored index, built first if need be."""
-    statistics = stored_index(Store(spark, output_dir), data_dir).text.statistics()
+    """Index the texts of the tracks anew, as ``index_postings`` does, and list the term and length statistics."""
+    statistics = _write_text_index(spark, data_dir, output_dir).statistics()
     return statistics.select("field", "term", "df", "total_tf", "n_docs", "avgdl", "idf")
 
 
 def refresh_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored index up to date with the update feed, and list the postings that change."""
-    store = Store(spark, output_dir)
-    ranks = current_ranks(store, data_dir)
-    old = stored_index(store, data_dir, ranks)
-    delivery = old.not_outdated(read_delivery(spark, data_dir))
-    update_index(store, old, delivery, ranks)
-    return old.text.changes(delivery)
+    _, delivery = merge_feed(Store(spark, output_dir), data_dir)
+    return posting_changes(delivery.replaced(), delivery.rows)
 
 
 JOBS = (

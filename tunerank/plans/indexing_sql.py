@@ -65,10 +65,8 @@ dictionary AS (
     FROM ({_keys_of("tracks")})
 )"""
 
-indexed = f"""{catalogue}, {dictionary}, {best_ranks},
-coded AS ({_encoded("catalogue", "dictionary")}),
-indexed AS ({scored("coded")}),
-postings AS ({postings_of("catalogue")}),
+# Follows a table of postings.
+statistics = """
 lengths AS (
     SELECT field, count(*) AS n_docs, avg(dl) AS avgdl FROM (SELECT DISTINCT field, id, dl FROM postings) GROUP BY field
 ), term_stats AS (
@@ -78,6 +76,11 @@ lengths AS (
     GROUP BY field, term, n_docs, avgdl
 )"""
 
+indexed = f"""{catalogue}, {dictionary}, {best_ranks},
+coded AS ({_encoded("catalogue", "dictionary")}),
+indexed AS ({scored("coded")}),
+postings AS ({postings_of("catalogue")}), {statistics}"""
+
 updated = f"""{indexed}, delivery AS (
     SELECT id, {attributes}, update_id FROM track_updates WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, update_id DESC) = 1

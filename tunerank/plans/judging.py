@@ -18,12 +18,16 @@ from tunerank.operators.judgements import (
     with_text_order,
 )
 from tunerank.operators.lineage import materialize, scratch_scope
+from tunerank.operators.relational import position, union_all
 from tunerank.operators.search import SearchBatch, distinct_names
-from tunerank.plans.indexing import catalogue, stored_index
+from tunerank.operators.track_index import INDEX, TrackIndex
+from tunerank.plans.indexing import catalogue, current_index, index_is_current
 from tunerank.plans.searches import text_index
-from tunerank.schemas import CODES, DOCUMENT_FIELDS, TEXT_FIELDS
-from tunerank.sources.store import Store
-from tunerank.sources.tables import read_edge_lists, read_table
+from tunerank.schemas import CODES, DOCUMENT_FIELDS, ENTITIES, JUDGEMENT, TEXT_FIELDS
+from tunerank.sources.json_dumps import scan_json_dump, write_json_array
+from tunerank.sources.provenance import INPUT, Provenance, file_stamp
+from tunerank.sources.store import Sources, Store
+from tunerank.sources.tables import read_edge_lists, read_judgement_file, read_table, table_path
 
 
 def _best_saved_hits(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
@@ -35,24 +39,66 @@ def saved_judgements(spark: SparkSession, data_dir: str, *fields: str) -> DataFr
     return judge(_best_saved_hits(spark, data_dir, *fields))
 
 
-def _fresh_judgements(store: Store, data_dir: str) -> DataFrame:
-    return build_judgements(distinct_names(read_edge_lists(store.spark, data_dir)), stored_index(store, data_dir))
+def judgement_sources(provenance: Provenance) -> Sources:
+    return provenance.sources(INDEX, *(INPUT + entity for entity in ENTITIES))
+
+
+def write_judgements(
+    provenance: Provenance, index: TrackIndex, edge_rows: DataFrame, *delivered: DataFrame
+) -> DataFrame:
+    """Judge every name of the edge lists, and of ``delivered`` tracks, in the current index, and store the list."""
+    sources = judgement_sources(provenance) | provenance.sources(delivered_names=bool(delivered and index.generation))
+    with scratch_scope(provenance.spark):
+        words = distinct_names(union_all(rows.select("name") for rows in (edge_rows, *delivered)))
+        judgements = build_judgements(words, index)
+        return provenance.store.write_json("judgements", judgements, sources=sources, numbering=index.numbering)
+
+
+def adopt_judgements(store: Store, path: str) -> None:
+    """Make a judgement file, a JSON array or JSON Lines from anywhere, the store's list. A damaged one is refused."""
+    origin = file_stamp(store.spark, path)
+    derived = {"hit_pos": position(["word"], [F.desc("_score"), "_id"]), "point": F.col("_source.point")}
+    with scratch_scope(store.spark):
+        judgements = scan_json_dump(store.spark, path, JUDGEMENT).drop("seq").withColumns(derived)
+        store.write_json("judgements", judgements, origin={path: origin})
 
 
 def build_judgement_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Search every known name in the stored index, order its ten best hits by point, and store the list as JSON."""
-    store = Store(spark, output_dir)
+    """Search every known name in the stored index, order its ten best hits by point, and store the list as JSON.
+
+    An index that is missing, or older than the tracks or ranks, is brought up to date first.
+    """
+    provenance = Provenance(Store(spark, output_dir), data_dir)
     with scratch_scope(spark):
-        return store.write_json("judgements", _fresh_judgements(store, data_dir)).select(*JUDGEMENT_COLUMNS)
+        judgements = write_judgements(provenance, current_index(provenance), read_edge_lists(spark, data_dir))
+    return judgements.select(*JUDGEMENT_COLUMNS)
+
+
+def export_judgement_file(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the judgement list to other tools as one JSON array, by query and rank, and return what that file holds.
+
+    The list is judged first unless the store has a current one. The file is ``judgements.json`` in the output
+    ``judgement_file``. Each object has its hit's whole document as ``_source``, with nulls written out.
+    """
+    store = Store(spark, output_dir)
+    provenance, stored = Provenance(store, data_dir), store.current("judgements")
+    if not (stored and index_is_current(provenance) and stored.was_built_from(judgement_sources(provenance))):
+        build_judgement_list(spark, data_dir, store.root)
+    with store.new_version("judgement_file", provenance.sources("judgements")) as folder:
+        write_json_array(store.read("judgements"), table_path(folder, "judgements", "json"), ["query", "rank_score"])
+    columns = "seq AS file_pos", "word", "query", "_id", "_score", "rank_score", "_source.*"
+    return read_judgement_file(spark, folder).selectExpr(*columns)
 
 
 def graded_judgement_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Search every known name and store graded judgements with their features, ready for training."""
-    store = Store(spark, output_dir)
+    provenance = Provenance(Store(spark, output_dir), data_dir)
     columns = "word", "_id", "query", "grade", "_score", "point", *CODES
     with scratch_scope(spark):
-        judgements = _fresh_judgements(store, data_dir).drop("rank_score").where(is_finite("point"))
-        return store.write("graded_judgements", with_grades(training_matrix(judgements)).select(*columns))
+        index, sources = current_index(provenance), judgement_sources(provenance)
+        judgements = build_judgements(distinct_names(read_edge_lists(spark, data_dir)), index)
+        graded = with_grades(training_matrix(judgements.drop("rank_score").where(is_finite("point"))))
+        return provenance.store.write("graded_judgements", graded.select(*columns), sources=sources)
 
 
 def judge_saved_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +109,14 @@ def judge_saved_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def judgements_load_or_compute(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, force: bool = False
 ) -> DataFrame:
-    """Read the stored JSON judgement list with its documents; judge the saved hits only if there is none."""
+    """Read the stored JSON judgement list with its documents; judge the saved hits only if it is missing or stale."""
 
     def compute() -> DataFrame:
         hits = number_queries(_best_saved_hits(spark, data_dir, *DOCUMENT_FIELDS))
         return judge(hits).select(*JUDGEMENT_COLUMNS, "_source")
 
-    stored = Store(spark, output_dir).load_or_compute("judgements", compute, "json", force)
+    provenance = Provenance(Store(spark, output_dir), data_dir)
+    stored = provenance.load_or_compute("judgements", compute, [INPUT + "saved_hits"], "json", force)
     return stored.select("word", "_id", "query", "_score", "rank_score", "_source.*")
 
 

@@ -62,6 +62,12 @@ _JUDGEMENTS = "SELECT word, _id, query, _score, hit_pos, point, rank_score FROM
 
 BUILD_JUDGEMENT_LIST = f"WITH {fresh_judged} {_JUDGEMENTS}"
 
+EXPORT_JUDGEMENT_FILE = f"""
+WITH {fresh_judged}
+SELECT row_number() OVER (ORDER BY query, rank_score) - 1 AS file_pos, word, query, _id, _score, rank_score, indexed.*
+FROM judged JOIN indexed ON id = _id
+"""
+
 JUDGE_SAVED_HITS = f"WITH {saved_judged} {_JUDGEMENTS}"
 
 JUDGEMENTS_LOAD_OR_COMPUTE = f"WITH {saved_judged} SELECT word, _id, query, _score, rank_score, _source.* FROM judged"

@@ -1,5 +1,6 @@
 """Jobs that rank tracks, artists and albums by PageRank."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,30 @@ from tunerank.operators.relational import first_rows, stack
 from tunerank.operators.walks import TELEPORT, Walk
 from tunerank.plans.graphs import vertices_and_links
 from tunerank.schemas import ENTITIES
+from tunerank.sources.provenance import INPUT, Provenance
 from tunerank.sources.rank_files import write_rank_pairs
-from tunerank.sources.store import Store
+from tunerank.sources.store import Sources, Store
 from tunerank.sources.tables import read_edge_lists, read_table
 
 # A rank that a step still changes by this fraction is within about 2% of its final value.
 QUICK_TOLERANCE = 0.003
 
 
-def compute_ranks(store: Store, rows: DataFrame, entities: Sequence[str], teleport: float = TELEPORT) -> DataFrame:
-    """Rank the entities by their edge rows and replace their stored ranks."""
+def rank_sources(provenance: Provenance, entity: str, teleport: float = TELEPORT) -> Sources:
+    return provenance.sources(INPUT + entity, teleport=teleport)
+
+
+def compute_ranks(
+    provenance: Provenance, entities: Sequence[str], teleport: float = TELEPORT, rows: DataFrame | None = None
+) -> DataFrame:
+    """Rank the entities and replace their stored ranks. ``rows`` are their edge rows, if those are read already."""
+    store, sources = provenance.store, {entity: rank_sources(provenance, entity, teleport) for entity in entities}
     with scratch_scope(store.spark):
-        return stack(store.write_per_entity("ranks", materialize(pagerank(rows, teleport)), entities))
+        rows = read_edge_lists(store.spark, provenance.data_dir, entities) if rows is None else rows
+        ranks = materialize(pagerank(rows, teleport))
+        for entity in entities:
+            store.write_per_entity("ranks", ranks, [entity], sources=sources[entity])
+    return stack({entity: store.read(f"ranks_{entity}") for entity in entities})
 
 
 def saved_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +48,9 @@ def saved_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_ranks(store: Store, entities: Sequence[str] = ENTITIES) -> DataFrame:
-    """The store's ranks with one value per id, ready to be joined. Adopted ranks are stored with their repeats."""
+    """The store's ranks with one value per id. Adopted ranks are stored with their repeats."""
     stored = stack({entity: store.read(f"ranks_{entity}") for entity in entities})
-    return materialize(best_saved_ranks(stored.withColumnRenamed("page_rank", "rank_value")))
+    return best_saved_ranks(stored.withColumnRenamed("page_rank", "rank_value"))
 
 
 def _track_network(spark: SparkSession, data_dir: str) -> Network:
@@ -56,7 +69,7 @@ def rank_all_entities(
     With ``rank_files`` the ranks are also exported as JSON files of ``[value, id]`` pairs.
     """
     store, rows = Store(spark, output_dir), read_edge_lists(spark, data_dir)
-    ranks = compute_ranks(store, rows, ENTITIES, teleport)
+    ranks = compute_ranks(Provenance(store, data_dir), ENTITIES, teleport, rows)
     if rank_files:
         with store.new_version("rank_files") as folder:
             write_rank_pairs(ranks.withColumnRenamed("page_rank", "rank_value"), folder)
@@ -79,7 +92,7 @@ def ranks_load_or_compute(
         store.write_per_entity("ranks", saved, adopted)
     missing = [entity for entity in ENTITIES if not store.has(f"ranks_{entity}")]
     if missing:
-        compute_ranks(store, read_edge_lists(spark, data_dir, missing), missing)
+        compute_ranks(Provenance(store, data_dir), missing)
     origin = F.when(F.col("entity").isin(missing), "computed").otherwise("saved")
     return stored_ranks(store).withColumn("origin", origin)
 
@@ -139,29 +152,36 @@ def artist_related_tracks(spark: SparkSession, data_dir: str, artists: int = 5,
 def refresh_track_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the update feed into the stored track graph, replace the stored ranks and show how they move.
 
-    An empty store is first filled from ``tracks``. The stored graph keeps the edges to unknown tracks, which
-    start to count once those tracks arrive. Stored ranks are the first guess for the new ones.
+    The graph is first made from ``tracks`` if the store has none, or has since ranked another edge list. It keeps the
+    edges to unknown tracks, which start to count once those tracks arrive. Stored ranks are the first guess for the
+    new ones.
     """
     store = Store(spark, output_dir)
-    rows = read_edge_lists(spark, data_dir, ["tracks"])
+    provenance = Provenance(store, data_dir)
+    ranked, stored = store.current("ranks_tracks"), store.current("track_graph")
     updates = stack({"tracks": read_table(spark, data_dir, "track_updates")})
-    if store.has("track_graph"):
+    last_ranked = {name: stamp for name, stamp in (ranked and ranked.sources or {}).items() if name.startswith(INPUT)}
+    if stored and stored.was_built_from(last_ranked):
+        sources = stored.sources
         vertices, pairs = (store.parts("track_graph").read(name) for name in ("vertices", "pairs"))
     else:
+        sources, rows = rank_sources(provenance, "tracks"), read_edge_lists(spark, data_dir, ["tracks"])
         vertices = materialize(graph.graph_vertices(rows))
         pairs = materialize(graph.pair_weights(graph.project_edges(rows)))
-    if not store.has("ranks_tracks"):
-        store.write("ranks_tracks", rank_walks(Network.from_pairs(vertices, pairs), [Walk()]).select("id", "page_rank"))
-    old_ranks = stored_ranks(store, ["tracks"]).drop("entity")
+    if not ranked:
+        first_ranks = rank_walks(Network.from_pairs(vertices, pairs), [Walk()])
+        store.write("ranks_tracks", first_ranks.select("id", "page_rank"), sources=None if stored else sources)
+    old_ranks = materialize(stored_ranks(store, ["tracks"]).drop("entity"))
 
-    with store.new_parts("track_graph") as parts:
+    with store.new_parts("track_graph", sources, stamp=uuid.uuid4().hex) as parts:
         merged = Network.from_pairs(
             parts.write("vertices", vertices.union(graph.graph_vertices(updates)).distinct()),
             parts.write("pairs", graph.overwrite_pairs(pairs, updates)),
         )
     merged = merged.with_node_columns(old_ranks.withColumnRenamed("page_rank", "old_rank"))
     moves = materialize(rank_walks(merged, [Walk("new_rank", start="old_rank")]).select("id", "old_rank", "new_rank"))
-    store.write("ranks_tracks", moves.selectExpr("id", "new_rank AS page_rank"))
+    new_ranks = moves.selectExpr("id", "new_rank AS page_rank")
+    store.write("ranks_tracks", new_ranks, sources=provenance.sources("track_graph"))
     return moves
 
 

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 
 from tunerank.learning import registry
 from tunerank.learning.evaluation import mean_squared_error, ranking_quality
-from tunerank.learning.model import RankingModel, order_by_prediction
+from tunerank.learning.features import FeatureSet
+from tunerank.learning.model import RankingModel
 from tunerank.operators.grading import with_grades
-from tunerank.operators.judgements import with_text_order
-from tunerank.operators.lineage import materialize, scratch_scope
+from tunerank.operators.judgements import attach_source, with_text_order
+from tunerank.operators.lineage import scratch_scope
 from tunerank.operators.search import SearchBatch
+from tunerank.operators.track_index import INDEX
 from tunerank.plans.indexing import stored_index
 from tunerank.plans.searches import requested_words
 from tunerank.plans.training import feature_rows, split_rows
-from tunerank.schemas import FEATURES, LABEL
+from tunerank.schemas import CODES, LABEL
+from tunerank.sources.provenance import INPUT, Provenance, StaleOutputError
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_table
 
@@ -54,17 +57,25 @@ def search_and_rerank(spark: SparkSession, data_dir: str, output_dir: str | None
     """Serve all logged searches in bulk: retrieve ten hits by text and reorder them with the stored model.
 
     Index and model are those in ``output_dir``; a missing index is built, and a missing model is ``saved_model``.
-    The features describe only the document, so each one found is scored once, however many queries find it.
+    Hits get the features that the model was trained on. A model that splits on key codes is refused if the index has
+    since numbered its keys anew; deliveries keep the codes, and so the model.
     """
     store = Store(spark, output_dir)
     index = stored_index(store, data_dir)
-    model = registry.load_model(store) if store.has("model") else saved_model(spark, data_dir)
+    if stored := store.current("model"):
+        model, feature_set = registry.load_model(store), registry.model_feature_set(store)
+        uses_codes = feature_set.document_fields & set(CODES)
+        if uses_codes and stored.description.get("numbering") not in (None, index.numbering):
+            raise StaleOutputError("'model' was trained on the key codes of another index; run rebuild_stale_outputs")
+    else:
+        model, feature_set = saved_model(spark, data_dir), FeatureSet()
+    used = INDEX, "model" if stored else INPUT + "saved_model", INPUT + "search_requests"
+    sources = Provenance(store, data_dir).sources(*used)
     with scratch_scope(spark):
         hits = SearchBatch(requested_words(spark, data_dir), index.text).top_k_hits()
-        features = index.documents.selectExpr("id AS _id", *FEATURES)
-        found = features.join(hits.select("_id").distinct(), "_id", "left_semi")
-        reranked = order_by_prediction(hits.join(materialize(model.predict(found).select("_id", "prediction")), "_id"))
-        return store.write("reranked_hits", reranked.select(*hits.columns, "prediction", "new_pos"))
+        found = feature_set.attach(attach_source(hits, index.find(hits.select("_id"))))
+        reranked = model.rerank(found).select(*hits.columns, "prediction", "new_pos")
+        return store.write("reranked_hits", reranked, sources=sources)
 
 
 def compare_rankers(spark: SparkSession, data_dir: str) -> DataFrame:

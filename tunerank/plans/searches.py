@@ -20,8 +20,9 @@ from tunerank.operators.search import (
     field_value_score,
 )
 from tunerank.operators.track_index import TrackIndex
-from tunerank.plans.indexing import catalogue, find_index, scored_catalogue, upsert_track_index
+from tunerank.plans.indexing import TEXT_INDEX, catalogue, find_index, scored_catalogue, upsert_track_index
 from tunerank.schemas import ENTITIES, TEXT_FIELDS
+from tunerank.sources.provenance import Provenance
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_edge_lists, read_table
 
@@ -32,6 +33,8 @@ def text_index(
     """The stored postings and statistics; without any, those of ``documents`` or of ``tracks``, for this run only."""
     if index := find_index(spark, output_dir):
         return index.text
+    if documents is None and Provenance(store := Store(spark, output_dir), data_dir).is_current(TEXT_INDEX):
+        return TextIndex.load(store.parts(TEXT_INDEX).read)
     return TextIndex.build(track_attributes(read_table(spark, data_dir, "tracks")) if documents is None else documents)
 
 
@@ -52,9 +55,9 @@ def search_top_hits(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def serve_requests(spark: SparkSession, data_dir: str, index_dir: str) -> DataFrame:
     """The hits of the logged searches in a stored index, with their documents' names and point."""
-    documents = TrackIndex.load(Store(spark, index_dir).parts("index")).documents
-    hits = search_top_hits(spark, data_dir, index_dir)
-    return hits.join(documents, F.expr("_id = id")).select(*hits.columns, *TEXT_FIELDS, "point")
+    index = TrackIndex.open(Store(spark, index_dir))
+    hits = SearchBatch(requested_words(spark, data_dir), index.text).top_k_hits()
+    return hits.join(index.find(hits.select("_id")), F.expr("_id = id")).select(*hits.columns, *TEXT_FIELDS, "point")
 
 
 def search_stored_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,12 @@ from tunerank.plans.indexing_sql import indexed, tokens
 
 def searched(words: str) -> str:
     """Common table expressions that end in the ``matches`` and ``hits`` of the texts that ``words`` selects."""
-    return f"""{indexed}, words AS (
+    return f"{indexed}, {hits_of(words)}"
+
+
+def hits_of(words: str) -> str:
+    """The same for ``postings`` and ``term_stats`` that are defined already."""
+    return f"""words AS (
     SELECT DISTINCT word FROM ({words}) AS texts(word) WHERE word IS NOT NULL
 ), contributions AS (
     SELECT word, id, field, idf * 22e-1 * tf / (tf + 12e-1 * (25e-2 + 75e-2 * dl / avgdl)) AS score

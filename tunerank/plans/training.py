@@ -1,6 +1,10 @@
 """Jobs that prepare training data, and tune, train and export ranking models."""
 
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunerank.functions.numbers import is_finite
 from tunerank.learning import registry
@@ -8,28 +12,63 @@ from tunerank.learning.boosting import train_model
 from tunerank.learning.evaluation import with_test_error
 from tunerank.learning.features import FeatureSet, training_matrix
 from tunerank.learning.graded import fit_grades
-from tunerank.learning.model import RankingModel
+from tunerank.learning.model import RankingModel, order_by_prediction
 from tunerank.learning.parameters import GRID, Grid, Parameters
+from tunerank.learning.registry import FeatureSetChoice, output_name
 from tunerank.learning.tuning import grid_search, random_search, score_table
+from tunerank.operators.documents import track_documents
 from tunerank.operators.grading import with_grades
+from tunerank.operators.judgements import narrow_source
 from tunerank.operators.lineage import materialize
-from tunerank.operators.relational import position
+from tunerank.operators.relational import position, stack
 from tunerank.operators.sampling import draw_queries, heads_and_tails, sample_for_tuning, train_test_split
-from tunerank.operators.track_index import documents_and_dictionary
 from tunerank.plans.indexing import find_index
-from tunerank.plans.judging import saved_judgements
+from tunerank.plans.judging import adopt_judgements, saved_judgements
 from tunerank.plans.ranks import saved_ranks
-from tunerank.schemas import CODES, FEATURES, LABEL
-from tunerank.sources.store import Store
+from tunerank.schemas import CODES, FEATURES, LABEL, POPULARITIES, RANKS
+from tunerank.sources.provenance import INPUT, Provenance
+from tunerank.sources.store import Sources, Store
 from tunerank.sources.tables import read_table
 
+# The model's usual features, and the factors of the point score each on its own.
+RIVAL_FEATURE_SETS = {"default": FEATURES, "factors": (*POPULARITIES, *RANKS)}
 
-def feature_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The judgement list in ``output_dir``, or else that of the saved hits, with the model's features as columns."""
-    store = Store(spark, output_dir)
+
+class TrainingSet(NamedTuple):
+    """Judgements with ``is_test`` and the struct ``features``, and the stamp of the list that they come from."""
+
+    rows: DataFrame
+    feature_set: FeatureSet
+    sources: Sources
+
+    def training_side(self) -> DataFrame:
+        return self.rows.where("NOT is_test").where(is_finite("point") & is_finite(LABEL))
+
+    def tuning_sample(self) -> DataFrame:
+        return sample_for_tuning(self.training_side()).select("fold", "features.*", LABEL)
+
+
+def _list_sources(store: Store, data_dir: str) -> Sources:
+    """The stamp of the list to learn from. A stored list that the store's index or ranks have outrun is refused."""
+    Provenance(store).require_current("judgements")
+    return Provenance(store, data_dir).sources("judgements" if store.has("judgements") else INPUT + "saved_hits")
+
+
+def _judgement_list(store: Store, data_dir: str, fields: Iterable[str]) -> DataFrame:
+    """The store's judgements of finite point, or else those of the saved hits, with some fields in ``_source``."""
     if store.has("judgements"):
-        return materialize(training_matrix(store.read("judgements")).where(is_finite("point")))
-    return training_matrix(saved_judgements(spark, data_dir, *CODES))
+        return materialize(narrow_source(store.read("judgements"), tuple(fields)).where(is_finite("point")))
+    return saved_judgements(store.spark, data_dir, *fields)
+
+
+def _split_list(store: Store, data_dir: str, fields: Iterable[str]) -> DataFrame:
+    columns = "word", "_id", "hit_pos", "point", LABEL, "_source"
+    return train_test_split(_judgement_list(store, data_dir, fields).select(*columns))
+
+
+def feature_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The judgement list in ``output_dir``, or else that of the saved hits, with the default features as columns."""
+    return training_matrix(_judgement_list(Store(spark, output_dir), data_dir, CODES))
 
 
 def split_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,29 +77,46 @@ def split_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return train_test_split(rows.select("word", "_id", "hit_pos", *FEATURES, LABEL))
 
 
-def fit_and_save(store: Store, rows: DataFrame) -> RankingModel:
-    """Train on the training side of split rows with the store's parameters, and save the model there."""
-    model = train_model(rows.where("NOT is_test"), registry.load_parameters(store))
-    registry.save_feature_set(store)
-    registry.save_model(store, model)
+def training_set(store: Store, data_dir: str) -> TrainingSet:
+    """The stored or else the saved judgements, split, with the features of the store's feature set."""
+    sources, feature_set = _list_sources(store, data_dir), registry.load_feature_set(store)
+    rows = _split_list(store, data_dir, feature_set.document_fields)
+    return TrainingSet(feature_set.attach(rows), feature_set, sources)
+
+
+def fit_and_save(store: Store, data: TrainingSet, trial: str | None = None) -> RankingModel:
+    """Train with the store's parameters, and save the model with a record of what it was fitted to."""
+    rows, parameters = data.training_side(), registry.load_parameters(store)
+    record = rows.selectExpr("count(*) AS training_rows", "coalesce(sum(point), 0D) AS point_sum").first().asDict()
+    record["sources"] = {**data.sources, **Provenance(store).sources("parameters", output_name("feature_set", trial))}
+    if judgements := store.current("judgements"):
+        record["numbering"] = judgements.description.get("numbering")
+    model = train_model(rows.select("features.*", LABEL), parameters, data.feature_set.names)
+    registry.save_model(store, model, data.feature_set, trial, **record)
     return model
 
 
-def predict_and_report(store: Store, model: RankingModel, rows: DataFrame) -> DataFrame:
+def predict_and_report(store: Store, model: RankingModel, rows: DataFrame, trial: str | None = None) -> DataFrame:
     """Add ``prediction`` and ``test_mse`` to split rows, and store that error beside the model."""
-    predictions, test_mse = with_test_error(model.predict(rows))
-    store.write_object("model_report", {"test_mse": test_mse})
+    predictions, test_mse = with_test_error(model.predict(rows).drop("features"))
+    sources = Provenance(store).sources(output_name("model", trial))
+    store.write_object(output_name("model_report", trial), {"test_mse": test_mse}, sources)
     return predictions
 
 
-def log_feature_set(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the feature set and evaluate it for every saved query and track pair against today's index."""
-    feature_set = FeatureSet()
-    registry.save_feature_set(Store(spark, output_dir), feature_set)
+def log_feature_set(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_set: FeatureSetChoice | None = FEATURES
+) -> DataFrame:
+    """Store a feature set and evaluate it for every saved query and track pair against today's index.
+
+    ``feature_set`` is a list of document fields or the path of a JSON definition. It replaces the stored set, which
+    later training uses. Pass None to evaluate the stored set instead.
+    """
+    feature_set = registry.choose_feature_set(Store(spark, output_dir), feature_set)
     if index := find_index(spark, output_dir):
         documents = index.documents
     else:
-        documents, _ = documents_and_dictionary(read_table(spark, data_dir, "tracks"), saved_ranks(spark, data_dir))
+        documents = materialize(track_documents(read_table(spark, data_dir, "tracks"), saved_ranks(spark, data_dir)))
     pairs = read_table(spark, data_dir, "saved_hits").select("word", "_id").dropna().distinct()
     return feature_set.log_features(pairs, documents)
 
@@ -90,14 +146,18 @@ def tuning_sample(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def tune_model_parameters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = GRID, force: bool = False
 ) -> DataFrame:
-    """Cross-validate the whole grid, unless its scores are stored already, and store the best setting."""
+    """Cross-validate the whole grid and store the best setting.
+
+    Stored scores are reused if they are for the same grid, judgements and feature set.
+    """
     store = Store(spark, output_dir)
-    wanted = {name: list(values) for name, values in grid.items()}
-    if force or not store.has("tuning") or store.parts("tuning").read_object("grid") != wanted:
-        with store.new_parts("tuning") as parts:
-            sample = tuning_sample(spark, data_dir, output_dir)
-            parts.write("scores", score_table(spark, grid_search(sample, grid)))
-            parts.write_object("grid", wanted)
+    features = registry.load_feature_set(store).names
+    provenance, searched = Provenance(store, data_dir), {name: list(values) for name, values in grid.items()}
+    sources = {**_list_sources(store, data_dir), **provenance.sources("feature_set", grid=searched)}
+    if force or not provenance.is_current("tuning", sources):
+        with store.new_parts("tuning", sources) as parts:
+            sample = training_set(store, data_dir).tuning_sample()
+            parts.write("scores", score_table(spark, grid_search(sample, grid, features)))
     scores = store.parts("tuning").read("scores")
     _adopt_best(store, scores)
     return scores
@@ -107,8 +167,9 @@ def approx_parameter_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: Grid = GRID
 ) -> DataFrame:
     """Find and store a near-best setting from about a twentieth of the grid."""
-    scores = score_table(spark, random_search(tuning_sample(spark, data_dir, output_dir), grid))
-    return _adopt_best(Store(spark, output_dir), scores)
+    store = Store(spark, output_dir)
+    data = training_set(store, data_dir)
+    return _adopt_best(store, score_table(spark, random_search(data.tuning_sample(), grid, data.feature_set.names)))
 
 
 def _adopt_best(store: Store, scores: DataFrame) -> DataFrame:
@@ -118,29 +179,75 @@ def _adopt_best(store: Store, scores: DataFrame) -> DataFrame:
 
 
 def train_ranking_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, parameters: Parameters | str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    parameters: Parameters | str | None = None,
+    feature_set: FeatureSetChoice | None = None,
+    judgement_file: str | None = None,
 ) -> DataFrame:
     """Train the boosted-tree model on the stored or else the saved judgements, save it, and measure its error.
 
-    ``parameters`` may be the path of a JSON file. Without it, those stored in ``output_dir`` are used, such as
-    those of a tuning run, or else the defaults.
+    ``parameters`` and ``feature_set`` may be paths of JSON files, and replace the stored ones. Without them those in
+    ``output_dir`` are used, such as a tuning run's, or else the defaults. A ``judgement_file`` replaces the list.
     """
-    store, rows = Store(spark, output_dir), split_rows(spark, data_dir, output_dir)
+    store = Store(spark, output_dir)
     registry.choose_parameters(store, parameters)
-    predictions = predict_and_report(store, fit_and_save(store, rows), rows)
+    registry.choose_feature_set(store, feature_set)
+    if judgement_file:
+        adopt_judgements(store, judgement_file)
+    data = training_set(store, data_dir)
+    predictions = predict_and_report(store, fit_and_save(store, data), data.rows)
     return predictions.select("word", "_id", LABEL, "is_test", "prediction", "test_mse")
 
 
 def export_model_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the model and export its trees, with the feature set's name, for a search service to re-rank with."""
     store = Store(spark, output_dir)
-    registry.export_model(store, fit_and_save(store, split_rows(spark, data_dir, output_dir)))
+    registry.export_model(store, fit_and_save(store, training_set(store, data_dir)))
     return store.read("model")
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the model and report how much each feature contributes to it."""
-    return fit_and_save(Store(spark, output_dir), split_rows(spark, data_dir, output_dir)).feature_importance(spark)
+    store = Store(spark, output_dir)
+    return fit_and_save(store, training_set(store, data_dir)).feature_importance(spark)
+
+
+def compare_feature_sets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_sets: Mapping[str, Sequence[str]] = RIVAL_FEATURE_SETS,
+) -> DataFrame:
+    """Train a model on each named list of document fields, re-rank the judgements with it, and flag the best list.
+
+    All sets share the stored parameters and one split. Each is stored under ``trials/<name>`` with its logged values,
+    model and error, and every step loads what it needs from there. ``is_best`` marks the lowest ``test_mse``; the
+    earlier set wins a tie. Without training rows there is nothing to compare, and no row.
+    """
+    store, rivals = Store(spark, output_dir), [FeatureSet(*named) for named in feature_sets.items()]
+    if not rivals:
+        raise ValueError("there is no feature set to compare")
+    for rival in rivals:
+        registry.save_feature_set(store, rival, trial=rival.name)
+    sources = _list_sources(store, data_dir)
+    rows = _split_list(store, data_dir, {field for rival in rivals for field in rival.document_fields})
+    reranked = {name: _try_feature_set(store, name, rows, sources) for name in feature_sets}
+
+    best = min(feature_sets, key=lambda name: store.read_object(output_name("model_report", name))["test_mse"] or 0)
+    is_fitted = store.require(output_name("model", best)).description["training_rows"] > 0
+    return stack(reranked, "feature_set").withColumn("is_best", F.col("feature_set") == best).where(F.lit(is_fitted))
+
+
+def _try_feature_set(store: Store, trial: str, rows: DataFrame, sources: Sources) -> DataFrame:
+    feature_set = registry.load_feature_set(store, trial)
+    logged_from = {**sources, **Provenance(store).sources(output_name("feature_set", trial))}
+    logged = store.write(output_name("logged_features", trial), feature_set.attach(rows), sources=logged_from)
+    fit_and_save(store, TrainingSet(logged, feature_set, sources), trial)
+    hits = registry.model_feature_set(store, trial).attach(rows)
+    reranked = order_by_prediction(predict_and_report(store, registry.load_model(store, trial), hits, trial))
+    return reranked.select("word", "_id", LABEL, "is_test", "prediction", "new_pos", "test_mse")
 
 
 def train_graded_ranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -166,5 +273,6 @@ JOBS = (
     train_ranking_model,
     export_model_trees,
     model_feature_importance,
+    compare_feature_sets,
     train_graded_ranker,
 )

@@ -1,14 +1,17 @@
 """Named outputs under one folder.
 
-Writing a name again adds a folder ``<name>/v<number>`` beside the earlier ones, and a small marker file,
-written last, makes it the current one. So a stopped job never leaves something that looks finished, a
-job may replace the very table it reads, and nothing is ever deleted. One job writes a name at a time.
+Writing a name again adds a folder ``<name>/v<number>`` beside the earlier ones, and a small marker file, written
+last, makes it the current one. So a stopped job never leaves something that looks finished, and a job may replace
+the very table it reads. The marker also records what the version was built from. One job writes a name at a time.
 """
 
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,40 @@ from tunerank.operators.lineage import shared_folder
 from tunerank.sources import files
 
 MARKER = "_FINISHED"
+RETIRED_MARKER = "_RETIRED"
 OBJECT_FILE = "object.json"
+RETENTION = "retention"
+
+# What an output is built from: the stamp of each other output or input table, and the value of each setting.
+Sources = Mapping[str, Any]
+
+_folders_made_in_this_run: set[str] = set()
+
+
+@dataclass(frozen=True)
+class Version:
+    """A finished version of an output, with the ``description`` in its marker."""
+
+    folder: str
+    description: Mapping[str, Any]
+
+    @property
+    def stamp(self) -> str:
+        """Stands for the content. Building an output again from the same sources gives the same stamp."""
+        return self.description["stamp"]
+
+    @property
+    def sources(self) -> Sources | None:
+        """None for an output that was brought in from outside."""
+        return self.description["sources"]
+
+    def was_built_from(self, sources: Sources) -> bool:
+        return all((self.sources or {}).get(name) == stamp for name, stamp in sources.items())
+
+
+def digest(value: Any) -> str:
+    """A short stamp for a JSON value."""
+    return hashlib.sha256(json.dumps(value, sort_keys=True).encode()).hexdigest()[:32]
 
 
 class Store:
@@ -28,79 +64,135 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
+    def versions(self, name: str) -> Iterator[Version]:
+        """The finished versions that are not retired, the newest first."""
+        for folder in self._folders(name):
+            marker = f"{folder}/{MARKER}"
+            if files.exists(self.spark, marker) and not files.exists(self.spark, f"{folder}/{RETIRED_MARKER}"):
+                unstamped = {"stamp": folder, "sources": None}
+                yield Version(folder, unstamped | json.loads(files.read_text(self.spark, marker)))
+
+    def current(self, name: str) -> Version | None:
+        return next(self.versions(name), None)
+
     def has(self, name: str) -> bool:
-        return self._current(name) is not None
+        return self.current(name) is not None
+
+    def require(self, name: str) -> Version:
+        if version := self.current(name):
+            return version
+        raise FileNotFoundError(f"no finished output '{name}' under {self.root}")
 
     def path(self, name: str) -> str:
-        """The folder of the newest finished version."""
-        folder = self._current(name)
-        if folder is None:
-            raise FileNotFoundError(f"no finished output '{name}' under {self.root}")
-        return folder
+        """The folder of the current version."""
+        return self.require(name).folder
 
     @contextmanager
-    def new_version(self, name: str, **description: Any) -> Iterator[str]:
-        """Yield an unused folder, which replaces the current version if the block succeeds."""
-        folder = self._folder(name, max(self._versions(name), default=0) + 1)
+    def new_version(self, name: str, sources: Sources | None = None, **description: Any) -> Iterator[str]:
+        """Yield an unused folder, which replaces the current version if the block succeeds.
+
+        ``description`` goes into the marker. It may give a ``stamp`` for content that the sources do not determine,
+        and under ``needs`` the folder names of earlier versions whose files this one still uses.
+        """
+        earlier = self._folders(name)
+        folder = f"{self.root}/{name}/v{_number(earlier[0]) + 1 if earlier else 1:06d}"
+        _folders_made_in_this_run.add(folder)
         yield folder
-        files.create_text(self.spark, f"{folder}/{MARKER}", json.dumps(description))
+        recorded = {"stamp": digest([name, sources]) if sources else uuid.uuid4().hex, "sources": sources}
+        files.create_text(self.spark, f"{folder}/{MARKER}", json.dumps(recorded | description))
+        if earlier and self.has(RETENTION) and (keep := self.read_object(RETENTION)):
+            self.retire(name, keep)
 
     @contextmanager
-    def new_parts(self, name: str) -> Iterator["Store"]:
+    def new_parts(self, name: str, sources: Sources | None = None, **description: Any) -> Iterator["Store"]:
         """Yield a store for tables that belong together. They replace the current ones all at once or not at all."""
-        with self.new_version(name) as folder:
+        with self.new_version(name, sources, **description) as folder:
             yield Store(self.spark, folder)
 
     def parts(self, name: str) -> "Store":
         """The current tables that were written through ``new_parts``."""
         return Store(self.spark, self.path(name))
 
-    def write(self, name: str, table: DataFrame, file_format: str = "parquet", by: str | None = None) -> DataFrame:
+    def write(
+        self, name: str, table: DataFrame, file_format: str = "parquet", by: str | None = None, **description: Any
+    ) -> DataFrame:
         """Replace a table, with a folder per value of the column ``by`` if given, and return the stored rows."""
-        with self.new_version(name, format=file_format, schema=table.schema.jsonValue()) as folder:
+        with self.new_version(name, format=file_format, schema=table.schema.jsonValue(), **description) as folder:
             table.write.save(folder, file_format, partitionBy=by)
         return self.spark.read.load(folder, file_format, table.schema)
 
     def read(self, name: str) -> DataFrame:
         """Read a table with the schema that it was written with."""
-        folder = self.path(name)
-        description = json.loads(files.read_text(self.spark, f"{folder}/{MARKER}"))
-        return self.spark.read.load(folder, description["format"], StructType.fromJson(description["schema"]))
+        version = self.require(name)
+        schema = StructType.fromJson(version.description["schema"])
+        return self.spark.read.load(version.folder, version.description["format"], schema)
 
-    def write_json(self, name: str, table: DataFrame) -> DataFrame:
+    def write_json(self, name: str, table: DataFrame, **description: Any) -> DataFrame:
         """Replace a table with JSON Lines files, nested columns included, and return the stored rows."""
-        return self.write(name, table, "json")
+        return self.write(name, table, "json", **description)
 
     def load_or_compute(
         self, name: str, compute: Callable[[], DataFrame], file_format: str = "parquet", force: bool = False
     ) -> DataFrame:
-        """Reuse a finished table; call ``compute`` and store its result only if there is none or if forced."""
+        """Reuse a finished table however old it is; ``Provenance.load_or_compute`` also notices a stale one."""
         if self.has(name) and not force:
             return self.read(name)
         return self.write(name, compute(), file_format)
 
-    def write_per_entity(self, prefix: str, table: DataFrame, entities: Sequence[str]) -> dict[str, DataFrame]:
+    def write_per_entity(
+        self, prefix: str, table: DataFrame, entities: Sequence[str], **description: Any
+    ) -> dict[str, DataFrame]:
         """Split a table by its ``entity`` column into the tables ``<prefix>_<entity>``."""
-        return {
-            entity: self.write(f"{prefix}_{entity}", table.where(table["entity"] == entity).drop("entity"))
-            for entity in entities
-        }
+        own = {entity: table.where(table["entity"] == entity).drop("entity") for entity in entities}
+        return {entity: self.write(f"{prefix}_{entity}", rows, **description) for entity, rows in own.items()}
 
-    def write_object(self, name: str, value: Any) -> None:
+    def write_object(self, name: str, value: Any, sources: Sources | None = None) -> None:
         """Replace a small JSON document, such as a parameter set."""
-        with self.new_version(name) as folder:
+        with self.new_version(name, sources, format="object") as folder:
             files.create_text(self.spark, f"{folder}/{OBJECT_FILE}", json.dumps(value, allow_nan=False))
 
     def read_object(self, name: str) -> Any:
         return json.loads(files.read_text(self.spark, f"{self.path(name)}/{OBJECT_FILE}"))
 
-    def _folder(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v{version:06d}"
-
-    def _versions(self, name: str) -> list[int]:
+    def stamp(self, name: str) -> str | None:
+        """The current version's stamp. That of a JSON document follows its value, even if it is edited in place."""
+        version = self.current(name)
+        if version and version.description.get("format") == "object":
+            return digest(self.read_object(name))
+        return version and version.stamp
+
+    def keep_versions(self, count: int | None) -> None:
+        """From now on, let every job that replaces an output retire all but its newest versions. None keeps all."""
+        if count is not None and count < 2:
+            raise ValueError("keep at least two versions, as a job may still read the one that it replaces")
+        self.write_object(RETENTION, count)
+
+    def retire(self, name: str, keep: int) -> None:
+        """Withdraw all but the newest ``keep`` versions, and free the folders that those do not need.
+
+        Only folders that this run made are removed. ``expired`` lists the others.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        for version in list(islice(self.versions(name), keep, None)):
+            files.create_text(self.spark, f"{version.folder}/{RETIRED_MARKER}", "")
+        for folder in _folders_made_in_this_run.intersection(self.expired(name)):
+            file_system, location = files.locate(self.spark, folder)
+            file_system.delete(location, True)
+            _folders_made_in_this_run.remove(folder)
+
+    def expired(self, name: str) -> list[str]:
+        """The folders of retired or abandoned versions that no remaining version needs."""
+        kept = list(self.versions(name))
+        needed = {_number(folder) for each in kept for folder in (each.folder, *each.description.get("needs", ()))}
+        older = (folder for folder in self._folders(name) if _number(folder) < max(needed, default=0))
+        return [folder for folder in older if _number(folder) not in needed]
+
+    def _folders(self, name: str) -> list[str]:
         children = files.child_names(self.spark, f"{self.root}/{name}")
-        return [int(child[1:]) for child in children if child.startswith("v") and child[1:].isdigit()]
+        numbered = (child for child in children if child.startswith("v") and child[1:].isdigit())
+        return [f"{self.root}/{name}/{child}" for child in sorted(numbered, key=_number, reverse=True)]
+
 
-    def _current(self, name: str) -> str | None:
-        folders = (self._folder(name, version) for version in sorted(self._versions(name), reverse=True))
-        return next((folder for folder in folders if files.exists(self.spark, f"{folder}/{MARKER}")), None)
+def _number(folder: str) -> int:
+    return int(folder.rpartition("v")[2])

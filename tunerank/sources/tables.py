@@ -27,9 +27,13 @@ def read_rank_file(spark: SparkSession, data_dir: str, entity: str) -> DataFrame
     return scan_rank_pairs(spark, path, entity) if files.exists(spark, path) else None
 
 
-def has_saved_ranks(spark: SparkSession, data_dir: str) -> bool:
-    rank_files = (table_path(data_dir, f"page_rank_{entity}", "json") for entity in ENTITIES)
-    return any(files.exists(spark, path) for path in (table_path(data_dir, "saved_ranks"), *rank_files))
+def table_files(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The files or folders that ``read_table`` reads for a table; none if the data folder lacks it."""
+    if files.exists(spark, path := table_path(data_dir, name)):
+        return [path]
+    stand_ins = {"saved_ranks": [f"page_rank_{entity}" for entity in ENTITIES], "saved_hits": ["judgements"]}
+    paths = (table_path(data_dir, each, "json") for each in stand_ins.get(name, [name]))
+    return [path for path in paths if files.exists(spark, path)]
 
 
 def read_judgement_file(spark: SparkSession, data_dir: str) -> DataFrame | None:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunerank.operators.documents import UPDATE_ORDER, latest_updates, track_attributes
+from tunerank.operators.documents import UPDATE_ORDER, before_any_update, latest_updates, track_attributes
 from tunerank.operators.lineage import materialize, scratch_scope
 from tunerank.operators.postings import add_up_terms, build_postings, term_counts
 from tunerank.operators.relational import latest
 from tunerank.operators.search import distinct_names
-from tunerank.plans.indexing import current_ranks, stored_index, update_index
+from tunerank.plans.indexing import current_ranks, stored_index
 from tunerank.plans.ingest import export_tables, parse_exports
 from tunerank.schemas import ATTRIBUTES, DOCUMENT, TABLES, TEXT_FIELDS
+from tunerank.sources.provenance import Provenance
 from tunerank.sources.store import Store
 from tunerank.sources.tables import read_edge_lists, read_table
 from tunerank.streaming.batch_table import BatchTable
@@ -28,10 +29,6 @@ def _track_table(store: Store, name: str, columns: tuple[str, ...]) -> BatchTabl
     return BatchTable(store, name, StructType(fields), _newest_per_track, keys=["id"])
 
 
-def _before_any_update(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id")
-
-
 def stream_export_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest JSON edge-list files as they land, keeping the entity tables, a quarantine and a summary per node."""
     store = Store(spark, output_dir)
@@ -60,23 +57,20 @@ def stream_export_files(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_track_upserts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the stored index, with its documents, key codes and postings, current from the update feed.
 
-    A batch only stores each track's newest update. The index takes them all in one step once the backlog is drained.
+    A batch only stores each track's newest update. They become one segment of the index once the backlog is drained.
     """
     store = Store(spark, output_dir)
     arrivals = _track_table(store, "arrived_updates", ("id", *ATTRIBUTES))
     feed = read_feed(spark, data_dir, "track_updates")
     work_off(feed, store, "track_upserts", lambda updates, batch_id: arrivals.add(batch_id, latest_updates(updates)))
 
-    with scratch_scope(spark):
-        ranks = current_ranks(store, data_dir)
-        index = stored_index(store, data_dir, ranks)
-        # A rebuilt index has lost its updates and gets them all again. Merging an update twice changes nothing.
-        is_resumed = index.updates is not None and store.has("merged_batches")
-        merged = store.read_object("merged_batches") if is_resumed else 0
-        if not is_resumed or merged < arrivals.batch_count():
-            index = update_index(store, index, materialize(arrivals.read(since=merged)), ranks)
-            store.write_object("merged_batches", arrivals.batch_count())
-    return index.documents.join(index.updates, "id", "left").select("id", *ATTRIBUTES, "point", "update_id")
+    # The index notes how many batches it holds. A rebuilt one has lost that note with its updates, and gets them again.
+    index, arrived = stored_index(store, data_dir), arrivals.batch_count()
+    if (merged := index.notes.get("merged_batches", 0)) < arrived:
+        with scratch_scope(spark):
+            delivery = index.accept(materialize(arrivals.read(since=merged)))
+            index = index.merge(delivery, current_ranks(Provenance(store, data_dir)), merged_batches=arrived)
+    return index.updated_documents.select("id", *ATTRIBUTES, "point", "update_id")
 
 
 def stream_term_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +79,7 @@ def stream_term_statistics(spark: SparkSession, data_dir: str, output_dir: str |
     texts = _track_table(store, "live_texts", ("id", *TEXT_FIELDS))
     terms = BatchTable(store, "live_terms", "field string, term string, df bigint, total_tf bigint", add_up_terms)
     if not terms.is_seeded():
-        first_texts = texts.seed(_before_any_update(track_attributes(read_table(spark, data_dir, "tracks"))))
+        first_texts = texts.seed(before_any_update(track_attributes(read_table(spark, data_dir, "tracks"))))
         terms.seed(add_up_terms(term_counts(build_postings(first_texts))))
 
     def adjust(updates: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunerank.learning import registry
 from tunerank.learning.boosting import train_model
 from tunerank.learning.evaluation import mean_squared_error
-from tunerank.learning.features import training_matrix
+from tunerank.learning.features import FeatureSet, training_matrix
 from tunerank.learning.model import RankingModel
 from tunerank.operators.judgements import best_hits, judge, narrow_source, newest_hits
 from tunerank.operators.lineage import materialize_measured, scratch_scope
@@ -85,7 +85,7 @@ def stream_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
         )
         decision, outcome = materialize_measured(decision, published="bool_or(published)")
         if outcome["published"]:
-            registry.save_model(store, candidate)
+            registry.save_model(store, candidate, FeatureSet())
             registry.export_model(store, candidate)
         decisions.add(batch_id, decision)
 
