@@ -11,7 +11,7 @@ from pytest import approx
 
 from tests.brute_force import walk_trees
 from tunerank.learning import boosting
-from tunerank.learning.histogram_trees import BINS, LOTS, bin_edges, boost, draw_trees, edge_ranks
+from tunerank.learning.histogram_trees import BINS, LOTS, bin_edges, boost, draw_trees, edge_ranks, in_sweeps
 from tunerank.learning.model import LEAF, RankingModel
 from tunerank.learning.parameters import RANDOM_SEED, Parameters
 from tunerank.operators.relational import small_table
@@ -76,11 +76,19 @@ def test_histograms_of_pairs_give_the_model_of_all_rows(spark, share, trees):
     edges = (bin_edges(np.sort(local[name])[edge_ranks(len(local))]) for name in features)
     bins = np.stack([np.searchsorted(own, local[name]) for name, own in zip(features, edges)])
     draws = draw_trees(trees, 4, parameters.features_per_tree(4), parameters.subsample, RANDOM_SEED)
+    draws = in_sweeps(draws, parameters.learning_rate)
     residual, settings = (local.y - local.y.mean()).to_numpy(), pd.DataFrame([asdict(parameters)])
     _, (left_over,) = boost(bins, local.lot.to_numpy(), np.ones(len(local)), residual, settings, draws)
     assert local.prediction.to_numpy() == approx(local.y.to_numpy() - left_over, abs=1e-9)
 
 
+def test_wide_trees_keep_their_draws_and_take_a_pass_per_sweep_and_pair():
+    narrow, wide = (draw_trees(700, 6, width, subsample=0.6, seed=1) for width in (1, 2))
+    assert list(map(id, in_sweeps(narrow, 0.01))) == list(map(id, narrow))
+    assert sorted(map(id, in_sweeps(wide, 0.01))) == sorted(map(id, wide))
+    assert len(boosting._runs(in_sweeps(wide, 0.01), [BINS] * 6)) <= 3 * 15
+
+
 def test_the_default_trees_take_one_bounded_pass_over_a_million_rows(spark, monkeypatch):
     passes, histograms = [], boosting._histograms
     monkeypatch.setattr(boosting, "_histograms", lambda *arguments: passes.append(histograms(*arguments)) or passes[-1])
