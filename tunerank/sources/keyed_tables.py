@@ -31,7 +31,8 @@ def write_keyed(
 
     The bucket of a very common key is shared among several tasks and files.
     """
-    dealt = rows.withColumn("bucket", F.expr(_bucket(key, buckets))).hint("rebalance", "bucket")
+    dealt = rows.withColumn("bucket", F.expr(_bucket(key, buckets)))
+    dealt = dealt.hint("rebalance", "bucket") if buckets > 1 else dealt.coalesce(1)
     observation = Observation()
     if aggregates:
         dealt = dealt.observe(observation, *(F.expr(text).alias(label) for label, text in aggregates.items()))
