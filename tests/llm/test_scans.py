@@ -3,13 +3,14 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, data_folder_with, documents, table_rows
 from tunerank.llm import queries
-from tunerank.llm.credentials import redact_secrets, scan_secrets
+from tunerank.llm.credentials import redact, redact_secrets, scan_secrets
 from tunerank.llm.license_templates import NOTICES
 from tunerank.llm.licenses import scan_licenses
 
@@ -93,6 +94,32 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_every_row(spark):
     assert found == Counter([(expected, len(expected))] * 2 + [(text, -1) for text in ODD_TEXTS])
 
 
+@pytest.mark.overlap
+def test_redaction_covers_whole_values_and_spares_what_is_no_secret(spark):
+    opening, closing = (f"-----{edge} RSA PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+    cases = {
+        'password = "Tr0ub4dor&3! \\"made-up" next': "[REDACTED] next",
+        "password=p@ssw0rd!made next": "[REDACTED] next",
+        "{'api_key': 'made up!', 'n': 1}": "{'[REDACTED], 'n': 1}",
+        "user=ann pwd=m@de!up": "[REDACTED] [REDACTED]",
+        f"a\n{opening}\nProc-Type: 4\n\nbWFkZSB1cA==\n{closing}\nb": "a\n[REDACTED]\nb",
+        f"{opening}\n{RANDOM_KEY}\n{RANDOM_KEY} cut off": "[REDACTED] cut off",
+        f"\ufeff{ACCESS_ID}\ufeff{DIGITS}": "\ufeff[REDACTED]\ufeff[REDACTED]",
+    }
+    cases |= {text: text for text in (f"commit {DIGITS}", "1" * 30, "token = tokenizer.encode(x)", 'token: "short"')}
+    masked = redact_secrets(documents(spark, enumerate(cases))).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == list(cases.values())
+
+
+def test_masking_takes_linear_time(spark):
+    count = 200_000
+    spans = f"transform(sequence(0L, {count - 1}), at -> named_struct('start', 30 * at + 2, 'end', 30 * at + 30))"
+    rows = spark.range(1).selectExpr(f"repeat('é ' || repeat('x', 28), int(id) + {count}) AS text", f"{spans} AS spans")
+    started = time.monotonic()
+    assert rows.select(redact("text", "spans", "#")).first()[0] == "é #" * count
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.overlap
 def test_license_names_are_found_at_every_place(spark, small_dir, tmp_path):
     parts = ["GNU general-Public ", "LICENSE", "license ", "lİcense ", "mit ", "Apache_", "cc ", "BY ", *"é\n x"]

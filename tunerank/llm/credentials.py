@@ -6,7 +6,7 @@ as a user name, a URL or a random-looking string, are everywhere, and count only
 
 import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,6 +44,8 @@ def _setting(kind: str, role: str, names: str, length: str = "1,", is_strong: bo
     return Detector(kind, role, pattern, is_strong, f"^[^:=]*{sign}{character}{{{length}}}$", ("=", ":"))
 
 
+_PASSPHRASE_NAMES = r"\b(?:pwd|pass|passphrase|(?:account|private|signing)_?key)"
+
 STRONG_DETECTORS = (
     _setting("assign", SECRET, "password|passwd|secret|token|api_?key", "6,", is_strong=True),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{16,}", is_strong=True, clues=("AKIA",)),
@@ -51,7 +53,7 @@ STRONG_DETECTORS = (
 )
 WEAK_DETECTORS = (
     _setting("short_password", SECRET, "password|passwd", "1,5"),
-    _setting("passphrase", SECRET, r"\b(?:pwd|pass|passphrase|(?:account|private|signing)_?key)"),
+    _setting("passphrase", SECRET, _PASSPHRASE_NAMES),
     Detector("random", SECRET, "[A-Za-z0-9+/]{32,}={0,2}", accept="^(?=.*[A-Z])(?=.*[a-z]).*[0-9]"),
     _setting("account", IDENTIFIER, r"\b(?:user(?:_?name)?|uid|login|(?:client|app|key)_?id|account(?:_?name)?)"),
     Detector("session", IDENTIFIER, "ASIA[A-Z0-9]{16,}", clues=("ASIA",)),
@@ -61,6 +63,30 @@ WEAK_DETECTORS = (
 )
 DETECTORS = STRONG_DETECTORS + WEAK_DETECTORS
 
+# Masking must cover a whole value whatever it holds, so here one runs to its closing quote or to white space.
+_ASSIGNMENT = r"""["']?\x20*[:=]\x20*(?:"(?:[^"\\\n]|\\.)++"|'(?:[^'\\\n]|\\.)++'|\S+)"""
+_NOT_AN_ATTRIBUTE = r"^(?!(?i:secret|token|api_?key) = [A-Za-z_]+(?:\.[A-Za-z_]+)++(?:$|[(\[]))"
+_HAS_SIX_CHARACTERS = r"""[^:=]*[:=]\x20*+["']?+.{5}(?!["']?$)"""
+_KEY_BLOCK = (
+    "-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]{1,40}-----|(?:\s++[A-Za-z0-9+/=]{16,}+)*+)"
+)
+MASKING_DETECTORS = (
+    Detector("password", SECRET, "(?i:password|passwd)" + _ASSIGNMENT, is_strong=True, clues=("=", ":")),
+    Detector(
+        "assign",
+        SECRET,
+        "(?i:secret|token|api_?key)" + _ASSIGNMENT,
+        is_strong=True,
+        accept=_NOT_AN_ATTRIBUTE + _HAS_SIX_CHARACTERS,
+        clues=("=", ":"),
+    ),
+    Detector("key_block", SECRET, _KEY_BLOCK, is_strong=True, clues=("PRIVATE KEY",)),
+    Detector("passphrase", SECRET, f"(?i:{_PASSPHRASE_NAMES}){_ASSIGNMENT}", clues=("=", ":")),
+    *(replace(each, is_strong=each.kind == "access") for each in STRONG_DETECTORS if each.kind != "assign"),
+    *(each for each in WEAK_DETECTORS if each.kind not in ("short_password", "passphrase")),
+)
+
 BLANK_LINE = r"\n[ \t\r]*\n"
 
 
@@ -99,26 +125,37 @@ def scan_secrets(
 
 
 def redact(text: Column | str, spans: Column | str, mask: str = "[REDACTED]") -> Column:
-    """The text with ``mask`` in place of the spans of ``scan_secrets``; overlapping ones share it. Null stays null."""
+    """The text with ``mask`` in place of the spans of ``scan_secrets``; overlapping ones share it. Null stays null.
+
+    With starts and ends each in order, a gap lies wherever a start does not precede the end before it. The gaps are
+    cut from the text in UTF-32, where no place has to be searched for, so the time is linear.
+    """
+
+    def masked(wide: Column) -> Column:
+        def gap(start: Column, stop: Column) -> Column:
+            # The decoder drops a leading byte order mark, so it is given one that is not the text's own.
+            marked = F.concat(F.unhex(F.lit("0000FEFF")), F.substring(wide, 4 * start + 1, 4 * (stop - start)))
+            return F.when(start <= stop, F.decode(marked, "UTF-32"))
 
-    def cover(done: Column, span: Column) -> Column:
-        masked = F.concat(done["text"], F.substring(text, done["end"] + 1, span["start"] - done["end"]), F.lit(mask))
-        longer = F.when(span["start"] < done["end"], done["text"]).otherwise(masked)
-        return F.struct(longer.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        ends, starts = (F.sort_array(F.transform(spans, lambda span: span[side])) for side in ("end", "start"))
+        gaps = F.zip_with(F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.length(text))), gap)
+        return F.when(wide.isNotNull(), F.array_join(gaps, mask))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(spans, nothing, cover, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.transform(F.array(F.encode(F.make_valid_utf8(text), "UTF-32")), masked)[0]
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", length: str | None = None) -> DataFrame:
-    """All rows and columns, with the secrets and identifiers that ``scan_secrets`` reports masked in ``text``.
+    """All rows and columns, with the secrets and identifiers that ``MASKING_DETECTORS`` find masked in ``text``.
 
-    Where a text changes, the column ``length``, if one is named, gets its new number of characters.
+    Assigned values and private keys go whole. Bare hexadecimal, as of commits and checksums, goes only beside another
+    part of a credential. Where a text changes, the column ``length``, if one is named, gets its new number of
+    characters. Null and empty texts stay as they are, a long text takes linear time however many secrets it holds,
+    every repeated row is masked, and an empty table stays empty.
     """
     spans = "_" * (1 + max(map(len, docs.columns)))
     private = F.filter(spans, lambda span: span["role"] != ENDPOINT)
     is_changed = F.size(spans) > 0
-    scanned = scan_secrets(docs, text, spans)
+    scanned = scan_secrets(docs, text, spans, MASKING_DETECTORS)
     masked = scanned.withColumn(text, F.when(is_changed, redact(text, private)).otherwise(F.col(text)))
     if length:
         masked = masked.withColumn(length, F.when(is_changed, F.length(text)).otherwise(F.col(length)))
