@@ -240,3 +240,10 @@ def test_nearest_vectors_match_their_sql(spark, small_dir, tmp_path):
 def test_empty_tables(spark, tmp_path, query):
     folder = data_folder_with(tmp_path, embeddings=small_table(spark, [], EMBEDDINGS), documents=documents(spark, []))
     assert query(spark, folder).collect() == []
+
+
+@pytest.mark.overlap
+def test_a_huge_component_is_searched_if_the_returned_scores_fit(spark, tmp_path):
+    vectors = small_table(spark, enumerate([[1e8, 0.0], [1.0, 0.0], [0.5, 1.0]]), "vec_id long, embedding array<float>")
+    found = queries.nearest_vectors(spark, data_folder_with(tmp_path, embeddings=vectors))
+    assert sorted(found.collect()) == [(0, 1, 1, 64 * 64 * 10**8), (0, 2, 2, 32 * 64 * 10**8)]

@@ -38,6 +38,7 @@ def top_k_search(
     Ties go to the smaller id. A candidate that shares no term scores 0 and competes like any other, and a query
     with fewer than ``k`` candidates gets them all. Rows with a null key or vector take no part, a null weight is 0,
     and rows that repeat a key count once. Other columns are ignored. If a table is empty, so is the result.
+    Only a score that exceeds 64 bits and is among the best ``k`` of its block raises an ``OverflowError``.
     """
     (queries, query_blocks), (candidates, shards) = (
         _blocked(rows, key, vector, block_rows) for rows in (queries, candidates)
@@ -85,11 +86,14 @@ def _invert(rows: pa.Table) -> tuple[dict, float]:
 
 
 def _score_type(bound: float) -> type:
-    """The narrowest integers that hold every score, since accumulation is bound by memory traffic."""
+    """The narrowest integers that hold every score, since accumulation is bound by memory traffic.
+
+    Beyond 64 bits those are Python's own, so that a score which is not returned, such as a query's own, does no harm.
+    """
     for kind in (np.int16, np.int32, np.int64):
         if bound < 0.999 * np.iinfo(kind).max:
             return kind
-    raise OverflowError("inner products may exceed 64 bits; scale the weights down")
+    return object
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> Iterator[pa.RecordBatch]:
@@ -103,7 +107,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, exclude_self:
         for term in terms.keys() & postings.keys():
             _scatter(scores, *postings[term], *terms[term])
 
-        scores, barred = np.ascontiguousarray(scores.T), np.iinfo(scores.dtype).min
+        scores = np.ascontiguousarray(scores.T)
+        barred = -math.inf if scores.dtype == object else np.iinfo(scores.dtype).min
         if exclude_self:
             _, asker, own = np.intersect1d(query_ids, ids, assume_unique=True, return_indices=True)
             scores[asker, own] = barred
