@@ -17,6 +17,8 @@ DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 
+WORDS_PER_STRETCH = 2**17
+
 _LOW_BITS = 64 - BUCKET_BITS
 
 
@@ -60,9 +62,22 @@ class ConvNet:
             self._train(texts, labels, random.integers(len(texts), size=(steps, batch_size)))
 
     def scores(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each text."""
-        _, _, responses, offsets = self._convolve(codes, offsets)
-        return self._output(np.maximum.reduceat(responses, offsets[:-1], axis=1).T)
+        """The probability of label 1 for each text.
+
+        The words are convolved in overlapping stretches, with a running maximum, so long texts need no more memory.
+        """
+        overlap = max(WIDTHS) - 1
+        codes = np.insert(codes, np.repeat(offsets[1:], overlap), 0)
+        offsets = offsets + overlap * np.arange(len(offsets))
+        pooled = np.zeros((len(offsets) - 1, len(self._kernels)), np.float32)
+        for start in range(0, len(codes), WORDS_PER_STRETCH):
+            stop = min(start + WORDS_PER_STRETCH, len(codes))
+            stretch = codes[start : stop + overlap]
+            responses = self._convolve(stretch, np.array([0, len(stretch)]))[2][:, : stop - start]
+            texts = slice(np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop))
+            highest = np.maximum.reduceat(responses, (offsets[texts] - start).clip(0), axis=1)
+            pooled[texts] = np.maximum(pooled[texts], highest.T)
+        return self._output(pooled)
 
     def _output(self, pooled: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(0.5 * (pooled @ self._readout + self._offset))
