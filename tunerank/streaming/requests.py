@@ -28,7 +28,7 @@ def stream_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
     def answer(requests: DataFrame, batch_id: int) -> None:
         queries = requests.select("word", "artist").distinct()
         hits = SearchBatch(queries, index.text, owners=index.documents).top_k_hits()
-        lists = materialize(rank_by_point(attach_point(hits, index.documents), by=queries.columns))
+        lists = materialize(rank_by_point(attach_point(hits, index.find(hits.select("_id"))), by=queries.columns))
         is_answer = (requests["word"] == lists["word"]) & requests["artist"].eqNullSafe(lists["artist"])
         answers.add(batch_id, requests.join(lists, is_answer))
 
