@@ -98,6 +98,9 @@ def test_only_stale_outputs_are_rebuilt(spark, tmp_path):
     assert rebuilt(store, data_dir) == ["model"] and registry.load_model(store).features == ("popularity",)
 
     replace_table(data_dir, "albums", edge_list("b", "night", "red"))
+    stale = by_key(maintenance.list_outputs(spark, data_dir, store.root).where("is_stale"), "output", "changed")
+    models = "model", "model_payload", "model_report", "model_trees"
+    assert stale == dict.fromkeys(("ranks_albums", "index", "judgements", *models), ["input/albums"])
     assert rebuilt(store, data_dir) == ["ranks_albums", "index", "judgements", "model"]
     assert Provenance(store).setting("ranks_albums", "teleport", None) == 1.0
     assert by_key(store.read("judgements").where("word = 'red'"), "_id", "point") == approx({"t2": 1 / 6})

@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import json
-import sys
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -24,7 +23,6 @@ from tunerank.plans import (
     training,
 )
 from tunerank.session import build_session
-from tunerank.sources import files
 from tunerank.sources.store import Store
 from tunerank.streaming import catalogue, edges, judgements, requests
 
@@ -87,6 +85,3 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with scratch_scope(spark):
         store.write(name, job(spark, request.data_dir, **options))
     print(store.path(name))
-    for output in (*files.child_names(spark, store.root), name):
-        for folder in store.expired(output):
-            print(f"no longer needed: {folder}", file=sys.stderr)

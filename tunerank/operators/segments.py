@@ -1,11 +1,14 @@
 """The parts that a stored index consists of. Each is written once and never changed."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunerank.functions.sql import expressions
 from tunerank.operators.postings import build_postings
 from tunerank.operators.relational import union_all
 from tunerank.schemas import KEY_COLUMNS, TEXT_FIELDS
@@ -18,6 +21,18 @@ KEYS = {"documents": "id", "dictionary": "key_value", "postings": "term", "terms
 # No fewer segments than this are folded into one.
 SEGMENTS_PER_FOLD = 4
 
+# What is measured while writing. The shares tf / dl of one text add up to 1, so a field's shares count its documents.
+_TERMS = "sum(sign) AS df", "sum(sign * tf) AS total_tf", "sum(sign * tf / dl) AS share"
+_FIELDS = {
+    f"{figure}_{field}": f"bigint(round(coalesce(sum(IF(field = '{field}', {column}, 0)), 0)))"
+    for field in TEXT_FIELDS
+    for figure, column in (("n_docs", "share"), ("total_dl", "total_tf"))
+}
+_CODES = {
+    **{f"codes_{column}": f"count_if(key_column = '{column}')" for column in KEY_COLUMNS},
+    "numbering": "coalesce(bit_xor(xxhash64(key_column, code, key_value)), 0)",
+}
+
 
 class Content(NamedTuple):
     """What a new segment is made from. The expected number of documents only decides the layout."""
@@ -36,7 +51,7 @@ class Segment:
     - ``tombstones``: the ``id``, ``segment`` and texts of each older document that is replaced.
     - ``terms``: what each term's counts gain by the documents and lose by the tombstones.
 
-    ``summary`` holds the few numbers that the index keeps in its marker, so that they never need a scan.
+    ``summary`` holds the few numbers that each version of the index lists, so that they never need a scan.
     """
 
     def __init__(self, parts: Store, summary: Mapping[str, Any], tables: Mapping[str, DataFrame] | None = None):
@@ -54,24 +69,16 @@ class Segment:
             return measured
 
         summary = {"name": parts.root.rpartition("/")[2], "buckets": buckets, "replaces": tombstones is not None}
-        summary |= write("documents", documents, size="count(*)")
-        codes = {f"codes_{column}": f"count_if(key_column = '{column}')" for column in KEY_COLUMNS}
-        summary |= write("dictionary", dictionary, **codes)
-        write("postings", build_postings(tables["documents"]))
-        signed = [tables["postings"].drop("bucket").withColumn("sign", F.lit(1))]
-        if tombstones is not None:
-            tables["tombstones"] = parts.write("tombstones", tombstones.hint("rebalance"))
-            signed.append(build_postings(tables["tombstones"]).withColumn("sign", F.lit(-1)))
-
-        # The shares tf / dl of one text add up to 1, so a field's shares count its documents.
-        sums = "sum(sign) AS df", "sum(sign * tf) AS total_tf", "sum(sign * tf / dl) AS share"
-        fields = {
-            f"{figure}_{field}": f"bigint(round(coalesce(sum(IF(field = '{field}', {column}, 0)), 0)))"
-            for field in TEXT_FIELDS
-            for figure, column in (("n_docs", "share"), ("total_dl", "total_tf"))
-        }
-        summary |= write("terms", union_all(signed).groupBy("field", "term").agg(*map(F.expr, sums)), **fields)
-        return cls(parts, summary, tables)
+        with ThreadPoolExecutor(1) as aside:
+            codes = aside.submit(inheritable_thread_target(parts.spark)(write), "dictionary", dictionary, **_CODES)
+            summary |= write("documents", documents, size="count(*)")
+            write("postings", build_postings(tables["documents"]))
+            signed = [tables["postings"].drop("bucket").withColumn("sign", F.lit(1))]
+            if tombstones is not None:
+                tables["tombstones"] = parts.write("tombstones", tombstones.coalesce(buckets))
+                signed.append(build_postings(tables["tombstones"]).withColumn("sign", F.lit(-1)))
+            summary |= write("terms", union_all(signed).groupBy("field", "term").agg(*expressions(_TERMS)), **_FIELDS)
+        return cls(parts, summary | codes.result(), tables)
 
     def read(self, name: str, lookup: Lookup | None = None) -> DataFrame:
         """One of the tables, or with a lookup only those of its files that can hold the keys."""

@@ -30,7 +30,7 @@ from tunerank.operators.relational import small_table, union_all
 from tunerank.operators.segments import Content, Segment, first_to_fold, live_rows
 from tunerank.schemas import ATTRIBUTES, DOCUMENT_FIELDS, KEY_COLUMNS, RANKS, TEXT_FIELDS
 from tunerank.sources.keyed_tables import Lookup
-from tunerank.sources.store import Sources, Store, Version, digest
+from tunerank.sources.store import Sources, Store, Version
 
 INDEX = "index"
 
@@ -75,9 +75,7 @@ class TrackIndex:
     def build(cls, store: Store, tracks: DataFrame, ranks: DataFrame, sources: Sources | None = None) -> "TrackIndex":
         """Replace the store's index with that of a track edge list, which is read once."""
         with scratch_scope(store.spark):
-            content, numbering = _from_scratch(tracks, ranks)
-            state = {"generation": 0, "numbering": numbering, "notes": {}}
-            return cls._commit(store, state, [], content, sources=sources)
+            return cls._commit(store, {"generation": 0, "notes": {}}, [], _from_scratch(tracks, ranks), sources=sources)
 
     @cached_property
     def updated_documents(self) -> DataFrame:
@@ -143,8 +141,8 @@ class TrackIndex:
     def rebase(self, tracks: DataFrame, ranks: DataFrame, sources: Sources) -> "TrackIndex":
         """The index of another track edge list, with the merged updates on top of it. All keys are numbered anew."""
         with scratch_scope(self._store.spark):
-            content, numbering = _from_scratch(tracks, ranks, materialize(self.updates()))
-            return self._next(self._state | {"numbering": numbering}, [], content, sources=sources)
+            content = _from_scratch(tracks, ranks, materialize(self.updates()))
+            return self._next({"generation": self.generation, "notes": self.notes}, [], content, sources=sources)
 
     def _encoded(self, delivery: Delivery, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A delivery's whole documents and its new codes. Codes and ranks are read only for its own keys."""
@@ -181,11 +179,15 @@ class TrackIndex:
     def _commit(
         cls, store: Store, state: Mapping[str, Any], shared: Sequence[Segment], content: Content | None, **recorded: Any
     ) -> "TrackIndex":
-        """Make a version of the ``shared`` segments and, if there is ``content``, a new one."""
+        """Make a version of the ``shared`` segments and, if there is ``content``, a new one.
+
+        A ``state`` without a numbering starts a new one, that of its first segment.
+        """
         with store.new_version(INDEX, needs=[each.name for each in shared], **recorded) as folder:
             parts = Store(store.spark, folder)
             segments = [*shared, Segment.write(parts, content)] if content else shared
-            parts.write_object("state", {**state, "segments": [each.summary for each in segments]})
+            summaries = [each.summary for each in segments]
+            parts.write_object("state", {"numbering": summaries[0]["numbering"], **state, "segments": summaries})
         return cls(store, store.require(INDEX), segments)
 
 
@@ -211,15 +213,14 @@ class _StoredText(TextIndex):
         return TextIndex(live_rows(self._segments, "postings", lookup).drop("segment"), terms, self.fields)
 
 
-def _from_scratch(tracks: DataFrame, ranks: DataFrame, updates: DataFrame | None = None) -> tuple[Content, str]:
-    """The only segment of a new index, and a stamp of its codes."""
+def _from_scratch(tracks: DataFrame, ranks: DataFrame, updates: DataFrame | None = None) -> Content:
+    """The only segment of a new index."""
     versions, size = materialize_counted(dedup_documents(tracks))
     attributes = before_any_update(indexed_versions(versions))
     if updates is not None:
         versions, attributes = union_all([versions, updates]), upsert_documents(attributes, updates)
     dictionary = key_dictionary(versions)
-    numbering = digest(dictionary.selectExpr("bit_xor(xxhash64(key_column, code, key_value))").first())
-    return Content(build_documents(attributes, dictionary, ranks), dictionary, size), numbering
+    return Content(build_documents(attributes, dictionary, ranks), dictionary, size)
 
 
 def _lookup(keys: DataFrame, segments: Sequence[Segment]) -> Lookup:

@@ -21,7 +21,7 @@ from tunerank.operators.relational import small_table, top_k
 from tunerank.operators.track_index import INDEX, Delivery, TrackIndex
 from tunerank.plans.ranks import compute_ranks, saved_ranks, stored_ranks
 from tunerank.schemas import ATTRIBUTES, CODES, ENTITIES, KEY_COLUMNS, RANKS
-from tunerank.sources.provenance import INPUT, Provenance
+from tunerank.sources.provenance import INPUT, Provenance, store_for
 from tunerank.sources.store import Sources, Store
 from tunerank.sources.tables import read_entities, read_table, stack_edge_lists
 
@@ -149,7 +149,8 @@ def track_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the distinct track, artist and album keys densely from 0, and store the dictionary."""
-    return Store(spark, output_dir).write("dictionary", key_dictionary(read_table(spark, data_dir, "tracks")))
+    store = store_for(spark, data_dir, output_dir, "tracks")
+    return store.write("dictionary", key_dictionary(read_table(spark, data_dir, "tracks")))
 
 
 def encode_track_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +187,7 @@ def approx_score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_text_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> TextIndex:
-    store = Store(spark, output_dir)
-    with scratch_scope(spark), store.new_parts(TEXT_INDEX, Provenance(store, data_dir).sources(_TRACKS)) as parts:
+    with scratch_scope(spark), store_for(spark, data_dir, output_dir, "tracks").new_parts(TEXT_INDEX) as parts:
         return TextIndex.build(track_attributes(read_table(spark, data_dir, "tracks")), parts.write)
 
 

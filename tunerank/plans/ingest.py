@@ -10,8 +10,8 @@ from tunerank.schemas import ENTITIES, TRACK_EDGE
 from tunerank.sources import files
 from tunerank.sources.json_arrays import BAD, GOOD, parse_json_arrays, read_whole_files
 from tunerank.sources.json_dumps import scan_json_dump
+from tunerank.sources.provenance import store_for
 from tunerank.sources.rank_files import scan_rank_pairs, write_rank_pairs
-from tunerank.sources.store import Store
 from tunerank.sources.tables import edge_fields, read_entities, read_table, table_path
 
 
@@ -49,7 +49,7 @@ def load_export_files(spark: SparkSession, data_dir: str, output_dir: str | None
         exports = read_table(spark, data_dir, "export_files")
     else:
         exports = read_export_folder(spark, data_dir)
-    store, parsed = Store(spark, output_dir), parse_exports(exports)
+    store, parsed = store_for(spark, data_dir, output_dir, "export_files"), parse_exports(exports)
     for name, table in export_tables(exports, parsed).items():
         store.write(name, table)
     return parsed
@@ -62,7 +62,7 @@ def load_edge_dumps(spark: SparkSession, data_dir: str, output_dir: str | None =
     dump is cut off or malformed, nothing is stored.
     """
     paths = {entity: table_path(data_dir, entity, "json") for entity in ENTITIES}
-    with scratch_scope(spark), Store(spark, output_dir).new_version("edge_lists") as folder:
+    with scratch_scope(spark), store_for(spark, data_dir, output_dir, *ENTITIES).new_version("edge_lists") as folder:
         for entity, path in paths.items():
             scan_json_dump(spark, path, edge_fields(entity)).write.parquet(table_path(folder, entity))
     return stack(read_entities(spark, folder)).withColumnRenamed("seq", "item_pos")
@@ -70,7 +70,7 @@ def load_edge_dumps(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def validate_edge_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split each edge list into the rows that can become links and a quarantine, and list the reasons."""
-    store, rejected = Store(spark, output_dir), {}
+    store, rejected = store_for(spark, data_dir, output_dir, *ENTITIES), {}
     tables = {entity: read_table(spark, data_dir, entity) for entity in ENTITIES}
     unknown = unknown_neighbours(stack(tables))
     for entity, table in tables.items():
@@ -83,7 +83,7 @@ def validate_edge_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def rank_files_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the saved ranks as sorted JSON files of ``[value, id]`` pairs and return what those files hold."""
-    with Store(spark, output_dir).new_version("rank_files") as folder:
+    with store_for(spark, data_dir, output_dir, "saved_ranks").new_version("rank_files") as folder:
         write_rank_pairs(usable_saved_ranks(read_table(spark, data_dir, "saved_ranks")), folder)
     return scan_rank_pairs(spark, folder)
 

@@ -8,21 +8,23 @@ from tunerank.operators.pagerank import rank_walks
 from tunerank.operators.playlists import artist_album_members, playlist_edges, playlist_network, track_members
 from tunerank.operators.relational import stack
 from tunerank.operators.walks import TELEPORT, Walk
-from tunerank.sources.store import Store
+from tunerank.sources.provenance import store_for
 from tunerank.sources.tables import read_table
 
 
 def playlist_track_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive and store the track edge list: how many playlists each pair of tracks shares."""
+    store = store_for(spark, data_dir, output_dir, "playlist_entries")
     edges = playlist_edges(track_members(read_table(spark, data_dir, "playlist_entries")))
-    return Store(spark, output_dir).write("playlist_edges_tracks", edges.drop("entity"))
+    return store.write("playlist_edges_tracks", edges.drop("entity"))
 
 
 def playlist_artist_album_edges(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive and store the artist and album edge lists from playlists and the track catalogue."""
+    store = store_for(spark, data_dir, output_dir, "playlist_entries", "tracks")
     documents = track_attributes(read_table(spark, data_dir, "tracks"))
     edges = playlist_edges(artist_album_members(read_table(spark, data_dir, "playlist_entries"), documents))
-    return stack(Store(spark, output_dir).write_per_entity("playlist_edges", materialize(edges), ["artists", "albums"]))
+    return stack(store.write_per_entity("playlist_edges", materialize(edges), ["artists", "albums"]))
 
 
 def playlist_pagerank(spark: SparkSession, data_dir: str, teleport: float = TELEPORT) -> DataFrame:

@@ -16,7 +16,7 @@ from tunerank.operators.relational import first_rows, stack
 from tunerank.operators.walks import TELEPORT, Walk
 from tunerank.plans.graphs import vertices_and_links
 from tunerank.schemas import ENTITIES
-from tunerank.sources.provenance import INPUT, Provenance
+from tunerank.sources.provenance import INPUT, Provenance, store_for
 from tunerank.sources.rank_files import write_rank_pairs
 from tunerank.sources.store import Sources, Store
 from tunerank.sources.tables import read_edge_lists, read_table
@@ -68,10 +68,11 @@ def rank_all_entities(
 
     With ``rank_files`` the ranks are also exported as JSON files of ``[value, id]`` pairs.
     """
-    store, rows = Store(spark, output_dir), read_edge_lists(spark, data_dir)
-    ranks = compute_ranks(Provenance(store, data_dir), ENTITIES, teleport, rows)
+    store, rows = store_for(spark, data_dir, output_dir, *ENTITIES), read_edge_lists(spark, data_dir)
+    provenance = Provenance(store, data_dir)
+    ranks = compute_ranks(provenance, ENTITIES, teleport, rows)
     if rank_files:
-        with store.new_version("rank_files") as folder:
+        with store.new_version("rank_files", provenance.sources(*(f"ranks_{entity}" for entity in ENTITIES))) as folder:
             write_rank_pairs(ranks.withColumnRenamed("page_rank", "rank_value"), folder)
     checked = graph.with_rejection_reason(rows, graph.unknown_neighbours(rows))
     store.write("ignored_rows", checked.where("reason IS NOT NULL").select("entity", "seq", "reason"))

@@ -26,7 +26,7 @@ from tunerank.plans.indexing import find_index
 from tunerank.plans.judging import adopt_judgements, saved_judgements
 from tunerank.plans.ranks import saved_ranks
 from tunerank.schemas import CODES, FEATURES, LABEL, POPULARITIES, RANKS
-from tunerank.sources.provenance import INPUT, Provenance
+from tunerank.sources.provenance import INPUT, Provenance, store_for
 from tunerank.sources.store import Sources, Store
 from tunerank.sources.tables import read_table
 
@@ -255,7 +255,7 @@ def train_graded_ranker(spark: SparkSession, data_dir: str, output_dir: str | No
     graded = materialize(with_grades(feature_rows(spark, data_dir)))
     rows = graded.join(train_test_split(graded.select("word").distinct(), keys=["word"]), "word")
     model = fit_grades(materialize(rows.where("NOT is_test")))
-    with Store(spark, output_dir).new_version("graded_model") as folder:
+    with store_for(spark, data_dir, output_dir, "saved_hits").new_version("graded_model") as folder:
         model.save(folder)
     predicted = model.transform(rows.where("is_test"))
     new_pos = position(["word"], [predicted["predicted_grade"].desc(), "hit_pos"])

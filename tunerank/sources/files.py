@@ -4,21 +4,25 @@ import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
-from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
+def _path_class(spark: SparkSession):
+    """Asking for the whole name takes one call to the JVM instead of one per package."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = _path_class(spark)(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _locate_plain(spark: SparkSession, path: str):
     """Like ``locate``, but without the checksum files that would forbid editing or joining local files."""
     file_system, location = locate(spark, path)
-    has_checksums = is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem")
-    return file_system.getRawFileSystem() if has_checksums else file_system, location
+    checksummed = getattr(spark._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")._java_lang_class
+    return file_system.getRawFileSystem() if checksummed.isInstance(file_system) else file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -39,6 +43,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths within a folder that match a pattern, relative to the folder."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    paths = (status.getPath().toString().split("/") for status in file_system.globStatus(location) or ())
+    return ["/".join(parts[-1 - pattern.count("/") :]) for parts in paths]
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder under ``parent``. That folder alone is removed again when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"
@@ -76,10 +87,10 @@ def concatenate(spark: SparkSession, folder: str, names: Sequence[str], path: st
     A file system that can do so joins them itself; HDFS only relinks their blocks. On others the bytes are streamed.
     """
     file_system, location = _locate_plain(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop
-    draft = hadoop.fs.Path(folder, f"{uuid.uuid4().hex}.draft")
-    parts = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(names))
-    parts[:] = [hadoop.fs.Path(folder, name) for name in names]
+    new_path = _path_class(spark)
+    draft = new_path(folder, f"{uuid.uuid4().hex}.draft")
+    parts = spark.sparkContext._gateway.new_array(new_path, len(names))
+    parts[:] = [new_path(folder, name) for name in names]
     if _can_concatenate(file_system, location):
         file_system.create(draft, False).close()
         file_system.concat(draft, parts)

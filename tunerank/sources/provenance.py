@@ -97,3 +97,9 @@ class Provenance:
             paths = table_files(self.spark, self.data_dir, name.removeprefix(INPUT)) if self.data_dir else []
             self._input_stamps[name] = digest([file_stamp(self.spark, path) for path in paths]) if paths else None
         return self._input_stamps[name]
+
+
+def store_for(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> Store:
+    """The store of a job all of whose outputs are built from these input tables."""
+    store = Store(spark, output_dir)
+    return Store(spark, store.root, Provenance(store, data_dir).sources(*(INPUT + table for table in tables)))

@@ -7,11 +7,12 @@ the very table it reads. The marker also records what the version was built from
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,12 +59,21 @@ def digest(value: Any) -> str:
 
 
 class Store:
-    """The outputs under ``root``, or under a new folder in the shared checkpoint folder."""
+    """The outputs under ``root``, or under a new folder in the shared checkpoint folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = spark
+    ``sources`` are recorded with every output that is written without sources of its own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, sources: Sources | None = None):
+        self.spark, self._sources = spark, sources
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
+    def names(self) -> list[str]:
+        """The finished outputs, down to names of three parts such as ``trials/a/model``."""
+        markers = (files.glob(self.spark, self.root, f"{'*/' * parts}v[0-9]*/{MARKER}") for parts in (1, 2, 3))
+        names = {marker.rsplit("/", 2)[0] for marker in chain.from_iterable(markers)}
+        return sorted(name for name in names if not re.search(r"/v\d{6}", name))
+
     def versions(self, name: str) -> Iterator[Version]:
         """The finished versions that are not retired, the newest first."""
         for folder in self._folders(name):
@@ -94,7 +104,7 @@ class Store:
         ``description`` goes into the marker. It may give a ``stamp`` for content that the sources do not determine,
         and under ``needs`` the folder names of earlier versions whose files this one still uses.
         """
-        earlier = self._folders(name)
+        earlier, sources = self._folders(name), self._sources if sources is None else sources
         folder = f"{self.root}/{name}/v{_number(earlier[0]) + 1 if earlier else 1:06d}"
         _folders_made_in_this_run.add(folder)
         yield folder
