@@ -191,6 +191,7 @@ def artist_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOBS = (
     build_judgement_list,
+    export_judgement_file,
     graded_judgement_list,
     judge_saved_hits,
     judgements_load_or_compute,
