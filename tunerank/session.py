@@ -27,8 +27,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark``, on the same cluster and cache, with other SQL settings. ``spark`` is left alone."""
     session = spark.newSession()
-    defaults = session.conf.getAll
+    # A builder can give a running session settings, such as the checkpoint folder, that ``conf.set`` refuses.
+    defaults, target = session.conf.getAll, session._jsparkSession.sessionState().conf()
     for key, value in {**spark.conf.getAll, **settings}.items():
         if defaults.get(key) != value:
-            session.conf.set(key, value)
+            target.setConfString(key, str(value))
     return session
