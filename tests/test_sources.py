@@ -16,6 +16,7 @@ from tunerank.operators.relational import small_table
 from tunerank.plans import ingest, judging
 from tunerank.session import derived_session
 from tunerank.sources.json_arrays import parse_json_arrays
+from tunerank.sources.json_blocks import BLOCK_BYTES
 from tunerank.sources.json_dumps import scan_json_dump
 from tunerank.sources.rank_files import scan_rank_pairs, write_rank_pairs
 from tunerank.sources.store import Store
@@ -113,6 +114,18 @@ def test_a_dump_is_read_in_splits_and_in_order(spark, tmp_path, layout):
     assert_same_rows(found, arrow_table("albums", (row | {"seq": at} for at, row in enumerate(rows))), tolerance=0)
 
 
+@pytest.mark.overlap
+def test_objects_smaller_and_larger_than_a_block_keep_their_order_across_files(spark, tmp_path):
+    names = ["plain", '}, {"id": "\\', "{{{", '\\"}', "é}" * BLOCK_BYTES]
+    rows = [{"id": f"b{at}", "name": names[at % 4 if at % 700 else -1]} for at in range(4000)]
+    for name, part in {"a": rows[:2500], "b": [], "c": rows[2500:]}.items():
+        objects = [row | {"nested": [{"deeper": {}}] * 2} for row in part]
+        (tmp_path / name).write_text(json.dumps(objects, ensure_ascii=False), "utf-8")
+    session = derived_session(spark, {"spark.sql.files.maxPartitionBytes": "100k"})
+    found = scan_json_dump(session, str(tmp_path), edge_fields("albums")).select("seq", "id", "name")
+    assert sorted(found.collect()) == [(at, row["id"], row["name"]) for at, row in enumerate(rows)]
+
+
 # Made-up dumps, each damaged on purpose.
 @pytest.mark.overlap
 @pytest.mark.parametrize("text", ['[{"id": "a"}, {"id": "b', "[{} {}]", "[{}, 1, {}]", "[{}]}", '{}\n{"id"', "{} {}"])

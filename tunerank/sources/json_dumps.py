@@ -1,7 +1,8 @@
 """Dumps of JSON objects, as JSON Lines or as arrays of any size, read and written in parallel and in order.
 
-Spark splits a text file on any separator. An array is split at every closing brace. Running counts of quotes and
-braces then tell which of those end an object of the array; the others lie in a string or end a nested object.
+Spark splits a text file on any separator. An array is split at closing braces into blocks of text. Running counts of
+quotes and braces over the blocks then tell which braces end an object of the array; the others lie in a string or
+end a nested object. Only the objects at the seams between blocks are shuffled.
 """
 
 import uuid
@@ -11,11 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunerank.operators.lineage import materialize, materialize_measured, scratch_scope
+from tunerank.operators.lineage import materialize, materialize_counted, materialize_measured, scratch_scope
+from tunerank.operators.relational import broadcast_if_small
 from tunerank.sources import files
+from tunerank.sources.json_blocks import cut_after_objects, text_blocks
 
 _SPLIT = ["file", "split"]
 _BLANKS = r"[ \t\r\n]*"
+_LEAD = rf"IF(place = 0, r'^{_BLANKS}\[', r'^{_BLANKS},')"
+
+# What a block must know of the text before it, and what that takes in a broadcast.
+_STATE = ["serial", "open_quotes", "open_braces"]
+_STATE_BYTES = 48
 
 # Spark's parser forgives damage inside the fields that it reads, and ignores what follows the first value. So a
 # text is checked by a parse that reads none of its fields, and that must reach an end mark put behind it.
@@ -126,42 +134,53 @@ def _with_running_total(pieces: DataFrame, amount: str, name: str) -> DataFrame:
     return pieces.join(earlier, _SPLIT).withColumn(name, F.col("earlier") + within).drop("earlier")
 
 
+def _block_states(blocks: DataFrame) -> DataFrame:
+    """Each block, without its text, with the ``open_quotes`` (0 or 1) and ``open_braces`` before it, and its ``rise``."""
+    states = _with_running_total(blocks.drop("text"), "own_quotes", "quotes").selectExpr(
+        *(*_SPLIT, "serial", "file_size", "size", "(quotes - own_quotes) % 2 AS open_quotes"),
+        "IF(open_quotes = 0, rise_from_outside, rise_from_string) AS rise",
+    )
+    return _with_running_total(states, "rise", "depth").withColumn("open_braces", F.expr("depth - rise"))
+
+
 def _array_items(spark: SparkSession, path: str, refusal: Exception) -> DataFrame:
-    """``(seq, text)`` of the objects in each file's array."""
+    """``(seq, text)`` of the objects in each file's array. Of each block, only the first and last part are shuffled."""
+    blocks = _numbered(text_blocks(_pieces(spark, path, "}")))
+    states, n_blocks = materialize_counted(_block_states(blocks))
+    # The brace put behind the last piece is not in the file. If the sizes agree, the file has a stray one there.
+    is_balanced = F.expr("sum(rise) = -1 AND sum(size) <> file_size AS is_balanced")
+    if not states.groupBy("file", "file_size").agg(is_balanced).where("NOT is_balanced").isEmpty():
+        raise refusal
 
-    def opened(text: str) -> str:
-        return f"""regexp_count(regexp_replace({text}, '"[^"]*"?', ''), '[{{]')"""
+    def in_parts(facts: DataFrame) -> DataFrame:
+        joined = blocks.join(broadcast_if_small(facts, n_blocks * _STATE_BYTES), "serial")
+        return joined.withColumn("parts", cut_after_objects("text", "open_quotes", "open_braces"))
 
-    pieces = _pieces(spark, path, "}").selectExpr(
-        "*",
-        r"regexp_replace(value, r'\\.', '') AS plain",
-        """regexp_count(plain, '"') AS own_quotes""",
-        f"""{opened("plain")} AS opens_from_outside""",
-        f"""{opened("chr(34) || plain")} AS opens_from_string""",
-    )
-    pieces = _with_running_total(_numbered(pieces.drop("plain")), "own_quotes", "quotes")
-    opens = "IF((quotes - own_quotes) % 2 = 0, opens_from_outside, opens_from_string)"
-    pieces = _with_running_total(pieces, f"{opens} - int(quotes % 2 = 0)", "depth")
-    is_last = "int(depth = 0 AND quotes % 2 = 0)"
-    pieces = _with_running_total(pieces, is_last, "ended")
-
-    whole = F.expr(_joined("}") + " || '}' AS whole")
-    items = pieces.groupBy("file", "file_size", F.expr(f"ended - {is_last} AS place")).agg(whole)
-    lead = rf"IF(place = 0, r'^{_BLANKS}\[', r'^{_BLANKS},')"
-    items = materialize(
-        items.selectExpr(
-            *("file", "file_size", "place", "octet_length(whole) AS size"),
-            rf"whole RLIKE IF(place = 0, {lead}, '^') || r'{_BLANKS}\]{_BLANKS}\}}\z' AS is_end",
-            f"IF(whole RLIKE {lead}, regexp_replace(whole, {lead}, ''), '') AS text",
+    edges = materialize(
+        in_parts(states.select(_STATE)).selectExpr(
+            *(*_SPLIT, *_STATE, "size(parts) - 1 AS ends", "parts[0] AS head"),
+            "IF(size(parts) > 1, element_at(parts, -1), X'') AS tail",
         )
     )
-    # The brace put behind the last piece is not in the file. If the sizes agree, the file has a stray one there.
-    is_closed = F.expr("count_if(is_end) = 1 AND sum(size) <> file_size AS is_closed")
-    arrays = items.groupBy("file", "file_size").agg(F.max("place").alias("length"), is_closed)
+    edges = materialize(_with_running_total(edges, "ends", "ended"))
+    both = "stack(2, ended - ends, string(head), ended, string(tail)) AS (place, value)"
+    seams = edges.selectExpr(*_SPLIT, "serial", both).groupBy("file", "place").agg(F.expr(f"{_joined('')} AS whole"))
+    is_end = rf"whole RLIKE IF(place = 0, {_LEAD}, '^') || r'{_BLANKS}\]{_BLANKS}\}}\z' AS is_end"
+    seams = materialize(seams.selectExpr("*", is_end))
+
+    arrays = seams.groupBy("file").agg(F.max("place").alias("length"), F.expr("count_if(is_end) = 1 AS is_closed"))
     arrays, found = materialize_measured(
         arrays.selectExpr("file", "is_closed", "sum(length) OVER (ORDER BY file) - length AS shift"),
         unclosed="count_if(NOT is_closed)",
     )
     if found["unclosed"]:
         raise refusal
-    return items.where("NOT is_end").join(arrays, "file").selectExpr("place + shift AS seq", "text")
+
+    placed = edges.join(arrays, "file").selectExpr(*_STATE, "shift", "ended - ends AS first_place")
+    inner = in_parts(placed).selectExpr(
+        "shift", "first_place", "posexplode(slice(parts, 2, greatest(size(parts) - 2, 0))) AS (at, part)"
+    )
+    inner = inner.selectExpr("shift", "first_place + at + 1 AS place", "string(part) AS whole")
+    items = inner.union(seams.where("NOT is_end").join(arrays, "file").select(inner.columns))
+    text = f"IF(whole RLIKE {_LEAD}, regexp_replace(whole, {_LEAD}, ''), '') AS text"
+    return items.selectExpr("place + shift AS seq", text)
