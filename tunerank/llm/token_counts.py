@@ -18,25 +18,33 @@ MAX_COMMON_BYTES = 32
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text", max_common: int = 500_000
 ) -> DataFrame:
-    """``(key, n_bytes, n_tokens)`` for each document: its size in UTF-8 and in tokens.
+    """``(key, n_bytes, n_tokens)`` for every row: its text's size in UTF-8 and in tokens.
 
     Pieces are counted once per distinct pre-token of the corpus, joined to each document's pre-token frequencies,
     and summed. The most used short pre-tokens, at most ``max_common`` of them, are sent to every task and joined
     there. They are all the hot keys and nearly all the rows; only the rare rest takes part in a shuffle join.
 
-    A null or empty text counts 0, and a text of any length is counted whole. Rows that share a key, null included,
-    are one document, so their counts add up. Other columns are ignored, and an empty table gives no rows.
+    A null or empty text counts 0, and a text of any length is counted whole. Rows that are repeated or share a key,
+    null included, are each counted on their own. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(key).alias("key"), F.make_valid_utf8(text).alias("text"))
     pieces = materialize(pre_token_pieces(texts, vocabulary))
-    frequencies = _frequencies(texts, vocabulary, _most_used(pieces, max_common))
+    # Unlike a row number, this mark survives a rerun of the task. Only copies within one task share it.
+    marked = texts.withColumn("mark", F.xxhash64("text", F.spark_partition_id()))
+    frequencies = _frequencies(marked, vocabulary, _most_used(pieces, max_common))
     # A document's subtotal has no pre-token. A stand-in that is no UTF-8 spreads those rows and matches nothing.
-    stand_in = F.expr("coalesce(pre_token, concat(X'FF', binary(string(key))))")
+    stand_in = F.expr("coalesce(pre_token, concat(X'FF', binary(string(mark))))")
     return (
-        frequencies.withColumn("pre_token", stand_in)
+        frequencies.withColumns({"is_subtotal": F.isnull("pre_token"), "pre_token": stand_in})
         .join(pieces.drop("uses"), "pre_token", "left")
-        .groupBy(F.col("key").alias(key))
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.expr("sum(uses * coalesce(pieces, 1)) AS n_tokens"))
+        .groupBy("key", "mark")
+        .agg(
+            F.count_if("is_subtotal").alias("copies"),
+            F.max("n_bytes").alias("n_bytes"),
+            F.expr("sum(uses * coalesce(pieces, 1)) AS total"),
+        )
+        .selectExpr("key", "n_bytes", "explode(array_repeat(total DIV copies, int(copies))) AS n_tokens")
+        .toDF(key, "n_bytes", "n_tokens")
     )
 
 
@@ -72,22 +80,24 @@ def _most_used(pieces: DataFrame, limit: int) -> pa.Table:
 def _frequencies(texts: DataFrame, vocabulary: Vocabulary, common: pa.Table) -> DataFrame:
     """The ``uses`` of each rare pre-token in each document, and a row with the tokens of all its common ones."""
 
-    def rows_of(keys: pa.Array, values: pa.Array) -> Iterator[list]:
+    def rows_of(keys: pa.Array, marks: pa.Array, values: pa.Array) -> Iterator[list]:
         found, offsets = vocabulary.pre_tokens(values)
         distinct = found.dictionary.cast(pa.binary())
         pairs, uses = np.unique(owners(offsets) << 32 | found.indices.to_numpy(), return_counts=True)
         doc, code = pairs >> 32, pairs & 0xFFFFFFFF
         pieces = common["pieces"].take(pc.index_in(distinct, common["pre_token"])).fill_null(0).to_numpy()[code]
         subtotals = np.bincount(doc, uses * pieces, len(keys)).astype(np.int64)
-        yield [keys, pa.nulls(len(keys), pa.binary()), subtotals, pc.binary_length(values).fill_null(0).cast("int64")]
+        sizes = pc.binary_length(values).fill_null(0).cast("int64")
+        yield [keys, marks, pa.nulls(len(keys), pa.binary()), subtotals, sizes]
         rare = np.flatnonzero(pieces == 0)
-        yield [keys.take(doc[rare]), distinct.take(code[rare]), uses[rare], np.zeros(len(rare), np.int64)]
+        holders = keys.take(doc[rare]), marks.take(doc[rare])
+        yield [*holders, distinct.take(code[rare]), uses[rare], np.zeros(len(rare), np.int64)]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                for columns in rows_of(batch["key"][part], batch["text"][part]):
-                    yield pa.record_batch(columns, ["key", "pre_token", "uses", "n_bytes"])
+                for columns in rows_of(batch["key"][part], batch["mark"][part], batch["text"][part]):
+                    yield pa.record_batch(columns, ["key", "mark", "pre_token", "uses", "n_bytes"])
 
     key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(tally, f"key {key_type}, pre_token binary, uses long, n_bytes long")
+    return texts.mapInArrow(tally, f"key {key_type}, mark long, pre_token binary, uses long, n_bytes long")
