@@ -163,6 +163,61 @@ def test_a_crowd_of_near_vectors_takes_linear_work(spark, tile_rows):
     assert sum(tile_rows) < size
 
 
+def unit_rows(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def cone(generator, size, variance):
+    """Vectors around one direction. At a variance of 0.07, the median cosine of two of them is 0.936."""
+    noise = math.sqrt(variance / 64) * generator.standard_normal((size, 64))
+    return unit_rows(unit_rows(generator.standard_normal(64)) + noise)
+
+
+def turned(generator, units, cosine):
+    other = generator.standard_normal(units.shape)
+    sideways = unit_rows(other - units * (units * other).sum(axis=1, keepdims=True))
+    return cosine * units + math.sqrt(1 - cosine**2) * sideways
+
+
+def recall_of_vector_links(spark, folder, vectors):
+    """The share of the links of brute force that the query finds. It must find no other."""
+    vectors = vectors.astype(np.float32)
+    table = small_table(spark, [(key, vector, 0) for key, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    found = sorted(queries.near_duplicate_vectors(spark, data_folder_with(folder, embeddings=table)).collect())
+    units = unit_rows(vectors.astype(float))
+    expected = np.concatenate([(part @ units.T >= 0.98).sum(axis=1) - 1 for part in np.array_split(units, 50)])
+    assert len(found) == len(vectors) and all(row.n_links <= expected[row.vec_id] for row in found)
+    assert all(row.kept == (row.vec_id == row.component_id) for row in found)
+    return sum(row.n_links for row in found) / expected.sum()
+
+
+def test_vectors_that_share_a_direction_are_not_all_compared(spark, tile_rows, tmp_path_factory):
+    generator = np.random.default_rng(7)
+    for size in (10_000, 40_000):
+        vectors = cone(generator, size, 0.07)
+        vectors[-1000:] = turned(generator, vectors[:1000], 0.9802)
+        assert recall_of_vector_links(spark, tmp_path_factory.mktemp("cone"), vectors) >= 0.98
+    assert tile_rows[1] < 7 * tile_rows[0] and tile_rows[1] < 40_000**2 / PivotIndex().block_rows / 3
+
+
+@pytest.mark.overlap
+def test_links_that_arise_within_cones_of_different_widths_are_found(spark, tmp_path):
+    generator = np.random.default_rng(8)
+    vectors = [cone(generator, size, variance) for size, variance in ((24_000, 0.055), (4000, 0.1), (2000, 100))]
+    assert recall_of_vector_links(spark, tmp_path, np.concatenate(vectors)) >= 0.9
+
+
+@pytest.mark.overlap
+def test_pairs_of_texts_at_the_threshold_are_found_and_none_below(spark):
+    pairs = 2000
+    texts = [[f"p{pair}w{at}" for at in range(104)] for pair in range(pairs)]
+    # Of the 100 shingles, 80 are left in even pairs and 79 in odd ones.
+    texts += [words[: 84 - pair % 2] for pair, words in enumerate(texts)]
+    linked = jaccard_classes(documents(spark, enumerate(map(" ".join, texts)))).where("n_links > 0").collect()
+    assert all(row.n_links == 1 and row.doc_id % 2 == 0 and row.class_id == row.doc_id % pairs for row in linked)
+    assert len(linked) >= 0.995 * pairs
+
+
 @pytest.mark.overlap
 def test_components_of_a_long_chain(spark):
     nodes = random.Random(0).sample(range(1, 1000), 24)

@@ -8,18 +8,17 @@ Vectors within half the allowed angle of their nearest pivot are its core. Any t
 compared with each other.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from tunerank.llm.arrays import stacked
 from tunerank.llm.links import (
-    NO_CORE,
     Rows,
     classes,
     compare_in_tiles,
@@ -28,33 +27,13 @@ from tunerank.llm.links import (
     distinct_nodes,
     shared_counts,
 )
+from tunerank.llm.pivots import VECTORS_PER_PRODUCT, PivotIndex, Pivots, fit_pivots
 from tunerank.llm.vectors import is_usable
 from tunerank.operators.lineage import materialize, materialize_counted, scratch_scope
 
-VECTORS_PER_PRODUCT = 512
 COMPARABLE = ("scope", "length")
 
 
-@dataclass(frozen=True)
-class PivotIndex:
-    """The settings of the index.
-
-    Pivots are drawn from a sample of one vector in ``rows_per_pivot``, which never exceeds ``max_pivots`` vectors.
-    One within the cosine ``pivot_spacing`` of an earlier one is averaged into that: among many pivots inside a crowd
-    of near copies, the order would be noise. A vector is described by its ``described`` nearest pivots and listed
-    under the first ``listed``; candidates share ``min_shared``. Longer lists are compared in blocks of ``block_rows``.
-    """
-
-    max_pivots: int = 16_384
-    rows_per_pivot: int = 100
-    pivot_spacing: float = 0.9
-    described: int = 16
-    listed: int = 4
-    min_shared: int = 6
-    block_rows: int = 512
-    seed: int = 0
-
-
 def embedding_classes(
     vectors: DataFrame,
     min_cosine: float = 0.98,
@@ -79,90 +58,92 @@ def embedding_classes(
     takes_part = F.col("scope").isNotNull() & is_usable("vector") & F.exists("vector", lambda x: x != 0)
     fingerprint = F.expr("binary(concat_ws(' ', xxhash64(scope, vector), xxhash64(1, vector, scope)))")
     members = rows.withColumn("fingerprint", F.when(takes_part, fingerprint))
-
-    def is_linked(left: Rows, right: Rows) -> np.ndarray:
-        linked = _are_candidates(left, right, index)
-        these, those = linked.any(axis=1), linked.any(axis=0)
-        cosines = stacked(left["unit"], np.float64)[these] @ stacked(right["unit"], np.float64)[those].T
-        linked[np.ix_(these, those)] &= cosines >= min_cosine
-        return linked
+    component = np.float32 if rows.schema["vector"].dataType.elementType == FloatType() else np.float64
 
     with scratch_scope(vectors.sparkSession) as keep:
         nodes, n_nodes = materialize_counted(distinct_nodes(members, "scope", "vector"))
-        entries = _entries(nodes, _choose_pivots(nodes, n_nodes, index), index, min_cosine)
+        pivots = fit_pivots(*_sample(nodes, n_nodes, index), n_nodes, index, min_cosine)
+        entries = _entries(nodes, pivots, component)
+        is_linked = partial(_are_linked, component=component, min_shared=pivots.min_shared, min_cosine=min_cosine)
         reports = compare_in_tiles(_inverted_lists(entries, index), is_linked).union(core_reports(entries, COMPARABLE))
         return keep(classes(members, nodes, reports).toDF(key, "n_links", "component_id"))
 
 
-def _units(vectors: pa.Array) -> list[np.ndarray]:
+def _units(vectors: np.ndarray) -> np.ndarray:
     """The vectors at length 1. Scaling by a power of two first is exact, and keeps the squares finite."""
-    arrays = (vector.astype(np.float64) for vector in vectors.to_numpy(zero_copy_only=False))
-    scaled = (np.ldexp(vector, -np.frexp(np.abs(vector).max())[1]) for vector in arrays)
-    return [vector / math.sqrt(vector @ vector) for vector in scaled]
+    vectors = vectors.astype(np.float64)
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=-1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)
 
 
-def _padded(vectors: list[np.ndarray], width: int) -> np.ndarray:
+def _padded_units(vectors: np.ndarray, width: int) -> np.ndarray:
     matrix = np.zeros((len(vectors), width), np.float32)
     for row, vector in zip(matrix, vectors):
-        row[: len(vector)] = vector[:width]
+        row[: len(vector)] = _units(vector)[:width]
     return matrix
 
 
-def _choose_pivots(nodes: DataFrame, n_nodes: int, index: PivotIndex) -> np.ndarray:
-    size = min(index.max_pivots, max(4 * index.described, n_nodes // index.rows_per_pivot))
+def _sample(nodes: DataFrame, n_nodes: int, index: PivotIndex) -> tuple[np.ndarray, np.ndarray]:
+    """A bounded sample in a repeatable random order: the vectors at length 1, and a hash of each one's scope."""
+    size = index.sample_size(n_nodes)
     draw = F.pmod(F.xxhash64(F.lit(index.seed), "fingerprint"), max(1, n_nodes))
-    sample = nodes.where(draw < 2 * size).orderBy(draw, "fingerprint").limit(size).select("vector")
-    units = _units(sample.toArrow()["vector"].combine_chunks())
-    pivots, taken = _padded(units, max(map(len, units), default=0)), 0
-    sums = np.zeros(pivots.shape)
-    for candidate in pivots:
-        cosines = pivots[:taken] @ candidate
-        if (cosines < index.pivot_spacing).all():
-            pivots[taken], sums[taken], taken = candidate, candidate, taken + 1
-        else:
-            sums[cosines.argmax()] += candidate
-    return (sums[:taken] / np.linalg.norm(sums[:taken], axis=1, keepdims=True)).astype(np.float32)
-
-
-def _describe(pivots: np.ndarray, described: int) -> Column:
-    """A ``vector`` at length 1 as ``unit``; its nearest pivots in order, as an array and packed; and its ``cosine``
-    with the first.
+    drawn = nodes.where(draw < 2 * size).orderBy(draw, "fingerprint").limit(size)
+    vectors, scopes = (column.to_numpy() for column in drawn.select("vector", F.xxhash64("scope")).toArrow().columns)
+    return _padded_units(vectors, max(map(len, vectors), default=0)), scopes
+
+
+def _describe(pivots: Pivots, component: type) -> Column:
+    """A ``vector`` as ``packed`` components; its nearest pivots in order, as an array and packed; the ``depth`` to
+    which they list it; and its ``core``.
     """
-    described = min(described, len(pivots))
 
-    @F.arrow_udf("unit binary, nearest array<int>, permutation binary, cosine float")
+    @F.arrow_udf("packed binary, nearest array<int>, permutation binary, depth int, core int")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in batches:
-            for start in range(0, len(vectors), VECTORS_PER_PRODUCT):
-                units = _units(vectors[start : start + VECTORS_PER_PRODUCT])
-                distances = -(_padded(units, pivots.shape[1]) @ pivots.T)
-                near = np.argpartition(distances, described - 1)[:, :described].astype(np.int32)
-                nearest = np.take_along_axis(near, np.argsort(np.take_along_axis(distances, near, 1)), 1)
-                fields = [unit.tobytes() for unit in units], list(nearest), [row.tobytes() for row in nearest]
-                cosines = -distances.min(axis=1)
-                yield pa.StructArray.from_arrays([*fields, cosines], ["unit", "nearest", "permutation", "cosine"])
+        for batch in batches:
+            for start in range(0, len(batch), VECTORS_PER_PRODUCT):
+                vectors = batch[start : start + VECTORS_PER_PRODUCT].to_numpy(zero_copy_only=False)
+                seen = pivots.describe(_padded_units(vectors, pivots.points.shape[1]))
+                fields = {
+                    "packed": [vector.astype(component).tobytes() for vector in vectors],
+                    "nearest": list(seen.nearest),
+                    "permutation": [row.tobytes() for row in seen.nearest],
+                    "depth": pivots.depths(seen),
+                    "core": seen.core,
+                }
+                yield pa.StructArray.from_arrays(fields.values(), list(fields))
 
     return describe("vector")
 
 
-def _entries(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex, min_cosine: float) -> DataFrame:
-    """The stored nodes with their descriptions and their ``core``."""
-    description = _describe(pivots, index.described).alias("description")
+def _entries(nodes: DataFrame, pivots: Pivots, component: type) -> DataFrame:
+    """The stored nodes with their descriptions."""
+    description = _describe(pivots, component).alias("description")
     described = nodes.select("node", "copies", "scope", F.size("vector").alias("length"), description)
-    rounding = (pivots.shape[1] + 2) * float(np.finfo(np.float32).eps)
-    is_close = F.col("cosine") >= math.sqrt((1 + min_cosine) / 2) + rounding
-    core = F.when(is_close, F.col("nearest")[0]).otherwise(NO_CORE)
-    return materialize(described.select("*", "description.*").withColumn("core", core).drop("description", "cosine"))
+    return materialize(described.select("*", "description.*").drop("description"))
 
 
 def _inverted_lists(entries: DataFrame, index: PivotIndex) -> DataFrame:
     """A row for each node under each ``pivot`` that lists it. A ``bucket`` is one list within one scope."""
-    listed = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, index.listed))).drop("nearest")
+    listed = entries.withColumn("pivot", F.explode(F.slice("nearest", 1, "depth"))).drop("nearest")
     return cut_into_blocks(listed, [*COMPARABLE, "pivot"], F.lit(1 / index.block_rows)).drop(*COMPARABLE)
 
 
-def _are_candidates(left: Rows, right: Rows, index: PivotIndex) -> np.ndarray:
+def _are_candidates(left: Rows, right: Rows, min_shared: int) -> np.ndarray:
     """Pairs that share enough pivots. One that meets in several lists counts only in that of the least pivot."""
+
+    def earlier_lists(rows: Rows, nearest: np.ndarray) -> list[np.ndarray]:
+        is_earlier = (nearest < rows["pivot"][0]) & (np.arange(nearest.shape[1]) < rows["depth"][:, None])
+        return [row[mask] for row, mask in zip(nearest, is_earlier)]
+
     sides = stacked(left["permutation"], np.int32), stacked(right["permutation"], np.int32)
-    earlier = ([row[row < left["pivot"][0]] for row in side[:, : index.listed]] for side in sides)
-    return (shared_counts(*sides) >= min(index.min_shared, sides[0].shape[1])) & (shared_counts(*earlier) == 0)
+    met_before = shared_counts(*map(earlier_lists, (left, right), sides)) > 0
+    return (shared_counts(*sides) >= min(min_shared, sides[0].shape[1])) & ~met_before
+
+
+def _are_linked(left: Rows, right: Rows, component: type, min_shared: int, min_cosine: float) -> np.ndarray:
+    """The candidates whose cosine is high enough."""
+    linked = _are_candidates(left, right, min_shared)
+    these, those = linked.any(axis=1), linked.any(axis=0)
+    cosines = _units(stacked(left["packed"], component)[these]) @ _units(stacked(right["packed"], component)[those]).T
+    linked[np.ix_(these, those)] &= cosines >= min_cosine
+    return linked
