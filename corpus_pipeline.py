@@ -67,9 +67,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next.
+
+    The session's settings are as before when it returns.
+    """
+    at_default = [name for name in BATCH_SETTINGS if spark.conf.get(name, None) is None]
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with scratch_scope(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
+    try:
+        for _, stage in STAGES:
+            with scratch_scope(spark) as keep:
+                docs = keep(stage(spark, docs, sf_dir))
+    finally:
+        for name in at_default:
+            spark.conf.unset(name)
     return docs
