@@ -1,5 +1,6 @@
 """Toxicity filtering, source mixing and the pipeline that chains the operators."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 
@@ -95,6 +96,34 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, tmp_path
         assert abs(sum(row.taken for row in members) - targets[source]) <= 10
 
 
+def targets_by_bisection(sizes):
+    """Raise one common level until the weighted shares, capped at two epochs, add up to one and a half corpora."""
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), itertools.cycle((3, 1, 2))))
+    low, high = 0, 2 * sizes.total()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(level * weights[source], 2 * size) for source, size in sizes.items()}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * sizes.total() else (low, level)
+    return targets
+
+
+@pytest.mark.overlap
+def test_the_targets_of_many_sources_match_a_bisection(spark, tmp_path):
+    generator, sources = random.Random(11), [*"abcdefghijKLMÉ", None]
+    rows = [(key, "w " * generator.randrange(60), generator.choice(sources)) for key in range(30_000)]
+    rows += [(-1, "long " * 30_000, "a"), (-2, "a tiny source", "tiny"), (-3, None, "void")]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len((text or "").split())
+    expected = targets_by_bisection(sizes)
+    assert 5 <= sum(expected[source] < 2 * size for source, size in sizes.items()) < len(sources)
+
+    mix = queries.source_mix(spark, data_folder_with(tmp_path, documents=documents(spark, rows, "source string")))
+    found = mix.groupBy("source", "target").agg(F.sum("taken").alias("taken"), F.max("size").alias("longest")).collect()
+    assert {row.source: row.target for row in found} == pytest.approx(expected)
+    assert all(abs(row.taken - row.target) <= row.longest / 2 for row in found)
+
+
 @pytest.mark.overlap
 def test_the_mix_repeats_whole_rows_however_they_are_partitioned(spark):
     rows = [(key, "w " * 10, "ab"[key % 2]) for key in range(200)] + [(None, "w " * 10, None)] * 2
@@ -125,6 +154,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, library_tokenizer, tmp_
 
 
 @pytest.mark.overlap
-def test_the_pipeline_on_empty_tables(spark, tmp_path):
+def test_the_pipeline_takes_empty_tables_and_leaves_the_settings_alone(spark, tmp_path):
     tables = {"documents": documents(spark, [], OTHER_COLUMNS), "labels": small_table(spark, [], LABELS)}
-    assert corpus_pipeline.run(spark, data_folder_with(tmp_path, **tables)).collect() == []
+    session = spark.newSession()
+    assert corpus_pipeline.run(session, data_folder_with(tmp_path, **tables)).collect() == []
+    assert all(session.conf.get(name, None) is None for name in corpus_pipeline.BATCH_SETTINGS)
