@@ -9,11 +9,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, data_folder_with, documents, prose, table_rows, with_clashes
 from tests.support import assert_same_rows
-from tunerank.llm import embedding_dedup, jaccard_join, queries, queries_sql
+from tunerank.llm import queries, queries_sql
 from tunerank.llm.embedding_dedup import PivotIndex, embedding_classes
 from tunerank.llm.exact_search import top_k_search
 from tunerank.llm.jaccard_join import ChosenPaths, drop_near_duplicates, jaccard_classes
@@ -25,6 +26,7 @@ from tunerank.llm.links import (
     core_reports,
     cut_into_blocks,
     shared_counts,
+    widen_cores,
 )
 from tunerank.operators.relational import small_table
 
@@ -108,6 +110,53 @@ def test_dropping_from_a_loose_crowd_with_a_tail_matches_brute_force(spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in jaccard_by_brute_force(rows)})
 
 
+def filled_in(words, slots, letter):
+    return " ".join(f"letter{letter}slot{at}" if at in slots else word for at, word in enumerate(words))
+
+
+def loose_crowds_and_bystanders():
+    """Two loose crowds with twins that are linked, twins that are not, a chain, copies and repeated rows."""
+    generator = random.Random(11)
+    words, other = prose(generator, 400), prose(generator, 200)
+    texts = [edited(generator, words[:200], generator.randrange(6)) for _ in range(600)]
+    forms = [(20, 90), (30, 70, 110, 150), (30, 70, 110, 150, 190)]
+    texts += [filled_in(words[:200], forms[letter % 3], letter) for letter in range(45)]
+    texts += [" ".join(words[start : start + 200]) for start in range(0, 200, 15)]
+    texts += [filled_in(other, range(20, 200, 40), letter) for letter in range(60)]
+    texts += [edited(generator, other, 3) for _ in range(30)]
+    rows = list(enumerate([*texts, *texts[:40], "a b", "a b", None]))
+    return rows + rows[:80]
+
+
+@pytest.mark.overlap
+def test_links_in_loose_crowds_match_brute_force(spark):
+    rows = loose_crowds_and_bystanders()
+    found = jaccard_classes(documents(spark, rows), ChosenPaths(bucket_rows=8, recall=0.99999))
+    assert Counter(map(tuple, found.collect())) == jaccard_by_brute_force(rows)
+
+
+@pytest.mark.overlap
+def test_dropping_from_loose_crowds_matches_brute_force(spark):
+    rows = loose_crowds_and_bystanders()
+    kept = drop_near_duplicates(documents(spark, rows), ChosenPaths(bucket_rows=8, recall=0.99999))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[1] for row in jaccard_by_brute_force(rows)})
+
+
+@pytest.mark.overlap
+@pytest.mark.parametrize("block_rows", [1100, 4000])
+def test_tiles_larger_than_one_matrix_count_and_connect_every_link(spark, block_rows):
+    places = random.Random(2).sample(range(2100), 2000)
+    table = small_table(spark, enumerate(places), "node long, place long")
+    table = table.selectExpr("*", "0 AS crowd", "1L AS copies", f"{NO_CORE} AS core")
+    blocks = cut_into_blocks(table, ["crowd"], F.lit(1 / block_rows))
+    reports = compare_in_tiles(blocks, lambda left, right: abs(left["place"][:, None] - right["place"]) == 1)
+    found = components(reports).join(reports.groupBy("node").sum("links"), "node")
+
+    node_at = {place: node for node, place in enumerate(places)}
+    links = [(node, node_at[place + 1]) for place, node in node_at.items() if place + 1 in node_at]
+    assert sorted(found.collect()) == sorted(row for row in linked_classes(range(len(places)), links) if row[2])
+
+
 @pytest.mark.overlap
 def test_cores_and_tiles_together_count_every_link_once(spark):
     cores = [0] * 200 + [1] * 5 + [NO_CORE] * 3
@@ -127,11 +176,12 @@ def tile_rows(monkeypatch):
     counts = []
 
     def counting(rows, is_linked):
+        assert b"tunerank.operators" not in cloudpickle.dumps(is_linked), "executors have no copy of the package"
         counts.append(rows.agg(F.sum(F.size(blocks_met(rows)))).first()[0] or 0)
         return compare_in_tiles(rows, is_linked)
 
-    for join in (jaccard_join, embedding_dedup):
-        monkeypatch.setattr(join, "compare_in_tiles", counting)
+    for module in ("jaccard_join", "loose_crowds", "links", "embedding_dedup"):
+        monkeypatch.setattr(f"tunerank.llm.{module}.compare_in_tiles", counting)
     return counts
 
 
@@ -155,6 +205,29 @@ def test_a_long_chain_that_hangs_on_a_crowd_takes_linear_work(spark, tile_rows):
     assert tile_rows[-1] < 6 * len(texts)
 
 
+def test_letters_from_one_form_are_compared_as_one(spark, tile_rows):
+    generator, size = random.Random(4), 4000
+    # Two letters have a similarity of 176 / 216 if their form has four slots, and of 171 / 221 if it has five.
+    forms = [(prose(generator, 200), range(20, 200, gap)) for gap in (50, 40)]
+    docs = documents(spark, [(letter, filled_in(*forms[letter % 2], letter)) for letter in range(size)])
+    expected = [(letter, letter, 0) if letter % 2 else (letter, 0, size // 2 - 1) for letter in range(size)]
+    assert sorted(jaccard_classes(docs).collect()) == expected
+    assert tile_rows[-2:] == [len(forms), 0]
+
+
+def test_connecting_a_loose_crowd_takes_linear_work(spark, tile_rows):
+    size, loners = 3000, 10
+    table = spark.range(size).selectExpr("id AS node", "0 AS crowd", "1L AS copies", f"{NO_CORE} AS core")
+
+    def is_linked(left, right):
+        these, those = left["node"][:, None], right["node"]
+        return (these * those % 11 < 3) & (np.minimum(these, those) >= loners)
+
+    widened = widen_cores(table, ["crowd"], F.lit(1 / 100), is_linked)
+    assert Counter(row.core for row in widened.collect()) == {loners: size - loners, NO_CORE: loners}
+    assert sum(tile_rows) < 3 * size
+
+
 def test_a_crowd_of_near_vectors_takes_linear_work(spark, tile_rows):
     generator, size = np.random.default_rng(3), 5000
     crowd = generator.standard_normal(64) + 0.06 * generator.standard_normal((size, 64))

@@ -6,6 +6,7 @@ as they share them. Buckets that have become small are compared by brute force,
 that this finds are then compared on their real shingles, so no link is an estimate and none is counted twice.
 
 In both comparisons, the sets close to the centre of a crowd are a core, and are not compared with each other.
+A crowd with many sets outside its core is compared on their differences from the centre; see ``loose_crowds``.
 """
 
 import math
@@ -22,7 +23,9 @@ from xxhash import xxh3_128_digest
 
 from tunerank.llm.arrays import hashes, lower_words, scramble, shingle_hashes, stacked, text_slices
 from tunerank.llm.links import (
+    MAX_BLOCK_TOKENS,
     NO_CORE,
+    ROW_BYTES,
     Rows,
     classes,
     compare_in_tiles,
@@ -31,8 +34,11 @@ from tunerank.llm.links import (
     cut_along_neighbourhoods,
     cut_into_blocks,
     distinct_nodes,
+    loose_groups,
     shared_counts,
+    widen_cores,
 )
+from tunerank.llm.loose_crowds import ProfileComparison
 from tunerank.operators.lineage import materialize, materialize_counted, materialize_measured, scratch_scope
 from tunerank.operators.relational import broadcast_if_small, top_k, union_all
 
@@ -40,13 +46,9 @@ TOKENS = 128
 SPLITS_PER_PASS = 2
 EXPECTED_DEPTH = 4
 SHINGLES_PER_STEP = 1024
-MAX_BLOCK_SHINGLES = 1_000_000
 CENTRE_VOTERS = 9
 ROUNDING_MARGIN = 1e-9
 
-# What a row of a few numbers takes in a broadcast.
-ROW_BYTES = 64
-
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -260,7 +262,9 @@ def _compare_sketches(nodes: DataFrame, settings: ChosenPaths) -> DataFrame:
     dense, n_dense = materialize_counted(dense)
     found = [compare_in_tiles(small, is_candidate).withColumn("is_dense", F.lit(False))]
     if n_dense:
-        blocks = cut_into_blocks(dense, ["path"], F.lit(1 / settings.bucket_rows)).drop("path")
+        load = F.lit(1 / settings.bucket_rows)
+        dense = widen_cores(dense, ["path"], load, is_candidate)
+        blocks = cut_into_blocks(dense, ["path"], load).drop("path")
         reports = compare_in_tiles(blocks, is_candidate).union(core_reports(dense, ["path"]))
         found.append(reports.withColumn("is_dense", F.lit(True)))
     return union_all(found).drop("links").distinct()
@@ -290,6 +294,11 @@ def _majority_sets(sets: DataFrame) -> DataFrame:
     return voters.groupBy("root").agg(vote(F.collect_list("shingles")).alias("centre"))
 
 
+def _stored_centres(centres: DataFrame) -> DataFrame:
+    centres, size = materialize_measured(centres, bytes=f"sum(length(centre) + {ROW_BYTES})")
+    return broadcast_if_small(centres, size["bytes"])
+
+
 def _closeness(sets: DataFrame, centres: DataFrame) -> DataFrame:
     """``(root, node, closeness)``: the Jaccard similarity of each set with the centre of its root."""
 
@@ -302,63 +311,66 @@ def _closeness(sets: DataFrame, centres: DataFrame) -> DataFrame:
     def similarity(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
         return pa.array(map(jaccard, firsts, seconds), pa.float64())
 
-    centres, size = materialize_measured(centres, bytes=f"sum(length(centre) + {ROW_BYTES})")
-    paired = sets.join(broadcast_if_small(centres, size["bytes"]), "root")
-    return paired.select("root", "node", similarity("shingles", "centre").alias("closeness"))
+    return sets.join(centres, "root").select("root", "node", similarity("shingles", "centre").alias("closeness"))
 
 
-def _cores(sets: DataFrame, threshold: float, count_links: bool) -> DataFrame:
+def _cores(sets: DataFrame, centres: DataFrame, threshold: float, count_links: bool) -> DataFrame:
     """``(node, core)`` for the sets that are in the core of their root.
 
     Jaccard distance is a metric, so any two sets within half the allowed distance of a centre are linked. If links
     need not be counted, the core is wider: the member nearest to the centre, and all that are linked with it.
     """
-    measured = materialize(_closeness(sets, _majority_sets(sets)))
+    measured = materialize(_closeness(sets, centres))
     least = (1 + threshold) / 2 + ROUNDING_MARGIN
     if not count_links:
         nearest = materialize(measured.groupBy("root").agg(F.max_by("node", "closeness").alias("node")))
-        centres = sets.join(nearest, "node", "left_semi").selectExpr("root", "shingles AS centre")
-        measured, least = materialize(_closeness(sets, centres)), threshold
-    return measured.where(F.col("closeness") >= least).selectExpr("node", "0 AS core")
+        central = sets.join(nearest, "node", "left_semi").selectExpr("root", "shingles AS centre").distinct()
+        measured, least = materialize(_closeness(sets, _stored_centres(central))), threshold
+    return measured.where(F.col("closeness") >= least).selectExpr("node", "0 AS core").distinct()
 
 
-def _plan_comparison(
+def _compare_shingles(
     texts: DataFrame, nodes: DataFrame, candidates: DataFrame, settings: ChosenPaths, count_links: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The nodes that candidates connect, with their ``root`` and ``core``; and the same in blocks.
+) -> DataFrame:
+    """Compare the real shingle sets within each group of nodes that candidates connect.
 
     A group that fits into one block is compared whole. In a larger one, a set that was a candidate in no dense
     bucket meets only those that it was connected with in a small one.
     """
-    load = f"greatest(1 / {settings.bucket_rows}, least(size / {MAX_BLOCK_SHINGLES}, 1)) AS load"
-    described = nodes.selectExpr("node", "copies", "size", "id", "checksum", load)
-    grouped = materialize(components(candidates).join(described, "node"))
-    sizes = grouped.groupBy("root").agg(F.sum("load").alias("load"), F.count("*").alias("members"))
+    load = F.expr(f"greatest(1 / {settings.bucket_rows}, least(size / {MAX_BLOCK_TOKENS}, 1))")
+    grouped = materialize(components(candidates).join(nodes.select("node", "copies", "size", "id", "checksum"), "node"))
+    sizes = grouped.groupBy("root").agg(F.sum(load).alias("load"), F.count("*").alias("members"))
     large, found = materialize_measured(sizes.where("load > 1"), members="sum(members)")
     if not found["members"]:
-        grouped = grouped.withColumn("core", F.lit(NO_CORE))
-        return grouped, cut_into_blocks(grouped, ["root"], F.col("load"))
+        blocks = cut_into_blocks(grouped.withColumn("core", F.lit(NO_CORE)), ["root"], load)
+        return _compare_sets(blocks, texts, settings)
 
     crowds = materialize(grouped.join(large, "root", "left_semi"))
-    sets = _with_shingles(crowds, found["members"] * ROW_BYTES, texts, settings).select("root", "node", "shingles")
-    cores = _cores(materialize(sets), settings.threshold, count_links)
+    sets = _with_shingles(crowds, found["members"] * ROW_BYTES, texts, settings)
+    sets = materialize(sets.select("root", "node", "shingles"))
+    centres = _stored_centres(_majority_sets(sets))
+    cores = _cores(sets, centres, settings.threshold, count_links)
     home = F.expr("IF(bool_or(is_dense), NULL, min(anchor)) AS home")
     homes = candidates.join(crowds, "node", "left_semi").groupBy("node").agg(home)
     marked = grouped.join(cores, "node", "left").join(homes, "node", "left").fillna(NO_CORE, ["core"])
     grouped, found = materialize_measured(marked, local="count(home)")
-    if not found["local"]:
-        return grouped, cut_into_blocks(grouped, ["root"], F.col("load"))
-    return grouped, cut_along_neighbourhoods(grouped, candidates.where("NOT is_dense"), F.col("load"))
+    neighbourhoods = candidates.where("NOT is_dense") if found["local"] else None
 
+    reports = []
+    if (loose := loose_groups(grouped.where("home IS NULL"), ["root"], load)) is not None:
+        members, their_sets = (table.join(loose, "root", "left_semi") for table in (grouped, sets))
+        comparison = ProfileComparison(settings.threshold, settings.bucket_rows, count_links)
+        reports.append(comparison.reports(members, their_sets.join(centres, "root"), neighbourhoods))
+        grouped = materialize(grouped.join(loose, "root", "left_anti"))
+    blocks = cut_along_neighbourhoods(grouped, neighbourhoods, load)
+    return union_all([*reports, _compare_sets(blocks, texts, settings), core_reports(grouped, ["root"])])
 
-def _compare_shingles(
-    texts: DataFrame, nodes: DataFrame, candidates: DataFrame, settings: ChosenPaths, count_links: bool
-) -> DataFrame:
-    """Compare the real shingle sets of the candidates."""
-    grouped, blocks = _plan_comparison(texts, nodes, candidates, settings, count_links)
+
+def _compare_sets(blocks: DataFrame, texts: DataFrame, settings: ChosenPaths) -> DataFrame:
+    """Compare nodes that are cut into blocks on their whole shingle sets."""
     visits = "coalesce(array_size(visits), 0)" if "visits" in blocks.columns else "0"
     blocks, size = materialize_measured(
-        blocks.drop("root", "load", "home"), bytes=f"coalesce(sum({ROW_BYTES} + 8 * {visits}), 0)"
+        blocks.drop("root", "home"), bytes=f"coalesce(sum({ROW_BYTES} + 8 * {visits}), 0)"
     )
 
     def is_similar(left: Rows, right: Rows) -> np.ndarray:
@@ -366,5 +378,4 @@ def _compare_shingles(
         shared = shared_counts(*sets)
         return shared / (left["size"][:, None] + right["size"] - shared) >= settings.threshold
 
-    reports = compare_in_tiles(_with_shingles(blocks, size["bytes"], texts, settings), is_similar)
-    return reports.union(core_reports(grouped, ["root"]))
+    return compare_in_tiles(_with_shingles(blocks, size["bytes"], texts, settings), is_similar)

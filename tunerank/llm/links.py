@@ -5,10 +5,12 @@ is connected to. So all tables here grow with the rows compared, not with the pa
 
 A crowd of near copies would still take quadratic work. So a join may mark a ``core``: rows that it knows to be linked
 because all lie close to one centre. Their links are counted by a sum, and they meet only the rows outside the core.
+Where links need not be counted, a core may be any rows that are already connected, which one linear pass can find.
 A long chain has no centre. There, a row meets only the blocks that hold its own neighbourhood.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunerank.llm.arrays import offsets_of, owners
-from tunerank.operators.lineage import materialize, materialize_measured, scratch_scope
+from tunerank.operators.lineage import materialize, materialize_counted, materialize_measured, scratch_scope
 
 Rows = dict[str, np.ndarray]
 
@@ -27,6 +29,14 @@ TILE = ("bucket", "low_block", "high_block")
 TOKENS_PER_PRODUCT = 4096
 TILES_PER_REPORT = 256
 CELLS_PER_BLOCK = 8
+MAX_BLOCK_TOKENS = 1_000_000
+MAX_MATRIX_SIDE = 768
+
+# A group is loose if its rows outside the core fill more blocks than this.
+LOOSE_BLOCKS = 2
+
+# What a row of a few numbers takes in a broadcast.
+ROW_BYTES = 64
 
 
 def distinct_nodes(members: DataFrame, *payload: str) -> DataFrame:
@@ -48,13 +58,16 @@ def cut_into_blocks(rows: DataFrame, by: Sequence[str], load: Column) -> DataFra
     return _in_blocks(rows, by, load).where("partners > 0")
 
 
-def cut_along_neighbourhoods(rows: DataFrame, neighbourhoods: DataFrame, load: Column) -> DataFrame:
+def cut_along_neighbourhoods(rows: DataFrame, neighbourhoods: DataFrame | None, load: Column) -> DataFrame:
     """Like ``cut_into_blocks`` by ``root``, but a row that has a ``home`` need not meet its whole group.
 
     It can only be linked with nodes that share an ``anchor`` with it in ``neighbourhoods``, which must be of bounded
     size; its home is one of these anchors. Such rows fill blocks of their own, numbered downwards from -1, in cells
-    that keep neighbours together. ``visits`` lists the blocks that a row meets on their account.
+    that keep neighbours together. ``visits`` lists the blocks that a row meets on their account. If no row has a
+    home, ``neighbourhoods`` may be None.
     """
+    if neighbourhoods is None:
+        return cut_into_blocks(rows, ["root"], load)
     local = rows.where("home IS NOT NULL")
     plans = materialize(local.groupBy("root").agg(F.ceil(F.sum(load)).alias("blocks")))
     cell = F.pmod(F.xxhash64("node"), F.ceil(CELLS_PER_BLOCK * F.sum(load).over(Window.partitionBy("home"))))
@@ -125,6 +138,29 @@ def compare_in_tiles(rows: DataFrame, is_linked: Callable[[Rows, Rows], np.ndarr
     return ordered.mapInArrow(report, "node long, links long, anchor long")
 
 
+def loose_groups(rows: DataFrame, by: Sequence[str], load: Column) -> DataFrame | None:
+    """The keys of the groups that have too many rows outside their cores, or None if there are no such groups."""
+    outside = rows.where(f"core = {NO_CORE}").groupBy(*by).agg(F.sum(load).alias("load"))
+    loose, n_loose = materialize_counted(outside.where(f"load > {LOOSE_BLOCKS}").select(*by))
+    return loose if n_loose else None
+
+
+def widen_cores(
+    rows: DataFrame, by: Sequence[str], load: Column, is_linked: Callable[[Rows, Rows], np.ndarray]
+) -> DataFrame:
+    """The stored rows with wider cores, for a comparison that has to connect rows but not to count their links.
+
+    Every row of a loose group meets the group's first block, which takes linear work. All that this and the old
+    cores connect becomes one core, since comparing such rows again could connect nothing new.
+    """
+    if (loose := loose_groups(rows, by, load)) is None:
+        return rows
+    blocks = cut_into_blocks(rows.join(loose, list(by), "left_semi"), by, load)
+    star = blocks.withColumn("partners", F.expr("IF(block = 0, partners, 1)"))
+    connected = components(compare_in_tiles(star, is_linked).union(core_reports(rows, by))).toDF("node", "core")
+    return materialize(rows.drop("core").join(connected, "node", "left").fillna(NO_CORE, ["core"]))
+
+
 def shared_counts(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
     """How many tokens each left set shares with each right one, by multiplying 0/1 matrices in slices."""
     tokens = np.concatenate([*left, *right])
@@ -217,17 +253,38 @@ def _tile_links(tile: Rows, is_linked: Callable[[Rows, Rows], np.ndarray]) -> tu
     left, right = (np.flatnonzero(tile["block"] == tile[side][0]) for side in ("low_block", "high_block"))
     if not (len(left) and len(right)):
         return nodes[:0], nodes[:0], nodes[:0]
-    matrix = is_linked(_pick(tile, left), _pick(tile, right))
-    cores = tile["core"][left, None]
-    matrix &= (cores == NO_CORE) | (cores != tile["core"][right])
-    if left[0] == right[0]:
-        matrix &= left[:, None] < right
-    rows, columns = np.nonzero(matrix)
-    ends, others = np.concatenate((left[rows], right[columns])), np.concatenate((right[columns], left[rows]))
-
-    links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
-    anchors = np.arange(len(nodes))
-    while (anchors[ends] != anchors[others]).any():
-        np.minimum.at(anchors, ends, anchors[others])
-        anchors = anchors[anchors]
+
+    links, anchors = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for firsts, seconds in _linked_pairs(tile, left, right, is_linked):
+        ends, others = np.concatenate((firsts, seconds)), np.concatenate((seconds, firsts))
+        links += np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
+        anchors = _connect(anchors, ends, others)
     return nodes[links > 0], links[links > 0], nodes[anchors[links > 0]]
+
+
+def _linked_pairs(
+    tile: Rows, left: np.ndarray, right: np.ndarray, is_linked: Callable[[Rows, Rows], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The linked rows of a tile's two sides that share no core, each pair once, from matrices of bounded size."""
+    parts = (np.array_split(side, math.ceil(len(side) / MAX_MATRIX_SIDE)) for side in (left, right))
+    is_one_block = left[0] == right[0]
+    for firsts, seconds in itertools.product(*parts):
+        if is_one_block and firsts[0] > seconds[0]:
+            continue
+        matrix = is_linked(_pick(tile, firsts), _pick(tile, seconds))
+        cores = tile["core"][firsts, None]
+        matrix &= (cores == NO_CORE) | (cores != tile["core"][seconds])
+        if firsts[0] == seconds[0]:
+            matrix &= firsts[:, None] < seconds
+        rows, columns = np.nonzero(matrix)
+        yield firsts[rows], seconds[columns]
+
+
+def _connect(anchors: np.ndarray, ends: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The least row connected with each, given those so far and further links in both directions."""
+    while (apart := anchors[ends] != anchors[others]).any():
+        ends, others = ends[apart], others[apart]
+        np.minimum.at(anchors, anchors[ends], anchors[others])
+        while (anchors != (lower := anchors[anchors])).any():
+            anchors = lower
+    return anchors
