@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from tunerank.functions.scores import SCORE_STEPS_PER_UNIT, rounded_score
 from tunerank.operators.lineage import materialize, materialize_measured
 from tunerank.operators.long_texts import highest_scores, with_long_texts
+from tunerank.operators.posting_runs import count_matches_by_runs
 from tunerank.operators.relational import top_k, union_all
 from tunerank.operators.tiles import TiledJoin, key_sizes
 
 # Members carry their rest into each of their groups, which is quadratic in their length. The best hits of longer ones
-# are found by their essential terms instead.
+# are found by their essential terms instead, and their matches are counted from runs of postings.
 MAX_TERMS = 500
 
 Refiner = Callable[[DataFrame], DataFrame | None]
@@ -196,8 +197,7 @@ def match_counts(terms: DataFrame, postings: DataFrame, fanout: float) -> DataFr
     def summaries(crowd: DataFrame) -> DataFrame:
         return crowd.groupBy("path").agg(F.count("*").alias("documents"))
 
-    plain = (TiledJoin(*side, ["term"]).rows() for side in too_long)
-    levels = [shared.select("search", "id").distinct().selectExpr("search", "1L AS share") for shared in plain]
+    levels = [count_matches_by_runs(*side).withColumnRenamed("match_count", "share") for side in too_long]
     for depth, pairs in _meetings(queries, texts, summaries, fanout):
         share = f"{(-1) ** (depth - 1)} * coalesce(documents, 1) AS share"
         levels.append(pairs.where(f"({_SHARES_MORE}) IS NOT TRUE").selectExpr("search", share))
