@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, data_folder_with, documents, table_rows
 from tunerank.llm import queries
-from tunerank.llm.credentials import redact, redact_secrets, scan_secrets
+from tunerank.llm.credentials import BLANK_LINE, DETECTORS, SECRET, redact, redact_secrets, scan_secrets
 from tunerank.llm.license_templates import NOTICES
 from tunerank.llm.licenses import scan_licenses
 
@@ -39,6 +39,24 @@ def strong_matches(key, text):
     return key, *map(len, found.values()), hashlib.sha256(listed.encode()).hexdigest()
 
 
+def linked_parts(text, reach):
+    """The spans to report, found by holding every part of a text against every other."""
+    breaks = [match.start() for match in re.finditer(BLANK_LINE, text)]
+    parts = [
+        (detector, *match.span(), sum(at <= match.start() for at in breaks))
+        for detector in DETECTORS
+        for match in re.finditer(detector.pattern, text, re.ASCII)
+        if re.search(detector.accept, match[0])
+    ]
+
+    def has_complement(detector, start, end, scope):
+        others = (part for part in parts if (part[0].role == SECRET) != (detector.role == SECRET) and part[3] == scope)
+        return any(max(other_start - end, start - other_end) <= reach for _, other_start, other_end, _ in others)
+
+    reported = sorted((part for part in parts if part[0].is_strong or has_complement(*part)), key=lambda part: part[1])
+    return [(detector.kind, detector.role, start, end) for detector, start, end, _ in reported]
+
+
 def named_licenses(key, text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
     phrases = [(phrase.split(), label) for phrase, label in LICENSES.items()]
@@ -83,6 +101,15 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
     assert {row.text: [span.kind for span in row.spans] for row in scanned.collect()} == cases
 
 
+@pytest.mark.overlap
+@pytest.mark.parametrize("reach", [3, 200])
+def test_linked_parts_match_brute_force(spark, reach):
+    parts = [ACCESS_ID, RANDOM_KEY, DIGITS, " user=ann ", " pwd: x1", " password=abc ", " host=db ", " ftp://a:b@c "]
+    texts = jumbles([*parts, "\n\n", "\n \n", "\n", " 😀 ", " " * 3, " " * 100, " " * 197], 400)
+    scanned = scan_secrets(documents(spark, enumerate(texts)), reach=reach).orderBy("doc_id").collect()
+    assert [row.secrets for row in scanned] == [linked_parts(text, reach) for text in texts]
+
+
 @pytest.mark.overlap
 def test_redaction_masks_overlapping_spans_once_and_keeps_every_row(spark):
     texts = [f"😀 token={DIGITS}x and {ACCESS_ID} at https://example.com.", *ODD_TEXTS]
