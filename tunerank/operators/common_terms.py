@@ -243,11 +243,14 @@ class EarlyStop:
     A query leaves a group once all its terms there, each at its highest weight, could not beat its ``k``-th hit.
     That loses only ties. The search ends once the queries still in doubt hold no more than ``error`` of the hits.
     ``queries`` has the ``search`` of every query, so that one asked in several spellings counts for each.
+
+    Afterwards ``unfinished`` has every ``search`` whose scores may be too low, or is None if nothing was cut short.
     """
 
     def __init__(self, queries: DataFrame, k: int, error: float):
         self._k, self._error = k, error
         self._searches = queries.groupBy("search").agg(F.count("*").alias("spellings"))
+        self.unfinished: DataFrame | None = None
 
     def __call__(self, queries: DataFrame, scores: list[DataFrame]) -> DataFrame | None:
         """The members that are still in doubt. ``scores`` is cut down to each search's best, which are stored."""
@@ -257,6 +260,8 @@ class EarlyStop:
         lists, total = materialize_measured(lists.join(self._searches, "search"), hits="sum(hits * spellings)")
 
         queries = queries.where("size(rest) > 0")
+        if self.unfinished is None:
+            self.unfinished = materialize(queries.select("search").distinct())
         is_in_doubt = (F.col("hits") < self._k) | (rounded_score(F.expr(_CEILING)) > F.col("last"))
         doubtful = queries.join(lists, "search").where(is_in_doubt)
         doubtful = materialize(doubtful.select(*queries.columns, "spellings"))

@@ -98,9 +98,7 @@ class SearchBatch:
         all hits may be weaker matches in place of better ones. The number of hits and their scores stay true.
         """
         if self.is_crowded and error:
-            stop = EarlyStop(self._queries, k, error)
-            found = self._best(contenders(self._terms, self._postings, k, self._fanout, stop), k)
-            return self._per_query(self._best(self._rescored(found), k))
+            return self._per_query(self._approximate_hits(k, error))
         return self._per_query(self._exact_hits(k))
 
     def explained_hits(self, k: int = HITS_PER_QUERY) -> DataFrame:
@@ -127,6 +125,16 @@ class SearchBatch:
             return self._best(contenders(self._terms, self._postings, k, self._fanout), k)
         return self._best(_best_field_scores(self._join.rows()), k)
 
+    def _approximate_hits(self, k: int, error: float) -> DataFrame:
+        """Only the hits of searches that may have been cut short are scored again."""
+        stop = EarlyStop(self._queries, k, error)
+        found = self._best(contenders(self._terms, self._postings, k, self._fanout, stop), k)
+        if stop.unfinished is None:
+            return found
+        found = materialize(found)
+        rescored = self._best(self._rescored(materialize(found.join(stop.unfinished, "search", "left_semi"))), k)
+        return found.join(stop.unfinished, "search", "left_anti").unionByName(rescored)
+
     def _rescored(self, found: DataFrame) -> DataFrame:
         wanted = found.select("search", "id").join(self._terms, "search")
         return _best_field_scores(wanted.join(self._postings, ["term", "id"]))
