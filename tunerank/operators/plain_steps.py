@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tunerank.functions.sql import expressions
 from tunerank.operators.lineage import materialize
 from tunerank.operators.network import Network
+from tunerank.operators.packed_links import Update
 from tunerank.operators.relational import small_table
-from tunerank.operators.walks import TELEPORT, Walk, own_value, per_graph, prepare_walks, with_norms
+from tunerank.operators.walks import TELEPORT, Walk, per_graph, prepare_walks, with_norms
 
 # A trace carries the ranks after each step of a job to the job's end, so longer jobs mean wider rows.
 STEPS_PER_JOB = 7
@@ -19,8 +20,8 @@ def trace_steps(network: Network, teleport: float = TELEPORT, tol: float = 1e-8,
     """``(entity, step, mass, l1_change)`` from even ranks on, until an entity's change is below ``tol``."""
     walk = Walk("rank", teleport)
     history = [*(f"rank_{age}_before" for age in range(STEPS_PER_JOB, 0, -1)), "rank"]
-    aged = (f"sum({own_value(newer)}) AS {older}" for older, newer in pairwise(history))
-    plain_step = expressions(["max(graph) AS graph", *aged, f"sum({walk.flow}) AS rank"])
+    aged = [Update(older, own=newer) for older, newer in pairwise(history)]
+    steps = [[*aged[-taken:], Update("rank", walk="rank")] for taken in range(1, STEPS_PER_JOB + 1)]
     measures = ", ".join(
         f"struct(max({new}_norm / {old}_norm), sum(abs({new} / {new}_norm - {old} / {old}_norm)))"
         for old, new in pairwise(history)
@@ -33,10 +34,7 @@ def trace_steps(network: Network, teleport: float = TELEPORT, tol: float = 1e-8,
         for first_step in count(1, STEPS_PER_JOB):
             if not unsettled:
                 break
-            state = state.selectExpr("*", *(f"0D AS {name}" for name in history[:-1]))
-            for _ in range(STEPS_PER_JOB):
-                state = stepper.step(state.drop("graph"), plain_step)
-            state = state.checkpoint()
+            state = stepper.run(state, steps).checkpoint()
             graphs = sorted(with_norms(state).groupBy("graph").agg(*report).collect())
             for entity, graph in zip(stepper.entities, graphs):
                 for step, (mass, change) in enumerate(graph.steps, start=first_step):
