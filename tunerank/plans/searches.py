@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunerank.functions.text import tokens
 from tunerank.operators.documents import track_attributes
 from tunerank.operators.judgements import attach_point, judge
+from tunerank.operators.lineage import materialize
 from tunerank.operators.postings import TextIndex
 from tunerank.operators.relational import dense_ids, first_rows
 from tunerank.operators.search import (
@@ -127,11 +128,14 @@ def track_findability(spark: SparkSession, data_dir: str, output_dir: str | None
     """Check whether a search for its own name finds each track, and where text order and point order put it."""
     documents = scored_catalogue(spark, data_dir, output_dir)
     hits = SearchBatch(distinct_names(documents), text_index(spark, data_dir, output_dir, documents)).top_k_hits()
-    judged = judge(attach_point(hits, documents))
-    own = documents.selectExpr("id AS _id", "name AS word")
-    placed = own.join(hits, ["word", "_id"], "left").join(judged.drop("hit_pos"), ["word", "_id"], "left")
+    own = documents.selectExpr("id AS _id", "name")
+    marked = hits.join(own, "_id").selectExpr("word", "_id", "hit_pos", "word <=> name AS is_own")
+    marked = materialize(attach_point(marked, documents).withColumn("_id", F.expr("IF(is_own, _id, NULL)")))
+    found = marked.where("is_own").select("_id", "hit_pos")
+    judged = judge(marked).where("is_own").select("_id", "rank_score")
+    placed = own.join(found, "_id", "left").join(judged, "_id", "left")
     status = (
-        F.when(F.isnotnull("hit_pos"), "found").when(F.size(tokens("word")) == 0, "no_tokens").otherwise("crowded_out")
+        F.when(F.isnotnull("hit_pos"), "found").when(F.size(tokens("name")) == 0, "no_tokens").otherwise("crowded_out")
     )
     return placed.select(F.col("_id").alias("id"), status.alias("status"), "hit_pos", "rank_score")
 
