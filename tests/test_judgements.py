@@ -1,6 +1,9 @@
 """Grading and sampling of judgement lists."""
 
+from hashlib import md5
+from pathlib import Path
 from random import Random
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -72,3 +75,12 @@ def test_the_stable_split_keeps_rows_on_their_side(spark):
     sides = by_key(stable_split(rows), "word", "_id", "is_test")
     assert sum(sides.values()) / len(sides) == pytest.approx(0.2, abs=0.03)
     assert by_key(stable_split(rows.where("hit_pos < 3")), "word", "_id", "is_test").items() <= sides.items()
+
+
+@pytest.mark.overlap
+def test_the_split_takes_the_smallest_digests_without_storing_them(spark):
+    split = train_test_split(spark.range(30_001, numPartitions=2).selectExpr("string(id div 7) AS word"), ["word"])
+    drawn = sorted((str(at // 7) for at in range(30_001)), key=lambda word: md5(f"123:{word}".encode()).digest())
+    assert sorted(row.word for row in split.where("is_test").collect()) == sorted(drawn[:6001])
+    assert split.count() == len(drawn)
+    assert sum(Path(urlsplit(file).path).stat().st_size for file in split.inputFiles()) < 5 * len(drawn)
