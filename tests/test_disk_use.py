@@ -2,10 +2,12 @@
 
 import json
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 from tests.support import assert_same_rows
+from tunerank.operators.lineage import materialize
 from tunerank.sources import files
 from tunerank.sources.json_dumps import write_json_array
 from tunerank.sources.store import Store
@@ -40,3 +42,9 @@ def test_a_file_system_that_can_join_files_does_so_itself(spark, tmp_path, monke
         (tmp_path / name).write_text(name)
     files.concatenate(spark, str(tmp_path), ["b", "a"], str(tmp_path / "joined"), pytest.fail)
     assert (tmp_path / "joined").read_text() == "ba"
+
+
+@pytest.mark.overlap
+def test_working_tables_pack_keys_that_never_repeat(spark):
+    stored = materialize(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key"))
+    assert sum(Path(urlsplit(file).path).stat().st_size for file in stored.inputFiles()) < 22 * 20_000

@@ -63,7 +63,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None, compression: str | None = "zstd") -> DataFrame:
     """Compute the rows once into the shared folder and return a scan of them, in ``session`` if given.
 
     Besides cutting lineage, this gives the optimizer the true size of the rows. It also lets adaptive
