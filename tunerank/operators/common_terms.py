@@ -240,7 +240,10 @@ def contenders(
         levels.append(scored.where(rounded_score(F.col("score")) >= to_reach).select("search", "id", "score"))
     sides = [(asked, held.select("field", "term", "id", "posting.weight")) for asked, held in too_long]
     sides = [(_spelled_out(asked, bounds), _spelled_out(held, bounds)) for asked, held in sides]
-    return with_long_texts(levels, sides, k, fanout) if sides else highest_scores(levels)
+    if sides:
+        return with_long_texts(levels, sides, k, fanout)
+    # A search has few contenders, so one shuffle can serve both to merge their scores and to pick the best.
+    return highest_scores([union_all(levels).repartition("search")])
 
 
 class EarlyStop:

@@ -15,15 +15,15 @@ from tunerank.schemas import CODES, DOCUMENT_FIELDS, KEY_COLUMNS
 JUDGEMENT_COLUMNS = ("word", "_id", "query", "_score", "hit_pos", "point", "rank_score")
 
 
-def attach_point(hits: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the ``point`` of each hit's document."""
-    return hits.join(documents.selectExpr("id AS _id", "point"), "_id")
+def attach_point(hits: DataFrame, documents: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Add the ``point`` of each hit's document, and any further fields of it."""
+    return hits.join(documents.selectExpr("id AS _id", "point", *fields), "_id")
 
 
-def attach_source(hits: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add each hit's whole document as the struct ``_source``."""
-    sources = documents.select(F.col("id").alias("_id"), F.struct(*DOCUMENT_FIELDS).alias("_source"))
-    return hits.join(sources, "_id").select(*hits.columns, "_source")
+def attach_source(hits: DataFrame, documents: DataFrame, key: str = "_id") -> DataFrame:
+    """Add each hit's whole document as the struct ``_source``. The hits name it by ``_id`` or by ``id_ind``."""
+    sources = documents.withColumn("_id", F.col("id")).select(key, F.struct(*DOCUMENT_FIELDS).alias("_source"))
+    return hits.join(sources, key).select(*hits.columns, "_source")
 
 
 def flatten_source(hits: DataFrame, fields: Sequence[str] = (*KEY_COLUMNS, *CODES, "point")) -> DataFrame:
@@ -51,7 +51,11 @@ def best_hits(saved: DataFrame, k: int = HITS_PER_QUERY) -> DataFrame:
 def number_queries(hits: DataFrame) -> DataFrame:
     """Add ``query``, which numbers the words that have a hit from 0 in text order."""
     hits = materialize(hits)
-    return hits.join(dense_ids(hits.where("hit_pos = 0").select("word"), ["word"], "query"), "word")
+    return hits.join(_numbered(hits.where("hit_pos = 0").select("word")), "word")
+
+
+def _numbered(words: DataFrame) -> DataFrame:
+    return dense_ids(words, ["word"], "query")
 
 
 def drop_zero_point(hits: DataFrame) -> DataFrame:
@@ -69,12 +73,27 @@ def with_text_order(judgements: DataFrame, name: str) -> DataFrame:
     return judgements.withColumn(name, position(["word"], ["hit_pos"]))
 
 
-def judge(hits: DataFrame) -> DataFrame:
+def judge(hits: DataFrame, by: Sequence[str] = ("word",)) -> DataFrame:
     """Judgements from each word's best hits, which have ``hit_pos`` and ``point``."""
-    return rank_by_point(drop_zero_point(hits))
+    return rank_by_point(drop_zero_point(hits), by)
+
+
+def judge_searches(
+    words: DataFrame, index: TrackIndex, fields: Sequence[str], k: int = HITS_PER_QUERY
+) -> tuple[DataFrame, DataFrame]:
+    """Search distinct words and judge their hits once per ``search``, which words of equal tokens share.
+
+    Returns those judgements with some fields of their documents, and the ``search`` and ``query`` of each ``word``
+    that has a hit. Joining the two last keeps the texts out of the shuffles before.
+    """
+    batch = SearchBatch(words, index.text)
+    hits = batch.hits_per_search(k)
+    answered = batch.queries.join(hits.where("hit_pos = 0"), "search", "left_semi")
+    return judge(attach_point(hits, index.documents, fields), ["search"]), _numbered(answered)
 
 
 def build_judgements(words: DataFrame, index: TrackIndex, k: int = HITS_PER_QUERY) -> DataFrame:
-    """Search distinct words and judge their hits. The wide ``_source`` comes last, so no shuffle carries it."""
-    hits = attach_point(SearchBatch(words, index.text).top_k_hits(k), index.documents)
-    return attach_source(judge(number_queries(hits)).select(*JUDGEMENT_COLUMNS), index.documents)
+    """Search distinct words and judge their hits. A document's code stands for it until its wide ``_source`` comes."""
+    judged, numbered = judge_searches(words, index, ["id_ind"], k)
+    listed = attach_source(judged.drop("_id", "point").join(numbered, "search"), index.documents, "id_ind")
+    return listed.selectExpr("*", "_source.id AS _id", "_source.point").select(*JUDGEMENT_COLUMNS, "_source")

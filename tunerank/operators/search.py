@@ -33,12 +33,14 @@ def distinct_names(rows: DataFrame) -> DataFrame:
 
 
 def _analyzed(queries: DataFrame, scope: str = "string(NULL)") -> tuple[DataFrame, DataFrame]:
-    """The queries with a short key ``search``, and ``(search, scope, term, repeats)`` for each distinct key."""
+    """The queries with the number of their ``search``, and ``(search, scope, term, repeats)`` for each search."""
     described = queries.withColumns({"tokens": F.sort_array(tokens("word")), "scope": F.expr(scope)})
-    digest = "unhex(left(sha2(to_json(struct(tokens, scope)), 256), 32)) AS search"
-    keyed = materialize(described.selectExpr("*", digest))
-    terms = count_terms(keyed.select("search", "scope", "tokens").distinct(), "repeats")
-    return keyed.drop("tokens", "scope"), materialize(terms)
+    digest = "unhex(left(sha2(to_json(struct(tokens, scope)), 256), 32)) AS _digest"
+    described = materialize(described.selectExpr("*", digest))
+    distinct = described.select("_digest", "scope", "tokens").distinct()
+    searches = materialize(distinct.withColumn("search", F.monotonically_increasing_id()))
+    keyed = described.join(searches.select("_digest", "search"), "_digest").drop("_digest", "tokens", "scope")
+    return materialize(keyed), count_terms(searches.select("search", "scope", "tokens"), "repeats")
 
 
 def _scoped(term: str, artist: str) -> Column:
@@ -72,7 +74,7 @@ class SearchBatch:
         b: float = B,
         fanout: float = FANOUT,
     ):
-        self._queries, terms = _analyzed(queries, "string(NULL)" if owners is None else "artist")
+        self.queries, terms = _analyzed(queries, "string(NULL)" if owners is None else "artist")
         index = index.holding(terms)
         postings = index.weighted_postings(terms.where("scope IS NULL"), k1, b)
         if owners is not None:
@@ -101,6 +103,10 @@ class SearchBatch:
             return self._per_query(self._approximate_hits(k, error))
         return self._per_query(self._exact_hits(k))
 
+    def hits_per_search(self, k: int = HITS_PER_QUERY) -> DataFrame:
+        """The exact ``top_k_hits``, stored once per ``search``. That number stands for some rows of ``queries``."""
+        return materialize(self._exact_hits(k)).withColumnRenamed("id", "_id")
+
     def explained_hits(self, k: int = HITS_PER_QUERY) -> DataFrame:
         """Each query's best ``k`` matches with the score of every field and the ``best_field``."""
         if self.is_crowded:
@@ -118,7 +124,7 @@ class SearchBatch:
         else:
             matches = _best_field_scores(self._join.rows())
             found = matches.groupBy("search").agg(F.count("*").alias("match_count"), F.max("_score").alias("max_score"))
-        return self._queries.join(materialize(found), "search", "left").drop("search").fillna({"match_count": 0})
+        return self.queries.join(materialize(found), "search", "left").drop("search").fillna({"match_count": 0})
 
     def _exact_hits(self, k: int) -> DataFrame:
         if self.is_crowded:
@@ -127,7 +133,7 @@ class SearchBatch:
 
     def _approximate_hits(self, k: int, error: float) -> DataFrame:
         """Only the hits of searches that may have been cut short are scored again."""
-        stop = EarlyStop(self._queries, k, error)
+        stop = EarlyStop(self.queries, k, error)
         found = self._best(contenders(self._terms, self._postings, k, self._fanout, stop), k)
         if stop.unfinished is None:
             return found
@@ -144,7 +150,7 @@ class SearchBatch:
         return top_k(scored.select("search", "id", "_score"), ["search"], [F.desc("_score"), "id"], k, "hit_pos")
 
     def _per_query(self, results: DataFrame) -> DataFrame:
-        return self._queries.join(materialize(results), "search").drop("search").withColumnRenamed("id", "_id")
+        return self.queries.join(materialize(results), "search").drop("search").withColumnRenamed("id", "_id")
 
 
 def field_value_score(words: DataFrame, documents: DataFrame, field: str, k: int = HITS_PER_QUERY) -> DataFrame:
