@@ -1,6 +1,7 @@
 """PageRank's plain step, without acceleration: applied once to given ranks, or traced until it settles."""
 
-from itertools import count, pairwise
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,30 @@ from tunerank.operators.lineage import materialize
 from tunerank.operators.network import Network
 from tunerank.operators.packed_links import Update
 from tunerank.operators.relational import small_table
-from tunerank.operators.walks import TELEPORT, Walk, per_graph, prepare_walks, with_norms
+from tunerank.operators.walks import TELEPORT, PackedStepper, Stepper, Walk, per_graph, prepare_walks, with_norms
 
-# A trace carries the ranks after each step of a job to the job's end, so longer jobs mean wider rows.
+# A trace over rows carries the ranks after each step of a job to the job's end, so longer jobs mean wider rows.
 STEPS_PER_JOB = 7
 
 
 def trace_steps(network: Network, teleport: float = TELEPORT, tol: float = 1e-8, max_iter: int = 200) -> DataFrame:
     """``(entity, step, mass, l1_change)`` from even ranks on, until an entity's change is below ``tol``."""
-    walk = Walk("rank", teleport)
+    trace, step = [], 0
+    with prepare_walks(network, [Walk("rank", teleport)]) as stepper:
+        is_packed, unsettled = isinstance(stepper, PackedStepper), set(stepper.entities)
+        figures = stepper.links.trace(stepper.start, STEPS_PER_JOB) if is_packed else _trace_over_rows(stepper)
+        while unsettled:
+            step += 1
+            for entity, (mass, change) in zip(stepper.entities, next(figures)):
+                if entity in unsettled:
+                    trace.append((entity, step, mass, change))
+                if change < tol or step >= max_iter:
+                    unsettled.discard(entity)
+    return small_table(network.nodes.sparkSession, trace, "entity string, step int, mass double, l1_change double")
+
+
+def _trace_over_rows(stepper: Stepper) -> Iterator[Sequence[Sequence[float]]]:
+    """For each plain step of the walk ``rank``, the mass and the L1 change of every graph."""
     history = [*(f"rank_{age}_before" for age in range(STEPS_PER_JOB, 0, -1)), "rank"]
     aged = [Update(older, own=newer) for older, newer in pairwise(history)]
     steps = [[*aged[-taken:], Update("rank", walk="rank")] for taken in range(1, STEPS_PER_JOB + 1)]
@@ -28,22 +44,12 @@ def trace_steps(network: Network, teleport: float = TELEPORT, tol: float = 1e-8,
     )
     report = expressions([f"array({measures}) AS steps", "sum(rank) AS total"])
 
-    trace = []
-    with prepare_walks(network, [walk]) as stepper:
-        state, unsettled = stepper.start, set(stepper.entities)
-        for first_step in count(1, STEPS_PER_JOB):
-            if not unsettled:
-                break
-            state = stepper.run(state, steps).checkpoint()
-            graphs = sorted(with_norms(state).groupBy("graph").agg(*report).collect())
-            for entity, graph in zip(stepper.entities, graphs):
-                for step, (mass, change) in enumerate(graph.steps, start=first_step):
-                    if entity in unsettled:
-                        trace.append((entity, step, mass, change))
-                    if change < tol or step >= max_iter:
-                        unsettled.discard(entity)
-            state = state.selectExpr("node", f"rank / {per_graph(graph.total for graph in graphs)} AS rank")
-    return small_table(network.nodes.sparkSession, trace, "entity string, step int, mass double, l1_change double")
+    state = stepper.start
+    while True:
+        state = stepper.run(state, steps).checkpoint()
+        graphs = sorted(with_norms(state).groupBy("graph").agg(*report).collect())
+        yield from zip(*(graph.steps for graph in graphs))
+        state = state.selectExpr("node", f"rank / {per_graph(graph.total for graph in graphs)} AS rank")
 
 
 def _as_shares(rows: DataFrame, column: str, name: str) -> DataFrame:
