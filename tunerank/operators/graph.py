@@ -1,6 +1,7 @@
 """From raw edge lists to closed, undirected, weighted graphs.
 
-Every table here has an ``entity`` column, so that several independent graphs share one plan.
+Every table here has an ``entity`` column, so that several independent graphs share one plan. Large joins name it
+last, as a sort is fast only where its first key tells the rows apart.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -73,9 +74,9 @@ def pair_weights(edges: DataFrame, *statistics: Column) -> DataFrame:
 def overwrite_pairs(pairs: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply a feed of edge rows to pair weights. A pair's most recent valid update sets its weight."""
     changes = project_edges(updates).select("*", *unordered_pair("src", "dst"))
-    keys = ["entity", *PAIR]
+    keys = [*PAIR, "entity"]
     winners = latest(changes, keys, ["changed_at", "update_id"]).selectExpr(*keys, "weight AS new_weight")
-    return pairs.join(winners, keys, "full").selectExpr(*keys, "coalesce(new_weight, weight) AS weight")
+    return pairs.join(winners, keys, "full").selectExpr("entity", *PAIR, "coalesce(new_weight, weight) AS weight")
 
 
 def symmetrize_edges(pairs: DataFrame) -> DataFrame:
