@@ -48,3 +48,18 @@ def test_a_file_system_that_can_join_files_does_so_itself(spark, tmp_path, monke
 def test_working_tables_pack_keys_that_never_repeat(spark):
     stored = materialize(spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS key"))
     assert sum(Path(urlsplit(file).path).stat().st_size for file in stored.inputFiles()) < 22 * 20_000
+
+
+@pytest.mark.parametrize("is_relinked", [False, True])
+def test_the_plain_text_of_an_array_is_written_once(spark, tmp_path, monkeypatch, is_relinked):
+    sizes, concatenate, path = [], files.concatenate, tmp_path / "rows.json"
+
+    def watched(*arguments):
+        sizes.extend(part.stat().st_size for part in tmp_path.glob("*.parts/part-*"))
+        concatenate(*arguments)
+
+    monkeypatch.setattr(files, "concatenate", watched)
+    monkeypatch.setattr(files, "_can_concatenate", lambda *_: is_relinked)
+    write_json_array(spark.range(30_000).selectExpr("id", "1 AS popularity_artist"), str(path), ["id"])
+    assert json.loads(path.read_text()) == [{"id": at, "popularity_artist": 1} for at in range(30_000)]
+    assert (sum(sizes) < path.stat().st_size / 4) != is_relinked

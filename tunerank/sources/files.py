@@ -6,6 +6,9 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Unpacking this is faster than reading the plain text from a disk.
+_PART_COMPRESSION = "lz4"
+
 
 def _path_class(spark: SparkSession):
     """Asking for the whole name takes one call to the JVM instead of one per package."""
@@ -81,13 +84,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def part_compression(spark: SparkSession, path: str) -> str:
+    """How to compress the files that ``concatenate`` will join into a path. Those that are relinked must be plain."""
+    return "none" if _can_concatenate(*_locate_plain(spark, path)) else _PART_COMPRESSION
+
+
 def concatenate(
     spark: SparkSession, folder: str, names: Sequence[str], path: str, copied: Callable[[str], None] = lambda name: None
 ) -> None:
     """Join non-empty files of one folder into a new file, which appears whole or not at all. They may be used up.
 
     A file system that can do so joins them itself; HDFS only relinks their blocks. On others the bytes are streamed,
-    and ``copied`` is told each name as soon as that file is no longer needed.
+    unpacked if they have the ``part_compression``, and ``copied`` is told each name once that file is no longer needed.
     """
     file_system, location = _locate_plain(spark, path)
     new_path = _path_class(spark)
@@ -98,9 +106,11 @@ def concatenate(
         file_system.create(draft, False).close()
         file_system.concat(draft, parts)
     else:
+        codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
         with closing(file_system.create(draft, False)) as target:
             for name, part in zip(names, parts):
-                with closing(file_system.open(part)) as source:
+                stream, is_packed = file_system.open(part), name.endswith(f".{_PART_COMPRESSION}")
+                with closing(codecs.getCodec(part).createInputStream(stream) if is_packed else stream) as source:
                     source.transferTo(target)
                 copied(name)
     if file_system.exists(location) or not file_system.rename(draft, location):

@@ -51,7 +51,8 @@ def write_json_array(rows: DataFrame, path: str, order: Sequence[str], columns:
         file_system.delete(location.suffix(f"/{name}"), False)
 
     try:
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).select(F.concat(comma, text)).write.text(parts)
+        lines = rows.repartitionByRange(*order).sortWithinPartitions(*order).select(F.concat(comma, text))
+        lines.write.text(parts, compression=files.part_compression(spark, path))
         filled = (status.getPath().getName() for status in file_system.listStatus(location) if status.getLen())
         ranges = sorted((int(name.split("-")[1]), len(name), name) for name in filled if name.startswith("part-"))
         files.create_text(spark, f"{parts}/opening", "[\n")
