@@ -188,3 +188,12 @@ def test_versions_of_other_runs_are_retired_and_listed_but_not_removed(spark, tm
     store.retire("settings", keep=1)
     assert sorted(folder.name for folder in foreign.parent.iterdir()) == ["v000001", "v000004"]
     assert store.expired("settings") == [str(foreign)] and len(list(store.versions("settings"))) == 1
+
+
+@pytest.mark.overlap
+def test_keys_that_touch_every_bucket_still_pick_only_their_rows(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("IF(id = 0, NULL, concat('k', id)) AS key")
+    stored, _ = write_keyed(Store(spark, tmp_path), "rows", rows, "key", buckets=8)
+    keys = {None, *(f"k{at}" for at in range(10, 3000, 10))}
+    lookup = Lookup(small_table(spark, [(key,) for key in keys], "wanted string"), buckets=8, sifts=True)
+    assert {row.key for row in lookup.narrow(stored, "key", buckets=8).collect()} == keys
