@@ -64,7 +64,7 @@ def key_dictionary(rows: DataFrame) -> DataFrame:
 
 def _match_keys(keys: DataFrame, others: DataFrame, how: str) -> DataFrame:
     others = others.selectExpr("key_column AS other_column", "key_value AS other_value")
-    return keys.join(others, F.expr("key_column = other_column AND key_value <=> other_value"), how)
+    return keys.join(others, F.expr("key_value <=> other_value AND key_column = other_column"), how)
 
 
 def known_codes(dictionary: DataFrame, rows: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def build_documents(attributes: DataFrame, dictionary: DataFrame, ranks: DataFra
     """
     key_column = F.create_map(*(F.lit(name) for pair in ENTITY_KEYS.items() for name in pair))[F.col("entity")]
     keyed_ranks = ranks.select(key_column.alias("key_column"), F.col("id").alias("key_value"), "page_rank")
-    ranked = materialize(dictionary.join(keyed_ranks, ["key_column", "key_value"], "left"))
+    ranked = materialize(dictionary.join(keyed_ranks, ["key_value", "key_column"], "left"))
     further = [column for column in attributes.columns if column not in DOCUMENT_FIELDS]
     return encode_ids(attributes, ranked).withColumn("point", point_score()).select(*DOCUMENT_FIELDS, *further)
 
