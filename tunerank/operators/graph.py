@@ -113,7 +113,7 @@ def numbered_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pair weights with node numbers in place of their keys. Pairs with an unknown end drop out."""
     for end in PAIR:
         numbers = nodes.selectExpr("entity", f"id AS {end}", "node")
-        pairs = pairs.join(numbers, ["entity", end]).drop(end).withColumnRenamed("node", end)
+        pairs = pairs.join(numbers, [end, "entity"]).drop(end).withColumnRenamed("node", end)
     return pairs.select(*PAIR, "weight")
 
 
