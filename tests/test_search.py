@@ -195,3 +195,12 @@ def test_long_texts_that_all_tie_are_not_all_scored(spark):
     assert by_key(scored.groupBy("id", "_score").count(), "id", "_score", "count") == {
         (str(at), 0.5): 300 for at in range(1000, 1003)
     }
+
+
+@pytest.mark.overlap
+def test_a_term_is_scoped_only_to_the_artists_that_it_is_asked_of(spark):
+    documents = document_table(spark, [(f"t{at}", "w0 w1 w2", None, None, f"a{at}") for at in range(3)])
+    queries = small_table(spark, [(f"w{at}", f"a{at}") for at in range(3)], "word string, artist string")
+    batch = SearchBatch(queries, TextIndex.build(documents), owners=documents)
+    assert {row.term for row in batch._postings.collect() if " " in row.term} == {"w0 a0", "w1 a1", "w2 a2"}
+    assert by_key(batch.top_k_hits(), "word", "_id") == {"w0": "t0", "w1": "t1", "w2": "t2"}

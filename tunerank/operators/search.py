@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tunerank.functions.scores import rounded_score
 from tunerank.functions.text import tokens
 from tunerank.operators.common_terms import EarlyStop, contenders, match_counts
-from tunerank.operators.lineage import materialize
+from tunerank.operators.lineage import materialize, materialize_measured
 from tunerank.operators.postings import TextIndex, count_terms, document_terms
-from tunerank.operators.relational import top_k
+from tunerank.operators.relational import broadcast_if_small, top_k
 from tunerank.operators.tiles import TiledJoin
 from tunerank.schemas import TEXT_FIELDS
 
@@ -26,6 +26,9 @@ FIELD_SCORES = dict(zip(TEXT_FIELDS, ("name_score", "artist_score", "album_score
 # Sketches of 2^11 registers, for a standard error of 2.3%.
 SKETCH_BITS = 11
 
+# What a row takes in a broadcast, besides its texts.
+_ROW_BYTES = 48
+
 
 def distinct_names(rows: DataFrame) -> DataFrame:
     """The distinct non-null names of edge rows, unchanged, as ``word``."""
@@ -48,6 +51,21 @@ def _scoped(term: str, artist: str) -> Column:
     return F.concat_ws(" ", term, artist)
 
 
+def _owned(postings: DataFrame, restricted: DataFrame, owners: DataFrame) -> DataFrame:
+    """Store, under scoped terms, just those postings that some query asks for within their document's artist."""
+    wanted, found = materialize_measured(
+        restricted.selectExpr("term", "scope AS artists").distinct(),
+        size=f"coalesce(sum({_ROW_BYTES} + octet_length(term) + octet_length(artists)), 0)",
+    )
+
+    def asked_for(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.join(broadcast_if_small(wanted.select(*keys), found["size"]), list(keys), "left_semi")
+
+    owned = asked_for(postings, "term").join(asked_for(owners.select("id", "artists"), "artists"), "id")
+    scoped = asked_for(owned, "term", "artists").withColumn("term", _scoped("term", "artists"))
+    return materialize(scoped.drop("artists"))
+
+
 def _best_field_scores(matches: DataFrame) -> DataFrame:
     """Add up query terms joined with postings to a score per field, and take the best as ``_score``."""
     sums = (
@@ -75,16 +93,12 @@ class SearchBatch:
         fanout: float = FANOUT,
     ):
         self.queries, terms = _analyzed(queries, "string(NULL)" if owners is None else "artist")
-        index = index.holding(terms)
-        postings = index.weighted_postings(terms.where("scope IS NULL"), k1, b)
+        postings = materialize(index.holding(terms).weighted_postings(terms, k1, b))
         if owners is not None:
-            restricted = terms.where("scope IS NOT NULL")
-            wanted = owners.join(materialize(restricted.selectExpr("scope AS artists").distinct()), "artists")
-            owned = index.weighted_postings(restricted, k1, b).join(wanted.select("id", "artists"), "id")
-            postings = postings.unionByName(owned.withColumn("term", _scoped("term", "artists")).drop("artists"))
+            postings = postings.unionByName(_owned(postings, terms.where("scope IS NOT NULL"), owners))
 
         self._terms = terms.select("search", _scoped("term", "scope").alias("term"), "repeats")
-        self._postings = materialize(postings)
+        self._postings = postings
         self._join = TiledJoin(self._terms, self._postings, ["term"])
         self._fanout = fanout
         self.is_crowded = self._join.output_rows > fanout * self._join.input_rows

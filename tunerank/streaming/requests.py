@@ -26,11 +26,11 @@ def stream_search_requests(spark: SparkSession, data_dir: str, output_dir: str |
     answers = BatchTable(store, "answers", columns, parts_per_merge=None)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
-        queries = requests.select("word", "artist").distinct()
-        hits = SearchBatch(queries, index.text, owners=index.documents).top_k_hits()
-        lists = materialize(rank_by_point(attach_point(hits, index.find(hits.select("_id"))), by=queries.columns))
-        is_answer = (requests["word"] == lists["word"]) & requests["artist"].eqNullSafe(lists["artist"])
-        answers.add(batch_id, requests.join(lists, is_answer))
+        batch = SearchBatch(requests.select("word", "artist").distinct(), index.text, owners=index.documents)
+        queries, hits = batch.queries, batch.hits_per_search()
+        lists = rank_by_point(attach_point(hits, index.find(hits.select("_id"))), by=["search"]).drop("point")
+        is_asked = (requests["word"] == queries["word"]) & requests["artist"].eqNullSafe(queries["artist"])
+        answers.add(batch_id, requests.join(queries, is_asked).join(materialize(lists), "search"))
 
     work_off(_distinct_requests(spark, data_dir).select("request_id", "word", "artist"), store, "answers", answer)
     return answers.read()
