@@ -51,14 +51,15 @@ def unknown_neighbours(rows: DataFrame) -> DataFrame:
 
 def with_rejection_reason(rows: DataFrame, unknown: DataFrame) -> DataFrame:
     """Add ``reason``: why a row cannot become a link, or null if it can."""
-    reason = (
+    own_reason = (
         F.when(F.isnull("id"), "null_id")
         .when(F.isnull("id_2"), "null_neighbour")
         .when(~is_valid_weight("pl_count"), "bad_weight")
-        .when(F.col("is_unknown"), "unknown_neighbour")
     )
-    flagged = rows.join(unknown.selectExpr("*", "true AS is_unknown"), ["entity", "id_2"], "left")
-    return flagged.select(*rows.columns, reason.alias("reason"))
+    # What a row shows by itself is settled first, so that the join need not carry the columns for it.
+    neighbours = unknown.selectExpr("*", "'unknown_neighbour' AS other_reason")
+    flagged = rows.withColumn("own_reason", own_reason).join(neighbours, ["id_2", "entity"], "left")
+    return flagged.select(*rows.columns, F.coalesce("own_reason", "other_reason").alias("reason"))
 
 
 def pair_weights(edges: DataFrame, *statistics: Column) -> DataFrame:
