@@ -222,7 +222,7 @@ def contenders(
     terms, postings = _bounded(terms, postings, bounds)
     bar = "max(bar).floor AS floor", "max(bar).last_id AS last_id"
     queries, texts, too_long = _sides(
-        terms, postings, ["field", "id"], "struct(tf, weight)", "struct(repeats, ceiling)", bar
+        terms, postings, ["id", "field"], "struct(tf, weight)", "struct(repeats, ceiling)", bar
     )
     levels = []
     meetings = _meetings(

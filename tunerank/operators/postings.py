@@ -98,5 +98,5 @@ class TextIndex:
     def weighted_postings(self, wanted: DataFrame, k1: float, b: float) -> DataFrame:
         """``(field, term, id, tf, weight)``: the postings of the ``wanted`` terms with their BM25 weight."""
         statistics = self.statistics().join(wanted.select("term").distinct(), "term", "left_semi")
-        weighted = self.postings.join(statistics, ["field", "term"])
+        weighted = self.postings.join(statistics, ["term", "field"])
         return weighted.select(*POSTING_KEY, "tf", term_weight(k1, b).alias("weight"))
